@@ -53,8 +53,12 @@ def _located(lines: DataFrame, root: str) -> DataFrame:
 
 
 def _relative_path(spark: SparkSession, root: str) -> Column:
-    """A file's path below ``root``, with folders such as ``year=2025`` reduced to their value."""
+    """A file's path below ``root``, with partition folders such as ``year=2025`` reduced to their value."""
     up_to_root = rf"\A[^/]*(?://[^/]*)?+(?:/[^/]+){{{filesystem.depth(spark, root)}}}/"
-    folder_key = r"(?<=/)[a-z]+=(?:__HIVE_DEFAULT_PARTITION__/)?"
-    uri_path = F.regexp_replace("_metadata.file_path", f"{up_to_root}|{folder_key}", "")
-    return F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
+    path = _unescape(F.regexp_replace("_metadata.file_path", up_to_root, ""))
+    values = _unescape(F.regexp_replace(path, r"(?<![^/])[a-z]+=(?:__HIVE_DEFAULT_PARTITION__/)?", ""))
+    return F.when(path.rlike(r"\A[a-z]+="), values).otherwise(path)
+
+
+def _unescape(path: Column) -> Column:
+    return F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
