@@ -20,6 +20,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def most_frequent(name: str) -> Column:
+    """Aggregate over one row per value with its ``count``: the commonest non-null value, ties to the smallest."""
+    return F.expr(f"min_by({name}, struct(-count, {name})) FILTER (WHERE {name} IS NOT NULL)")
+
+
 def sql_strings(values: Iterable[str]) -> str:
     """Arbitrary strings as a list of SQL literals, in hex so that none of them needs quoting."""
     return ", ".join(f"string(X'{value.encode().hex()}')" for value in values) or "NULL"

@@ -2,6 +2,7 @@
 
 ``from_json`` coerces types, overlooks trailing text and cannot tell an absent key from a null one.
 The expressions here do none of that: a value is returned only if it has the requested JSON type.
+They read a ``document`` made by ``parse_object``, at a ``path`` of keys such as ``meta.subreddit``.
 """
 
 from pyspark.sql import Column
@@ -11,39 +12,44 @@ from postpulse.functions.times import parse_instant
 
 
 def parse_object(text: Column) -> Column:
-    """The variant of a text that is exactly one JSON object, and null for any other text.
+    """The document for a text that is exactly one JSON object, and null for any other text.
 
     The parser stops after the first complete value. To expose what follows it, the text is parsed as
     the first element of an array whose second element must turn out to be the text's own hash.
     The result is a generator: select it under a name, and it is parsed once however often it is read.
     """
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    parsed = F.when(text.rlike(r"\A\s*\{"), F.try_parse_json(sealed))
 
-    def unseal(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(intact & is_object(pair, "$[0]"), F.try_variant_get(pair, "$[0]", "variant"))
+    def if_intact(pair: Column) -> Column:
+        return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, pair)
 
-    return F.explode(F.transform(F.array(sealed), unseal))
+    return F.explode(F.transform(F.array(parsed), if_intact))
+
+
+def value_at(document: Column, path: str = "", as_type: str = "variant") -> Column:
+    """The value at ``path``, or the whole object, converted by Spark's lenient rules."""
+    return F.try_variant_get(document, f"$[0].{path}" if path else "$[0]", as_type)
 
 
 def has(document: Column, path: str) -> Column:
     """Whether the key at ``path`` is present, also if it holds null."""
-    return F.try_variant_get(document, path, "variant").isNotNull()
+    return F.isnotnull(value_at(document, path))
 
 
 def is_object(document: Column, path: str) -> Column:
     """Whether the value at ``path`` is a JSON object."""
-    return F.try_variant_get(document, path, "struct<>").isNotNull()
+    return F.isnotnull(value_at(document, path, "struct<>"))
 
 
 def members(document: Column) -> Column:
-    """An object as a map from key to variant; null for any other value."""
-    return F.try_variant_get(document, "$", "map<string, variant>")
+    """The whole object as a map from key to variant."""
+    return value_at(document, as_type="map<string, variant>")
 
 
 def json_type(value: Column) -> Column:
-    """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
+    """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``, for a variant."""
     name = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
     named_alike = name.isin("object", "array", "string", "boolean")
     return F.when(named_alike, name).when(name == "void", "null").otherwise("number")
@@ -51,24 +57,24 @@ def json_type(value: Column) -> Column:
 
 def string_at(document: Column, path: str) -> Column:
     """The JSON string at ``path``."""
-    return F.when(_spark_type(document, path) == "STRING", F.try_variant_get(document, path, "string"))
+    return F.when(_spark_type(document, path) == "STRING", value_at(document, path, "string"))
 
 
 def integer_at(document: Column, path: str) -> Column:
     """The 64-bit integer at ``path``, if it is written without fraction or exponent."""
-    return F.when(_spark_type(document, path) == "BIGINT", F.try_variant_get(document, path, "bigint"))
+    return F.when(_spark_type(document, path) == "BIGINT", value_at(document, path, "bigint"))
 
 
 def number_at(document: Column, path: str) -> Column:
     """The JSON number of any form at ``path``, as a double."""
     numeric = _spark_type(document, path).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(numeric, F.try_variant_get(document, path, "double"))
+    return F.when(numeric, value_at(document, path, "double"))
 
 
 def instant_at(document: Column, path: str) -> Column:
     """The instant in the ISO 8601 string at ``path``."""
-    return parse_instant(F.try_variant_get(document, path, "string"))
+    return parse_instant(value_at(document, path, "string"))
 
 
 def _spark_type(document: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(document, path, "variant"))
+    return F.schema_of_variant(value_at(document, path))

@@ -11,16 +11,17 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-# The same characters without the plain space, as the inside of a character class.
-_UNUSUAL_SPACE = r"\t-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# The same characters, as the inside of a character class.
+_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 
-# What the cleaning steps delete or replace. A lone plain space is already right and is not matched.
-_LINK = rf"(?:https?://|www\.)[^ {_UNUSUAL_SPACE}]+"
+# What the cleaning steps delete.
+_LINK = rf"(?:https?://|www\.)[^{_SPACE}]+"
 _MENTION = r"@[A-Za-z0-9_]+"
 _HASHTAG = r"#([\p{L}\p{N}_]+)"
-_UNTIDY_SPACE = rf"[ {_UNUSUAL_SPACE}]{{2,}}|[{_UNUSUAL_SPACE}]"
+# White space other than the plain space. Skipping printable ASCII first makes the scan much faster.
+_UNUSUAL_SPACE = rf"[^ -~](?<=[{_SPACE}])"
 
-_TERM = r"\p{L}{3,}"
+_TERM = r"\p{L}{3,}+"
 
 
 @dataclass(frozen=True)
@@ -46,17 +47,17 @@ def clean(text: Column, options: CleaningOptions = DEFAULT_CLEANING) -> Column:
     """Clean a text. Steps that are switched off do not enter the plan."""
     if options.lowercase:
         text = F.lower(text)
-    deletions = {
-        _LINK: options.remove_urls,
-        _MENTION: options.remove_mentions,
-        _HASHTAG: options.remove_hashtags,
-    }
-    for pattern, enabled in deletions.items():
+    replacements = [
+        (options.remove_urls, _LINK, ""),
+        (options.remove_mentions, _MENTION, ""),
+        (options.remove_hashtags, _HASHTAG, ""),
+        (options.normalize_whitespace, _UNUSUAL_SPACE, " "),
+        (options.normalize_whitespace, "  +", " "),
+    ]
+    for enabled, pattern, replacement in replacements:
         if enabled:
-            text = F.regexp_replace(text, pattern, "")
-    if options.normalize_whitespace:
-        text = F.trim(F.regexp_replace(text, _UNTIDY_SPACE, " "))
-    return text
+            text = F.regexp_replace(text, pattern, replacement)
+    return F.trim(text) if options.normalize_whitespace else text
 
 
 def strip(text: Column | str) -> Column:

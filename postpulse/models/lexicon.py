@@ -57,13 +57,14 @@ class LexiconScorer:
     def _hits_by_join(self, rows: DataFrame) -> DataFrame:
         """Each distinct text is split and joined to the lexicon once."""
         keyed = rows.withColumn("_text_key", F.sha2("text", 256))
-        words = keyed.select("_text_key", "text").distinct().selectExpr("_text_key", "explode(split(text, ' ')) AS word")
+        words = keyed.select("_text_key", "text").distinct().withColumn("word", F.explode(F.split("text", " ")))
         counts = ", ".join(f"count_if(emotion = '{name}') AS {name}" for name in EMOTIONS)
         per_word = self._entries.distinct().groupBy("word").agg(F.expr(f"struct({counts}) AS listed"))
         sums = ", ".join(f"sum(listed.{name}) AS {name}" for name in EMOTIONS)
         hits = lookup(words, per_word, ["word"]).groupBy("_text_key").agg(F.expr(f"struct({sums}) AS _hits"))
         none = F.struct(*(F.lit(0).alias(name) for name in EMOTIONS))
-        return lookup(keyed, hits, ["_text_key"], "left").withColumn("_hits", F.coalesce("_hits", none)).drop("_text_key")
+        counted = lookup(keyed, hits, ["_text_key"], "left")
+        return counted.withColumn("_hits", F.coalesce("_hits", none)).drop("_text_key")
 
 
 @dataclass(frozen=True)

@@ -3,24 +3,25 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.strict_json import instant_at, integer_at, number_at, parse_object, string_at
+from postpulse.functions.strict_json import has, instant_at, integer_at, number_at, parse_object, string_at
+from postpulse.functions.text import strip
 from postpulse.schemas import CLASSES
 
 # The declared schema of a stored event: each column's JSON path and the type that it must have.
 EVENT_FIELDS = {
-    "id": ("$.id", string_at),
-    "text": ("$.text", string_at),
-    "raw_text": ("$.raw_text", string_at),
-    "event_ts": ("$.timestamp", instant_at),
-    "platform": ("$.platform", string_at),
-    "lang": ("$.lang", string_at),
-    "subreddit": ("$.meta.subreddit", string_at),
-    "score": ("$.engagement.score", integer_at),
-    "num_comments": ("$.engagement.num_comments", integer_at),
-    "emotion_label": ("$.emotion_prediction.label", string_at),
-    "emotion_score": ("$.emotion_prediction.score", number_at),
-    "emotion_error": ("$.emotion_prediction.error", string_at),
-    **{f"p_{name}": (f"$.emotion_prediction.raw_scores.{name}", number_at) for name in CLASSES},
+    "id": ("id", string_at),
+    "text": ("text", string_at),
+    "raw_text": ("raw_text", string_at),
+    "event_ts": ("timestamp", instant_at),
+    "platform": ("platform", string_at),
+    "lang": ("lang", string_at),
+    "subreddit": ("meta.subreddit", string_at),
+    "score": ("engagement.score", integer_at),
+    "num_comments": ("engagement.num_comments", integer_at),
+    "emotion_label": ("emotion_prediction.label", string_at),
+    "emotion_score": ("emotion_prediction.score", number_at),
+    "emotion_error": ("emotion_prediction.error", string_at),
+    **{f"p_{name}": (f"emotion_prediction.raw_scores.{name}", number_at) for name in CLASSES},
 }
 
 
@@ -46,6 +47,12 @@ def line_status() -> Column:
     return F.when(F.isnotnull("document"), "ok").when(blank, "blank").otherwise("bad")
 
 
+def served_events(lines: DataFrame) -> DataFrame:
+    """What downstream users get of a ``folder``'s lines: the main fields of every line that parses."""
+    served = ("id", "text", "event_ts", "subreddit", "score", "num_comments", "emotion_label", "emotion_score")
+    return with_document(lines).where("document IS NOT NULL").select("folder", *fields(*served))
+
+
 def archive_order() -> Column:
     """The position of a line in the archive: by file, then by line."""
     return F.struct("file_path", "line_no")
@@ -53,4 +60,15 @@ def archive_order() -> Column:
 
 def last_line_per_id(lines: DataFrame, *columns: str) -> DataFrame:
     """``columns`` as the last line of each ``id`` has them."""
-    return lines.groupBy("id").agg(F.max_by(F.struct(*columns), archive_order()).alias("last")).select("id", "last.*")
+    last = F.max_by(F.struct(*columns), archive_order()).alias("last")
+    return lines.groupBy("id").agg(last).select("id", "last.*")
+
+
+def to_records(lines: DataFrame) -> DataFrame:
+    """Add ``record_value``, the stripped line, and ``record_key``, which is null if it must be skipped.
+
+    The key is the object's id, or empty if it has none. An id that is not a string is no key.
+    """
+    parsed = with_document(lines.withColumn("record_value", strip("line_text")), "record_value")
+    key = F.when(has(F.col("document"), "id"), field("id")).when(F.isnotnull("document"), "")
+    return parsed.withColumn("record_key", key).drop("document")

@@ -18,7 +18,10 @@ SORT_ORDERS = {"desc": F.desc, "asc": F.asc}
 # The emotions that the subreddit chart counts, in the order of its columns.
 CHART_EMOTIONS = ("joy", "anger", "sadness", "fear", "love")
 
-PANELS = "panel STRING, place INT, name STRING, amount BIGINT, " + ", ".join(f"{name} BIGINT" for name in CHART_EMOTIONS)
+PANELS = """
+    panel STRING, place INT, name STRING, amount BIGINT,
+    joy BIGINT, anger BIGINT, sadness BIGINT, fear BIGINT, love BIGINT
+"""
 
 
 def leading(rows: DataFrame, order: Sequence[Column | str], limit: int, number: str = "place") -> DataFrame:

@@ -131,6 +131,11 @@ def distinct_cached_keys(caches: DataFrame) -> DataFrame:
     return cached_keys(caches).select("kind", "seen_key").distinct()
 
 
+def unseen(keys: DataFrame, seen: DataFrame) -> DataFrame:
+    """The ``keys`` that are not yet among the seen keys of their kind."""
+    return keys.join(seen, ["kind", "seen_key"], "left_anti")
+
+
 def key_counts(seen: DataFrame) -> DataFrame:
     """One row with the numbers of ids and of hashes among distinct seen keys."""
     return seen.selectExpr("count_if(kind = 'id') AS unique_ids", "count_if(kind = 'hash') AS unique_hashes")

@@ -9,6 +9,14 @@ from postpulse.functions.times import HOUR_SECONDS, MICROS, utc_hour_start
 from postpulse.operators.groups import top_per_group
 from postpulse.operators.quantiles import median, with_positions
 
+HOURLY_EMOTIONS = """
+    window_start TIMESTAMP, subreddit STRING, emotion_label STRING, event_count BIGINT, total_score BIGINT
+"""
+SCORE_GROWTH = """
+    id STRING, sightings BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP,
+    first_score BIGINT, last_score BIGINT, peak_score BIGINT, score_per_hour DOUBLE
+"""
+
 _GROUP = ("subreddit", "emotion_label")
 
 
@@ -29,7 +37,8 @@ def reception(posts: DataFrame) -> DataFrame:
             median("engagement_score").alias("median_score"),
         )
     )
-    subreddit_mean = "try_divide(double(sum(points) OVER (PARTITION BY subreddit)), sum(scored) OVER (PARTITION BY subreddit))"
+    in_subreddit = "OVER (PARTITION BY subreddit)"
+    subreddit_mean = f"try_divide(double(sum(points) {in_subreddit}), sum(scored) {in_subreddit})"
     return groups.withColumn("mean_score", F.expr("try_divide(double(points), scored)")).selectExpr(
         *_GROUP,
         "posts",

@@ -1,9 +1,11 @@
 """What a poll asks of the platform, answered from the submissions that have landed."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.functions.expressions import filled
+from postpulse.functions.expressions import filled, sql_strings
 from postpulse.functions.text import title_and_body
 from postpulse.operators.groups import top_per_group
 
@@ -13,6 +15,11 @@ def enabled_subreddits(watchlist: DataFrame) -> DataFrame:
     return watchlist.where("is_enabled").select("subreddit")
 
 
+def named_subreddits(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    """The same table for names that are given directly."""
+    return spark.sql(f"SELECT explode(CAST(array({sql_strings(names)}) AS ARRAY<STRING>)) AS subreddit")
+
+
 def in_subreddits(submissions: DataFrame, subreddits: DataFrame) -> DataFrame:
     """The submissions of the named subreddits. Names are typed by hand, so case is ignored."""
     wanted = subreddits.selectExpr("lower(subreddit) AS wanted")

@@ -1,4 +1,4 @@
-"""What the collectors' logs and the archive's file listing say about the pipeline's health.
+"""What the logs and the archive's file listing say about the pipeline's health.
 
 Log rows may be delivered twice. Each operator reduces a line to the few values it needs before it
 removes the repeats, so the text of the logs is not shuffled.
@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.expressions import once
+from postpulse.functions.expressions import filled, once
 from postpulse.functions.numbers import rounded_ratio
 from postpulse.functions.times import parse_date, parse_utc, utc_date
 from postpulse.operators.groups import top_per_group
@@ -18,24 +18,27 @@ from postpulse.operators.running import OrderedGroups, greatest, previous
 TAIL_LINES = 20
 MIB = 1 << 20
 
-# The wording of a collector log: its counters, its messages and the form of its lines.
+# The wording of the logs: a collector's counters and messages, and the forms of the lines.
 COUNTER_MARKERS = {"processed": "Processed:", "deduped": "Deduped:", "errors": "Errors:"}
 STARTED = "Starting collector (Attempt"
 EXITED = "Collector exited normally"
 CRASHED = "Error running collector"
+SCORING_FAILED = "Emotion prediction failed"
 POLLED = "[METRICS]"
 _STAMP = r"\A\[(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d)\]"
 _READING = (
     rf"{_STAMP} \[INFO\] \[METRICS\] "
     r"Processed: (\d{1,9}) \| Deduped: (\d{1,9}) \([\d.]+%\) \| Errors: (\d{1,9}) \|"
 )
+_REQUEST = rf'{_STAMP} (\S+) - - \[[^\]]*\] "[^"]*" (\d{{3}}) '
 
 _FILES = OrderedGroups(["file_path"], ["line_no"])
 
 
 def lines_of(log_lines: DataFrame, program: str = "collector") -> DataFrame:
     """The lines of the files named ``<program>-YYYY-MM-DD.log``, with that date as ``log_day``."""
-    named_day = F.regexp_extract("file_path", rf"(?:\A|/){program}-(\d{{4}}-\d\d-\d\d)\.log\z", 1)
+    name = F.substring_index("file_path", "/", -1)
+    named_day = F.regexp_extract(name, rf"\A{program}-(\d{{4}}-\d\d-\d\d)\.log\z", 1)
     return log_lines.withColumn("log_day", once(parse_date(named_day))).where("log_day IS NOT NULL")
 
 
@@ -48,13 +51,12 @@ def tail_counters(log_lines: DataFrame, tail_lines: int = TAIL_LINES) -> DataFra
     """Each counter as the last line that mentions it among a log's final lines gives it, else 0."""
 
     def mentioned(marker: str) -> Column:
-        digits = F.regexp_extract("line_text", rf"(?i){marker}[ \t]*(\d+)", 1)
-        return F.when(F.col("line_text").rlike(f"(?i){marker}"), F.zeroifnull(digits.try_cast("int")).cast("bigint"))
+        value = F.regexp_extract("line_text", rf"(?i){marker}[ \t]*(\d+)", 1).try_cast("int")
+        return F.when(F.col("line_text").rlike(f"(?i){marker}"), F.zeroifnull(value).cast("bigint"))
 
-    mentions = lines_of(log_lines).select(
-        "file_path", "log_day", "line_no", *(mentioned(marker).alias(name) for name, marker in COUNTER_MARKERS.items())
-    )
-    tails = top_per_group(mentions.distinct(), ["file_path"], [F.desc("line_no")], tail_lines)
+    values = (mentioned(marker).alias(name) for name, marker in COUNTER_MARKERS.items())
+    mentions = lines_of(log_lines).select("file_path", "log_day", "line_no", *values).distinct()
+    tails = top_per_group(mentions, ["file_path"], [F.desc("line_no")], tail_lines)
     latest = (
         F.expr(f"coalesce(max_by({name}, line_no) FILTER (WHERE {name} IS NOT NULL), 0) AS {name}")
         for name in COUNTER_MARKERS
@@ -64,20 +66,19 @@ def tail_counters(log_lines: DataFrame, tail_lines: int = TAIL_LINES) -> DataFra
 
 def attempts(log_lines: DataFrame) -> DataFrame:
     """One row per start of a collector, covering the lines up to the next start in the same file."""
-    text = F.col("line_text")
     messages = {"started": STARTED, "polled": POLLED, "crashed": CRASHED, "exited": EXITED}
-    lines = lines_of(log_lines).select(
-        "file_path", "line_no", stamp().alias("stamp"), *(text.contains(words).alias(name) for name, words in messages.items())
-    )
+    flags = (F.col("line_text").contains(words).alias(name) for name, words in messages.items())
+    lines = lines_of(log_lines).select("file_path", "line_no", stamp().alias("stamp"), *flags).distinct()
+    ending = F.when(F.bool_or("crashed"), "error").when(F.bool_or("exited"), "exited").otherwise("open")
     return (
-        _FILES.running(_FILES.slice_by_counter(lines.distinct()), start_line=greatest(F.expr("if(started, line_no, NULL)")))
+        _FILES.running(_FILES.slice_by_counter(lines), start_line=greatest(F.expr("if(started, line_no, NULL)")))
         .where("start_line IS NOT NULL")
         .groupBy("file_path", "start_line")
         .agg(
             F.min("stamp").alias("started_at"),
             F.max("stamp").alias("ended_at"),
             F.count_if("polled").alias("polls"),
-            F.when(F.bool_or("crashed"), "error").when(F.bool_or("exited"), "exited").otherwise("open").alias("ending"),
+            ending.alias("ending"),
         )
     )
 
@@ -87,27 +88,68 @@ def daily_totals(log_lines: DataFrame) -> DataFrame:
 
     A start of the collector acts as a reading of zeros, and so does any fall of a counter.
     """
-    counters = {
-        name: F.regexp_extract("line_text", _READING, group).try_cast("bigint")
+    is_reading = F.isnotnull("log_day")
+    values = (
+        F.when(is_reading, F.regexp_extract("line_text", _READING, group).try_cast("bigint")).otherwise(0).alias(name)
         for group, name in enumerate(COUNTER_MARKERS, start=2)
-    }
-    read_at = parse_utc(F.regexp_extract("line_text", _READING, 1))
-    values = (F.when(F.isnotnull("log_day"), value).otherwise(0).alias(name) for name, value in counters.items())
+    )
     readings = (
         lines_of(log_lines)
-        .withColumn("log_day", once(utc_date(read_at)))
-        .where(F.isnotnull("log_day") | F.col("line_text").contains(STARTED))
+        .withColumn("log_day", once(utc_date(parse_utc(F.regexp_extract("line_text", _READING, 1)))))
+        .where(is_reading | F.col("line_text").contains(STARTED))
         .select("file_path", "line_no", "log_day", *values)
         .distinct()
     )
-    continues = " AND ".join(f"{name} >= before.{name}" for name in counters)
+    continues = " AND ".join(f"{name} >= before.{name}" for name in COUNTER_MARKERS)
+    growth = (F.expr(f"sum({name} - if({continues}, before.{name}, 0)) AS {name}") for name in COUNTER_MARKERS)
+    return (
+        _FILES.running(_FILES.slice_by_counter(readings), before=previous(F.struct(*COUNTER_MARKERS)))
+        .where(is_reading)
+        .groupBy("log_day")
+        .agg(F.count("*").alias("readings"), *growth)
+    )
+
+
+def failures(log_lines: DataFrame) -> DataFrame:
+    """Per day, each message with which a collector crashed or a scoring call failed."""
+    failure = rf"({CRASHED}|{SCORING_FAILED}): ((?s).*)"
+    lines = lines_of(log_lines).select(
+        "file_path",
+        "line_no",
+        stamp().alias("stamp"),
+        F.when(F.regexp_extract("line_text", failure, 1) == CRASHED, "crash").otherwise("scoring").alias("kind"),
+        F.regexp_extract("line_text", failure, 2).alias("message"),
+    )
+    return (
+        lines.where(filled("message") & F.isnotnull("stamp"))
+        .distinct()
+        .groupBy(utc_date("stamp").alias("log_day"), "kind", "message")
+        .agg(
+            F.count("*").alias("failures"),
+            F.count_distinct("file_path").alias("log_files"),
+            F.min("stamp").alias("first_at"),
+            F.max("stamp").alias("last_at"),
+        )
+    )
+
+
+def daily_requests(log_lines: DataFrame) -> DataFrame:
+    """Per day, the requests in the file servers' logs, their distinct clients and those that failed."""
+    requests = lines_of(log_lines, "http-server").select(
+        "file_path",
+        "line_no",
+        utc_date(stamp()).alias("log_day"),
+        F.regexp_extract("line_text", _REQUEST, 2).alias("client"),
+        F.regexp_extract("line_text", _REQUEST, 3).try_cast("int").alias("status"),
+    )
     return (
-        _FILES.running(_FILES.slice_by_counter(readings), before=previous(F.struct(*counters)))
-        .where("log_day IS NOT NULL")
+        requests.dropna()
+        .distinct()
         .groupBy("log_day")
         .agg(
-            F.count("*").alias("readings"),
-            *(F.expr(f"sum({name} - if({continues}, before.{name}, 0)) AS {name}") for name in counters),
+            F.count("*").alias("requests"),
+            F.count_distinct("client").alias("clients"),
+            F.count_if(F.col("status") >= 400).alias("failed_requests"),
         )
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.expressions import sql_strings
+from postpulse.functions.expressions import most_frequent, sql_strings
 from postpulse.functions.times import HOUR_SECONDS, utc_date
 from postpulse.operators.groups import lookup
 from postpulse.operators.trends import WEEK_BEFORE, sum_over_days, with_known_label
@@ -16,11 +16,10 @@ SCORE_TOLERANCE = 0.000001
 def audit(events: DataFrame) -> DataFrame:
     """The first inconsistency of each labelled prediction, and the winning margin of the sound ones."""
     classes = f"array({sql_strings(CLASSES)})"
-    predictions = events.where("emotion_prediction.label IS NOT NULL").selectExpr(
-        "seq", "emotion_prediction.*", f"array({', '.join(f'emotion_prediction.raw_scores.{name}' for name in CLASSES)}) AS scores"
-    )
-    in_range = " AND ".join(f"raw_scores.{name} BETWEEN 0 AND 1" for name in CLASSES)
-    adds_up = f"abs({' + '.join(f'raw_scores.{name}' for name in CLASSES)} - 1) <= {SUM_TOLERANCE}D"
+    scores = [f"raw_scores.{name}" for name in CLASSES]
+    predictions = events.select("seq", "emotion_prediction.*").where("label IS NOT NULL")
+    in_range = " AND ".join(f"{score} BETWEEN 0 AND 1" for score in scores)
+    adds_up = f"abs({' + '.join(scores)} - 1) <= {SUM_TOLERANCE}D"
     own_score = f"element_at(scores, int(array_position({classes}, label)))"
     finding = f"""
         CASE WHEN NOT array_contains({classes}, label) THEN 'bad_label'
@@ -32,7 +31,8 @@ def audit(events: DataFrame) -> DataFrame:
         END
     """
     margin = "if(finding = 'ok', array_max(scores) - sort_array(scores, false)[1], NULL) AS margin"
-    return predictions.withColumn("finding", F.expr(finding)).selectExpr("seq", "finding", margin)
+    judged = predictions.withColumn("scores", F.array(*scores)).withColumn("finding", F.expr(finding))
+    return judged.selectExpr("seq", "finding", margin)
 
 
 def drift(events: DataFrame) -> DataFrame:
@@ -66,9 +66,8 @@ def drift(events: DataFrame) -> DataFrame:
 
 def outages(events: DataFrame) -> DataFrame:
     """The unbroken runs of clock hours in which at least half of the scoring calls failed."""
-    per_error = events.groupBy(
-        F.floor(F.unix_seconds("ingest_ts") / HOUR_SECONDS).alias("hour"), F.col("emotion_prediction.error").alias("error")
-    ).count()
+    hour = F.floor(F.unix_seconds("ingest_ts") / HOUR_SECONDS).alias("hour")
+    per_error = events.select(hour, "emotion_prediction.error").groupBy("hour", "error").count()
     failures = F.expr("sum(if(error IS NULL, 0, count)) AS failures")
     bad_hours = (
         per_error.groupBy("hour")
@@ -88,7 +87,7 @@ def outages(events: DataFrame) -> DataFrame:
             F.timestamp_seconds((F.max("last_hour") + 1) * HOUR_SECONDS).alias("outage_end"),
             F.sum("count").alias("event_count"),
             failures,
-            F.expr("min_by(error, struct(-count, error)) FILTER (WHERE error IS NOT NULL) AS top_error"),
+            most_frequent("error").alias("top_error"),
         )
         .drop("outage")
     )

@@ -57,6 +57,12 @@ def last_write_per_post(rows: DataFrame, order: str = "seq") -> DataFrame:
     )
 
 
+def one_per_accepted_post(rows: DataFrame) -> DataFrame:
+    """The same after deduplication, where only the empty id can repeat and no other row needs a shuffle."""
+    nameless = last_write_per_post(rows.where("post_id = ''"))
+    return rows.where(filled("post_id")).drop("seq").unionByName(nameless)
+
+
 def rehydrate(posts: DataFrame, *carry: str) -> DataFrame:
     """Each post's event as ``raw_data`` has it, except that the flat label and score prevail."""
     return with_document(posts, "raw_data").select(
@@ -69,19 +75,24 @@ def rehydrate(posts: DataFrame, *carry: str) -> DataFrame:
     )
 
 
+def with_fresh_labels(scored_posts: DataFrame) -> DataFrame:
+    """Replace each post's label and score by its prediction's. A post that got no label keeps its own."""
+    return scored_posts.withColumns(
+        {
+            "emotion_label": F.coalesce("emotion_prediction.label", "emotion_label"),
+            "emotion_score": F.coalesce("emotion_prediction.score", "emotion_score"),
+        }
+    )
+
+
 def with_latest_engagement(posts: DataFrame, submissions: DataFrame) -> DataFrame:
     """The posts with the last counts polled since they were stored. Each count is refreshed by itself."""
     counts = {"engagement_score": "score", "num_comments": "num_comments"}
-    last_polled = (
-        submissions.where(filled("id"))
-        .groupBy(F.col("id").alias("post_id"))
-        .agg(
-            *(
-                F.expr(f"max(if({polled} IS NULL, NULL, struct(ingest_ts, seq, {polled} AS value))) AS last_{stored}")
-                for stored, polled in counts.items()
-            )
-        )
+    last_values = (
+        F.expr(f"max(struct(ingest_ts, seq, {polled} AS value)) FILTER (WHERE {polled} IS NOT NULL) AS last_{stored}")
+        for stored, polled in counts.items()
     )
+    last_polled = submissions.where(filled("id")).groupBy(F.col("id").alias("post_id")).agg(*last_values)
     fresh = {name: f"if(last_{name}.ingest_ts > created_at, last_{name}.value, {name})" for name in counts}
     joined = posts.join(last_polled, "post_id", "left")
     return joined.selectExpr(*(f"{fresh.get(name, name)} AS {name}" for name in posts.columns))

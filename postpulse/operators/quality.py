@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.expressions import sql_strings
-from postpulse.functions.strict_json import has, is_object, json_type, members, number_at, string_at
+from postpulse.functions.strict_json import has, is_object, json_type, members, number_at, string_at, value_at
 from postpulse.operators.archived import field, with_document
 from postpulse.runtime import materialize
 
@@ -29,24 +29,24 @@ def with_violations(lines: DataFrame) -> DataFrame:
     document = F.col("document")
 
     def optional(key: str, holds: Column) -> Column:
-        return ~has(document, f"$.{key}") | holds
+        return ~has(document, f"{key}") | holds
 
     def is_count(name: str) -> Column:
-        number = number_at(document, f"$.engagement.{name}")
+        number = number_at(document, f"engagement.{name}")
         return optional(f"engagement.{name}", (number >= 0) & (number % 1 == 0))
 
     def only_keys(*allowed: str) -> Column:
         return F.size(F.array_except(F.map_keys(members(document)), F.expr(f"array({sql_strings(allowed)})"))) == 0
 
     observed = {
-        "author": optional("author", string_at(document, "$.author").isNotNull()),
+        "author": optional("author", string_at(document, "author").isNotNull()),
         "engagement": optional(
-            "engagement", reduce(and_, map(is_count, ENGAGEMENT_COUNTS), is_object(document, "$.engagement"))
+            "engagement", reduce(and_, map(is_count, ENGAGEMENT_COUNTS), is_object(document, "engagement"))
         ),
         "extra": only_keys(*DECLARED_KEYS, *PIPELINE_KEYS),
         "id": field("id") != "",
         "lang": optional("lang", field("lang").rlike(LANGUAGE_CODE)),
-        "meta": optional("meta", is_object(document, "$.meta")),
+        "meta": optional("meta", is_object(document, "meta")),
         "platform": field("platform").isin(*PLATFORMS),
         "raw_text": optional("raw_text", field("raw_text").isNotNull()),
         "text": field("text") != "",
@@ -85,10 +85,11 @@ def field_profile(lines: DataFrame) -> DataFrame:
     Lines with the same keys and types share a shape. They are counted per shape, and only one
     example of each shape is taken apart, one level of nesting at a time.
     """
+    whole = value_at(F.col("document"))
     shapes = materialize(
         with_document(lines)
         .where("document IS NOT NULL")
-        .groupBy(F.sha2(F.schema_of_variant("document"), 256).alias("shape"))
+        .groupBy(F.sha2(F.schema_of_variant(whole), 256).alias("shape"))
         .agg(
             F.count("*").alias("line_count"),
             F.min("file_path").alias("first_file"),
@@ -99,18 +100,19 @@ def field_profile(lines: DataFrame) -> DataFrame:
     paths = lines.sparkSession.sql(
         """
         WITH RECURSIVE nested (shape, field_path, value) MAX RECURSION LEVEL 1002 AS (
-            SELECT shape, string(NULL), document FROM {examples}
+            SELECT shape, string(NULL), whole FROM {examples}
             UNION ALL
             SELECT shape, concat_ws('.', field_path, member.name), member.content
             FROM nested LATERAL VIEW explode(try_cast(value AS MAP<STRING, VARIANT>)) member AS name, content
         )
         SELECT * FROM nested LIMIT ALL
         """,
-        examples=with_document(shapes),
+        examples=with_document(shapes).withColumn("whole", whole),
     )
-    typed = paths.where("field_path IS NOT NULL").select("shape", "field_path", json_type(F.col("value")).alias("json_type"))
     return (
-        typed.distinct()
+        paths.where("field_path IS NOT NULL")
+        .select("shape", "field_path", json_type(F.col("value")).alias("json_type"))
+        .distinct()
         .join(shapes, "shape")
         .groupBy("field_path", "json_type")
         .agg(

@@ -3,7 +3,6 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from postpulse.operators.groups import lookup
 
@@ -21,7 +20,8 @@ def covering_totals(
     """
     blocks = (
         ranges.selectExpr("*", "explode(sequence(0, length(bin(last_point - first_point + 1)) - 1)) AS level")
-        .selectExpr("*", "shiftright(first_point - 1, level) + 1 AS low", "shiftright(last_point + 1, level) - 1 AS high")
+        .selectExpr("*", "shiftright(first_point - 1, level) + 1 AS low")
+        .selectExpr("*", "shiftright(last_point + 1, level) - 1 AS high")
         .where("low <= high")
         .selectExpr("*", "explode(array(if(low % 2 = 1, low, NULL), if(high % 2 = 0, high, NULL))) AS block")
         .where("block IS NOT NULL")

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.expressions import filled
 from postpulse.functions.text import terms
 from postpulse.functions.times import utc_date
 from postpulse.operators.events import with_clean_text
@@ -28,13 +27,11 @@ IDS_PER_BLOCK = 32
 
 def daily_distinct_sketches(submissions: DataFrame) -> DataFrame:
     """Per day, the number of sightings and a HyperLogLog sketch of the ids and of the cleaned texts."""
-    return (
-        with_clean_text(submissions)
-        .groupBy(utc_date("ingest_ts").alias("ingest_day"))
-        .agg(
-            F.count("*").alias("sightings"),
-            *(F.hll_sketch_agg(F.when(filled(name), F.col(name)), HLL_PRECISION).alias(f"{name}s") for name in ("id", "text")),
-        )
+    days = with_clean_text(submissions).groupBy(utc_date("ingest_ts").alias("ingest_day"))
+    return days.agg(
+        F.count("*").alias("sightings"),
+        F.hll_sketch_agg(F.nullif("id", F.lit("")), HLL_PRECISION).alias("ids"),
+        F.hll_sketch_agg(F.nullif("text", F.lit("")), HLL_PRECISION).alias("texts"),
     )
 
 
@@ -59,8 +56,8 @@ def score_quantiles(posts: DataFrame, percents: Sequence[int] = (50, 90, 99)) ->
         .groupBy("subreddit")
         .agg(F.count("*").alias("posts"), F.kll_sketch_agg_bigint("engagement_score", KLL_SIZE).alias("sketch"))
     )
-    quantiles = (F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100)).alias(f"p{percent}") for percent in percents)
-    return sketches.select("subreddit", "posts", *quantiles)
+    quantiles = (f"kll_sketch_get_quantile_bigint(sketch, {percent / 100}D) AS p{percent}" for percent in percents)
+    return sketches.selectExpr("subreddit", "posts", *quantiles)
 
 
 def widespread_terms(

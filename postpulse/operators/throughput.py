@@ -3,87 +3,98 @@
 A rate is the number of posts in a trailing window over the age of the oldest of them, per minute.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.numbers import rounded_ratio
-from postpulse.functions.times import MICROS
+from postpulse.functions.times import MICROS, utc_date
 from postpulse.operators.groups import lookup
 from postpulse.operators.ranges import covering_totals
 from postpulse.operators.running import OrderedGroups, following, greatest, least, total
-from postpulse.runtime import materialize
 
 WINDOW_SEC = 60
 COUNTERS = ("events_processed", "events_deduplicated", "errors")
-TICKS = "run_id BIGINT, poll_no BIGINT, micros BIGINT, " + ", ".join(f"{name} BIGINT" for name in COUNTERS)
-SUMMARY = f"elapsed_sec DOUBLE, {', '.join(f'{name} BIGINT' for name in COUNTERS)}, rate_per_min DOUBLE, dedup_ratio_pct DOUBLE"
 
-_MINUTE = 60 * MICROS
+_COUNTERS = ", ".join(f"{name} BIGINT" for name in COUNTERS)
+# A tally counts outcomes of one poll between two times in epoch microseconds. Tallies can be merged.
+TALLIES = f"run_id BIGINT, poll_no BIGINT, earliest BIGINT, latest BIGINT, {_COUNTERS}"
+POLL_SUMMARIES = f"""
+    run_id BIGINT, poll_no BIGINT, elapsed_sec DOUBLE, {_COUNTERS}, rate_per_min DOUBLE, dedup_ratio_pct DOUBLE
+"""
 
 
-def to_ticks(outcomes: DataFrame) -> DataFrame:
-    """Distinct outcomes as increments of the three counters at a time in epoch microseconds."""
+def to_tallies(outcomes: DataFrame) -> DataFrame:
+    """One tally per outcome; a null flag is false."""
     return outcomes.selectExpr(
         "run_id",
         "poll_no",
-        "unix_micros(ingest_ts) AS micros",
+        "unix_micros(ingest_ts) AS earliest",
+        "unix_micros(ingest_ts) AS latest",
         "1L AS events_processed",
         "if(deduplicated, 1L, 0L) AS events_deduplicated",
         "if(errored, 1L, 0L) AS errors",
     )
 
 
+def tally_per_poll(tallies: DataFrame) -> DataFrame:
+    """Merge the tallies of each poll into one."""
+    return tallies.groupBy("run_id", "poll_no").agg(*_merged())
+
+
 def run_summaries(outcomes: DataFrame, window_sec: int = WINDOW_SEC) -> DataFrame:
     """Each run's summary as of its last post. Outcomes that were sent twice count once."""
-    ends = to_ticks(outcomes).groupBy("run_id").agg(F.max("micros").alias("latest"))
-    recent = F.when(F.col("micros") >= F.col("latest") - window_sec * MICROS, F.col("micros"))
+    ends = to_tallies(outcomes).groupBy("run_id").agg(F.max("latest").alias("run_end"))
+    recent = F.when(F.col("latest") >= F.col("run_end") - window_sec * MICROS, F.col("latest"))
     runs = (
-        lookup(to_ticks(outcomes.distinct()), ends, ["run_id"])
-        .groupBy("run_id", "latest")
-        .agg(
-            F.min("micros").alias("earliest"),
-            *(F.sum(name).alias(name) for name in COUNTERS),
-            F.count(recent).alias("window_events"),
-            F.min(recent).alias("window_start"),
-        )
+        lookup(to_tallies(outcomes.distinct()), ends, ["run_id"])
+        .groupBy("run_id")
+        .agg(*_merged(), F.count(recent).alias("window_events"), F.min(recent).alias("window_start"))
     )
     return _summary(runs, "run_id")
 
 
-def poll_summaries(ticks: DataFrame, window_sec: int = WINDOW_SEC) -> DataFrame:
-    """Each run's summary after each of its polls, over the ticks of that poll and the earlier ones.
-
-    The time of the summary never falls from poll to poll. A tick is therefore inside the rate window
-    of an unbroken range of polls: from its own to the last one that is summarised soon enough after it.
-    """
-    by_poll = OrderedGroups(["run_id"], ["poll_no"])
-    own = ticks.groupBy("run_id", "poll_no").agg(
-        F.min("micros").alias("earliest"), F.max("micros").alias("latest"), *(F.sum(name).alias(name) for name in COUNTERS)
+def daily_counters(outcomes: DataFrame) -> DataFrame:
+    """The counters of all runs together, per day. Outcomes that were sent twice count once."""
+    return (
+        to_tallies(outcomes.distinct())
+        .groupBy(utc_date(F.timestamp_micros("latest")).alias("ingest_day"))
+        .agg(F.count_distinct("run_id").alias("runs"), *(F.sum(name).alias(name) for name in COUNTERS))
+        .withColumn("dedup_ratio_pct", _duplicate_percentage())
     )
-    so_far = by_poll.running(
-        by_poll.slice_by_counter(own),
+
+
+def cumulative_polls(tallies: DataFrame) -> DataFrame:
+    """Per poll, the tally of that poll and all earlier ones of its run. ``point`` numbers a run's polls."""
+    runs = OrderedGroups(["run_id"], ["poll_no"])
+    so_far = runs.running(
+        runs.slice_by_counter(tally_per_poll(tallies)),
         point=total(F.lit(1)),
         earliest=least("earliest"),
         latest=greatest("latest"),
         **{name: total(name) for name in COUNTERS},
     )
-    polls = materialize(so_far.select(*own.columns, "point"))
+    return so_far.select(*tallies.columns, "point")
+
 
+def poll_summaries(polls: DataFrame, outcome_tallies: DataFrame, window_sec: int = WINDOW_SEC) -> DataFrame:
+    """The summary after each of the ``cumulative_polls``, given the outcomes in their rate windows.
+
+    The time of the summary never falls from poll to poll. An outcome is therefore in the rate window
+    of an unbroken range of polls: from its own to the last one that ends before the outcome expires.
+    """
+    own_polls = polls.selectExpr("run_id", "poll_no", "point AS first_point", "latest AS poll_end")
     expiries = (
-        lookup(ticks, polls.select("run_id", "poll_no", "point", "latest"), ["run_id", "poll_no"])
-        .selectExpr("*", f"micros + {window_sec * MICROS} AS at")
-        .where("at >= latest")
-        .selectExpr("run_id", "at", "true AS is_tick", "point AS first_point", "micros", "events_processed")
+        lookup(outcome_tallies, own_polls, ["run_id", "poll_no"])
+        .withColumn("at", F.col("latest") + window_sec * MICROS)
+        .where("at >= poll_end")
+        .groupBy("run_id", "at", "first_point", "latest")
+        .count()
     )
-    summarised = polls.selectExpr("run_id", "latest AS at", "false AS is_tick", "point")
-    by_time = OrderedGroups(["run_id"], ["at", "is_tick", "first_point", "point"])
-    timeline = by_time.slice_evenly(
-        expiries.groupBy("run_id", "at", "is_tick", "first_point", "micros")
-        .agg(F.sum("events_processed").alias("events"))
-        .unionByName(summarised, allowMissingColumns=True)
-    )
-    ranges = by_time.running(timeline, last_point=greatest("point")).where("is_tick")
-    windows = {"window_events": (F.sum, "events"), "window_start": (F.min, "micros")}
+    poll_ends = polls.selectExpr("run_id", "latest AS at", "0L AS first_point", "point")
+    runs = OrderedGroups(["run_id"], ["at", "first_point", "point"])
+    timeline = runs.slice_evenly(expiries.unionByName(poll_ends, allowMissingColumns=True))
+    ranges = runs.running(timeline, last_point=greatest("point")).where("first_point > 0")
+    windows = {"window_events": (F.sum, "count"), "window_start": (F.min, "latest")}
     return _summary(covering_totals(polls, ranges, "run_id", windows), "run_id", "poll_no")
 
 
@@ -95,12 +106,12 @@ def trailing_rates(outcomes: DataFrame, window_sec: int = WINDOW_SEC) -> DataFra
     posts counted between the marker and the post, and begins with the first post after the marker.
     """
     posts = outcomes.selectExpr("seq", "run_id", "unix_micros(ingest_ts) AS micros").distinct()
-    entries = posts.selectExpr(
-        "seq", "run_id", f"stack(2, micros - {window_sec * MICROS}, 0, micros, 1) AS (at, is_post)"
-    )
+    marker_and_post = f"stack(2, micros - {window_sec * MICROS}, 0, micros, 1) AS (at, is_post)"
     runs = OrderedGroups(["run_id"], ["at", "is_post", "seq"])
     timeline = runs.running(
-        runs.slice_evenly(entries), counted=total("is_post"), next_post=following(F.expr("if(is_post = 1, at, NULL)"))
+        runs.slice_evenly(posts.selectExpr("seq", "run_id", marker_and_post)),
+        counted=total("is_post"),
+        next_post=following(F.expr("if(is_post = 1, at, NULL)")),
     )
     windows = timeline.groupBy("seq", "run_id").agg(
         F.expr("max(counted) - min(counted) AS window_events"),
@@ -110,12 +121,22 @@ def trailing_rates(outcomes: DataFrame, window_sec: int = WINDOW_SEC) -> DataFra
     return windows.selectExpr("seq", "run_id", "window_events", rate)
 
 
+def _merged() -> list[Column]:
+    sums = (F.sum(name).alias(name) for name in COUNTERS)
+    return [F.min("earliest").alias("earliest"), F.max("latest").alias("latest"), *sums]
+
+
+def _duplicate_percentage() -> Column:
+    return rounded_ratio(F.col("events_deduplicated") * 100, F.col("events_processed"), 2)
+
+
 def _summary(totals: DataFrame, *keys: str) -> DataFrame:
     span = F.col("latest") - F.col("window_start")
+    rate = rounded_ratio(F.col("window_events") * (60 * MICROS), span, 2)
     return totals.select(
         *keys,
         rounded_ratio(F.col("latest") - F.col("earliest"), MICROS, 2).alias("elapsed_sec"),
         *COUNTERS,
-        F.when(span > 0, rounded_ratio(F.col("window_events") * _MINUTE, span, 2)).otherwise(0.0).alias("rate_per_min"),
-        rounded_ratio(F.col("events_deduplicated") * 100, F.col("events_processed"), 2).alias("dedup_ratio_pct"),
+        F.when(span > 0, rate).otherwise(0.0).alias("rate_per_min"),
+        _duplicate_percentage().alias("dedup_ratio_pct"),
     )

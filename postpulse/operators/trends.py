@@ -6,7 +6,7 @@ Every window here runs over daily aggregates, so a partition holds at most one r
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.functions.expressions import sql_strings
+from postpulse.functions.expressions import most_frequent, sql_strings
 from postpulse.functions.numbers import widened
 from postpulse.functions.text import hashtags, terms
 from postpulse.functions.times import utc_date
@@ -86,7 +86,10 @@ def mood_spikes(posts: DataFrame, min_posts: int = 5, min_rise_pct: int = 25) ->
         .agg(F.count("*").alias("posts"), F.count_if(F.col("emotion_label").isin(*NEGATIVE_EMOTIONS)).alias("negative"))
     )
     compared = daily.withColumns(
-        {f"baseline_{name}": sum_over_days(name, "subreddit", "post_day", WEEK_BEFORE) for name in ("posts", "negative")}
+        {
+            "baseline_posts": sum_over_days("posts", "subreddit", "post_day", WEEK_BEFORE),
+            "baseline_negative": sum_over_days("negative", "subreddit", "post_day", WEEK_BEFORE),
+        }
     )
     today, before = widened(F.col("posts")), widened(F.col("baseline_posts"))
     rise = F.col("negative") * before - F.col("baseline_negative") * today
@@ -108,10 +111,7 @@ def top_hashtags(posts: DataFrame, limit: int = 10) -> DataFrame:
         uses.groupBy("post_day", "hashtag", "emotion_label")
         .count()
         .groupBy("post_day", "hashtag")
-        .agg(
-            F.sum("count").alias("posts"),
-            F.expr("min_by(emotion_label, struct(-count, emotion_label)) FILTER (WHERE emotion_label IS NOT NULL)").alias("top_emotion"),
-        )
+        .agg(F.sum("count").alias("posts"), most_frequent("emotion_label").alias("top_emotion"))
         .withColumn("previous_posts", sum_over_days("posts", "hashtag", "post_day", DAY_BEFORE))
     )
     ranked = top_per_group(daily, ["post_day"], [F.desc("posts"), "hashtag"], limit)

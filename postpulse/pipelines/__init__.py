@@ -1 +1 @@
-"""The write paths, for batch and streaming use alike: collection, loading and backfill."""
+"""The write paths, for batch and streaming use alike: collection, loading, backfill and compaction."""

@@ -13,7 +13,7 @@ from postpulse.models.scoring import Scorer
 from postpulse.operators.archived import EVENT_FIELDS, archive_order, field, fields, line_status, with_document
 from postpulse.operators.events import json_text, prediction_answer
 from postpulse.operators.posts import DEFAULTS, last_write_per_post
-from postpulse.runtime import materialize, run_together
+from postpulse.runtime import run_together, spooled
 from postpulse.sources.database import PostsDatabase
 from postpulse.sources.journal import Journal, KeyedTable
 
@@ -28,10 +28,10 @@ def triage(lines: DataFrame) -> DataFrame:
     Only the presence of the prediction's keys matters: a ``label`` of null is kept as it is.
     """
     document = F.col("document")
-    labelled = has(document, "$.emotion_prediction.label")
+    labelled = has(document, "emotion_prediction.label")
 
     def is_malformed(key: str) -> Column:
-        return has(document, f"$.{key}") & ~is_object(document, f"$.{key}")
+        return has(document, f"{key}") & ~is_object(document, f"{key}")
 
     reason = (
         F.when(document.isNull(), F.concat(line_status(), F.lit("_line")))
@@ -39,25 +39,20 @@ def triage(lines: DataFrame) -> DataFrame:
         .when(field("text").isNull(), "no_text")
         .when(is_malformed("meta"), "bad_meta")
         .when(is_malformed("engagement"), "bad_engagement")
-        .when(labelled & ~has(document, "$.emotion_prediction.score"), "no_score")
+        .when(labelled & ~has(document, "emotion_prediction.score"), "no_score")
     )
     return with_document(lines).withColumns({"reject_reason": reason, "needs_prediction": ~labelled})
 
 
 def report_per_file(lines: DataFrame) -> DataFrame:
     """For each archive file, how many lines load, fail and need scoring, and how many posts it holds."""
-    loads = F.isnull("reject_reason")
-    return (
-        triage(lines)
-        .select("file_path", F.when(loads, field("id")).alias("id"), (loads & F.col("needs_prediction")).alias("scored"))
-        .groupBy("file_path")
-        .agg(
-            F.expr("count(*) AS lines_read"),
-            F.expr("count(id) AS succeeded"),
-            F.expr("count(*) - count(id) AS failed"),
-            F.expr("count_if(scored) AS scored"),
-            F.expr("count(DISTINCT id) AS distinct_posts"),
-        )
+    outcomes = triage(lines).withColumn("loaded_id", F.when(F.isnull("reject_reason"), field("id")))
+    return outcomes.groupBy("file_path").agg(
+        F.expr("count(*) AS lines_read"),
+        F.expr("count(loaded_id) AS succeeded"),
+        F.expr("count_if(loaded_id IS NULL) AS failed"),
+        F.expr("count_if(loaded_id IS NOT NULL AND needs_prediction) AS scored"),
+        F.expr("count(DISTINCT loaded_id) AS distinct_posts"),
     )
 
 
@@ -75,15 +70,15 @@ class Backfill:
 
     def load(self, lines: DataFrame, label: str | None = None) -> Row:
         """Load one batch of lines, of which the last per id wins. Returns ``succeeded`` and ``failed``."""
-        rows = materialize(self._to_post_rows(lines))
-        loading = rows.where("reject_reason IS NULL").drop("reject_reason")
-        failing = rows.where("reject_reason IS NOT NULL").selectExpr("line.*", "raw_data AS line_text", "reject_reason")
-        counts, _, _ = run_together(
-            rows.sparkSession,
-            rows.selectExpr("count(*) - count(reject_reason) AS succeeded", "count(reject_reason) AS failed").first,
-            lambda: self.table.upsert(last_write_per_post(loading, "line"), label),
-            lambda: self.failed.append(failing, label),
-        )
+        with spooled(self._to_post_rows(lines)) as rows:
+            loading = rows.where("reject_reason IS NULL").drop("reject_reason")
+            failing = rows.where("reject_reason IS NOT NULL").selectExpr("*", "line.*", "raw_data AS line_text")
+            counts, _, _ = run_together(
+                lines.sparkSession,
+                rows.selectExpr("count_if(reject_reason IS NULL) AS succeeded", "count(reject_reason) AS failed").first,
+                lambda: self.table.upsert(last_write_per_post(loading, "line"), label),
+                lambda: self.failed.append(failing, label),
+            )
         log.info("Backfill: %d lines succeeded, %d failed", *counts)
         return counts
 

@@ -12,7 +12,7 @@ from postpulse.operators import duplicates
 from postpulse.operators.events import event_document, json_text, prediction_answer, shape_events, with_clean_text
 from postpulse.operators.listings import in_subreddits
 from postpulse.pipelines.sinks import Sink
-from postpulse.runtime import materialize, run_together
+from postpulse.runtime import run_together, spooled
 from postpulse.sources.journal import Journal
 from postpulse.sources.stores import seen_keys_table
 
@@ -22,13 +22,13 @@ REJECTED = "seq BIGINT, reject_reason STRING, record STRING"
 TOTALS = "processed BIGINT, duplicates BIGINT, errors BIGINT"
 
 
-def new_events(
-    submissions: DataFrame, cleaning: CleaningOptions = DEFAULT_CLEANING, query: str = "", seen: DataFrame | None = None
+def first_sightings(
+    submissions: DataFrame, cleaning: CleaningOptions = DEFAULT_CLEANING, seen: DataFrame | None = None
 ) -> DataFrame:
-    """The events of the titled submissions that are no duplicates, with their two keys."""
+    """The submissions that have a title and are no duplicates."""
     titled = submissions.where("title IS NOT NULL")
     accepted = duplicates.accepted_keys(duplicates.with_keys(with_clean_text(titled, cleaning)), seen)
-    return duplicates.with_keys(shape_events(titled.join(accepted, "seq", "left_semi"), cleaning, query))
+    return titled.join(accepted, "seq", "left_semi")
 
 
 class Collector:
@@ -75,34 +75,27 @@ class Collector:
         if self.subreddits is not None:
             submissions = in_subreddits(submissions, self.subreddits)
 
-        accepted = new_events(submissions, self.cleaning, self.query, self.seen_keys.read())
-        events = materialize(self.scorer(accepted).withColumn("reject_reason", self.sink.reject_reason()))
-        run_together(
-            self.spark,
-            lambda: self.sink.write(events, label),
-            lambda: self.rejected.append(_rejected(submissions, events), label),
-            lambda: self._count(submissions, events, label),
-        )
-        self.seen_keys.append(duplicates.keys_of(events), label)
+        accepted = first_sightings(submissions, self.cleaning, self.seen_keys.read())
+        unscored = duplicates.with_keys(shape_events(accepted, self.cleaning, self.query))
+        with spooled(self.scorer(unscored).withColumn("reject_reason", self.sink.reject_reason())) as events:
+            run_together(
+                self.spark,
+                lambda: self.sink.write(events, label),
+                lambda: self.rejected.append(_rejected(submissions, events), label),
+                lambda: self.totals.append(_totals_after(self.totals.last_append(), submissions, events), label),
+            )
+            self.seen_keys.append(duplicates.keys_of(events), label)
+        if log.isEnabledFor(logging.INFO):
+            log.info("Processed: %d | Deduped: %d | Errors: %d", *self.counts())
 
     def counts(self) -> Row:
         """``processed``, ``duplicates`` and ``errors`` over all batches so far."""
-        return self.totals.latest().first() or Row(processed=0, duplicates=0, errors=0)
+        return self.totals.last_append().first() or Row(processed=0, duplicates=0, errors=0)
 
     def key_counts(self) -> Row:
         """``unique_ids`` and ``unique_hashes`` among the seen keys."""
         return duplicates.key_counts(self.seen_keys.read()).first()
 
-    def _count(self, submissions: DataFrame, events: DataFrame, label: str) -> None:
-        """Every titled row counts as a duplicate, and every accepted event takes one back."""
-        polled = submissions.selectExpr("1L", "bigint(title IS NOT NULL)", "bigint(title IS NULL)")
-        accepted = events.selectExpr("0L", "-1L", "bigint(coalesce(reject_reason, emotion_prediction.error) IS NOT NULL)")
-        before = self.totals.latest()
-        after = before.union(polled).union(accepted).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in before.columns))
-        self.totals.append(after, label)
-        if log.isEnabledFor(logging.INFO):
-            log.info("Processed: %d | Deduped: %d | Errors: %d", *self.counts())
-
 
 def _rejected(submissions: DataFrame, events: DataFrame) -> DataFrame:
     untitled = submissions.where("title IS NULL").select(
@@ -112,3 +105,14 @@ def _rejected(submissions: DataFrame, events: DataFrame) -> DataFrame:
         "seq", "reject_reason", json_text(event_document(prediction_answer())).alias("record")
     )
     return untitled.unionByName(refused)
+
+
+def _totals_after(before: DataFrame, submissions: DataFrame, events: DataFrame) -> DataFrame:
+    """The duplicates are the titled rows less the accepted ones. Rejects and failed scorings are errors."""
+    polled = submissions.selectExpr(
+        "1L AS processed", "bigint(title IS NOT NULL) AS duplicates", "bigint(title IS NULL) AS errors"
+    )
+    failed = "reject_reason IS NOT NULL OR emotion_prediction.error IS NOT NULL"
+    accepted = events.selectExpr("0L AS processed", "-1L AS duplicates", f"bigint({failed}) AS errors")
+    increments = before.unionByName(polled).unionByName(accepted)
+    return increments.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in increments.columns))

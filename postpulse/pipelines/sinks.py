@@ -40,7 +40,7 @@ class TableSink(Sink):
 
     def write(self, events: DataFrame, label: str) -> None:
         rows = posts.flatten(events, event_document(prediction_answer()))
-        self.table.upsert(posts.last_write_per_post(rows), label)
+        self.table.upsert(posts.one_per_accepted_post(rows), label)
 
     def read(self) -> DataFrame:
         return self.table.read()

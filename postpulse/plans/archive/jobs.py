@@ -3,11 +3,11 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postpulse.operators import archived, quality
 from postpulse.operators.events import whole_event_document
-from postpulse.runtime import materialize, new_folder, run_together
+from postpulse.pipelines.compaction import compact
+from postpulse.runtime import new_folder
 from postpulse.sources import text_files
 from postpulse.sources.archive import DATA_FILES, Archive, folder_of
 from postpulse.sources.journal import Journal
@@ -34,9 +34,7 @@ def archive_day_scan(
     """Lay the archive lines out in their folders and serve the events of one day."""
     archive = Archive(spark, output_dir or new_folder(spark, "archive"), "hour")
     archive.append_lines(load(spark, data_dir, "archive_lines").withColumn("folder", folder_of("file_path")))
-    events = archived.with_document(archive.lines(datetime.date.fromisoformat(day))).where("document IS NOT NULL")
-    served = ("id", "text", "event_ts", "subreddit", "score", "num_comments", "emotion_label", "emotion_score")
-    return events.select("folder", *archived.fields(*served))
+    return archived.served_events(archive.lines(datetime.date.fromisoformat(day)))
 
 
 def archive_sink_hour(
@@ -66,7 +64,7 @@ def archive_sink_date(spark: SparkSession, data_dir: str, output_dir: str | None
 def validate_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every line against the event schema, and write valid and quarantined lines apart."""
     judged = quality.with_violations(load_spread(spark, data_dir, "archive_lines"))
-    routed = judged.withColumn("verdict", F.expr("if(violations = '', 'valid', 'quarantined')"))
+    routed = judged.selectExpr("*", "if(violations = '', 'valid', 'quarantined') AS verdict")
     stored = save(routed, f"{output_dir or new_folder(spark, 'validation')}/lines", "verdict")
     return stored.selectExpr("file_path", "line_no", "verdict = 'valid' AS is_valid", *quality.PROFILES.values())
 
@@ -84,21 +82,19 @@ def archive_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a copy of the archive with only each post's last line, filed by the date of the post."""
     folder = output_dir or new_folder(spark, "compaction")
-    compact = Archive(spark, f"{folder}/archive")
-    source = load_spread(spark, data_dir, "archive_lines")
-    lines = materialize(
-        archived.with_document(source).select(
-            *source.columns,
-            F.nullif(archived.field("id"), F.lit("")).alias("id"),
-            F.coalesce(compact.folder_at(archived.field("event_ts")), F.lit("undated")).alias("folder"),
-        )
-    )
-    run_together(
-        spark,
-        lambda: compact.append_lines(archived.last_line_per_id(lines.dropna(subset="id"), "folder", "line_text")),
-        lambda: save(lines.where("id IS NULL").select(*source.columns), f"{folder}/unusable"),
+    target = Archive(spark, f"{folder}/archive")
+    compact(load_spread(spark, data_dir, "archive_lines"), target, f"{folder}/unusable")
+    return archived.with_document(target.lines()).select(*archived.fields("id"), "folder", "line_text")
+
+
+def kafka_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The binary key and value that the relay sends for each archive line; both are null if it skips the line."""
+    return archived.to_records(load_spread(spark, data_dir, "archive_lines")).selectExpr(
+        "file_path",
+        "line_no",
+        "binary(record_key) AS key",
+        "binary(if(record_key IS NULL, NULL, record_value)) AS value",
     )
-    return archived.with_document(compact.lines()).select(*archived.fields("id"), "folder", "line_text")
 
 
 def archive_relay(

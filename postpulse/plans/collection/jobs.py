@@ -1,7 +1,9 @@
 """Jobs that list, clean and shape polled submissions, and that run the collector into each sink."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +13,9 @@ from postpulse.functions.times import iso_text
 from postpulse.models.lexicon import LexiconScorer
 from postpulse.operators import dashboard, listings, posts
 from postpulse.operators.duplicates import distinct_cached_keys
-from postpulse.operators.events import event_document, json_text, shape_events
-from postpulse.pipelines.collector import Collector, new_events
-from postpulse.pipelines.sinks import Sink, open_sink
+from postpulse.operators.events import event_document, json_text, shape_events, with_clean_text
+from postpulse.pipelines.collector import Collector, first_sightings
+from postpulse.pipelines.sinks import open_sink
 from postpulse.runtime import new_folder
 from postpulse.schemas import EVENT_DOCUMENT
 from postpulse.sources import landing
@@ -27,7 +29,7 @@ log = logging.getLogger(__name__)
 def submissions_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the poll results as JSON lines and read back those of the watched subreddits."""
     folder = output_dir or new_folder(spark, "landing")
-    landing.land(load(spark, data_dir, "submissions"), folder)
+    landing.land(load_spread(spark, data_dir, "submissions"), folder)
     watched = listings.enabled_subreddits(load(spark, data_dir, "watchlist"))
     return listings.in_subreddits(landing.read_submissions(spark, folder), watched)
 
@@ -71,29 +73,56 @@ def to_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ingest_to_posts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cleaning: CleaningOptions = DEFAULT_CLEANING
-) -> DataFrame:
-    """Run the collector into the posts table and return that table."""
-    folder = output_dir or new_folder(spark, "ingest")
-    sink = open_sink(spark, "table", path=f"{folder}/posts", initial=load(spark, data_dir, "stored_posts"))
-    _collector(spark, data_dir, folder, sink, cleaning).process(load_spread(spark, data_dir, "submissions"))
-    sink.table.compact()
-    return sink.read()
-
-
-def ingest_to_archive(
+def ingest(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None = None,
-    grain: str = "date",
+    sink: str = "table",
+    subreddits: Sequence[str] | None = None,
     cleaning: CleaningOptions = DEFAULT_CLEANING,
+    as_stream: bool = False,
+    output_dir: str | None = None,
+    **sink_options,
 ) -> DataFrame:
-    """Run the collector into a JSON-lines archive and return the archived events."""
+    """Run the collector into the sink of the given kind, and return what that sink then holds.
+
+    The collector starts from the saved keys and keeps the watchlist's subreddits unless others are
+    named. ``as_stream`` replays the submissions in several batches, with a restart after each.
+    """
     folder = output_dir or new_folder(spark, "ingest")
-    sink = open_sink(spark, "archive", root=f"{folder}/archive", grain=grain)
-    _collector(spark, data_dir, folder, sink, cleaning).process(load_spread(spark, data_dir, "submissions"))
-    return sink.read().selectExpr(
+    stored_posts = load(spark, data_dir, "stored_posts") if sink == "table" else None
+    defaults = {
+        "table": {"path": f"{folder}/posts", "initial": stored_posts},
+        "archive": {"root": f"{folder}/archive"},
+        "topic": {"name": "posts", "folder": f"{folder}/topics"},
+    }
+    target = open_sink(spark, sink, **defaults.get(sink, {}) | sink_options)
+    if subreddits is None:
+        watched = listings.enabled_subreddits(load(spark, data_dir, "watchlist"))
+    else:
+        watched = listings.named_subreddits(spark, subreddits)
+    scorer = LexiconScorer(load(spark, data_dir, "emotion_lexicon"))
+    known_keys = distinct_cached_keys(load(spark, data_dir, "dedup_caches"))
+    collector = Collector(spark, f"{folder}/state", target, scorer, watched, cleaning, known_keys)
+
+    submissions = load_spread(spark, data_dir, "submissions")
+    if as_stream:
+        replay(submissions, "seq", folder, partial(ingestion.collect, collector=collector))
+        log.info("Seen: %d ids and %d hashes", *collector.key_counts())
+    else:
+        collector.process(submissions)
+    if sink == "table":
+        target.table.compact()
+    return target.read()
+
+
+def ingest_to_posts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Clean, deduplicate and score the polled posts, upsert them and return the posts table."""
+    return ingest(spark, data_dir, "table", **options)
+
+
+def ingest_to_archive(spark: SparkSession, data_dir: str, grain: str = "date", **options) -> DataFrame:
+    """Clean, deduplicate and score the polled posts, append them to an archive and read it back."""
+    return ingest(spark, data_dir, "archive", grain=grain, **options).selectExpr(
         "seq",
         "folder",
         "id",
@@ -108,20 +137,11 @@ def ingest_to_archive(
 
 
 def ingest_to_topic(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    brokers: str | None = None,
-    topic: str = "posts",
-    acks: str = "1",
-    cleaning: CleaningOptions = DEFAULT_CLEANING,
+    spark: SparkSession, data_dir: str, brokers: str | None = None, topic: str = "posts", acks: int | str = 1, **options
 ) -> DataFrame:
-    """Run the collector into a message topic and return the published records."""
-    folder = output_dir or new_folder(spark, "ingest")
-    sink = open_sink(spark, "topic", name=topic, brokers=brokers, acks=acks, folder=f"{folder}/topics")
-    _collector(spark, data_dir, folder, sink, cleaning).process(load_spread(spark, data_dir, "submissions"))
-    records = sink.read().withColumn("event", F.from_json("record_value", EVENT_DOCUMENT))
-    return records.selectExpr(
+    """Clean, deduplicate and score the polled posts, publish each as a message and read the topic back."""
+    records = ingest(spark, data_dir, "topic", brokers=brokers, name=topic, acks=acks, **options)
+    return records.withColumn("event", F.from_json("record_value", EVENT_DOCUMENT)).selectExpr(
         "event.seq",
         "record_key",
         "record_value",
@@ -132,50 +152,19 @@ def ingest_to_topic(
     )
 
 
-def ingest_stream(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    sink: str = "table",
-    cleaning: CleaningOptions = DEFAULT_CLEANING,
-) -> DataFrame:
-    """Replay the submissions through the streaming collector, with restarts, and return what the sink holds."""
-    folder = output_dir or new_folder(spark, "ingest")
-    sink_options = {
-        "table": {"path": f"{folder}/posts", "initial": load(spark, data_dir, "stored_posts")},
-        "archive": {"root": f"{folder}/archive"},
-        "topic": {"name": "posts", "folder": f"{folder}/topics"},
-    }
-    if sink not in sink_options:
-        raise ValueError(f"Unknown sink {sink!r}; choose from {', '.join(sink_options)}.")
-    collector = _collector(spark, data_dir, folder, open_sink(spark, sink, **sink_options[sink]), cleaning)
-    replay(
-        load_spread(spark, data_dir, "submissions"),
-        "seq",
-        folder,
-        lambda stream, checkpoint: ingestion.collect(stream, checkpoint, collector),
-    )
-    log.info("Seen: %d ids and %d hashes", *collector.key_counts())
-    return collector.sink.read()
+def ingest_stream(spark: SparkSession, data_dir: str, sink: str = "table", **options) -> DataFrame:
+    """Run the collector as a stream that is stopped and resumed, and return what its sink holds."""
+    return ingest(spark, data_dir, sink, as_stream=True, **options)
 
 
 def ingest_to_dashboard(spark: SparkSession, data_dir: str, size: int = dashboard.WINDOW_POSTS) -> DataFrame:
-    """From raw polls to the main chart: the busiest subreddits among the latest unique posts."""
+    """From raw polls to the main chart: the busiest subreddits among the latest unique posts.
+
+    The window is chosen by id and time alone, and only the posts in it are shaped and scored.
+    """
     scorer = LexiconScorer(load(spark, data_dir, "emotion_lexicon"))
-    events = new_events(load_spread(spark, data_dir, "submissions")).where("id IS NOT NULL")
-    unscored = events.selectExpr("seq", "id AS post_id", "text", "meta.subreddit", "ingest_ts AS created_at")
-    window = scorer(dashboard.window_of(posts.last_write_per_post(unscored), size))
-    return dashboard.busiest_subreddits(window.withColumn("emotion_label", F.col("emotion_prediction.label")))
-
-
-def _collector(spark: SparkSession, data_dir: str, folder: str, sink: Sink, cleaning: CleaningOptions) -> Collector:
-    """A collector with the data folder's watchlist, word list and saved keys."""
-    return Collector(
-        spark,
-        f"{folder}/state",
-        sink,
-        LexiconScorer(load(spark, data_dir, "emotion_lexicon")),
-        listings.enabled_subreddits(load(spark, data_dir, "watchlist")),
-        cleaning,
-        distinct_cached_keys(load(spark, data_dir, "dedup_caches")),
-    )
+    accepted = first_sightings(load_spread(spark, data_dir, "submissions"))
+    writes = accepted.selectExpr("seq", "seq AS shown_seq", "id AS post_id", "ingest_ts AS created_at")
+    window = dashboard.window_of(posts.one_per_accepted_post(writes), size).selectExpr("position", "shown_seq AS seq")
+    shown = scorer(with_clean_text(load(spark, data_dir, "submissions").join(window, "seq")))
+    return dashboard.busiest_subreddits(shown.withColumn("emotion_label", F.col("emotion_prediction.label")))

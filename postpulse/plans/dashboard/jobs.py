@@ -21,8 +21,11 @@ def dashboard_snapshot(
 ) -> DataFrame:
     """One refresh per sort order: headline figures, emotions, busiest subreddits and the feed."""
     posts = load(spark, data_dir, "stored_posts")
-    refreshes = (dashboard.panels(posts, size, order).select(F.lit(order).alias("sort_order"), "*") for order in sort_orders)
-    return reduce(DataFrame.unionByName, refreshes)
+
+    def refresh(order: str) -> DataFrame:
+        return dashboard.panels(posts, size, order).select(F.lit(order).alias("sort_order"), "*")
+
+    return reduce(DataFrame.unionByName, map(refresh, sort_orders))
 
 
 def dashboard_window(

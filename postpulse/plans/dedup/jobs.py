@@ -1,10 +1,13 @@
 """Jobs that find duplicates, keep the seen keys and trace reposts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators import duplicates, polling, reposts
 from postpulse.runtime import materialize, new_folder
+from postpulse.schemas import SEEN_KEYS
 from postpulse.sources import landing
 from postpulse.sources.journal import Journal
 from postpulse.sources.stores import seen_keys_table
@@ -54,9 +57,9 @@ def seen_keys_import(spark: SparkSession, data_dir: str, output_dir: str | None
     files = new_folder(spark, "key-caches")
     landing.land(load(spark, data_dir, "dedup_caches"), files)
     listed = duplicates.cached_keys(landing.read_key_caches(spark, files))
-    table = Journal(spark, f"{output_dir or new_folder(spark, 'dedup')}/seen_keys", "kind STRING, seen_key STRING, caches BIGINT")
     merged = listed.groupBy("kind", "seen_key").agg(F.count_distinct("cache_id").alias("caches"))
-    table.append(merged.join(table.read(), ["kind", "seen_key"], "left_anti"))
+    table = Journal(spark, f"{output_dir or new_folder(spark, 'dedup')}/seen_keys", f"{SEEN_KEYS}, caches BIGINT")
+    table.append(duplicates.unseen(merged, table.read()))
     return table.read()
 
 
@@ -65,8 +68,9 @@ def mark_seen(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     seen_keys = _seen_keys(spark, data_dir, output_dir)
     old = seen_keys.read()
     keys = duplicates.keys_of(duplicates.with_keys(load(spark, data_dir, "post_events")))
-    seen_keys.append(keys.distinct().join(old, keys.columns, "left_anti"))
-    return old.withColumn("is_new", F.lit(False)).unionByName(seen_keys.latest().withColumn("is_new", F.lit(True)))
+    seen_keys.append(duplicates.unseen(keys.distinct(), old))
+    added = seen_keys.last_append()
+    return old.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
 
 
 def stream_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,8 +78,8 @@ def stream_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = No
     folder = output_dir or new_folder(spark, "dedup")
     unique = Journal(spark, f"{folder}/unique", ingestion.UNIQUE_EVENTS)
     seen_keys = seen_keys_table(spark, f"{folder}/seen_keys")
-    events = load(spark, data_dir, "post_events")
-    replay(events, "seq", folder, lambda stream, checkpoint: ingestion.deduplicate(stream, checkpoint, unique, seen_keys))
+    start = partial(ingestion.deduplicate, unique=unique, seen_keys=seen_keys)
+    replay(load(spark, data_dir, "post_events"), "seq", folder, start)
     return unique.read().select("seq", "id", "content_hash")
 
 
@@ -100,7 +104,8 @@ def repost_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _event_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(duplicates.with_keys(load(spark, data_dir, "post_events")).select("seq", "id", "id_key", "content_hash"))
+    keyed = duplicates.with_keys(load(spark, data_dir, "post_events"))
+    return materialize(keyed.select("seq", "id", "id_key", "content_hash"))
 
 
 def _seen_keys(spark: SparkSession, data_dir: str, output_dir: str | None) -> Journal:

@@ -14,6 +14,11 @@ def metrics_summary(spark: SparkSession, data_dir: str, window_sec: int = throug
     return throughput.run_summaries(load(spark, data_dir, "run_outcomes"), window_sec)
 
 
+def pipeline_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the runs at work and their processed, duplicate and error counts together."""
+    return throughput.daily_counters(load(spark, data_dir, "run_outcomes"))
+
+
 def rate_per_min(spark: SparkSession, data_dir: str, window_sec: int = throughput.WINDOW_SEC) -> DataFrame:
     """The collector's throughput at every processed post, over the trailing minute."""
     return throughput.trailing_rates(load(spark, data_dir, "run_outcomes"), window_sec)
@@ -42,6 +47,16 @@ def collector_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.daily_totals(load(spark, data_dir, "log_lines"))
 
 
+def collector_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, what made collectors crash or scoring calls fail, how often and in how many logs."""
+    return logs.failures(load(spark, data_dir, "log_lines"))
+
+
+def data_server_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the requests that the archive's file servers answered, their clients and their failures."""
+    return logs.daily_requests(load(spark, data_dir, "log_lines"))
+
+
 def archive_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archive day, the number of data files, their size and the latest write."""
     return logs.file_stats(load(spark, data_dir, "archive_files"))

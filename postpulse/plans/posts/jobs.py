@@ -2,6 +2,7 @@
 
 import datetime
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from postpulse.models.lexicon import LexiconScorer
 from postpulse.operators import posts, reconciliation
 from postpulse.operators.duplicates import cached_keys
+from postpulse.operators.events import whole_event_document
 from postpulse.pipelines import backfill
 from postpulse.pipelines.loader import REJECTED_EVENTS, EventLoader
 from postpulse.runtime import is_local, new_folder
@@ -36,6 +38,11 @@ def split_loadable(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def to_post_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loadable event as the flat row that it would write, before any two are merged."""
+    return posts.flatten(load_spread(spark, data_dir, "post_events"), whole_event_document())
+
+
 def posts_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the scored events into the posts table, where the last write wins, and return that table."""
     folder = output_dir or new_folder(spark, "upsert")
@@ -79,8 +86,9 @@ def stream_backfill(
     """Backfill the archive file by file as a stream, with restarts, and return the posts table."""
     folder = output_dir or new_folder(spark, "backfill")
     loader = _backfill(spark, data_dir, folder, run_time)
-    lines = load_spread(spark, data_dir, "archive_lines")
-    replay(lines, "file_path", folder, lambda stream, checkpoint: ingestion.backfill(stream, checkpoint, loader))
+    start = partial(ingestion.backfill, loader=loader)
+    replay(load_spread(spark, data_dir, "archive_lines"), "file_path", folder, start)
+    loader.table.compact()
     return loader.table.read()
 
 
@@ -96,7 +104,8 @@ def rehydrate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_engagement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the posts table with the newest polled counts, and tell for each post whether they changed."""
-    table = posts_table(spark, f"{output_dir or new_folder(spark, 'refresh')}/posts", load(spark, data_dir, "stored_posts"))
+    folder = output_dir or new_folder(spark, "refresh")
+    table = posts_table(spark, f"{folder}/posts", load(spark, data_dir, "stored_posts"))
     before = table.read()
     table.replace(posts.with_latest_engagement(before, load(spark, data_dir, "submissions")))
     counts = ("engagement_score", "num_comments")

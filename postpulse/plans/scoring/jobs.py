@@ -1,12 +1,12 @@
 """Jobs that attach emotions to events and posts, and that watch the model's answers."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postpulse.models.lexicon import LexiconScorer
 from postpulse.models.outside import HostedModel, Model, ModelScorer
 from postpulse.models.scoring import Scorer, flat_prediction
 from postpulse.operators import model_health
+from postpulse.operators.posts import with_fresh_labels
 from postpulse.runtime import materialize, new_folder
 from postpulse.sources.stores import posts_table
 from postpulse.sources.tables import load
@@ -49,15 +49,12 @@ def score_with_hosted_model(
 def rescore_posts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, scorer: Scorer | None = None
 ) -> DataFrame:
-    """Write the posts table with labels from a new scorer, and report how the labels moved.
-
-    A post that the scorer gives no label, such as one without text, keeps its old label and score.
-    """
+    """Write the posts table with labels from a new scorer, and report how the labels moved."""
     scorer = scorer or LexiconScorer(load(spark, data_dir, "emotion_lexicon"))
-    table = posts_table(spark, f"{output_dir or new_folder(spark, 'rescore')}/posts", load(spark, data_dir, "stored_posts"))
+    folder = output_dir or new_folder(spark, "rescore")
+    table = posts_table(spark, f"{folder}/posts", load(spark, data_dir, "stored_posts"))
     before = table.read()
-    fresh = {f"emotion_{part}": F.coalesce(f"emotion_prediction.{part}", f"emotion_{part}") for part in ("label", "score")}
-    table.replace(scorer(before).withColumns(fresh))
+    table.replace(with_fresh_labels(scorer(before)))
     old_labels = before.where("text IS NOT NULL").selectExpr("post_id", "emotion_label AS old_label")
     return model_health.label_moves(table.read().join(old_labels, "post_id"))
 

@@ -1,5 +1,9 @@
 """Folder operations on whatever file system a path names (HDFS, an object store, a local disk)."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -9,14 +13,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if the folder is missing."""
-    filesystem, location = _resolve(spark, folder)
-    if not filesystem.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
-
-
 def file_size(spark: SparkSession, path: str) -> int | None:
     """The length of a single file in bytes; ``None`` for a folder."""
     filesystem, location = _resolve(spark, path)
@@ -31,11 +27,22 @@ def depth(spark: SparkSession, path: str) -> int:
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fails if it exists."""
+    """Create an empty file, whose name must hold no comma; fails if it exists."""
     filesystem, location = _resolve(spark, path)
     filesystem.create(location, False).close()
 
 
+def markers_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the markers in a folder, fetched from the JVM in one piece."""
+    filesystem, location = _resolve(spark, folder)
+    if not filesystem.exists(location):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(location))
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    names = listing[1:-1].replace(f"{filesystem.makeQualified(location)}/", "")
+    return sorted(filter(None, names.split(",")))
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path on the same file system."""
     filesystem, location = _resolve(spark, target)
@@ -44,6 +51,18 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new, uniquely named folder in ``parent``, and remove that folder again afterwards."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    filesystem, location = _resolve(spark, path)
+    filesystem.mkdirs(location)
+    try:
+        yield path
+    finally:
+        filesystem.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -29,12 +29,21 @@ class Commit(NamedTuple):
 
 @dataclass
 class Journal:
-    """An append-only table. Until its first snapshot, it starts from the rows of ``initial``."""
+    """An append-only table. Until its first snapshot, it starts from the rows of ``initial``.
+
+    If ``compact_after`` is set, that many appends in a row are followed by a new snapshot.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     initial: DataFrame | None = None
+    compact_after: int | None = None
+
+    @property
+    def columns(self) -> list[str]:
+        """The column names; a write keeps these columns of its rows and ignores any others."""
+        return StructType.fromDDL(self.schema).names
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
@@ -43,6 +52,8 @@ class Journal:
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, unless ``label`` was written before."""
         self._commit(rows, "append", label)
+        if self.compact_after and len(self._current()[1]) >= self.compact_after:
+            self.compact()
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table, unless ``label`` was written before."""
@@ -50,37 +61,41 @@ class Journal:
 
     def compact(self) -> None:
         """Rewrite the table as one snapshot, which no longer depends on ``initial``."""
-        commits = self.commits()
-        if not commits or commits[-1].kind != "snapshot":
+        snapshot, appends = self._current()
+        if appends or not snapshot:
             self.replace(self.read())
 
     def read(self) -> DataFrame:
         """The table as of now; later writes do not change the returned DataFrame."""
-        current = self._current(self.commits())
-        snapshots = [commit for commit in current if commit.kind == "snapshot"]
-        appends = current[len(snapshots) :]
-        base = self._scan(snapshots).drop("commit") if snapshots else self.initial
+        snapshot, appends = self._current()
+        base = self._scan([snapshot]).drop("commit") if snapshot else self.initial
         if appends:
-            return self._combine(base, self._scan(appends))
+            return self._combine(base, appends)
         return self._empty() if base is None else base
 
-    def latest(self) -> DataFrame:
-        """The rows of the most recent write alone."""
-        commits = self.commits()
-        return self._scan(commits[-1:]).drop("commit") if commits else self._empty()
+    def last_append(self) -> DataFrame:
+        """The rows of the most recent append alone."""
+        appends = [commit for commit in self.commits() if commit.kind == "append"]
+        return self._scan(appends[-1:]).drop("commit") if appends else self._empty()
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        markers = (name.split(".", 3) for name in filesystem.names_in(self.spark, f"{self.path}/_commits"))
+        markers = (name.split(".", 3) for name in filesystem.markers_in(self.spark, f"{self.path}/_commits"))
         return [Commit(int(number), kind, attempt, unquote(label)) for number, kind, attempt, label in markers]
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need, for the owner's retention job to expire."""
+        snapshot, _ = self._current()
+        return [self._folder(commit) for commit in self.commits()[: snapshot.number]] if snapshot else []
+
+    def _current(self) -> tuple[Commit | None, list[Commit]]:
+        """The last snapshot, if there is one, and the appends after it."""
         commits = self.commits()
-        return [self._folder(commit) for commit in commits[: len(commits) - len(self._current(commits))]]
+        snapshot = next((commit for commit in reversed(commits) if commit.kind == "snapshot"), None)
+        return snapshot, commits[snapshot.number + 1 :] if snapshot else commits
 
-    def _combine(self, base: DataFrame | None, appended: DataFrame) -> DataFrame:
-        appended = appended.drop("commit")
+    def _combine(self, base: DataFrame | None, appends: Sequence[Commit]) -> DataFrame:
+        appended = self._scan(appends).drop("commit")
         return appended if base is None else base.unionByName(appended)
 
     def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
@@ -89,7 +104,7 @@ class Journal:
             return
         attempt = uuid.uuid4().hex
         commit = Commit(len(earlier), kind, attempt, label or attempt)
-        rows.selectExpr(*StructType.fromDDL(self.schema).names).write.parquet(self._folder(commit))
+        rows.selectExpr(*self.columns).write.parquet(self._folder(commit))
         if len(self.commits()) != commit.number:
             raise RuntimeError(f"Another job wrote to {self.path} at the same time.")
         marker = f"{commit.number:010d}.{kind}.{attempt}.{quote(commit.label, safe='')}"
@@ -103,11 +118,7 @@ class Journal:
         return reader.option("basePath", self.path).parquet(*map(self._folder, commits)).drop("attempt")
 
     def _empty(self) -> DataFrame:
-        return self.spark.range(1).select(F.inline(F.array(F.lit(None).cast(f"struct<{self.schema}>")))).limit(0)
-
-    @staticmethod
-    def _current(commits: list[Commit]) -> list[Commit]:
-        return commits[max((commit.number for commit in commits if commit.kind == "snapshot"), default=0) :]
+        return self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{self.schema}>>))").limit(0)
 
 
 @dataclass(kw_only=True)
@@ -115,29 +126,23 @@ class KeyedTable(Journal):
     """A table with one row per key, in which the latest write wins.
 
     An upsert writes only its own rows, so its cost does not grow with the table. Reads lay the
-    pending upserts over the last snapshot, and every ``compact_after`` upserts a new one is written.
+    pending upserts over the last snapshot.
     """
 
     keys: Sequence[str]
     insert_only: Sequence[str] = ()
-    compact_after: int = 64
+    compact_after: int | None = 64
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or replace ``rows``, which hold each key once. ``insert_only`` columns keep their value."""
         self.append(rows, label)
-        if sum(commit.kind == "append" for commit in self._current(self.commits())) >= self.compact_after:
-            self.compact()
 
-    def _combine(self, base: DataFrame | None, appended: DataFrame) -> DataFrame:
-        columns = appended.drop("commit").columns
-        winners = [
-            F.expr(f"{'min_by' if name in self.insert_only else 'max_by'}({name}, commit) AS {name}")
-            for name in columns
-            if name not in self.keys
-        ]
-        changed = appended.groupBy(*self.keys).agg(*winners)
+    def _combine(self, base: DataFrame | None, appends: Sequence[Commit]) -> DataFrame:
+        """The snapshot is only ever filtered by the changed keys, so small changes do not shuffle it."""
+        appended = self._scan(appends)
+        changed = appended if len(appends) == 1 else self._last_writes(appended)
         if base is None:
-            return changed.selectExpr(*columns)
+            return changed.selectExpr(*self.columns)
 
         def as_other(rows: DataFrame, *names: str) -> DataFrame:
             return rows.selectExpr(*(f"{name} AS _other_{name}" for name in names))
@@ -148,4 +153,12 @@ class KeyedTable(Journal):
             replaced = as_other(base.join(changed_keys, same_key, "left_semi"), *self.keys, *self.insert_only)
             first_values = {name: F.coalesce(f"_other_{name}", name) for name in self.insert_only}
             changed = changed.join(replaced, same_key, "left").withColumns(first_values)
-        return base.join(changed_keys, same_key, "left_anti").unionByName(changed.selectExpr(*columns))
+        return base.join(changed_keys, same_key, "left_anti").unionByName(changed.selectExpr(*self.columns))
+
+    def _last_writes(self, appended: DataFrame) -> DataFrame:
+        winners = (
+            F.expr(f"{'min_by' if name in self.insert_only else 'max_by'}({name}, commit) AS {name}")
+            for name in self.columns
+            if name not in self.keys
+        )
+        return appended.groupBy(*self.keys).agg(*winners)

@@ -16,7 +16,7 @@ def seen_keys_table(spark: SparkSession, path: str, imported: DataFrame | None =
 
     ``imported`` keys, which must be distinct, are copied in when the table is new.
     """
-    table = Journal(spark, path, schemas.SEEN_KEYS)
+    table = Journal(spark, path, schemas.SEEN_KEYS, compact_after=256)
     if imported is not None and not table.commits():
         table.append(imported)
     return table

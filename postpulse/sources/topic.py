@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postpulse import schemas
 from postpulse.sources.journal import Journal

@@ -1,11 +1,20 @@
 """Running batch code on the micro-batches of a stream."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+# State never expires here, so it belongs on the executors' disks and not in their heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def for_each_batch(
     stream: DataFrame,
@@ -21,12 +30,25 @@ def for_each_batch(
     is never mistaken for a replay of an older one.
     """
     query_id = Future()
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"{query_id.result()}-{number}"))
         .outputMode(output_mode)
-        .trigger(**trigger)
-        .start(checkpointLocation=checkpoint)
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
+    with _defaults(stream.sparkSession, STATE_SETTINGS):
+        query = writer.start(checkpointLocation=checkpoint)
     query_id.set_result(query.id)
     return query
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, just while a query starts and copies them."""
+    missing = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    for key, value in missing.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)

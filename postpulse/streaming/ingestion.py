@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postpulse.functions.strict_json import has
-from postpulse.functions.text import strip
 from postpulse.operators import duplicates
-from postpulse.operators.archived import field, with_document
+from postpulse.operators.archived import to_records
 from postpulse.pipelines.backfill import Backfill
 from postpulse.pipelines.collector import Collector
-from postpulse.runtime import materialize, run_together
+from postpulse.runtime import run_together, spooled
 from postpulse.schemas import EVENTS
 from postpulse.sources.journal import Journal
 from postpulse.sources.text_files import number_lines
@@ -57,27 +55,18 @@ def backfill(lines: DataFrame, checkpoint: str, loader: Backfill, interval: str
     return for_each_batch(lines, handle, checkpoint, interval)
 
 
-def to_records(lines: DataFrame) -> DataFrame:
-    """Add ``record_value``, the stripped line, and ``record_key``, which is null if it must be skipped.
-
-    The key is the object's id, or empty if it has none. An id that is not a string is no key.
-    """
-    parsed = with_document(lines.withColumn("record_value", strip("line_text")), "record_value")
-    key = F.when(has(F.col("document"), "$.id"), field("id")).when(F.isnotnull("document"), "")
-    return parsed.withColumn("record_key", key).drop("document")
-
-
 def relay(
     lines: DataFrame, checkpoint: str, topic: Topic, skipped: Journal, interval: str | None = None
 ) -> StreamingQuery:
     """Publish archive lines unchanged as their files arrive, and keep the unusable ones in ``skipped``."""
 
     def handle(batch: DataFrame, label: str) -> None:
-        records = materialize(to_records(batch).selectExpr("file_path", "record_key", "record_value AS line_text"))
-        run_together(
-            batch.sparkSession,
-            lambda: topic.publish(records.dropna(subset="record_key"), F.col("record_key"), F.col("line_text"), label),
-            lambda: skipped.append(records.where("record_key IS NULL"), label),
-        )
+        with spooled(to_records(batch).selectExpr("file_path", "record_key", "record_value AS line_text")) as records:
+            usable = records.where("record_key IS NOT NULL")
+            run_together(
+                batch.sparkSession,
+                lambda: topic.publish(usable, F.col("record_key"), F.col("line_text"), label),
+                lambda: skipped.append(records.where("record_key IS NULL"), label),
+            )
 
     return for_each_batch(lines, handle, checkpoint, interval)

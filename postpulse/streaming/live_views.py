@@ -4,12 +4,14 @@ The views count rows however late they come, so they use no watermark and their
 Each batch writes only the rows that it changed.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postpulse.functions.times import MICROS
 from postpulse.operators import dashboard, engagement, throughput
 from postpulse.operators.groups import lookup
 from postpulse.pipelines.loader import EventLoader
@@ -18,14 +20,12 @@ from postpulse.sources.journal import Journal, KeyedTable
 from postpulse.streaming.batches import for_each_batch
 
 
+@dataclass
 class LiveAggregate:
     """A streaming aggregation whose updated groups are upserted into ``table``."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, aggregate: Callable[[DataFrame], DataFrame], schema: str, keys: Sequence[str]
-    ):
-        self.aggregate = aggregate
-        self.table = KeyedTable(spark, path, schema, keys=keys)
+    aggregate: Callable[[DataFrame], DataFrame]
+    table: KeyedTable
 
     def start(self, stream: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Start or resume the view."""
@@ -39,39 +39,49 @@ class LiveAggregate:
 
 def live_hourly_emotions(spark: SparkSession, path: str) -> LiveAggregate:
     """Hourly emotion counts per subreddit, from a stream of events."""
-    schema = "window_start TIMESTAMP, subreddit STRING, emotion_label STRING, event_count BIGINT, total_score BIGINT"
-    return LiveAggregate(spark, path, engagement.hourly_emotions, schema, ["window_start", "subreddit", "emotion_label"])
+    keys = ["window_start", "subreddit", "emotion_label"]
+    return LiveAggregate(engagement.hourly_emotions, KeyedTable(spark, path, engagement.HOURLY_EMOTIONS, keys=keys))
 
 
 def live_score_growth(spark: SparkSession, path: str) -> LiveAggregate:
     """Each post's score across its polls, from a stream of submissions."""
-    schema = """
-        id STRING, sightings BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP,
-        first_score BIGINT, last_score BIGINT, peak_score BIGINT, score_per_hour DOUBLE
-    """
-    return LiveAggregate(spark, path, engagement.score_growth, schema, ["id"])
+    return LiveAggregate(engagement.score_growth, KeyedTable(spark, path, engagement.SCORE_GROWTH, keys=["id"]))
 
 
 class LiveMetrics:
-    """Every run's cumulative summary per poll in ``table``, from a stream of outcomes."""
+    """Every run's cumulative summary per poll in ``table``, from a stream of outcomes.
+
+    An outcome changes its own poll and, if it is late, the later ones of its run. Their counters come
+    from the stored tallies per poll; single outcomes are read back only as far as a rate window reaches.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.ticks = Journal(spark, f"{path}/ticks", throughput.TICKS)
-        schema = f"run_id BIGINT, poll_no BIGINT, {throughput.SUMMARY}"
-        self.table = KeyedTable(spark, f"{path}/summaries", schema, keys=["run_id", "poll_no"])
+    def __init__(self, spark: SparkSession, path: str, window_sec: int = throughput.WINDOW_SEC):
+        self.window_sec = window_sec
+        self.outcomes = Journal(spark, f"{path}/outcomes", throughput.TALLIES, compact_after=256)
+        self.polls = Journal(spark, f"{path}/polls", throughput.TALLIES, compact_after=256)
+        self.table = KeyedTable(spark, f"{path}/summaries", throughput.POLL_SUMMARIES, keys=["run_id", "poll_no"])
 
     def start(self, outcomes: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Start or resume the view. An outcome that is sent again, in any batch, counts once."""
-        return for_each_batch(throughput.to_ticks(outcomes.dropDuplicates(["seq"])), self._update, checkpoint, interval)
+        tallies = throughput.to_tallies(outcomes.dropDuplicates(["seq"]))
+        return for_each_batch(tallies, self._update, checkpoint, interval)
+
+    def _update(self, tallies: DataFrame, label: str) -> None:
+        if self.outcomes.has(label):
+            _advance_state(tallies)
+        self.outcomes.append(tallies, label)
+        self.polls.append(throughput.tally_per_poll(self.outcomes.last_append()), label)
+
+        touched = self.polls.last_append().groupBy("run_id").agg(F.min("poll_no").alias("first_touched"))
+
+        def changed(rows: DataFrame) -> DataFrame:
+            return lookup(rows, touched, ["run_id"]).where("poll_no >= first_touched")
 
-    def _update(self, ticks: DataFrame, label: str) -> None:
-        """A late outcome changes its own poll and all later ones, so those are summarised again."""
-        if self.ticks.has(label):
-            _advance_state(ticks)
-        self.ticks.append(ticks, label)
-        touched = self.ticks.latest().groupBy("run_id").agg(F.min("poll_no").alias("first_touched"))
-        summaries = throughput.poll_summaries(lookup(self.ticks.read(), touched, ["run_id"], "left_semi"))
-        self.table.upsert(lookup(summaries, touched, ["run_id"]).where("poll_no >= first_touched"), label)
+        polls = materialize(throughput.cumulative_polls(lookup(self.polls.read(), touched, ["run_id"], "left_semi")))
+        first_end = changed(polls).agg(F.min("latest")).first()[0]
+        if first_end is not None:
+            recent = self.outcomes.read().where(F.col("latest") >= first_end - self.window_sec * MICROS)
+            self.table.upsert(changed(throughput.poll_summaries(polls, recent, self.window_sec)), label)
 
 
 class LiveDashboard:
@@ -88,7 +98,7 @@ class LiveDashboard:
 
     def refresh(self, label: str | None = None) -> None:
         """Replace the panels. If that fails, readers keep the previous ones."""
-        self.panels.replace(dashboard.panels(self.loader.table.read(), self.size).coalesce(1), label)
+        self.panels.replace(dashboard.panels(self.loader.table.read(), self.size), label)
 
     def _update(self, events: DataFrame, label: str) -> None:
         self.loader.load(events, label)

@@ -2,8 +2,10 @@ import os
 
 import pytest
 
+from postpulse.models.lexicon import LexiconScorer
 from postpulse.runtime import build_session
-from tests.support import datasets
+from postpulse.schemas import LEXICON
+from tests.support import datasets, rows
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +44,27 @@ def data_dir(request):
 @pytest.fixture(scope="session")
 def tables(data_dir):
     return datasets.read_tables(data_dir)
+
+
+@pytest.fixture(scope="session")
+def scorer(spark):
+    words = [{"word": "happy", "emotion": "joy"}, {"word": "sad", "emotion": "sadness"}]
+    return LexiconScorer(rows.table(spark, LEXICON, words))
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings for one test."""
+    before = {}
+
+    def change(settings):
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

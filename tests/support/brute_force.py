@@ -25,12 +25,13 @@ def job(*other_names):
 
 def collected(tables, from_scratch=False):
     """The submissions that the collector accepts, each with its scored ``event``."""
-    watched = {row["subreddit"].lower() for row in tables["watchlist"] if row["is_enabled"] and row["subreddit"] is not None}
-    polled = [
-        row | {"text": rules.cleaned(row)}
-        for row in tables["submissions"]
-        if row["title"] is not None and (from_scratch or (row["subreddit"] is not None and row["subreddit"].lower() in watched))
-    ]
+
+    def name_of(row):
+        return row["subreddit"] and row["subreddit"].lower()
+
+    watched = {name_of(row) for row in tables["watchlist"] if row["is_enabled"]} - {None}
+    titled = [row for row in with_text(tables) if row["title"] is not None]
+    polled = [row for row in titled if from_scratch or name_of(row) in watched]
     for row in rules.judged(polled, () if from_scratch else rules.cached_keys(tables["dedup_caches"])):
         if not row["is_duplicate"]:
             answer = rules.prediction(row["text"], tables["emotion_lexicon"])
@@ -141,7 +142,8 @@ def keyword_search(tables):
 def clean_text(tables):
     return [
         pick(row, "seq text")
-        | {"text_no_hashtags": rules.cleaned(row, keep_hashtags=False), "text_cased": rules.cleaned(row, keep_case=True)}
+        | {"text_no_hashtags": rules.cleaned(row, keep_hashtags=False)}
+        | {"text_cased": rules.cleaned(row, keep_case=True)}
         for row in with_text(tables)
     ]
 
@@ -189,11 +191,11 @@ def ingest_to_dashboard(tables):
 
 @job()
 def jsonl_scan(tables):
-    values = "id text raw_text event_ts platform lang subreddit score num_comments emotion_label emotion_score emotion_error"
     return [
         pick(line, "file_path line_no")
         | {"status": "ok" if line["document"] is not None else "bad" if line["line_text"].strip(" \t") else "blank"}
-        | pick(line, values)
+        | pick(line, "id text raw_text event_ts platform lang subreddit score num_comments")
+        | pick(line, "emotion_label emotion_score emotion_error")
         for line in parsed_lines(tables)
     ]
 
@@ -267,6 +269,24 @@ def archive_relay(tables):
     ]
 
 
+@job()
+def kafka_records(tables):
+    def record(line):
+        sent = archive_relay({"archive_lines": [line]})
+        return {part: sent[0][f"record_{part}"].encode() if sent else None for part in ("key", "value")}
+
+    return [pick(line, "file_path line_no") | record(line) for line in tables["archive_lines"]]
+
+
+@job()
+def to_post_rows(tables):
+    return [
+        pick(event, "seq") | row
+        for event in tables["post_events"]
+        for row in posts_upsert({"post_events": [event], "stored_posts": []})
+    ]
+
+
 @job("posts_upsert_database")
 def posts_upsert(tables):
     def as_json(value):
@@ -279,7 +299,7 @@ def posts_upsert(tables):
     def writes():
         for event in ordered(tables["post_events"], "seq"):
             answer = event["emotion_prediction"] or {}
-            values = pick(event, "id text") | {"emotion_label": answer.get("label"), "emotion_score": answer.get("score")}
+            values = pick(event, "id text") | {f"emotion_{part}": answer.get(part) for part in ("label", "score")}
             if None not in values.values():
                 values |= event["engagement"] or {"score": 0, "num_comments": 0}
                 yield values | (event["meta"] or {"subreddit": "unknown"}), as_json(event), event["ingest_ts"]
@@ -397,7 +417,7 @@ def dedup_stats(tables):
     accepted = [event for event in rules.judged(tables["post_events"], before) if not event["is_duplicate"]]
     after = before.union(*(rules.keys_of(event).items() for event in accepted))
     counts = {stage: Counter(kind for kind, _ in keys) for stage, keys in (("before", before), ("after", after))}
-    return [{"stage": stage, "unique_ids": kinds["id"], "unique_hashes": kinds["hash"]} for stage, kinds in counts.items()]
+    return [{"stage": stage, "unique_ids": of["id"], "unique_hashes": of["hash"]} for stage, of in counts.items()]
 
 
 @job()
@@ -409,7 +429,8 @@ def mark_seen(tables):
 
 @job()
 def stream_dedup(tables):
-    return [pick(event, "seq id content_hash") for event in rules.judged(tables["post_events"]) if not event["is_duplicate"]]
+    events = rules.judged(tables["post_events"])
+    return [pick(event, "seq id content_hash") for event in events if not event["is_duplicate"]]
 
 
 @job()
@@ -441,7 +462,8 @@ def crosspost_groups(tables):
 
 @job()
 def crosspost_flows(tables):
-    polled = [row for row in ordered(with_text(tables), "ingest_ts", "seq") if row["text"] and row["subreddit"] is not None]
+    in_time_order = ordered(with_text(tables), "ingest_ts", "seq")
+    polled = [row for row in in_time_order if row["text"] and row["subreddit"] is not None]
     hops = []
     for rows in grouped(polled, "text").values():
         arrivals = [(name, micros(seen[0]["ingest_ts"]) // 10**6) for name, seen in grouped(rows, "subreddit").items()]
@@ -498,9 +520,8 @@ def trending_terms(tables):
     rows = []
     for (day, term), labels in uses.items():
         earlier = sum(len(uses.get((day - back * DAY, term), ())) for back in range(1, 8))
-        rows.append(
-            {"post_day": day, "term": term, "posts": len(labels), "earlier_posts": earlier, "rise": len(labels) / (earlier + 1)}
-        )
+        counts = {"posts": len(labels), "earlier_posts": earlier, "rise": len(labels) / (earlier + 1)}
+        rows.append({"post_day": day, "term": term} | counts)
     return daily_top(rows, lambda row: (-row["rise"], -row["posts"], row["term"]), 20)
 
 
@@ -543,7 +564,8 @@ def archive_file_stats(tables):
         return rules.real_time(name and name[1], "%Y/%m/%d")
 
     return [
-        {"archive_day": day.date(), "file_count": len(files), "size_bytes": (size := sum(file["size_bytes"] for file in files))}
+        {"archive_day": day.date(), "file_count": len(files)}
+        | {"size_bytes": (size := sum(file["size_bytes"] for file in files))}
         | {"size_mib": rules.half_even(size, 2**20, 2), "last_update": max(file["modified_at"] for file in files)}
         for day, files in grouped(tables["archive_files"], day_of).items()
         if day

@@ -5,13 +5,11 @@ import json
 import random
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from postpulse import schemas
 from tests.support import rules
+from tests.support.rows import arrow_table
 
 NAN, INF = float("nan"), float("inf")
 START = datetime.datetime(2024, 12, 30, tzinfo=datetime.UTC)
@@ -27,6 +25,20 @@ IDS = [None, "", " ", "a", "a ", "A", "😀", "\uff5e", *(f"p{number}" for numbe
 SUBREDDITS = [None, "", "News", "News", "News", "news", "Fit", "fit ", "Ünï", "😀", "\uff5e"]
 LABELS = [None, "", "Joy", "surprise", *rules.CLASSES, *rules.CLASSES, "anger", "fear"]
 COUNTS = [None, 0, 0, 1, 2, 3, -3, 7, 2**53 + 1]
+WATCHLIST = [
+    *((name, True) for name in ("NEWS", "news", "üNÏ", None, "", "😀", "nobody")),
+    ("news", False),
+    ("FIT", None),
+]
+LEXICON = {
+    "joy": ["happy", "happy", "bittersweet", "", None],
+    "sadness": ["sad", "bittersweet", "back\\slash"],
+    "anger": ["angry", "it's"],
+    "Fear": ["afraid"],
+    "love": ["love", "❤", "${env:HOME}"],
+    "unknown": ["the"],
+    None: ["week"],
+}
 TIMES = [
     *["2025-01-01T23:30:00-05:30", "2025-01-01T00:00:00Z", "2024-12-31T12:00:00.1234567891+00:00"] * 3,
     *["2025-01-01T00:00:00-00:45", "2025-01-01T00:00:00+23:59", "1969-12-31T23:59:59.5Z", "2024-03-10T02:30:00Z"],
@@ -47,8 +59,7 @@ BROKEN_LINES = [
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """A data folder with the given rows; tables that are not named are empty."""
     for name, schema in schemas.TABLES.items():
-        rows = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(StructType.fromDDL(schema)))
-        pq.write_table(rows, folder / f"{name}.parquet")
+        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -61,8 +72,9 @@ class Awkward(random.Random):
 
     def __init__(self, seed: int):
         super().__init__(seed)
-        sentences = ["".join(self.choice(WORDS) + self.choice(SPACES) for _ in range(self.randint(1, 9))) for _ in range(40)]
-        self.texts = [None, "", " ", "\t", "Same", " same\u3000", "price WEEK", "happy " * 7_000, "😀" * 1_000, *sentences]
+        self.texts = [None, "", " ", "\t", "Same", " same\x85", "price WEEK", "happy " * 7_000, "😀" * 1_000]
+        for _ in range(40):
+            self.texts.append("".join(self.choice(WORDS) + self.choice(SPACES) for _ in range(self.randint(1, 9))))
 
     def tables(self) -> dict[str, list[dict]]:
         return {
@@ -74,18 +86,8 @@ class Awkward(random.Random):
             "dedup_caches": self.caches(),
             "run_outcomes": self.outcomes(),
             "log_lines": self.log_lines(),
-            "watchlist": [
-                {"subreddit": name, "config_name": "made-up", "is_enabled": enabled}
-                for name, enabled in [("NEWS", True), ("news", False), ("news", True), ("FIT", None), ("üNÏ", True)]
-                + [(None, True), ("", True), ("😀", True), ("nobody", True)]
-            ],
-            "emotion_lexicon": [
-                {"word": word, "emotion": emotion}
-                for word, emotion in [("happy", "joy"), ("happy", "joy"), ("sad", "sadness"), ("angry", "anger")]
-                + [("love", "love"), ("❤", "love"), ("bittersweet", "joy"), ("bittersweet", "sadness"), ("the", "unknown")]
-                + [("it's", "anger"), ("${env:HOME}", "love"), ("back\\slash", "sadness"), ("", "joy"), (None, "joy")]
-                + [("week", None), ("afraid", "Fear")]
-            ],
+            "watchlist": [{"subreddit": name, "config_name": "made-up", "is_enabled": on} for name, on in WATCHLIST],
+            "emotion_lexicon": [{"word": word, "emotion": name} for name, words in LEXICON.items() for word in words],
         }
 
     def time(self) -> datetime.datetime:
@@ -97,6 +99,7 @@ class Awkward(random.Random):
 
     def submission(self, seq: int) -> dict:
         created = [None, NAN, INF, -INF, 1e18, -0.5, 0.0, 253402300799.9, 253402300800.0, -62135596800.0, 1710037800.0]
+        usual = START.timestamp() + self.choice([0, 0.25, 1e-6, -900, 9.9999996])
         return {
             "seq": seq,
             "fetch_id": self.randrange(12),
@@ -104,7 +107,7 @@ class Awkward(random.Random):
             "id": self.choice(IDS + IDS[:2] * 3),
             "title": self.choice(self.texts),
             "selftext": self.choice([None, "", "", "week price", self.choice(self.texts)]),
-            "created_utc": self.choice([self.choice(created), START.timestamp() + self.choice([0, 0.25, 1e-6, -900, 9.9999996])]),
+            "created_utc": self.choice([self.choice(created), usual]),
             "score": self.choice(COUNTS),
             "num_comments": self.choice(COUNTS),
             "subreddit": self.choice(SUBREDDITS),
@@ -114,7 +117,11 @@ class Awkward(random.Random):
         weights = self.choice([[6, 1, 1, 1, 1, 0], [4, 4, 1, 1, 0, 0], [10, 0, 0, 0, 0, 0], [5, 1, 1, 1, 1, 0]])
         scores = dict(zip(rules.CLASSES, (weight / 10 for weight in self.sample(weights, 6))))
         label = max(scores, key=scores.get)
-        return {"label": self.sometimes(label, self.choice(LABELS)), "score": self.sometimes(scores[label], 0.5), "raw_scores": scores}
+        return {
+            "label": self.sometimes(label, self.choice(LABELS)),
+            "score": self.sometimes(scores[label], 0.5),
+            "raw_scores": scores,
+        }
 
     def event(self, seq: int) -> dict:
         answer = self.answer()
@@ -167,10 +174,11 @@ class Awkward(random.Random):
         return self.numbered(files)
 
     def archive_files(self) -> list[dict]:
-        folders = ["2025/01/01/", "2025/01/01/07/", "2025/01/03/", "2025/02/30/", "0000/01/01/", "x/2025/01/01/", "2025/1/1/"]
+        folders = "2025/01/01/ 2025/01/01/07/ 2025/01/03/ 2025/02/30/ 0000/01/01/ x/2025/01/01/ 2025/1/1/".split()
+        sizes = [0, 2**17, 3 * 2**17, 2**50]
         names = ["a.jsonl", "b.JSONL", ".jsonl", "a.jsonl.tmp", "a.jsonl\n", "ajsonl"]
         return [
-            {"file_path": folder + name, "size_bytes": self.choice([0, 2**17, 3 * 2**17, 2**50]), "modified_at": self.time()}
+            {"file_path": folder + name, "size_bytes": self.choice(sizes), "modified_at": self.time()}
             for folder in folders
             for name in names
         ]
@@ -190,33 +198,47 @@ class Awkward(random.Random):
 
     def caches(self) -> list[dict]:
         hashes = [rules.sha256(text.lower().strip()) for text in self.sample(self.texts[2:], 4)]
-        lists = [(None, None), ([], []), ([None, "", "p1", "p1", "p2", hashes[0]], [None, "", "p3", *hashes[1:]]), (["p2"], ["p2"])]
-        return [{"cache_id": number, "ids": ids, "hashes": hashed} for number, (ids, hashed) in enumerate(lists)]
+        return [
+            {"cache_id": 0},
+            {"cache_id": 1, "ids": [], "hashes": []},
+            {"cache_id": 2, "ids": [None, "", "p1", "p1", "p2", hashes[0]], "hashes": [None, "", "p3", *hashes[1:]]},
+            {"cache_id": 3, "ids": ["p2"], "hashes": ["p2"]},
+        ]
 
     def outcomes(self) -> list[dict]:
         def outcome(seq: int) -> dict:
             run, poll = self.choice([1, 1, 2, 3, seq]), self.choice([*range(1, 20), 10**12])
-            seconds = self.choice([0, 0.005, 0.015, 30, 59.999999, 60, 60.000001, 200]) + min(poll, 20) * {1: 7, 2: 100}.get(run, 0)
-            flags = {name: self.choice([None, True, False]) for name in ("deduplicated", "errored")}
-            return {"seq": seq, "run_id": run, "poll_no": poll, "ingest_ts": START + datetime.timedelta(seconds=seconds)} | flags
+            poll_start = min(poll, 20) * {1: 7, 2: 100}.get(run, 0)
+            seconds = poll_start + self.choice([0, 0.005, 0.015, 30, 59.999999, 60, 60.000001, 200])
+            return {
+                "seq": seq,
+                "run_id": run,
+                "poll_no": poll,
+                "ingest_ts": START + datetime.timedelta(seconds=seconds),
+                "deduplicated": self.choice([None, True, False]),
+                "errored": self.choice([None, True, False]),
+            }
 
         rows = [outcome(seq) for seq in self.sample(range(10, 9_000), 300)]
         return rows + self.sample(rows, 40)
 
     def log_lines(self) -> list[dict]:
         def line() -> str:
-            stamp = self.sometimes(f"[{self.time():%Y-%m-%d %H:%M:%S}]", self.choice(["", "[2025-02-30 00:00:00]", "[2025-01"]))
-            processed, deduped, errors = self.choice([3, 9, 15, 21, 999999999, 2**31]), self.randrange(3), self.randrange(2)
-            reading = f"[INFO] [METRICS] Processed: {processed} | Deduped: {deduped} (1.5%) | Errors: {errors} | Rate: 1.0"
+            bad_stamp = self.choice(["", "[2025-02-30 00:00:00]", "[2025-01"])
+            stamp = self.sometimes(f"[{self.time():%Y-%m-%d %H:%M:%S}]", bad_stamp)
+            reading = (
+                f"[INFO] [METRICS] Processed: {self.choice([3, 9, 15, 21, 999999999, 2**31])}"
+                f" | Deduped: {self.randrange(3)} (1.5%) | Errors: {self.randrange(2)} | Rate: 1.0"
+            )
             messages = [
                 *["[INFO] Starting collector (Attempt 1/9)", "[WARN] Collector exited normally", "[INFO] ERRORS: none"],
                 *["[ERROR] Error running collector: received 503", "processed: x PROCESSED:\t007", "deduped:-4"],
                 *["[INFO] ERROR:root:Emotion prediction failed: timed out after 10 s", reading[:40], ""],
-                *[f"{reading} Starting collector (Attempt", '10.0.0.1 - - [1/1/2025] "GET /2025/01/01/ HTTP/1.1" 404 -'],
+                *[f"{reading} Starting collector (Attempt", '10.0.0.1 - - [1/1/2025] "GET /2025/ HTTP/1.1" 404 -'],
             ]
             return f"{stamp} {self.choice([reading, self.choice(messages)])}"
 
-        paths = [f"{folder}collector-{day}.log" for folder in ("", "a/", "b/c/", "x") for day in ("2025-01-01", "2025-01-02")]
+        paths = [f"{folder}collector-2025-01-0{day}.log" for folder in ("", "a/", "b/c/", "x") for day in (1, 2)]
         paths += ["a/collector-2025-02-30.log", "a/http-server-2025-01-01.log", "a/Collector-2025-01-01.log"]
         rows = self.numbered({path: [line() for _ in range(self.choice([1, 3, 25, 60]))] for path in paths})
         return rows + self.sample(rows, len(rows) // 4)

@@ -188,10 +188,11 @@ def violations(document: dict | None, declared: bool) -> str:
 
 def backfills(document: dict | None) -> bool:
     """Whether a backfill loads a parsed line."""
+    label, score = at(document, "emotion_prediction.label"), at(document, "emotion_prediction.score")
     return (
         all(isinstance(at(document, key), str) for key in ("id", "text"))
         and all(isinstance(document.get(key, {}), dict) for key in ("meta", "engagement"))
-        and (at(document, "emotion_prediction.label") is ABSENT or at(document, "emotion_prediction.score") is not ABSENT)
+        and (label is ABSENT or score is not ABSENT)
     )
 
 
