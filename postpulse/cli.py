@@ -6,6 +6,7 @@ import datetime
 import inspect
 import json
 import logging
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command is None:
         _list_jobs()
         return
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.Formatter.converter = time.gmtime
+    logging.basicConfig(format="[%(asctime)s] [%(levelname)s] %(message)s", datefmt="%Y-%m-%d %H:%M:%S")
     logging.getLogger("postpulse").setLevel(logging.INFO)
     result = args.command(build_session(), args)
     if result is not None and args.save:

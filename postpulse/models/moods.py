@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.trends import with_known_label
+from postpulse.operators.posts import with_known_label
 from postpulse.runtime import materialize
 from postpulse.schemas import CLASSES
 

@@ -158,15 +158,15 @@ def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _earliest_for_all_keys(rows: DataFrame) -> DataFrame:
-    claims = keys_of(rows, "seq", F.expr("int(id_key IS NOT NULL) + int(content_hash IS NOT NULL) AS needed"))
-    won = claims.groupBy("kind", "seen_key").agg(F.expr("min(seq) AS seq"), F.expr("min_by(needed, seq) AS needed"))
-    keys = (F.expr(f"max(if(kind = '{kind}', seen_key, NULL)) AS {name}") for kind, name in KEY_COLUMNS.items())
-    tally = won.groupBy("seq", "needed").agg(F.count("*").alias("won"), *keys)
-    return tally.where("won = needed").drop("won", "needed")
+    by_id, by_hash = (first_per_key(rows, column).drop("copies") for column in KEY_COLUMNS.values())
+    return by_id.join(by_hash, "seq")
 
 
 def _walk_in_turns(undecided: DataFrame, task_rows: int) -> Iterator[DataFrame]:
-    """Walk all chains side by side, at most ``task_rows`` rows of each in one turn."""
+    """Walk all chains side by side, at most ``task_rows`` rows of each in one turn.
+
+    Chains are traced through 64-bit hashes of the keys. A collision merely walks two of them as one.
+    """
     links = undecided.selectExpr(
         "*",
         "xxhash64(coalesce(id_key, content_hash)) AS source",
@@ -178,7 +178,8 @@ def _walk_in_turns(undecided: DataFrame, task_rows: int) -> Iterator[DataFrame]:
     )
     chains = OrderedGroups(["chain"], ["seq"])
     numbered = chains.running(chains.slice_evenly(chained), position=total(F.lit(1)))
-    waiting = materialize(numbered.select(*chained.columns, floor_div(F.col("position") - 1, task_rows).alias("turn")))
+    turns = floor_div(F.col("position") - 1, task_rows)
+    waiting = materialize(numbered.select(*chained.columns, turns.alias("turn")))
     while (turn := waiting.agg(F.min("turn")).first()[0]) is not None:
         accepted = materialize(_walk(waiting.where(F.col("turn") == turn)))
         yield accepted

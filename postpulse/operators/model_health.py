@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from postpulse.functions.expressions import most_frequent, sql_strings
 from postpulse.functions.times import HOUR_SECONDS, utc_date
 from postpulse.operators.groups import lookup
-from postpulse.operators.trends import WEEK_BEFORE, sum_over_days, with_known_label
+from postpulse.operators.posts import with_known_label
+from postpulse.operators.trends import WEEK_BEFORE, sum_over_days
 from postpulse.schemas import CLASSES
 
 SUM_TOLERANCE = 0.01

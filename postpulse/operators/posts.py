@@ -1,9 +1,10 @@
-"""Between nested events and the flat rows of the posts table."""
+"""The flat rows of the posts table: making them from events, reading them back and updating them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.expressions import filled
+from postpulse.functions.expressions import filled, sql_strings
+from postpulse.functions.times import utc_date
 from postpulse.operators.archived import fields, with_document
 from postpulse.operators.events import json_text
 from postpulse.schemas import CLASSES
@@ -75,6 +76,16 @@ def rehydrate(posts: DataFrame, *carry: str) -> DataFrame:
     )
 
 
+def with_post_day(posts: DataFrame) -> DataFrame:
+    """Add ``post_day``, the UTC date on which a post was stored."""
+    return posts.withColumn("post_day", utc_date("created_at"))
+
+
+def with_known_label(posts: DataFrame) -> DataFrame:
+    """The posts whose label is exactly one of the model's classes."""
+    return posts.where(f"emotion_label IN ({sql_strings(CLASSES)})")
+
+
 def with_fresh_labels(scored_posts: DataFrame) -> DataFrame:
     """Replace each post's label and score by its prediction's. A post that got no label keeps its own."""
     return scored_posts.withColumns(

@@ -1,23 +1,28 @@
-"""Estimates from mergeable summaries of bounded size, for tables too large to count exactly."""
+"""Estimates from mergeable summaries of bounded size, for tables too large to count exactly.
+
+Every task contributes a sketch to each group that it meets. So that no single task has to merge all
+sketches of a hot group, the tasks are dealt into lanes, and each lane is merged by itself first.
+"""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import terms
 from postpulse.functions.times import utc_date
 from postpulse.operators.events import with_clean_text
-from postpulse.operators.trends import with_known_label
+from postpulse.operators.posts import with_known_label
 from postpulse.runtime import materialize
 
-# 2^15 HyperLogLog registers give a standard error of 0.6%.
-HLL_PRECISION = 15
-# A KLL sketch of this size is within about 0.02% of the true rank.
-KLL_SIZE = 16_384
+LANES = 1_024
+# 2^14 HyperLogLog registers give a standard error of 0.8%.
+HLL_PRECISION = 14
+# A KLL sketch of this size is within about 0.04% of the true rank.
+KLL_SIZE = 8_192
 # The frequent-items sketch overcounts by at most 3.5 / size of all the items it was given.
-TRACKED_TERMS = 1 << 17
+TRACKED_TERMS = 1 << 16
 _OVERCOUNT = 3.5
 
 # A Bloom filter block has 8 words of 64 bits. At 32 ids per block, 0.1% of new ids look seen.
@@ -27,34 +32,30 @@ IDS_PER_BLOCK = 32
 
 def daily_distinct_sketches(submissions: DataFrame) -> DataFrame:
     """Per day, the number of sightings and a HyperLogLog sketch of the ids and of the cleaned texts."""
-    days = with_clean_text(submissions).groupBy(utc_date("ingest_ts").alias("ingest_day"))
-    return days.agg(
+    lanes = _by_lane(with_clean_text(submissions).withColumn("ingest_day", utc_date("ingest_ts")), "ingest_day").agg(
         F.count("*").alias("sightings"),
         F.hll_sketch_agg(F.nullif("id", F.lit("")), HLL_PRECISION).alias("ids"),
         F.hll_sketch_agg(F.nullif("text", F.lit("")), HLL_PRECISION).alias("texts"),
     )
+    return _merge_distinct(lanes, "ingest_day")
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
     """Merge daily sketches into one estimate per day and one for the ``period`` called ``all``."""
     days = sketches.selectExpr("explode(array(string(ingest_day), 'all')) AS period", "sightings", "ids", "texts")
     nothing = sketches.sparkSession.sql("SELECT 'all' AS period, 0L AS sightings")
-    return (
-        days.unionByName(nothing, allowMissingColumns=True)
-        .groupBy("period")
-        .agg(
-            F.sum("sightings").alias("sightings"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name, True)).alias(f"approx_{name}") for name in ("ids", "texts")),
-        )
+    return _merge_distinct(days.unionByName(nothing, allowMissingColumns=True), "period").selectExpr(
+        "period", "sightings", "hll_sketch_estimate(ids) AS approx_ids", "hll_sketch_estimate(texts) AS approx_texts"
     )
 
 
 def score_quantiles(posts: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Each subreddit's score quantiles from a KLL sketch, which only returns scores that occur."""
     sketches = (
-        posts.where("engagement_score IS NOT NULL")
-        .groupBy("subreddit")
+        _by_lane(posts.where("engagement_score IS NOT NULL"), "subreddit")
         .agg(F.count("*").alias("posts"), F.kll_sketch_agg_bigint("engagement_score", KLL_SIZE).alias("sketch"))
+        .groupBy("subreddit")
+        .agg(F.sum("posts").alias("posts"), F.kll_merge_agg_bigint("sketch", KLL_SIZE).alias("sketch"))
     )
     quantiles = (f"kll_sketch_get_quantile_bigint(sketch, {percent / 100}D) AS p{percent}" for percent in percents)
     return sketches.selectExpr("subreddit", "posts", *quantiles)
@@ -72,10 +73,19 @@ def widespread_terms(
     uses = with_known_label(posts).select(
         "emotion_label", F.posexplode_outer(F.array_distinct(terms("text"))).alias("term_no", "term")
     )
-    labels = uses.groupBy("emotion_label").agg(
-        F.expr("count_if(coalesce(term_no, 0) = 0) AS posts"),
-        F.count("term").alias("uses"),
-        F.expr(f"approx_top_k(term, {tracked}, {tracked}) FILTER (WHERE term IS NOT NULL) AS counted"),
+    labels = (
+        _by_lane(uses, "emotion_label")
+        .agg(
+            F.expr("count_if(coalesce(term_no, 0) = 0) AS posts"),
+            F.count("term").alias("uses"),
+            F.expr(f"approx_top_k_accumulate(term, {tracked}) FILTER (WHERE term IS NOT NULL) AS sketch"),
+        )
+        .groupBy("emotion_label")
+        .agg(
+            F.sum("posts").alias("posts"),
+            F.sum("uses").alias("uses"),
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {tracked}) AS counted"),
+        )
     )
     threshold = f"posts * {min_share}BD"
     sketched = materialize(
@@ -116,6 +126,15 @@ def with_maybe_seen(rows: DataFrame, bloom: DataFrame) -> DataFrame:
     return probed.selectExpr(*rows.columns, f"coalesce({all_set}, false) AS maybe_seen")
 
 
+def _by_lane(rows: DataFrame, key: str) -> GroupedData:
+    return rows.withColumn("_lane", F.spark_partition_id() % LANES).groupBy(key, "_lane")
+
+
+def _merge_distinct(sketches: DataFrame, key: str) -> DataFrame:
+    unions = (F.hll_union_agg(name, allowDifferentLgConfigK=True).alias(name) for name in ("ids", "texts"))
+    return sketches.groupBy(key).agg(F.sum("sightings").alias("sightings"), *unions)
+
+
 def _block(blocks: int) -> str:
     return f"pmod(xxhash64(id), {blocks}L) AS block_no"
 

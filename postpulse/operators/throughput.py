@@ -3,6 +3,8 @@
 A rate is the number of posts in a trailing window over the age of the oldest of them, per minute.
 """
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +43,15 @@ def tally_per_poll(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy("run_id", "poll_no").agg(*_merged())
 
 
-def run_summaries(outcomes: DataFrame, window_sec: int = WINDOW_SEC) -> DataFrame:
-    """Each run's summary as of its last post. Outcomes that were sent twice count once."""
+def run_summaries(
+    outcomes: DataFrame, window_sec: int = WINDOW_SEC, as_of: datetime.datetime | None = None
+) -> DataFrame:
+    """Each run's summary at its last post, or at ``as_of``. Outcomes that were sent twice count once.
+
+    The rate window always ends at a run's last post, so the rate of an idle run decays with time.
+    """
+    if as_of:
+        outcomes = outcomes.where(F.col("ingest_ts") <= as_of)
     ends = to_tallies(outcomes).groupBy("run_id").agg(F.max("latest").alias("run_end"))
     recent = F.when(F.col("latest") >= F.col("run_end") - window_sec * MICROS, F.col("latest"))
     runs = (
@@ -50,7 +59,7 @@ def run_summaries(outcomes: DataFrame, window_sec: int = WINDOW_SEC) -> DataFram
         .groupBy("run_id")
         .agg(*_merged(), F.count(recent).alias("window_events"), F.min(recent).alias("window_start"))
     )
-    return _summary(runs, "run_id")
+    return _summary(runs.withColumn("latest", F.unix_micros(F.lit(as_of))) if as_of else runs, "run_id")
 
 
 def daily_counters(outcomes: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from postpulse.functions.numbers import widened
 from postpulse.functions.text import hashtags, terms
 from postpulse.functions.times import utc_date
 from postpulse.operators.groups import top_per_group
+from postpulse.operators.posts import with_known_label, with_post_day
 from postpulse.schemas import CLASSES, NEGATIVE_EMOTIONS
 
 WEEK_BEFORE = (-7, -1)
@@ -23,16 +24,6 @@ def sum_over_days(value: str, key: str, day: str, days: tuple[int, int]) -> Colu
     return F.zeroifnull(F.sum(value).over(Window.partitionBy(key).orderBy(F.unix_date(day)).rangeBetween(*days)))
 
 
-def with_post_day(posts: DataFrame) -> DataFrame:
-    """Add ``post_day``, the UTC date on which a post was stored."""
-    return posts.withColumn("post_day", utc_date("created_at"))
-
-
-def with_known_label(posts: DataFrame) -> DataFrame:
-    """The posts whose label is exactly one of the model's classes."""
-    return posts.where(f"emotion_label IN ({sql_strings(CLASSES)})")
-
-
 def daily_emotions(posts: DataFrame) -> DataFrame:
     """Each class on each day from the first to the last, with its share of the day and of the week."""
     counted = with_post_day(with_known_label(posts)).groupBy("post_day", "emotion_label").count()

@@ -1,6 +1,7 @@
 """The collector: clean polled posts, drop duplicates, attach an emotion and deliver them to a sink."""
 
 import logging
+import time
 import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -20,6 +21,8 @@ log = logging.getLogger(__name__)
 
 REJECTED = "seq BIGINT, reject_reason STRING, record STRING"
 TOTALS = "processed BIGINT, duplicates BIGINT, errors BIGINT"
+# The line after each batch, in the form that the monitoring jobs read from the logs.
+_METRICS_LINE = "[METRICS] Processed: %d | Deduped: %d (%.2f%%) | Errors: %d | Elapsed: %.2fs"
 
 
 def first_sightings(
@@ -62,6 +65,7 @@ class Collector:
         self.seen_keys = seen_keys_table(spark, f"{state_dir}/seen_keys", known_keys)
         self.rejected = Journal(spark, f"{state_dir}/rejected", REJECTED)
         self.totals = Journal(spark, f"{state_dir}/totals", TOTALS)
+        self._started = time.monotonic()
 
     def process(self, submissions: DataFrame, label: str | None = None) -> None:
         """Run one batch. Running a ``label`` again finishes an interrupted batch and repeats nothing.
@@ -86,7 +90,9 @@ class Collector:
             )
             self.seen_keys.append(duplicates.keys_of(events), label)
         if log.isEnabledFor(logging.INFO):
-            log.info("Processed: %d | Deduped: %d | Errors: %d", *self.counts())
+            processed, dropped, errors = self.counts()
+            share = 100 * dropped / max(processed, 1)
+            log.info(_METRICS_LINE, processed, dropped, share, errors, time.monotonic() - self._started)
 
     def counts(self) -> Row:
         """``processed``, ``duplicates`` and ``errors`` over all batches so far."""

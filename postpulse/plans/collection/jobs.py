@@ -12,14 +12,13 @@ from postpulse.functions.text import DEFAULT_CLEANING, CleaningOptions, clean, t
 from postpulse.functions.times import iso_text
 from postpulse.models.lexicon import LexiconScorer
 from postpulse.operators import dashboard, listings, posts
-from postpulse.operators.duplicates import distinct_cached_keys
 from postpulse.operators.events import event_document, json_text, shape_events, with_clean_text
 from postpulse.pipelines.collector import Collector, first_sightings
 from postpulse.pipelines.sinks import open_sink
 from postpulse.runtime import new_folder
 from postpulse.schemas import EVENT_DOCUMENT
 from postpulse.sources import landing
-from postpulse.sources.tables import load, load_spread
+from postpulse.sources.tables import load, load_spread, saved_keys
 from postpulse.streaming import ingestion
 from postpulse.streaming.replay import replay
 
@@ -101,8 +100,7 @@ def ingest(
     else:
         watched = listings.named_subreddits(spark, subreddits)
     scorer = LexiconScorer(load(spark, data_dir, "emotion_lexicon"))
-    known_keys = distinct_cached_keys(load(spark, data_dir, "dedup_caches"))
-    collector = Collector(spark, f"{folder}/state", target, scorer, watched, cleaning, known_keys)
+    collector = Collector(spark, f"{folder}/state", target, scorer, watched, cleaning, saved_keys(spark, data_dir))
 
     submissions = load_spread(spark, data_dir, "submissions")
     if as_stream:

@@ -11,7 +11,7 @@ from postpulse.schemas import SEEN_KEYS
 from postpulse.sources import landing
 from postpulse.sources.journal import Journal
 from postpulse.sources.stores import seen_keys_table
-from postpulse.sources.tables import load, load_spread
+from postpulse.sources.tables import load, load_spread, saved_keys
 from postpulse.streaming import ingestion
 from postpulse.streaming.replay import replay
 
@@ -109,5 +109,5 @@ def _event_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _seen_keys(spark: SparkSession, data_dir: str, output_dir: str | None) -> Journal:
-    saved = duplicates.distinct_cached_keys(load(spark, data_dir, "dedup_caches"))
-    return seen_keys_table(spark, f"{output_dir or new_folder(spark, 'dedup')}/seen_keys", saved)
+    folder = output_dir or new_folder(spark, "dedup")
+    return seen_keys_table(spark, f"{folder}/seen_keys", saved_keys(spark, data_dir))

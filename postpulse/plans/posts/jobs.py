@@ -1,7 +1,6 @@
 """Jobs that load, update and inspect the posts table."""
 
 import datetime
-import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from postpulse.operators.events import whole_event_document
 from postpulse.pipelines import backfill
 from postpulse.pipelines.loader import REJECTED_EVENTS, EventLoader
 from postpulse.runtime import is_local, new_folder
-from postpulse.sources.database import PostsDatabase
+from postpulse.sources.database import PostsDatabase, embedded_url
 from postpulse.sources.journal import Journal
 from postpulse.sources.stores import posts_table
 from postpulse.sources.tables import load, load_spread, save
@@ -61,8 +60,7 @@ def posts_upsert_database(
     error, except in a local session, where an in-memory database inside the JVM can stand in.
     """
     if url is None:
-        embedded = f"jdbc:derby:memory:posts{uuid.uuid4().hex};create=true" if is_local(spark) else None
-        url = spark.conf.get(DATABASE_URL_SETTING, embedded)
+        url = spark.conf.get(DATABASE_URL_SETTING, embedded_url(spark) if is_local(spark) else None)
     database = PostsDatabase(spark, url, table)
     database.upsert(load_spread(spark, data_dir, "stored_posts"))
     rejected = Journal(spark, f"{output_dir or new_folder(spark, 'upsert')}/rejected", REJECTED_EVENTS)

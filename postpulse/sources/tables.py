@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse import schemas
+from postpulse.operators.duplicates import distinct_cached_keys
 from postpulse.sources import filesystem
 
 # Single files in this size range are worth spreading: a smaller one is read faster than it is
@@ -23,6 +24,13 @@ def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows
 
 
+def saved_keys(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The distinct keys in a data folder's key caches; ``None`` if it has no such table."""
+    if not filesystem.exists(spark, _path(data_dir, "dedup_caches")):
+        return None
+    return distinct_cached_keys(load(spark, data_dir, "dedup_caches"))
+
+
 def save(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing path is an error."""
     rows.write.partitionBy(*partition_by).parquet(path)

@@ -36,12 +36,12 @@ def empty(spark, tmp_path_factory):
     return datasets.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(scope="session", params=["supplied", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["supplied", "awkward", "empty"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
 def tables(data_dir):
     return datasets.read_tables(data_dir)
 

@@ -15,6 +15,7 @@ from postpulse.pipelines.loader import REJECTED_EVENTS, EventLoader
 from postpulse.pipelines.sinks import open_sink
 from postpulse.sources import text_files
 from postpulse.sources.archive import DATA_FILES, Archive
+from postpulse.sources.database import embedded_url
 from postpulse.sources.journal import Journal
 from postpulse.sources.stores import posts_table
 from tests.support.compare import tuples_of
@@ -29,7 +30,7 @@ def sink_in(spark, folder, kind):
         "table": {"path": f"{folder}/posts"},
         "archive": {"root": f"{folder}/archive"},
         "topic": {"name": "posts", "folder": f"{folder}/topics"},
-        "database": {"url": f"jdbc:derby:memory:{folder.name};create=true"},
+        "database": {"url": embedded_url(spark)},
     }
     return open_sink(spark, kind, **options[kind])
 

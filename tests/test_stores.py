@@ -13,7 +13,7 @@ from postpulse import runtime, schemas
 from postpulse.operators.events import whole_event_document
 from postpulse.sources import text_files
 from postpulse.sources.archive import Archive
-from postpulse.sources.database import PostsDatabase
+from postpulse.sources.database import PostsDatabase, embedded_url
 from postpulse.sources.journal import Journal, KeyedTable
 from postpulse.sources.topic import Topic
 from tests.support.compare import tuples_of
@@ -140,10 +140,10 @@ def test_the_database_needs_proper_settings(spark, url, name):
         PostsDatabase(spark, url, name)
 
 
-def test_the_database_takes_rows_once_although_tasks_ran_twice(spark, tmp_path, monkeypatch):
+def test_the_database_takes_rows_once_although_tasks_ran_twice(spark, monkeypatch):
     write = DataFrameWriter.jdbc
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *arguments: [write(*arguments) for _ in range(2)])
-    database = PostsDatabase(spark, f"jdbc:derby:memory:{tmp_path.name};create=true", "mood_posts", connections=3)
+    database = PostsDatabase(spark, embedded_url(spark), "mood_posts", connections=3)
     database.upsert(table(spark, schemas.POSTS, [{"post_id": "a", "text": "old"}, {"post_id": "b", "text": ""}]))
     changes = [{"post_id": "a", "text": "new"}, {"post_id": "a ", "text": None}]
     for _ in range(2):
