@@ -1,6 +1,6 @@
 """Strict reading of JSON through Spark's variant type.
 
-``from_json`` coerces types, overlooks trailing text and cannot tell an absent key from a null one.
+Reading into a struct coerces types, overlooks trailing text and cannot tell an absent key from a null one.
 The expressions here do none of that: a value is returned only if it has the requested JSON type.
 They read a ``document`` made by ``parse_object``, at a ``path`` of keys such as ``meta.subreddit``.
 """
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.times import parse_instant
 
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def parse_object(text: Column) -> Column:
     """The document for a text that is exactly one JSON object, and null for any other text.
@@ -20,17 +22,17 @@ def parse_object(text: Column) -> Column:
     """
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = F.when(text.rlike(r"\A\s*\{"), F.try_parse_json(sealed))
 
     def if_intact(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, pair)
+        document, last = F.get(pair, 0), F.get(pair, 1)
+        return F.when(is_object(document) & (value_at(last, as_type="bigint") == seal), document)
 
-    return F.explode(F.transform(F.array(parsed), if_intact))
+    return F.explode(F.transform(F.array(F.from_json(sealed, "array<variant>", _STANDARD_JSON)), if_intact))
 
 
 def value_at(document: Column, path: str = "", as_type: str = "variant") -> Column:
-    """The value at ``path``, or the whole object, converted by Spark's lenient rules."""
-    return F.try_variant_get(document, f"$[0].{path}" if path else "$[0]", as_type)
+    """The value at ``path``, or the whole document, converted by Spark's lenient rules."""
+    return F.try_variant_get(document, f"$.{path}" if path else "$", as_type)
 
 
 def has(document: Column, path: str) -> Column:
@@ -38,7 +40,7 @@ def has(document: Column, path: str) -> Column:
     return F.isnotnull(value_at(document, path))
 
 
-def is_object(document: Column, path: str) -> Column:
+def is_object(document: Column, path: str = "") -> Column:
     """Whether the value at ``path`` is a JSON object."""
     return F.isnotnull(value_at(document, path, "struct<>"))
 
@@ -56,8 +58,8 @@ def json_type(value: Column) -> Column:
 
 
 def string_at(document: Column, path: str) -> Column:
-    """The JSON string at ``path``."""
-    return F.when(_spark_type(document, path) == "STRING", value_at(document, path, "string"))
+    """The JSON string at ``path``. Every value converts to a string, but only a string converts to bytes."""
+    return value_at(document, path, "binary").cast("string")
 
 
 def integer_at(document: Column, path: str) -> Column:
@@ -67,8 +69,7 @@ def integer_at(document: Column, path: str) -> Column:
 
 def number_at(document: Column, path: str) -> Column:
     """The JSON number of any form at ``path``, as a double."""
-    numeric = _spark_type(document, path).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(numeric, value_at(document, path, "double"))
+    return F.when(~_spark_type(document, path).isin("STRING", "BOOLEAN"), value_at(document, path, "double"))
 
 
 def instant_at(document: Column, path: str) -> Column:

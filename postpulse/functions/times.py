@@ -60,5 +60,6 @@ def parse_utc(text: Column) -> Column:
 def parse_instant(text: Column) -> Column:
     """``YYYY-MM-DDTHH:MM:SS[.fraction]`` with ``Z`` or an offset; null for every other form."""
     clock = F.concat(F.regexp_extract(text, _INSTANT, 1), F.lit("Z")).try_cast("timestamp")
-    offset = F.right(text, F.lit(6)).try_cast("interval hour to minute").try_cast("bigint")
-    return F.timestamp_micros(F.unix_micros(clock) - F.coalesce(offset, F.lit(0)) * 60 * MICROS)
+    is_utc = text.endswith("+00:00") | text.endswith("Z")
+    offset_minutes = F.substring(text, -6, 6).try_cast("interval hour to minute").try_cast("bigint")
+    return F.timestamp_micros(F.unix_micros(clock) - F.when(is_utc, 0).otherwise(offset_minutes * 60 * MICROS))

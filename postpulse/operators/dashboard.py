@@ -1,7 +1,6 @@
 """The dashboard's panels, over a window of posts or over the whole table."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 from postpulse.functions.numbers import is_finite
 from postpulse.functions.times import utc_text
 from postpulse.operators.posts import rehydrate
-from postpulse.runtime import materialize
 
 WINDOW_POSTS = 500
 CHART_SUBREDDITS = 8
@@ -38,8 +36,7 @@ def window_of(posts: DataFrame, size: int = WINDOW_POSTS, sort_order: str = "des
 
 def emotions_by_subreddit(posts: DataFrame, *more: Column) -> DataFrame:
     """Each subreddit's number of posts, in all and per emotion."""
-    counts = (F.expr(f"count_if(emotion_label = '{name}') AS {name}") for name in CHART_EMOTIONS)
-    return posts.groupBy("subreddit").agg(F.count("*").alias("posts"), *counts, *more)
+    return posts.groupBy("subreddit").agg(*_post_counts(), *more)
 
 
 def busiest_subreddits(window: DataFrame, limit: int = CHART_SUBREDDITS) -> DataFrame:
@@ -49,25 +46,37 @@ def busiest_subreddits(window: DataFrame, limit: int = CHART_SUBREDDITS) -> Data
 
 
 def panels(posts: DataFrame, size: int = WINDOW_POSTS, sort_order: str = "desc") -> DataFrame:
-    """All panels of one refresh. The window is fixed first, so they describe the same posts."""
-    narrow = posts.select("post_id", "subreddit", "emotion_label", "created_at")
-    window = materialize(window_of(narrow, size, sort_order)).coalesce(1)
-    emotions = (
-        window.groupBy("emotion_label")
-        .agg(F.count("*").alias("amount"), F.min("position").alias("appears_at"))
-        .selectExpr("row_number() OVER (ORDER BY amount DESC, appears_at) AS place", "emotion_label AS name", "amount")
+    """All panels of one refresh. The table is read once, so they describe the same ``size`` posts.
+
+    Labels, subreddits and single posts are ranked side by side, and every panel is taken from those ranks.
+    """
+    groups = "stack(3, 'emotion', emotion_label, 'subreddit', subreddit, 'feed', post_id) AS (panel, name)"
+    ranked = (
+        window_of(posts, size, sort_order)
+        .selectExpr(groups, "position", "emotion_label")
+        .groupBy("panel", "name")
+        .agg(*_post_counts(), F.min("position").alias("appears_at"))
+        .withColumn("place", F.expr("row_number() OVER (PARTITION BY panel ORDER BY posts DESC, appears_at)"))
     )
-    contents = {
-        "total": window.selectExpr("1 AS place", "count(*) AS amount"),
-        "active": window.select("subreddit").distinct().selectExpr("1 AS place", "count(*) AS amount"),
-        "dominant": emotions.selectExpr("1 AS place", "if(count(*) = 0, 'N/A', min_by(name, place)) AS name"),
-        "emotion": emotions,
-        "subreddit": busiest_subreddits(window).withColumnsRenamed({"subreddit": "name", "posts": "amount"}),
-        "feed": window.where(F.col("position") <= FEED_POSTS).selectExpr("position AS place", "post_id AS name"),
-    }
-    named = (rows.withColumn("panel", F.lit(panel)) for panel, rows in contents.items())
-    together = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), named)
-    return together.select("panel", "place", "name", "amount", *CHART_EMOTIONS)
+
+    def entry(panel: str, place: str = "1", **values: str) -> str:
+        cells = ", ".join(f"{values.get(column, 'NULL')} AS {column}" for column in ("name", "amount", *CHART_EMOTIONS))
+        return f"CAST(struct('{panel}', {place}, {cells}) AS STRUCT<{PANELS}>)"
+
+    def listing(panel: str, limit: int, **values: str) -> str:
+        return f"collect_list({entry(panel, 'place', **values)}) FILTER (WHERE panel = '{panel}' AND place <= {limit})"
+
+    headlines = [
+        entry("total", amount="coalesce(sum(posts) FILTER (WHERE panel = 'emotion'), 0)"),
+        entry("active", amount="count_if(panel = 'subreddit')"),
+        entry("dominant", name="if(count(*) = 0, 'N/A', min_by(name, place) FILTER (WHERE panel = 'emotion'))"),
+    ]
+    listings = [
+        listing("emotion", size, name="name", amount="posts"),
+        listing("subreddit", CHART_SUBREDDITS, name="name", amount="posts", **{name: name for name in CHART_EMOTIONS}),
+        listing("feed", FEED_POSTS, name="name"),
+    ]
+    return ranked.selectExpr(f"inline(concat(array({', '.join(headlines)}), {', '.join(listings)}))")
 
 
 def feed_cards(posts: DataFrame, size: int = FEED_POSTS, sort_order: str = "desc") -> DataFrame:
@@ -98,3 +107,8 @@ def label_distribution(posts: DataFrame) -> DataFrame:
         "posts / sum(posts) OVER () AS share",
         "mean_score",
     )
+
+
+def _post_counts() -> list[Column]:
+    per_emotion = (F.expr(f"count_if(emotion_label = '{name}') AS {name}") for name in CHART_EMOTIONS)
+    return [F.count("*").alias("posts"), *per_emotion]

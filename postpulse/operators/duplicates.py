@@ -27,7 +27,7 @@ from postpulse.runtime import materialize
 
 # The most rows of one chain that a task walks at a time.
 TASK_ROWS = 500_000
-# The most rows whose key fingerprints (two 8-byte hashes each) are broadcast.
+# The most rows whose numbers or key fingerprints, at most 16 bytes per row, are broadcast.
 BROADCAST_ROWS = 2_000_000
 
 # The kinds of seen keys, and the column in which a row carries each.
@@ -64,17 +64,26 @@ def first_per_key(keyed: DataFrame, key: str, *carry: str) -> DataFrame:
     )
 
 
+def candidates_of(keyed: DataFrame) -> DataFrame:
+    """The first ``seq`` of each pair of keys, with its ``copies``; no later copy can ever be accepted."""
+    keyless = F.when(F.coalesce(*KEY_COLUMNS.values()).isNull(), F.col("seq"))
+    pairs = keyed.groupBy(*KEY_COLUMNS.values(), keyless).agg(F.min("seq").alias("seq"), F.count("*").alias("copies"))
+    return materialize(pairs.select("seq", *KEY_COLUMNS.values(), "copies"))
+
+
 def accepted_keys(keyed: DataFrame, seen: DataFrame | None = None, task_rows: int = TASK_ROWS) -> DataFrame:
-    """``seq``, ``id_key`` and ``content_hash`` of the rows that the collector's rule accepts.
+    """``seq``, ``id_key`` and ``content_hash`` of the rows that the collector's rule accepts."""
+    return accept(candidates_of(keyed), seen, task_rows)
+
+
+def accept(candidates: DataFrame, seen: DataFrame | None = None, task_rows: int = TASK_ROWS) -> DataFrame:
+    """The same, for rows that ``candidates_of`` has reduced.
 
     Each pass accepts the rows that are the earliest for all of their keys and drops the rows that
     share a key with them. That settles most data at once, but only one link of a chain of edits and
     copies, so when passes stop paying off the remaining chains are walked in order instead.
     """
-    keyless = F.when(F.coalesce(*KEY_COLUMNS.values()).isNull(), F.col("seq"))
-    repeats_removed = keyed.groupBy(*KEY_COLUMNS.values(), keyless).agg(F.min("seq").alias("seq"))
-    candidates = materialize(repeats_removed.select("seq", *KEY_COLUMNS.values()))
-
+    candidates = candidates.drop("copies")
     accepted = [candidates.where("id_key IS NULL AND content_hash IS NULL")]
     undecided = candidates.where("id_key IS NOT NULL OR content_hash IS NOT NULL")
     if seen is not None:
@@ -96,6 +105,12 @@ def accepted_keys(keyed: DataFrame, seen: DataFrame | None = None, task_rows: in
     return reduce(DataFrame.unionByName, accepted)
 
 
+def only_accepted(rows: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``seq`` was accepted. If few were, the rows are filtered where they lie."""
+    numbers = accepted.select("seq")
+    return rows.join(F.broadcast(numbers) if numbers.count() <= BROADCAST_ROWS else numbers, "seq", "left_semi")
+
+
 def judge(keyed: DataFrame, accepted: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """Add ``is_duplicate``, its ``reason`` and the ``first_seq`` of the row that holds the key.
 

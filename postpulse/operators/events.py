@@ -1,5 +1,7 @@
 """From polled submissions to events, and from events to their JSON documents."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +16,12 @@ LANGUAGE = "en"
 
 def with_clean_text(submissions: DataFrame, cleaning: CleaningOptions = DEFAULT_CLEANING) -> DataFrame:
     """Add ``text``, the cleaned title and body."""
-    return submissions.withColumn("text", once(clean(title_and_body(), cleaning)))
+    return submissions.withColumn("text", clean(title_and_body(), cleaning)).withColumn("text", once(F.col("text")))
 
 
-def shape_events(submissions: DataFrame, cleaning: CleaningOptions = DEFAULT_CLEANING, query: str = "") -> DataFrame:
+def shape_events(
+    submissions: DataFrame, cleaning: CleaningOptions = DEFAULT_CLEANING, query: str = "", carry: Sequence[str] = ()
+) -> DataFrame:
     """One event per submission, still without a prediction. ``query`` is the search that found it."""
     return with_clean_text(submissions, cleaning).select(
         "seq",
@@ -30,31 +34,33 @@ def shape_events(submissions: DataFrame, cleaning: CleaningOptions = DEFAULT_CLE
         F.struct("score", "num_comments").alias("engagement"),
         F.lit(LANGUAGE).alias("lang"),
         F.struct("subreddit", F.lit(query).alias("query"), F.col("id").alias("submission_id")).alias("meta"),
+        *carry,
     )
 
 
-def event_document(*extra: Column | str) -> Column:
-    """The struct that is an event's JSON object, followed by any ``extra`` members."""
+def event_json(*extra: Column | str) -> Column:
+    """An event as one JSON object, followed by any ``extra`` members."""
     timestamp = iso_text("event_ts").alias("timestamp")
-    return F.struct("id", "text", "raw_text", timestamp, "platform", "engagement", "lang", "meta", *extra)
+    return json_text(F.struct("id", "text", "raw_text", timestamp, "platform", "engagement", "lang", "meta", *extra))
 
 
-def whole_event_document() -> Column:
+def whole_event_json() -> Column:
     """The JSON object of an event with every column that it has, as it is."""
-    return event_document("emotion_prediction", "seq", iso_text("ingest_ts").alias("ingest_ts"))
+    return event_json("emotion_prediction", "seq", iso_text("ingest_ts").alias("ingest_ts"))
+
+
+def scored_event_json(*extra: Column | str) -> Column:
+    """The JSON object of a freshly scored event, with either the model's answer or only its error."""
+    answered = event_json(prediction_answer().alias("emotion_prediction"), *extra)
+    failed = event_json(F.struct("emotion_prediction.error").alias("emotion_prediction"), *extra)
+    return F.when(F.isnull("emotion_prediction.error"), answered).otherwise(failed)
 
 
 def prediction_answer() -> Column:
-    """A fresh prediction as the model gave it: either its label and scores, or only its error."""
-    return F.expr("""
-        CASE WHEN emotion_prediction.error IS NULL
-            THEN to_variant_object(
-                struct(emotion_prediction.label, emotion_prediction.score, emotion_prediction.raw_scores))
-            ELSE to_variant_object(struct(emotion_prediction.error))
-        END AS emotion_prediction
-    """)
+    """What the model answers when it does not fail."""
+    return F.struct("emotion_prediction.label", "emotion_prediction.score", "emotion_prediction.raw_scores")
 
 
 def json_text(document: Column) -> Column:
-    """A document on one line, with nulls written out and non-ASCII letters left as they are."""
+    """A struct or map on one line, with nulls written out and non-ASCII letters left as they are."""
     return F.to_json(document, {"ignoreNullFields": "false"})

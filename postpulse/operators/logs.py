@@ -6,7 +6,7 @@ removes the repeats, so the text of the logs is not shuffled.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.expressions import filled, once
@@ -39,7 +39,8 @@ def lines_of(log_lines: DataFrame, program: str = "collector") -> DataFrame:
     """The lines of the files named ``<program>-YYYY-MM-DD.log``, with that date as ``log_day``."""
     name = F.substring_index("file_path", "/", -1)
     named_day = F.regexp_extract(name, rf"\A{program}-(\d{{4}}-\d\d-\d\d)\.log\z", 1)
-    return log_lines.withColumn("log_day", once(parse_date(named_day))).where("log_day IS NOT NULL")
+    likely = log_lines.where(F.col("file_path").contains(f"{program}-"))
+    return likely.withColumn("log_day", once(parse_date(named_day))).where("log_day IS NOT NULL")
 
 
 def stamp() -> Column:
@@ -48,14 +49,20 @@ def stamp() -> Column:
 
 
 def tail_counters(log_lines: DataFrame, tail_lines: int = TAIL_LINES) -> DataFrame:
-    """Each counter as the last line that mentions it among a log's final lines gives it, else 0."""
+    """Each counter as the last line that mentions it among a log's final lines gives it, else 0.
+
+    Every task first drops all but the final lines that it holds of each file, so only those are parsed.
+    """
 
     def mentioned(marker: str) -> Column:
         value = F.regexp_extract("line_text", rf"(?i){marker}[ \t]*(\d+)", 1).try_cast("int")
         return F.when(F.col("line_text").rlike(f"(?i){marker}"), F.zeroifnull(value).cast("bigint"))
 
+    from_end = F.dense_rank().over(Window.partitionBy("file_path", "task").orderBy(F.desc("line_no")))
+    ranked = log_lines.withColumn("task", F.spark_partition_id()).withColumn("from_end", from_end)
+    last_lines = lines_of(ranked.where(F.col("from_end") <= tail_lines))
     values = (mentioned(marker).alias(name) for name, marker in COUNTER_MARKERS.items())
-    mentions = lines_of(log_lines).select("file_path", "log_day", "line_no", *values).distinct()
+    mentions = last_lines.select("file_path", "log_day", "line_no", *values).distinct()
     tails = top_per_group(mentions, ["file_path"], [F.desc("line_no")], tail_lines)
     latest = (
         F.expr(f"coalesce(max_by({name}, line_no) FILTER (WHERE {name} IS NOT NULL), 0) AS {name}")
@@ -94,7 +101,7 @@ def daily_totals(log_lines: DataFrame) -> DataFrame:
         for group, name in enumerate(COUNTER_MARKERS, start=2)
     )
     readings = (
-        lines_of(log_lines)
+        lines_of(_mentioning(log_lines, POLLED, STARTED))
         .withColumn("log_day", once(utc_date(parse_utc(F.regexp_extract("line_text", _READING, 1)))))
         .where(is_reading | F.col("line_text").contains(STARTED))
         .select("file_path", "line_no", "log_day", *values)
@@ -113,7 +120,7 @@ def daily_totals(log_lines: DataFrame) -> DataFrame:
 def failures(log_lines: DataFrame) -> DataFrame:
     """Per day, each message with which a collector crashed or a scoring call failed."""
     failure = rf"({CRASHED}|{SCORING_FAILED}): ((?s).*)"
-    lines = lines_of(log_lines).select(
+    lines = lines_of(_mentioning(log_lines, CRASHED, SCORING_FAILED)).select(
         "file_path",
         "line_no",
         stamp().alias("stamp"),
@@ -183,6 +190,11 @@ def daily_status(log_lines: DataFrame, files: DataFrame, suffixes: Sequence[str]
     return status.select(*logs.columns, "collection_rate", "file_count", "size_mib", "last_update")
 
 
+def _mentioning(log_lines: DataFrame, words: str, other_words: str) -> DataFrame:
+    """A cheap first filter, which reaches the scan and spares most lines the patterns."""
+    return log_lines.where(F.col("line_text").contains(words) | F.col("line_text").contains(other_words))
+
+
 def _with_collection_rate(counters: DataFrame) -> DataFrame:
     """The monitor's rate spreads the processed posts over a fixed 60 minutes."""
     return counters.withColumn("collection_rate", rounded_ratio(F.col("processed"), 60, 1))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from postpulse.functions.expressions import filled, sql_strings
 from postpulse.functions.times import utc_date
 from postpulse.operators.archived import fields, with_document
-from postpulse.operators.events import json_text
 from postpulse.schemas import CLASSES
 
 # What a post gets where its event names no subreddit or no counts.
@@ -29,8 +28,8 @@ def reject_reason() -> Column:
     """)
 
 
-def flatten(events: DataFrame, document: Column) -> DataFrame:
-    """One post row, with its ``seq``, for each loadable event. ``document`` becomes ``raw_data``."""
+def flatten(events: DataFrame, raw_data: Column) -> DataFrame:
+    """One post row, with its ``seq``, for each loadable event. ``raw_data`` is the event as JSON."""
 
     def nested(parent: str, name: str) -> Column:
         return F.when(F.isnull(parent), DEFAULTS[name]).otherwise(F.col(f"{parent}.{name}"))
@@ -44,7 +43,7 @@ def flatten(events: DataFrame, document: Column) -> DataFrame:
         F.col("emotion_prediction.score").alias("emotion_score"),
         nested("engagement", "score").alias("engagement_score"),
         nested("engagement", "num_comments").alias("num_comments"),
-        json_text(document).alias("raw_data"),
+        raw_data.alias("raw_data"),
         F.col("ingest_ts").alias("created_at"),
     )
 

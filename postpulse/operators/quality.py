@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.expressions import sql_strings
-from postpulse.functions.strict_json import has, is_object, json_type, members, number_at, string_at, value_at
+from postpulse.functions.strict_json import has, is_object, json_type, members, number_at, string_at
 from postpulse.operators.archived import field, with_document
 from postpulse.runtime import materialize
 
@@ -29,7 +29,7 @@ def with_violations(lines: DataFrame) -> DataFrame:
     document = F.col("document")
 
     def optional(key: str, holds: Column) -> Column:
-        return ~has(document, f"{key}") | holds
+        return ~has(document, key) | holds
 
     def is_count(name: str) -> Column:
         number = number_at(document, f"engagement.{name}")
@@ -85,11 +85,10 @@ def field_profile(lines: DataFrame) -> DataFrame:
     Lines with the same keys and types share a shape. They are counted per shape, and only one
     example of each shape is taken apart, one level of nesting at a time.
     """
-    whole = value_at(F.col("document"))
     shapes = materialize(
         with_document(lines)
         .where("document IS NOT NULL")
-        .groupBy(F.sha2(F.schema_of_variant(whole), 256).alias("shape"))
+        .groupBy(F.sha2(F.schema_of_variant("document"), 256).alias("shape"))
         .agg(
             F.count("*").alias("line_count"),
             F.min("file_path").alias("first_file"),
@@ -100,14 +99,14 @@ def field_profile(lines: DataFrame) -> DataFrame:
     paths = lines.sparkSession.sql(
         """
         WITH RECURSIVE nested (shape, field_path, value) MAX RECURSION LEVEL 1002 AS (
-            SELECT shape, string(NULL), whole FROM {examples}
+            SELECT shape, string(NULL), document FROM {examples}
             UNION ALL
             SELECT shape, concat_ws('.', field_path, member.name), member.content
             FROM nested LATERAL VIEW explode(try_cast(value AS MAP<STRING, VARIANT>)) member AS name, content
         )
         SELECT * FROM nested LIMIT ALL
         """,
-        examples=with_document(shapes).withColumn("whole", whole),
+        examples=with_document(shapes),
     )
     return (
         paths.where("field_path IS NOT NULL")

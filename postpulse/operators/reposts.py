@@ -11,33 +11,31 @@ from postpulse.runtime import materialize
 
 
 def shared_texts(submissions: DataFrame) -> DataFrame:
-    """Each cleaned text that was posted under at least two ids, with its origin and reach."""
-    sightings = (
+    """Each cleaned text that was posted under at least two ids, with its origin and reach.
+
+    The origin is looked up afterwards by its ``seq``, which leaves only numbers to aggregate.
+    """
+    texts = (
         _with_content(submissions.where(filled("id")))
         .where(filled("text"))
-        .groupBy("content_hash", "id", "subreddit")
+        .groupBy("content_hash")
         .agg(
+            F.count_distinct("id").alias("posts"),
+            F.count_distinct("subreddit").alias("subreddits"),
             F.count("*").alias("sightings"),
             F.min("seq").alias("seq"),
             F.min("ingest_ts").alias("first_seen"),
             F.max("ingest_ts").alias("last_seen"),
         )
+        .where("posts >= 2")
     )
-    texts = sightings.groupBy("content_hash").agg(
-        F.count_distinct("id").alias("posts"),
-        F.count_distinct("subreddit").alias("subreddits"),
-        F.sum("sightings").alias("sightings"),
-        F.min_by(F.struct("id", "subreddit"), "seq").alias("origin"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-    )
-    return texts.where("posts >= 2").selectExpr(
-        "content_hash",
+    return texts.join(submissions.select("seq", "id", "subreddit"), "seq").selectExpr(
+        "lower(hex(content_hash)) AS content_hash",
         "posts",
         "subreddits",
         "sightings",
-        "origin.id AS first_id",
-        "origin.subreddit AS first_subreddit",
+        "id AS first_id",
+        "subreddit AS first_subreddit",
         "first_seen",
         "last_seen",
     )
@@ -72,7 +70,7 @@ def families(submissions: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     edits = lookup(versions, posts, ["id"]).selectExpr("content_hash AS source", "node AS target").dropna()
     members = materialize(
         lookup(posts, connected_components(edits, task_edges), ["node"], "left").selectExpr(
-            "id", "coalesce(component, node, concat('post ', id)) AS family"
+            "id", "coalesce(component, node, binary(concat('post ', id))) AS family"
         )
     )
     totals = members.groupBy("family").agg(F.min("id").alias("family_id"), F.count("*").alias("family_size"))
@@ -80,4 +78,5 @@ def families(submissions: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
 
 
 def _with_content(submissions: DataFrame) -> DataFrame:
-    return with_clean_text(submissions).withColumn("content_hash", F.when(filled("text"), F.sha2("text", 256)))
+    digest = F.when(filled("text"), F.unhex(F.sha2("text", 256)))
+    return with_clean_text(submissions).withColumn("content_hash", digest)

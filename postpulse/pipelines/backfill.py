@@ -13,7 +13,7 @@ from postpulse.models.scoring import Scorer
 from postpulse.operators.archived import EVENT_FIELDS, archive_order, field, fields, line_status, with_document
 from postpulse.operators.events import json_text, prediction_answer
 from postpulse.operators.posts import DEFAULTS, last_write_per_post
-from postpulse.runtime import run_together, spooled
+from postpulse.runtime import materialize, run_together, scratch
 from postpulse.sources.database import PostsDatabase
 from postpulse.sources.journal import Journal, KeyedTable
 
@@ -31,7 +31,7 @@ def triage(lines: DataFrame) -> DataFrame:
     labelled = has(document, "emotion_prediction.label")
 
     def is_malformed(key: str) -> Column:
-        return has(document, f"{key}") & ~is_object(document, f"{key}")
+        return has(document, key) & ~is_object(document, key)
 
     reason = (
         F.when(document.isNull(), F.concat(line_status(), F.lit("_line")))
@@ -70,7 +70,8 @@ class Backfill:
 
     def load(self, lines: DataFrame, label: str | None = None) -> Row:
         """Load one batch of lines, of which the last per id wins. Returns ``succeeded`` and ``failed``."""
-        with spooled(self._to_post_rows(lines)) as rows:
+        with scratch(lines.sparkSession):
+            rows = materialize(self._to_post_rows(lines))
             loading = rows.where("reject_reason IS NULL").drop("reject_reason")
             failing = rows.where("reject_reason IS NOT NULL").selectExpr("*", "line.*", "raw_data AS line_text")
             counts, _, _ = run_together(
@@ -98,7 +99,8 @@ class Backfill:
             return F.when(asked, F.col(f"emotion_prediction.{part}")).otherwise(field(name)).alias(name)
 
         other_members = F.map_filter(members(document), lambda key, _: key != "emotion_prediction")
-        completed = F.map_concat(other_members, F.create_map(F.lit("emotion_prediction"), prediction_answer()))
+        answer = F.create_map(F.lit("emotion_prediction"), F.to_variant_object(prediction_answer()))
+        completed = F.map_concat(other_members, answer)
         return scored.select(
             archive_order().alias("line"),
             F.coalesce("reject_reason", F.when(asked & ~answered, "scoring_failed")).alias("reject_reason"),

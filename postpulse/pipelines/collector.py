@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from postpulse.functions.text import DEFAULT_CLEANING, CleaningOptions
 from postpulse.models.scoring import Scorer
 from postpulse.operators import duplicates
-from postpulse.operators.events import event_document, json_text, prediction_answer, shape_events, with_clean_text
+from postpulse.operators.events import json_text, scored_event_json, shape_events, with_clean_text
 from postpulse.operators.listings import in_subreddits
 from postpulse.pipelines.sinks import Sink
-from postpulse.runtime import run_together, spooled
+from postpulse.runtime import materialize, run_together, scratch
 from postpulse.sources.journal import Journal
 from postpulse.sources.stores import seen_keys_table
 
@@ -25,13 +25,10 @@ TOTALS = "processed BIGINT, duplicates BIGINT, errors BIGINT"
 _METRICS_LINE = "[METRICS] Processed: %d | Deduped: %d (%.2f%%) | Errors: %d | Elapsed: %.2fs"
 
 
-def first_sightings(
-    submissions: DataFrame, cleaning: CleaningOptions = DEFAULT_CLEANING, seen: DataFrame | None = None
-) -> DataFrame:
-    """The submissions that have a title and are no duplicates."""
-    titled = submissions.where("title IS NOT NULL")
-    accepted = duplicates.accepted_keys(duplicates.with_keys(with_clean_text(titled, cleaning)), seen)
-    return titled.join(accepted, "seq", "left_semi")
+def with_submission_keys(submissions: DataFrame, cleaning: CleaningOptions = DEFAULT_CLEANING) -> DataFrame:
+    """Add the keys of the duplicate rule. A row without a title has none, so it hides no other row."""
+    keyed = duplicates.with_keys(with_clean_text(submissions, cleaning))
+    return keyed.withColumn("id_key", F.when(F.isnotnull("title"), F.col("id_key")))
 
 
 class Collector:
@@ -79,16 +76,17 @@ class Collector:
         if self.subreddits is not None:
             submissions = in_subreddits(submissions, self.subreddits)
 
-        accepted = first_sightings(submissions, self.cleaning, self.seen_keys.read())
-        unscored = duplicates.with_keys(shape_events(accepted, self.cleaning, self.query))
-        with spooled(self.scorer(unscored).withColumn("reject_reason", self.sink.reject_reason())) as events:
+        with scratch(self.spark):
+            candidates = duplicates.candidates_of(with_submission_keys(submissions, self.cleaning))
+            accepted = duplicates.accept(candidates, self.seen_keys.read())
+            events = materialize(self._to_events(duplicates.only_accepted(submissions, accepted)))
             run_together(
                 self.spark,
-                lambda: self.sink.write(events, label),
-                lambda: self.rejected.append(_rejected(submissions, events), label),
-                lambda: self.totals.append(_totals_after(self.totals.last_append(), submissions, events), label),
+                lambda: self.sink.write(events.where("reject_reason IS NULL"), label),
+                lambda: self.rejected.append(events.where("reject_reason IS NOT NULL"), label),
+                lambda: self.totals.append(_totals_after(self.totals.last_append(), candidates, events), label),
             )
-            self.seen_keys.append(duplicates.keys_of(events), label)
+            self.seen_keys.append(duplicates.keys_of(accepted), label)
         if log.isEnabledFor(logging.INFO):
             processed, dropped, errors = self.counts()
             share = 100 * dropped / max(processed, 1)
@@ -102,23 +100,19 @@ class Collector:
         """``unique_ids`` and ``unique_hashes`` among the seen keys."""
         return duplicates.key_counts(self.seen_keys.read()).first()
 
+    def _to_events(self, submissions: DataFrame) -> DataFrame:
+        """Scored events. One that must be set aside has a ``reject_reason`` and a JSON ``record``."""
+        untitled = F.when(F.isnull("title"), json_text(F.struct("*")))
+        events = shape_events(submissions.withColumn("record", untitled), self.cleaning, self.query, carry=["record"])
+        reason = F.when(F.isnotnull("record"), "no_title").otherwise(self.sink.reject_reason())
+        record = F.coalesce("record", F.when(F.isnotnull("reject_reason"), scored_event_json()))
+        return self.scorer(events).withColumn("reject_reason", reason).withColumn("record", record)
 
-def _rejected(submissions: DataFrame, events: DataFrame) -> DataFrame:
-    untitled = submissions.where("title IS NULL").select(
-        "seq", F.lit("no_title").alias("reject_reason"), json_text(F.struct("*")).alias("record")
-    )
-    refused = events.where("reject_reason IS NOT NULL").select(
-        "seq", "reject_reason", json_text(event_document(prediction_answer())).alias("record")
-    )
-    return untitled.unionByName(refused)
 
-
-def _totals_after(before: DataFrame, submissions: DataFrame, events: DataFrame) -> DataFrame:
-    """The duplicates are the titled rows less the accepted ones. Rejects and failed scorings are errors."""
-    polled = submissions.selectExpr(
-        "1L AS processed", "bigint(title IS NOT NULL) AS duplicates", "bigint(title IS NULL) AS errors"
-    )
+def _totals_after(before: DataFrame, candidates: DataFrame, events: DataFrame) -> DataFrame:
+    """Every row that did not become an event is a duplicate. Rejects and failed scorings are errors."""
+    polled = candidates.selectExpr("copies AS processed", "copies AS duplicates", "0L AS errors")
     failed = "reject_reason IS NOT NULL OR emotion_prediction.error IS NOT NULL"
-    accepted = events.selectExpr("0L AS processed", "-1L AS duplicates", f"bigint({failed}) AS errors")
-    increments = before.unionByName(polled).unionByName(accepted)
+    kept = events.selectExpr("0L AS processed", "-1L AS duplicates", f"bigint({failed}) AS errors")
+    increments = before.unionByName(polled).unionByName(kept)
     return increments.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in increments.columns))

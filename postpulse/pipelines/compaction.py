@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators.archived import field, last_line_per_id, with_document
-from postpulse.runtime import run_together, spooled
+from postpulse.runtime import materialize, run_together, scratch
 from postpulse.sources import filesystem
 from postpulse.sources.archive import Archive
 
@@ -23,7 +23,8 @@ def compact(lines: DataFrame, target: Archive, unusable_path: str) -> None:
         F.nullif(field("id"), F.lit("")).alias("id"),
         F.coalesce(target.folder_at(field("event_ts")), F.lit(UNDATED)).alias("folder"),
     )
-    with spooled(filed) as parsed:
+    with scratch(lines.sparkSession):
+        parsed = materialize(filed)
         run_together(
             lines.sparkSession,
             lambda: target.append_lines(last_line_per_id(parsed.where("id IS NOT NULL"), "folder", "line_text")),

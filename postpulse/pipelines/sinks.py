@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators import posts
-from postpulse.operators.events import event_document, json_text, prediction_answer
+from postpulse.operators.events import scored_event_json
 from postpulse.sources.archive import Archive
 from postpulse.sources.database import PostsDatabase
 from postpulse.sources.journal import KeyedTable
@@ -23,7 +23,7 @@ class Sink(Protocol):
         return F.lit(None).cast("string")
 
     def write(self, events: DataFrame, label: str) -> None:
-        """Deliver the events that the sink can take. After a crash, the same batch may come again."""
+        """Deliver events that the sink can take. After a crash, the same batch may come again."""
 
     def read(self) -> DataFrame:
         """Everything that the sink holds, in its own form."""
@@ -39,7 +39,7 @@ class TableSink(Sink):
         return posts.reject_reason()
 
     def write(self, events: DataFrame, label: str) -> None:
-        rows = posts.flatten(events, event_document(prediction_answer()))
+        rows = posts.flatten(events, scored_event_json())
         self.table.upsert(posts.one_per_accepted_post(rows), label)
 
     def read(self) -> DataFrame:
@@ -53,7 +53,7 @@ class ArchiveSink(Sink):
     archive: Archive
 
     def write(self, events: DataFrame, label: str) -> None:
-        self.archive.append(events, event_document(prediction_answer(), "seq"), label)
+        self.archive.append(events, scored_event_json("seq"), label)
 
     def read(self) -> DataFrame:
         return self.archive.events()
@@ -66,8 +66,7 @@ class TopicSink(Sink):
     topic: Topic
 
     def write(self, events: DataFrame, label: str) -> None:
-        value = json_text(event_document(prediction_answer(), "seq"))
-        self.topic.publish(events, F.coalesce("id", F.lit("")), value, label)
+        self.topic.publish(events, F.coalesce("id", F.lit("")), scored_event_json("seq"), label)
 
     def read(self) -> DataFrame:
         return self.topic.read()

@@ -5,13 +5,13 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.operators import archived, quality
-from postpulse.operators.events import whole_event_document
+from postpulse.operators.events import whole_event_json
 from postpulse.pipelines.compaction import compact
-from postpulse.runtime import new_folder
+from postpulse.runtime import new_folder, save
 from postpulse.sources import text_files
 from postpulse.sources.archive import DATA_FILES, Archive, folder_of
 from postpulse.sources.journal import Journal
-from postpulse.sources.tables import load, load_spread, save
+from postpulse.sources.tables import load, load_spread
 from postpulse.sources.topic import Topic
 from postpulse.streaming import ingestion
 from postpulse.streaming.replay import deliveries
@@ -42,7 +42,7 @@ def archive_sink_hour(
 ) -> DataFrame:
     """Append all events to an archive in hour folders and read them back."""
     archive = Archive(spark, output_dir or new_folder(spark, "archive"), grain)
-    archive.append(load(spark, data_dir, "post_events"), whole_event_document())
+    archive.append(load(spark, data_dir, "post_events"), whole_event_json())
     return archive.events().selectExpr(
         "seq",
         "folder",

@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from postpulse.functions.text import DEFAULT_CLEANING, CleaningOptions, clean, title_and_body
 from postpulse.functions.times import iso_text
 from postpulse.models.lexicon import LexiconScorer
-from postpulse.operators import dashboard, listings, posts
-from postpulse.operators.events import event_document, json_text, shape_events, with_clean_text
-from postpulse.pipelines.collector import Collector, first_sightings
+from postpulse.operators import dashboard, duplicates, listings, posts
+from postpulse.operators.events import event_json, shape_events, with_clean_text
+from postpulse.pipelines.collector import Collector, with_submission_keys
 from postpulse.pipelines.sinks import open_sink
 from postpulse.runtime import new_folder
 from postpulse.schemas import EVENT_DOCUMENT
 from postpulse.sources import landing
 from postpulse.sources.tables import load, load_spread, saved_keys
 from postpulse.streaming import ingestion
-from postpulse.streaming.replay import replay
+from postpulse.streaming.replay import DELIVERIES, replay
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +68,7 @@ def to_events(spark: SparkSession, data_dir: str) -> DataFrame:
         "lang",
         "meta.subreddit",
         "engagement.*",
-        json_text(event_document()).alias("event_json"),
+        event_json().alias("event_json"),
     )
 
 
@@ -90,7 +90,7 @@ def ingest(
     folder = output_dir or new_folder(spark, "ingest")
     stored_posts = load(spark, data_dir, "stored_posts") if sink == "table" else None
     defaults = {
-        "table": {"path": f"{folder}/posts", "initial": stored_posts},
+        "table": {"path": f"{folder}/posts", "initial": stored_posts, "compact_after": DELIVERIES if as_stream else 1},
         "archive": {"root": f"{folder}/archive"},
         "topic": {"name": "posts", "folder": f"{folder}/topics"},
     }
@@ -161,8 +161,10 @@ def ingest_to_dashboard(spark: SparkSession, data_dir: str, size: int = dashboar
     The window is chosen by id and time alone, and only the posts in it are shaped and scored.
     """
     scorer = LexiconScorer(load(spark, data_dir, "emotion_lexicon"))
-    accepted = first_sightings(load_spread(spark, data_dir, "submissions"))
+    submissions = load(spark, data_dir, "submissions")
+    keyed = with_submission_keys(load_spread(spark, data_dir, "submissions").where("title IS NOT NULL"))
+    accepted = duplicates.only_accepted(submissions, duplicates.accepted_keys(keyed))
     writes = accepted.selectExpr("seq", "seq AS shown_seq", "id AS post_id", "ingest_ts AS created_at")
     window = dashboard.window_of(posts.one_per_accepted_post(writes), size).selectExpr("position", "shown_seq AS seq")
-    shown = scorer(with_clean_text(load(spark, data_dir, "submissions").join(window, "seq")))
+    shown = scorer(with_clean_text(submissions.join(window, "seq")))
     return dashboard.busiest_subreddits(shown.withColumn("emotion_label", F.col("emotion_prediction.label")))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.expressions import filled
 from postpulse.operators import sketches
-from postpulse.runtime import new_folder
-from postpulse.sources.tables import load, load_spread, save
+from postpulse.runtime import new_folder, save
+from postpulse.sources.tables import load, load_spread
 
 
 def approx_unique_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

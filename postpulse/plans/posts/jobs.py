@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from postpulse.models.lexicon import LexiconScorer
 from postpulse.operators import posts, reconciliation
 from postpulse.operators.duplicates import cached_keys
-from postpulse.operators.events import whole_event_document
+from postpulse.operators.events import whole_event_json
 from postpulse.pipelines import backfill
 from postpulse.pipelines.loader import REJECTED_EVENTS, EventLoader
-from postpulse.runtime import is_local, new_folder
+from postpulse.runtime import is_local, new_folder, save
 from postpulse.sources.database import PostsDatabase, embedded_url
 from postpulse.sources.journal import Journal
 from postpulse.sources.stores import posts_table
-from postpulse.sources.tables import load, load_spread, save
+from postpulse.sources.tables import load, load_spread
 from postpulse.streaming import ingestion
 from postpulse.streaming.replay import replay
 
@@ -39,15 +39,14 @@ def split_loadable(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def to_post_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loadable event as the flat row that it would write, before any two are merged."""
-    return posts.flatten(load_spread(spark, data_dir, "post_events"), whole_event_document())
+    return posts.flatten(load_spread(spark, data_dir, "post_events"), whole_event_json())
 
 
 def posts_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the scored events into the posts table, where the last write wins, and return that table."""
     folder = output_dir or new_folder(spark, "upsert")
-    table = posts_table(spark, f"{folder}/posts", load(spark, data_dir, "stored_posts"))
+    table = posts_table(spark, f"{folder}/posts", load(spark, data_dir, "stored_posts"), compact_after=1)
     EventLoader(table, Journal(spark, f"{folder}/rejected", REJECTED_EVENTS)).load(load(spark, data_dir, "post_events"))
-    table.compact()
     return table.read()
 
 
@@ -72,9 +71,8 @@ def backfill_posts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: str = BACKFILL_TIME
 ) -> DataFrame:
     """Load the archive into the posts table, scoring only what lacks a prediction, and return the table."""
-    loader = _backfill(spark, data_dir, output_dir or new_folder(spark, "backfill"), run_time)
+    loader = _backfill(spark, data_dir, output_dir or new_folder(spark, "backfill"), run_time, compact_after=1)
     loader.load(load_spread(spark, data_dir, "archive_lines"))
-    loader.table.compact()
     return loader.table.read()
 
 
@@ -120,9 +118,9 @@ def reconcile_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _backfill(spark: SparkSession, data_dir: str, folder: str, run_time: str) -> backfill.Backfill:
+def _backfill(spark: SparkSession, data_dir: str, folder: str, run_time: str, **table_options) -> backfill.Backfill:
     return backfill.Backfill(
-        posts_table(spark, f"{folder}/posts", load(spark, data_dir, "stored_posts")),
+        posts_table(spark, f"{folder}/posts", load(spark, data_dir, "stored_posts"), **table_options),
         Journal(spark, f"{folder}/failed", backfill.FAILED_LINES),
         LexiconScorer(load(spark, data_dir, "emotion_lexicon")),
         datetime.datetime.fromisoformat(run_time),

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,13 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also works on any other session."""
@@ -56,24 +58,35 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/postpulse/{purpose}-{uuid.uuid4().hex}"
 
 
+def save(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write a new Parquet table and return it as read back. An existing path is an error."""
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
+
+    Later steps read only the columns they need, and Spark plans their joins by the table's real size.
+    """
+    folder = _scratch_folder.get()
+    return save(rows, f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(rows.sparkSession, "table"))
 
 
 @contextmanager
-def spooled(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, for wide rows: they are held as Parquet, and only until the block ends."""
-    spark = rows.sparkSession
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Tables that are materialised inside this block are removed when it ends."""
     with filesystem.temporary_folder(spark, shared_folder(spark)) as folder:
-        rows.write.parquet(f"{folder}/rows")
-        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+        outer = _scratch_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(outer)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at the same time, wait for all and return their results."""
     in_same_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(in_same_job_group(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, in_same_job_group(action)) for action in actions]
     return [future.result() for future in futures]

@@ -17,6 +17,10 @@ from pyspark.sql.types import StructType
 
 from postpulse.sources import filesystem
 
+# How many appends pile up before a table is rewritten. Pending upserts slow every read; plain appends hardly do.
+PENDING_UPSERTS = 64
+HISTORY_APPENDS = 256
+
 
 class Commit(NamedTuple):
     """One finished write. A ``snapshot`` replaces all that came before it; an ``append`` adds to it."""
@@ -69,9 +73,10 @@ class Journal:
         """The table as of now; later writes do not change the returned DataFrame."""
         snapshot, appends = self._current()
         base = self._scan([snapshot]).drop("commit") if snapshot else self.initial
-        if appends:
-            return self._combine(base, appends)
-        return self._empty() if base is None else base
+        if not appends:
+            return self._empty() if base is None else base
+        pending = self._pending(appends)
+        return pending if base is None else self._combine(base, pending)
 
     def last_append(self) -> DataFrame:
         """The rows of the most recent append alone."""
@@ -94,9 +99,11 @@ class Journal:
         snapshot = next((commit for commit in reversed(commits) if commit.kind == "snapshot"), None)
         return snapshot, commits[snapshot.number + 1 :] if snapshot else commits
 
-    def _combine(self, base: DataFrame | None, appends: Sequence[Commit]) -> DataFrame:
-        appended = self._scan(appends).drop("commit")
-        return appended if base is None else base.unionByName(appended)
+    def _pending(self, appends: Sequence[Commit]) -> DataFrame:
+        return self._scan(appends).drop("commit")
+
+    def _combine(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        return base.unionByName(changes)
 
     def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
         earlier = self.commits()
@@ -125,40 +132,42 @@ class Journal:
 class KeyedTable(Journal):
     """A table with one row per key, in which the latest write wins.
 
-    An upsert writes only its own rows, so its cost does not grow with the table. Reads lay the
-    pending upserts over the last snapshot.
+    An upsert writes only its own rows, so its cost does not grow with the table, and reads lay the
+    pending upserts over the last snapshot. Every ``compact_after``-th upsert writes a new snapshot
+    instead; 1 suits a table that is loaded seldom and read often.
     """
 
     keys: Sequence[str]
     insert_only: Sequence[str] = ()
-    compact_after: int | None = 64
+    compact_after: int | None = PENDING_UPSERTS
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or replace ``rows``, which hold each key once. ``insert_only`` columns keep their value."""
-        self.append(rows, label)
+        if self.compact_after and len(self._current()[1]) + 1 >= self.compact_after:
+            self.replace(self._combine(self.read(), rows), label)
+        else:
+            self.append(rows, label)
+
+    def _pending(self, appends: Sequence[Commit]) -> DataFrame:
+        if len(appends) == 1:
+            return super()._pending(appends)
+        winners = (
+            F.expr(f"{'min_by' if name in self.insert_only else 'max_by'}({name}, commit) AS {name}")
+            for name in self.columns
+            if name not in self.keys
+        )
+        return self._scan(appends).groupBy(*self.keys).agg(*winners).selectExpr(*self.columns)
 
-    def _combine(self, base: DataFrame | None, appends: Sequence[Commit]) -> DataFrame:
-        """The snapshot is only ever filtered by the changed keys, so small changes do not shuffle it."""
-        appended = self._scan(appends)
-        changed = appended if len(appends) == 1 else self._last_writes(appended)
-        if base is None:
-            return changed.selectExpr(*self.columns)
+    def _combine(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """The base is only ever filtered by the changed keys, so small changes do not shuffle it."""
 
         def as_other(rows: DataFrame, *names: str) -> DataFrame:
             return rows.selectExpr(*(f"{name} AS _other_{name}" for name in names))
 
         same_key = F.expr(" AND ".join(f"{key} <=> _other_{key}" for key in self.keys))
-        changed_keys = as_other(appended, *self.keys)
+        changed_keys = as_other(changes, *self.keys)
         if self.insert_only:
             replaced = as_other(base.join(changed_keys, same_key, "left_semi"), *self.keys, *self.insert_only)
             first_values = {name: F.coalesce(f"_other_{name}", name) for name in self.insert_only}
-            changed = changed.join(replaced, same_key, "left").withColumns(first_values)
-        return base.join(changed_keys, same_key, "left_anti").unionByName(changed.selectExpr(*self.columns))
-
-    def _last_writes(self, appended: DataFrame) -> DataFrame:
-        winners = (
-            F.expr(f"{'min_by' if name in self.insert_only else 'max_by'}({name}, commit) AS {name}")
-            for name in self.columns
-            if name not in self.keys
-        )
-        return appended.groupBy(*self.keys).agg(*winners)
+            changes = changes.join(replaced, same_key, "left").withColumns(first_values)
+        return base.join(changed_keys, same_key, "left_anti").unionByName(changes.selectExpr(*self.columns))

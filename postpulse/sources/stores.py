@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse import schemas
-from postpulse.sources.journal import Journal, KeyedTable
+from postpulse.sources.journal import HISTORY_APPENDS, Journal, KeyedTable
 
 
-def posts_table(spark: SparkSession, path: str, initial: DataFrame | None = None) -> KeyedTable:
+def posts_table(spark: SparkSession, path: str, initial: DataFrame | None = None, **options) -> KeyedTable:
     """The posts, keyed by ``post_id``. An updated post keeps the ``created_at`` of its first insert."""
-    return KeyedTable(spark, path, schemas.POSTS, initial, keys=["post_id"], insert_only=["created_at"])
+    return KeyedTable(spark, path, schemas.POSTS, initial, keys=["post_id"], insert_only=["created_at"], **options)
 
 
 def seen_keys_table(spark: SparkSession, path: str, imported: DataFrame | None = None) -> Journal:
@@ -16,7 +16,7 @@ def seen_keys_table(spark: SparkSession, path: str, imported: DataFrame | None =
 
     ``imported`` keys, which must be distinct, are copied in when the table is new.
     """
-    table = Journal(spark, path, schemas.SEEN_KEYS, compact_after=256)
+    table = Journal(spark, path, schemas.SEEN_KEYS, compact_after=HISTORY_APPENDS)
     if imported is not None and not table.commits():
         table.append(imported)
     return table

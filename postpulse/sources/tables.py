@@ -9,6 +9,8 @@ from postpulse.sources import filesystem
 # Single files in this size range are worth spreading: a smaller one is read faster than it is
 # shuffled, and a larger one has enough row groups to occupy several cores by itself.
 _SPREAD_BYTES = range(1 << 19, 1 << 27)
+# The columns that tell a table's rows apart.
+_ROW_KEYS = ("seq", "post_id", "cache_id", "file_path", "line_no")
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,7 +22,8 @@ def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table ahead of heavy per-row work, dealing one small file out to all cores."""
     rows = load(spark, data_dir, name)
     if (filesystem.file_size(spark, _path(data_dir, name)) or 0) in _SPREAD_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism)
+        keys = [key for key in _ROW_KEYS if key in rows.columns]
+        return rows.repartition(spark.sparkContext.defaultParallelism, *keys)
     return rows
 
 
@@ -31,11 +34,5 @@ def saved_keys(spark: SparkSession, data_dir: str) -> DataFrame | None:
     return distinct_cached_keys(load(spark, data_dir, "dedup_caches"))
 
 
-def save(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write a new Parquet table and return it as read back. An existing path is an error."""
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def _path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"

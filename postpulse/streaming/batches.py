@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from postpulse.runtime import scratch
+
 # State never expires here, so it belongs on the executors' disks and not in their heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,11 +29,16 @@ def for_each_batch(
 
     The query runs every ``interval`` or, without one, stops when it has caught up. A replayed batch
     has the same label as before. The label includes the query's id, so a query that is started anew
-    is never mistaken for a replay of an older one.
+    is never mistaken for a replay of an older one. What a batch materialises is removed after it.
     """
     query_id = Future()
+
+    def handle_batch(batch: DataFrame, number: int) -> None:
+        with scratch(stream.sparkSession):
+            handle(batch, f"{query_id.result()}-{number}")
+
     writer = (
-        stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"{query_id.result()}-{number}"))
+        stream.writeStream.foreachBatch(handle_batch)
         .outputMode(output_mode)
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )

@@ -13,7 +13,7 @@ from postpulse.operators import duplicates
 from postpulse.operators.archived import to_records
 from postpulse.pipelines.backfill import Backfill
 from postpulse.pipelines.collector import Collector
-from postpulse.runtime import run_together, spooled
+from postpulse.runtime import materialize, run_together
 from postpulse.schemas import EVENTS
 from postpulse.sources.journal import Journal
 from postpulse.sources.text_files import number_lines
@@ -61,12 +61,12 @@ def relay(
     """Publish archive lines unchanged as their files arrive, and keep the unusable ones in ``skipped``."""
 
     def handle(batch: DataFrame, label: str) -> None:
-        with spooled(to_records(batch).selectExpr("file_path", "record_key", "record_value AS line_text")) as records:
-            usable = records.where("record_key IS NOT NULL")
-            run_together(
-                batch.sparkSession,
-                lambda: topic.publish(usable, F.col("record_key"), F.col("line_text"), label),
-                lambda: skipped.append(records.where("record_key IS NULL"), label),
-            )
+        records = materialize(to_records(batch).selectExpr("file_path", "record_key", "record_value AS line_text"))
+        usable = records.where("record_key IS NOT NULL")
+        run_together(
+            batch.sparkSession,
+            lambda: topic.publish(usable, F.col("record_key"), F.col("line_text"), label),
+            lambda: skipped.append(records.where("record_key IS NULL"), label),
+        )
 
     return for_each_batch(lines, handle, checkpoint, interval)

@@ -21,9 +21,8 @@ def deliveries(
     Files are Parquet, or plain text if a ``text_column`` is named.
     """
     spark, waiting, inbox = rows.sparkSession, f"{folder}/waiting", f"{folder}/inbox"
-    sample = sorted({value for (value,) in rows.select(order).orderBy(F.rand(0)).take(_SAMPLE_ROWS)})
-    bounds = {sample[len(sample) * step // count] for step in range(1, count)} if sample else ()
-    numbered = rows.withColumn("delivery", sum(((F.col(order) >= bound).cast("int") for bound in bounds), F.lit(0)))
+    passed = ((F.col(order) >= bound).cast("int") for bound in _bounds(rows.select(order), count))
+    numbered = rows.withColumn("delivery", sum(passed, F.lit(0)))
     if text_column:
         numbered.select(text_column, "delivery").write.partitionBy("delivery").text(waiting)
     else:
@@ -45,3 +44,10 @@ def replay(
     for inbox in deliveries(rows, order, folder, count):
         stream = rows.sparkSession.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
         start(stream, f"{folder}/checkpoint").awaitTermination()
+
+
+def _bounds(values: DataFrame, count: int) -> set:
+    """Where to cut a column into ``count`` ranges. A sample places the cuts; it selects no rows."""
+    share = min(1.0, _SAMPLE_ROWS / max(values.count(), 1))
+    sample = sorted({value for (value,) in values.sample(share, seed=0).collect()})
+    return {sample[len(sample) * step // count] for step in range(1, count)} if sample else set()

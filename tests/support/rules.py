@@ -13,6 +13,7 @@ from tests.support.compare import EPOCH
 
 CLASSES = ("joy", "sadness", "anger", "fear", "love", "unknown")
 ABSENT = object()
+LINK, MENTION, HASHTAG = map(regex.compile, [r"(?s)(https?://|www\.).+", r"(?a)@\w+", r"#[\p{L}\p{N}_]+"])
 
 
 def grouped(rows, key) -> dict:
@@ -45,8 +46,8 @@ def cleaned(submission: dict, keep_case: bool = False, keep_hashtags: bool = Tru
         return None
     text = f"{submission['title']} {submission['selftext'] or ''}"
     words = (text if keep_case else text.lower()).split()
-    for pattern in [r"(?s)(https?://|www\.).+", r"(?a)@\w+", *([] if keep_hashtags else [r"#[\p{L}\p{N}_]+"])]:
-        words = [regex.sub(pattern, "", word) for word in words]
+    for pattern in [LINK, MENTION] if keep_hashtags else [LINK, MENTION, HASHTAG]:
+        words = [pattern.sub("", word) for word in words]
     return " ".join(filter(None, words))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from postpulse import runtime, schemas
-from postpulse.operators.events import whole_event_document
+from postpulse.operators.events import whole_event_json
 from postpulse.sources import text_files
 from postpulse.sources.archive import Archive
 from postpulse.sources.database import PostsDatabase, embedded_url
@@ -54,13 +54,15 @@ def test_readers_see_neither_failed_nor_later_writes(spark, tmp_path):
 
 
 def test_upserts_keep_insert_only_columns_through_compaction(spark, tmp_path):
-    options = {"keys": ["key"], "insert_only": ["born"], "compact_after": 2}
+    options = {"keys": ["key"], "insert_only": ["born"], "compact_after": 3}
     keyed = KeyedTable(spark, str(tmp_path), ENTRIES, entries(spark, ("a", 0, 0), ("b", 0, 0)), **options)
     keyed.upsert(entries(spark, ("a", 1, 1), (None, 1, 1)))
     keyed.upsert(entries(spark, ("a", None, 2), (None, 2, 2)))
+    assert tuples_of(keyed.read()) == [(None, 2, 1), ("a", None, 0), ("b", 0, 0)]
     keyed.upsert(entries(spark, (None, 3, 3), ("c", 3, 3)))
+    keyed.upsert(entries(spark, ("c", 4, 4)))
     reopened = KeyedTable(spark, str(tmp_path), ENTRIES, **options)
-    assert tuples_of(reopened.read()) == [(None, 3, 1), ("a", None, 0), ("b", 0, 0), ("c", 3, 3)]
+    assert tuples_of(reopened.read()) == [(None, 3, 1), ("a", None, 0), ("b", 0, 0), ("c", 4, 3)]
     assert [commit.kind for commit in reopened.commits()] == ["append", "append", "snapshot", "append"]
     assert [Path(folder).parent.name for folder in reopened.superseded_folders()] == ["commit=0", "commit=1"]
 
@@ -68,8 +70,8 @@ def test_upserts_keep_insert_only_columns_through_compaction(spark, tmp_path):
 def test_the_archive_files_by_write_time_and_spells_everything_out(spark, tmp_path):
     archive = Archive(spark, str(tmp_path), "hour")
     event = {"text": "café\n日本", "event_ts": NOON, "ingest_ts": after(12 * 3_600 + 60)}
-    archive.append(table(spark, schemas.EVENTS, [event]), whole_event_document())
-    (file,) = tmp_path.glob("year=2025/month=01/day=02/hour=00/*.json")
+    archive.append(table(spark, schemas.EVENTS, [event]), whole_event_json())
+    (file,) = tmp_path.glob("year=2025/month=01/day=02/hour=00/part-*")
     line = file.read_text(encoding="utf-8")
     assert "café" in line
     assert json.loads(line).items() >= {"id": None, "meta": None, "timestamp": "2025-01-01T12:00:00+00:00"}.items()
@@ -83,10 +85,10 @@ def test_the_archive_rejects_other_grains(spark, tmp_path):
 def test_an_interrupted_append_is_completed_without_repeats(spark, tmp_path):
     archive = Archive(spark, str(tmp_path))
     events = table(spark, schemas.EVENTS, [{"ingest_ts": after(day * 86_400)} for day in (0, 0, 1, 2)])
-    archive.append(events.where("seq IN (1, 3)"), whole_event_document(), "batch")
+    archive.append(events.where("seq IN (1, 3)"), whole_event_json(), "batch")
     write_files(tmp_path, {"_temporary/0/task_1_0000_m_000000/year=2025/month=01/day=01/left.json": '{"seq": 2}\n'})
     for _ in range(2):
-        archive.append(events, whole_event_document(), "batch")
+        archive.append(events, whole_event_json(), "batch")
     assert tuples_of(archive.events().select("seq")) == [(1,), (2,), (3,), (4,)]
 
 
@@ -152,14 +154,17 @@ def test_the_database_takes_rows_once_although_tasks_ran_twice(spark, monkeypatc
     assert stored == [("a", "new", NOON), ("a ", None, after(0.000001)), ("b", "", NOON)]
 
 
-def test_working_files_go_to_the_shared_folder_and_spooled_ones_leave_it_again(spark):
+def test_working_files_go_to_the_shared_folder_and_scratch_ones_leave_it_again(spark):
     shared = runtime.shared_folder(spark)
     assert runtime.new_folder(spark, "test").startswith(shared)
-    with runtime.spooled(spark.range(3)) as rows:
+    kept = runtime.materialize(spark.range(2))
+    with runtime.scratch(spark):
+        (rows,) = runtime.run_together(spark, lambda: runtime.materialize(spark.range(3)))
         assert rows.count() == 3
         file = Path(rows.inputFiles()[0].removeprefix("file:"))
         assert file.is_relative_to(shared.removeprefix("file:"))
     assert not file.exists()
+    assert kept.count() == 2
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
