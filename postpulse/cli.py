@@ -35,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = _parser().parse_args(argv)
     if args.command is None:
-        _list_jobs()
+        print(_description(args.job) if args.job else _overview())
         return
     logging.Formatter.converter = time.gmtime
     logging.basicConfig(format="[%(asctime)s] [%(levelname)s] %(message)s", datefmt="%Y-%m-%d %H:%M:%S")
@@ -103,11 +103,19 @@ def status(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return days.orderBy("status_day", ascending=False)
 
 
-def _list_jobs() -> None:
+def _overview() -> str:
+    lines = []
     for area in catalog.AREAS:
-        print(area)
-        for name, job in catalog.jobs_of(area).items():
-            print(f"  {name:34}{inspect.getdoc(job).splitlines()[0]}")
+        lines.append(area)
+        lines += (f"  {name:34}{inspect.getdoc(job).splitlines()[0]}" for name, job in catalog.jobs_of(area).items())
+    return "\n".join(lines)
+
+
+def _description(name: str) -> str:
+    job = catalog.jobs()[name]
+    parameters = inspect.signature(job).parameters.values()
+    options = [f"{option.name}={option.default!r}" for option in parameters if option.default is not option.empty]
+    return f"{' '.join([name, 'DATA_DIR', *options])}\n\n{inspect.getdoc(job)}"
 
 
 def _scorer(spark: SparkSession, args: argparse.Namespace) -> Scorer:
@@ -151,7 +159,9 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="postpulse", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("jobs", help="List the ready-made jobs.").set_defaults(command=None)
+    command = commands.add_parser("jobs", help="List the ready-made jobs, or describe one.")
+    command.add_argument("job", nargs="?", choices=catalog.jobs(), metavar="job")
+    command.set_defaults(command=None)
 
     def add(command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(command.__name__, parents=parents, help=command.__doc__)

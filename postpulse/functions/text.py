@@ -2,9 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.functions.expressions import once
+
 # The characters that count as white space: Unicode's, plus the four ASCII separators.
 WHITE_SPACE = (
     "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
@@ -18,10 +20,11 @@ _SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 _LINK = rf"(?:https?://|www\.)[^{_SPACE}]+"
 _MENTION = r"@[A-Za-z0-9_]+"
 _HASHTAG = r"#([\p{L}\p{N}_]+)"
-# White space other than the plain space. Skipping printable ASCII first makes the scan much faster.
-_UNUSUAL_SPACE = rf"[^ -~](?<=[{_SPACE}])"
+# A run of white space, except a lone space before visible ASCII, which is most of them and needs no change.
+_SPACE_RUN = rf"\P{{Graph}}(?!(?<= )\p{{Graph}})(?<=[{_SPACE}])[{_SPACE}]*"
+_PRINTABLE_ASCII = r"\A[ -~]*+\z"
 
-_TERM = r"\p{L}{3,}+"
+_TERM = r"\p{L}{3,}"
 
 
 @dataclass(frozen=True)
@@ -43,21 +46,28 @@ def title_and_body() -> Column:
     return F.expr("concat(title, ' ', coalesce(selftext, ''))")
 
 
-def clean(text: Column, options: CleaningOptions = DEFAULT_CLEANING) -> Column:
-    """Clean a text. Steps that are switched off do not enter the plan."""
-    if options.lowercase:
-        text = F.lower(text)
-    replacements = [
-        (options.remove_urls, _LINK, ""),
-        (options.remove_mentions, _MENTION, ""),
-        (options.remove_hashtags, _HASHTAG, ""),
-        (options.normalize_whitespace, _UNUSUAL_SPACE, " "),
-        (options.normalize_whitespace, "  +", " "),
+def clean(rows: DataFrame, column: str, options: CleaningOptions = DEFAULT_CLEANING) -> DataFrame:
+    """Clean the texts in ``column``. Steps that are switched off do not enter the plan.
+
+    A replacement costs many times more than a substring test, so it runs only on the texts it may change.
+    """
+    text = F.col(column)
+
+    def replaced(pattern: str, replacement: str, only_if: Column) -> Column:
+        return F.when(only_if, F.regexp_replace(text, pattern, replacement)).otherwise(text)
+
+    is_untidy = text.contains("  ") | ~text.rlike(_PRINTABLE_ASCII)
+    steps = [
+        (options.lowercase, F.lower(text)),
+        (options.remove_urls, replaced(_LINK, "", text.contains("://") | text.contains("www."))),
+        (options.remove_mentions, replaced(_MENTION, "", text.contains("@"))),
+        (options.remove_hashtags, replaced(_HASHTAG, "", text.contains("#"))),
+        (options.normalize_whitespace, F.trim(replaced(_SPACE_RUN, " ", is_untidy))),
     ]
-    for enabled, pattern, replacement in replacements:
+    for enabled, step in steps:
         if enabled:
-            text = F.regexp_replace(text, pattern, replacement)
-    return F.trim(text) if options.normalize_whitespace else text
+            rows = rows.withColumn(column, step)
+    return rows.withColumn(column, once(text))
 
 
 def strip(text: Column | str) -> Column:

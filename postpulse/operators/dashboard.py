@@ -34,6 +34,14 @@ def window_of(posts: DataFrame, size: int = WINDOW_POSTS, sort_order: str = "des
     return leading(posts, [SORT_ORDERS[sort_order]("created_at"), "post_id"], size, "position")
 
 
+def whole_posts_in_window(posts: DataFrame, size: int = WINDOW_POSTS, sort_order: str = "desc") -> DataFrame:
+    """The same window for wide rows. Its end is found from the times alone, so Parquet can skip the other texts."""
+    times = window_of(posts, size, sort_order)
+    end = times.agg(F.max_by("created_at", "position")).scalar()
+    within = F.col("created_at") >= end if sort_order == "desc" else F.col("created_at") <= end
+    return window_of(posts.where(within), size, sort_order)
+
+
 def emotions_by_subreddit(posts: DataFrame, *more: Column) -> DataFrame:
     """Each subreddit's number of posts, in all and per emotion."""
     return posts.groupBy("subreddit").agg(*_post_counts(), *more)
@@ -81,7 +89,7 @@ def panels(posts: DataFrame, size: int = WINDOW_POSTS, sort_order: str = "desc")
 
 def feed_cards(posts: DataFrame, size: int = FEED_POSTS, sort_order: str = "desc") -> DataFrame:
     """The feed's cards. Only the posts that make the feed have their JSON parsed."""
-    return rehydrate(window_of(posts, size, sort_order), "position").select(
+    return rehydrate(whole_posts_in_window(posts, size, sort_order), "position").select(
         F.col("position").alias("place"),
         "post_id",
         "subreddit",

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.expressions import filled, once
 from postpulse.functions.numbers import floor_div
 from postpulse.functions.text import content_hash
+from postpulse.operators import bloom
 from postpulse.operators.components import connected_components
 from postpulse.operators.groups import lookup
 from postpulse.operators.running import OrderedGroups, total
@@ -27,7 +28,7 @@ from postpulse.runtime import materialize
 
 # The most rows of one chain that a task walks at a time.
 TASK_ROWS = 500_000
-# The most rows whose numbers or key fingerprints, at most 16 bytes per row, are broadcast.
+# The most rows of a table that is broadcast. These tables hold only numbers, at most 72 bytes per row.
 BROADCAST_ROWS = 2_000_000
 
 # The kinds of seen keys, and the column in which a row carries each.
@@ -157,11 +158,12 @@ def key_counts(seen: DataFrame) -> DataFrame:
 
 
 def _relevant(seen: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Narrow the seen keys to those a small batch may hold, so that the history is not shuffled."""
-    if candidates.count() > BROADCAST_ROWS:
+    """Narrow the seen keys with a Bloom filter of the batch, so that the history is scanned but not shuffled."""
+    blocks = bloom.blocks_for(len(KEY_COLUMNS) * candidates.count())
+    if blocks > BROADCAST_ROWS:
         return seen
-    fingerprints = keys_of(candidates).select(F.xxhash64("seen_key").alias("fingerprint"))
-    return seen.join(F.broadcast(fingerprints), F.xxhash64("seen_key") == F.col("fingerprint"), "left_semi")
+    batch_filter = F.broadcast(bloom.build(keys_of(candidates), "seen_key", blocks))
+    return bloom.probe(seen, "seen_key", batch_filter, blocks).where("maybe_seen")
 
 
 def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.expressions import once
 from postpulse.functions.text import DEFAULT_CLEANING, CleaningOptions, clean, title_and_body
 from postpulse.functions.times import from_epoch_seconds, iso_text
 
@@ -16,7 +15,7 @@ LANGUAGE = "en"
 
 def with_clean_text(submissions: DataFrame, cleaning: CleaningOptions = DEFAULT_CLEANING) -> DataFrame:
     """Add ``text``, the cleaned title and body."""
-    return submissions.withColumn("text", clean(title_and_body(), cleaning)).withColumn("text", once(F.col("text")))
+    return clean(submissions.withColumn("text", title_and_body()), "text", cleaning)
 
 
 def shape_events(

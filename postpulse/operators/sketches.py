@@ -4,7 +4,6 @@ Every task contributes a sketch to each group that it meets. So that no single t
 sketches of a hot group, the tasks are dealt into lanes, and each lane is merged by itself first.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, GroupedData
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.text import terms
 from postpulse.functions.times import utc_date
+from postpulse.operators import bloom
 from postpulse.operators.events import with_clean_text
 from postpulse.operators.posts import with_known_label
 from postpulse.runtime import materialize
@@ -25,10 +25,6 @@ KLL_SIZE = 8_192
 TRACKED_TERMS = 1 << 16
 _OVERCOUNT = 3.5
 
-# A Bloom filter block has 8 words of 64 bits. At 32 ids per block, 0.1% of new ids look seen.
-BLOCK_WORDS = 8
-IDS_PER_BLOCK = 32
-
 
 def daily_distinct_sketches(submissions: DataFrame) -> DataFrame:
     """Per day, the number of sightings and a HyperLogLog sketch of the ids and of the cleaned texts."""
@@ -106,24 +102,15 @@ def widespread_terms(
 
 
 def bloom_filter(ids: DataFrame) -> DataFrame:
-    """A blocked Bloom filter over the column ``id``, as a table with one row per non-empty block.
-
-    An id sets one bit in each word of a single block. The filter is sized from the data and stays
-    distributed, so it has no upper size limit and is probed by a join.
-    """
-    blocks = max(1, math.ceil(ids.agg(F.approx_count_distinct("id")).first()[0] / IDS_PER_BLOCK))
-    words = (F.expr(f"bit_or({_bit(word)}) AS word_{word}") for word in range(BLOCK_WORDS))
-    return ids.groupBy(F.expr(_block(blocks))).agg(*words, F.lit(blocks).cast("bigint").alias("blocks"))
+    """A Bloom filter over the column ``id``, sized from the data. Every row records that size in ``blocks``."""
+    blocks = bloom.blocks_for(ids.agg(F.approx_count_distinct("id")).first()[0])
+    return bloom.build(ids, "id", blocks).withColumn("blocks", F.lit(blocks).cast("bigint"))
 
 
-def with_maybe_seen(rows: DataFrame, bloom: DataFrame) -> DataFrame:
+def with_maybe_seen(rows: DataFrame, seen_filter: DataFrame) -> DataFrame:
     """Add ``maybe_seen``, which is false only if the row's ``id`` is certainly not in the filter."""
-    any_block = bloom.select("blocks").first()
-    if any_block is None:
-        return rows.withColumn("maybe_seen", F.lit(False))
-    all_set = " AND ".join(f"word_{word} & {_bit(word)} != 0" for word in range(BLOCK_WORDS))
-    probed = rows.selectExpr("*", _block(any_block.blocks)).join(bloom, "block_no", "left")
-    return probed.selectExpr(*rows.columns, f"coalesce({all_set}, false) AS maybe_seen")
+    any_block = seen_filter.select("blocks").first()
+    return bloom.probe(rows, "id", seen_filter, any_block.blocks if any_block else 1)
 
 
 def _by_lane(rows: DataFrame, key: str) -> GroupedData:
@@ -133,11 +120,3 @@ def _by_lane(rows: DataFrame, key: str) -> GroupedData:
 def _merge_distinct(sketches: DataFrame, key: str) -> DataFrame:
     unions = (F.hll_union_agg(name, allowDifferentLgConfigK=True).alias(name) for name in ("ids", "texts"))
     return sketches.groupBy(key).agg(F.sum("sightings").alias("sightings"), *unions)
-
-
-def _block(blocks: int) -> str:
-    return f"pmod(xxhash64(id), {blocks}L) AS block_no"
-
-
-def _bit(word: int) -> str:
-    return f"shiftleft(1L, int(shiftrightunsigned(xxhash64(id, 'bits'), {6 * word}) & 63))"

@@ -20,14 +20,16 @@ COUNTERS = ("events_processed", "events_deduplicated", "errors")
 _COUNTERS = ", ".join(f"{name} BIGINT" for name in COUNTERS)
 # A tally counts outcomes of one poll between two times in epoch microseconds. Tallies can be merged.
 TALLIES = f"run_id BIGINT, poll_no BIGINT, earliest BIGINT, latest BIGINT, {_COUNTERS}"
+OUTCOME_TALLIES = f"seq BIGINT, {TALLIES}"
 POLL_SUMMARIES = f"""
     run_id BIGINT, poll_no BIGINT, elapsed_sec DOUBLE, {_COUNTERS}, rate_per_min DOUBLE, dedup_ratio_pct DOUBLE
 """
 
 
 def to_tallies(outcomes: DataFrame) -> DataFrame:
-    """One tally per outcome; a null flag is false."""
+    """One tally per outcome, with its ``seq``; a null flag is false."""
     return outcomes.selectExpr(
+        "seq",
         "run_id",
         "poll_no",
         "unix_micros(ingest_ts) AS earliest",
@@ -75,14 +77,15 @@ def daily_counters(outcomes: DataFrame) -> DataFrame:
 def cumulative_polls(tallies: DataFrame) -> DataFrame:
     """Per poll, the tally of that poll and all earlier ones of its run. ``point`` numbers a run's polls."""
     runs = OrderedGroups(["run_id"], ["poll_no"])
+    polls = tally_per_poll(tallies)
     so_far = runs.running(
-        runs.slice_by_counter(tally_per_poll(tallies)),
+        runs.slice_by_counter(polls),
         point=total(F.lit(1)),
         earliest=least("earliest"),
         latest=greatest("latest"),
         **{name: total(name) for name in COUNTERS},
     )
-    return so_far.select(*tallies.columns, "point")
+    return so_far.select(*polls.columns, "point")
 
 
 def poll_summaries(polls: DataFrame, outcome_tallies: DataFrame, window_sec: int = WINDOW_SEC) -> DataFrame:

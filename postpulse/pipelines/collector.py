@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 REJECTED = "seq BIGINT, reject_reason STRING, record STRING"
 TOTALS = "processed BIGINT, duplicates BIGINT, errors BIGINT"
 # The line after each batch, in the form that the monitoring jobs read from the logs.
-_METRICS_LINE = "[METRICS] Processed: %d | Deduped: %d (%.2f%%) | Errors: %d | Elapsed: %.2fs"
+_METRICS_LINE = "[METRICS] Processed: %d | Deduped: %d (%.2f%%) | Errors: %d | Rate: %.1f events/min | Elapsed: %.2fs"
 
 
 def with_submission_keys(submissions: DataFrame, cleaning: CleaningOptions = DEFAULT_CLEANING) -> DataFrame:
@@ -76,6 +76,7 @@ class Collector:
         if self.subreddits is not None:
             submissions = in_subreddits(submissions, self.subreddits)
 
+        began = time.monotonic()
         with scratch(self.spark):
             candidates = duplicates.candidates_of(with_submission_keys(submissions, self.cleaning))
             accepted = duplicates.accept(candidates, self.seen_keys.read())
@@ -87,10 +88,8 @@ class Collector:
                 lambda: self.totals.append(_totals_after(self.totals.last_append(), candidates, events), label),
             )
             self.seen_keys.append(duplicates.keys_of(accepted), label)
-        if log.isEnabledFor(logging.INFO):
-            processed, dropped, errors = self.counts()
-            share = 100 * dropped / max(processed, 1)
-            log.info(_METRICS_LINE, processed, dropped, share, errors, time.monotonic() - self._started)
+            if log.isEnabledFor(logging.INFO):
+                self._log_metrics(candidates.agg(F.sum("copies")).first()[0] or 0, began)
 
     def counts(self) -> Row:
         """``processed``, ``duplicates`` and ``errors`` over all batches so far."""
@@ -100,6 +99,12 @@ class Collector:
         """``unique_ids`` and ``unique_hashes`` among the seen keys."""
         return duplicates.key_counts(self.seen_keys.read()).first()
 
+    def _log_metrics(self, batch_rows: int, batch_began: float) -> None:
+        processed, dropped, errors = self.counts()
+        now = time.monotonic()
+        share, rate = 100 * dropped / max(processed, 1), 60 * batch_rows / (now - batch_began)
+        log.info(_METRICS_LINE, processed, dropped, share, errors, rate, now - self._started)
+
     def _to_events(self, submissions: DataFrame) -> DataFrame:
         """Scored events. One that must be set aside has a ``reject_reason`` and a JSON ``record``."""
         untitled = F.when(F.isnull("title"), json_text(F.struct("*")))

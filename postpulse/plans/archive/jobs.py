@@ -18,7 +18,11 @@ from postpulse.streaming.replay import deliveries
 
 
 def jsonl_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archive line in typed columns, with blank and broken lines flagged."""
+    """Every archive line in typed columns, with blank and broken lines flagged.
+
+    ``status`` is ``ok`` only for a line that is exactly one JSON object. Nothing is coerced: a value that is
+    missing or has the wrong JSON type is null, and leaves the line's other values alone.
+    """
     event = ("id", "text", "raw_text", "event_ts", "platform", "lang", "subreddit", "score", "num_comments")
     return archived.with_document(load_spread(spark, data_dir, "archive_lines")).select(
         "file_path",
@@ -31,7 +35,11 @@ def jsonl_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_day_scan(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, day: str = "2025-01-01"
 ) -> DataFrame:
-    """Lay the archive lines out in their folders and serve the events of one day."""
+    """Lay the archive lines out in their folders and serve the events of one day.
+
+    Only the folders of ``day`` are listed and read. An event belongs to the day it was written on, whenever it
+    was posted. Lines that do not parse are skipped, and repeats stay.
+    """
     archive = Archive(spark, output_dir or new_folder(spark, "archive"), "hour")
     archive.append_lines(load(spark, data_dir, "archive_lines").withColumn("folder", folder_of("file_path")))
     return archived.served_events(archive.lines(datetime.date.fromisoformat(day)))
@@ -40,7 +48,11 @@ def archive_day_scan(
 def archive_sink_hour(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, grain: str = "hour"
 ) -> DataFrame:
-    """Append all events to an archive in hour folders and read them back."""
+    """Append all events to an archive in hour folders and read them back.
+
+    The ``folder`` follows ``ingest_ts`` in UTC. Nothing is checked or deduplicated, and every value comes back
+    as it went in, including nulls, line breaks and microseconds.
+    """
     archive = Archive(spark, output_dir or new_folder(spark, "archive"), grain)
     archive.append(load(spark, data_dir, "post_events"), whole_event_json())
     return archive.events().selectExpr(
@@ -62,7 +74,12 @@ def archive_sink_date(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def validate_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check every line against the event schema, and write valid and quarantined lines apart."""
+    """Check every line against the event schema, and write valid and quarantined lines apart.
+
+    ``violations`` lists the rules that a line breaks under the schema as the pipeline uses it, and decides
+    ``is_valid``. ``declared_violations`` applies the stricter published schema, which demands UUIDs as ids and
+    knows no prediction.
+    """
     judged = quality.with_violations(load_spread(spark, data_dir, "archive_lines"))
     routed = judged.selectExpr("*", "if(violations = '', 'valid', 'quarantined') AS verdict")
     stored = save(routed, f"{output_dir or new_folder(spark, 'validation')}/lines", "verdict")
@@ -70,17 +87,29 @@ def validate_events(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schema violations per archive day and rule, to show where data quality slips."""
+    """Schema violations per archive day and rule, to show where data quality slips.
+
+    One row per day folder, profile (``observed`` or ``declared``) and broken rule, with the number of lines
+    that break it and their ``share`` of the day's lines.
+    """
     return quality.violations_per_day(quality.with_violations(load_spread(spark, data_dir, "archive_lines")))
 
 
 def archive_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field and JSON type that occurs in the archive, to reveal schema drift."""
+    """Every field and JSON type that occurs in the archive, to reveal schema drift.
+
+    A field is a dotted path through nested objects; arrays are not entered. Each path and type comes with its
+    number and share of the parsed lines, and with the first and last file that has it.
+    """
     return quality.field_profile(load_spread(spark, data_dir, "archive_lines"))
 
 
 def archive_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write a copy of the archive with only each post's last line, filed by the date of the post."""
+    """Write a copy of the archive with only each post's last line, filed by the date of the post.
+
+    Lines are copied unchanged, those without a usable time to ``undated``. Lines that are broken or have no id
+    are kept apart, and the original archive is not touched. Returns the copy as read back.
+    """
     folder = output_dir or new_folder(spark, "compaction")
     target = Archive(spark, f"{folder}/archive")
     compact(load_spread(spark, data_dir, "archive_lines"), target, f"{folder}/unusable")
@@ -100,7 +129,12 @@ def kafka_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_relay(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, brokers: str | None = None, topic: str = "posts"
 ) -> DataFrame:
-    """Let the archive arrive as text files, forward its events to a topic and return the records."""
+    """Let the archive arrive as text files, forward its events to a topic and return the records.
+
+    A record's value is the stripped line itself and its key the post id, or empty if there is none. Lines that
+    are no JSON object, or whose id is no string, are kept in a table of skipped lines. The stream is restarted
+    between deliveries. Without ``brokers``, a folder takes the topic's place.
+    """
     folder = output_dir or new_folder(spark, "relay")
     target = Topic(spark, topic, brokers, folder=f"{folder}/topics")
     skipped = Journal(spark, f"{folder}/skipped", ingestion.SKIPPED_LINES)

@@ -26,7 +26,11 @@ log = logging.getLogger(__name__)
 
 
 def submissions_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land the poll results as JSON lines and read back those of the watched subreddits."""
+    """Land the poll results as JSON lines and read back those of the watched subreddits.
+
+    A subreddit is watched if any enabled ``watchlist`` entry names it, in whatever case. Every sighting comes
+    back as it was landed, so this is the input that the collector works on.
+    """
     folder = output_dir or new_folder(spark, "landing")
     landing.land(load_spread(spark, data_dir, "submissions"), folder)
     watched = listings.enabled_subreddits(load(spark, data_dir, "watchlist"))
@@ -34,30 +38,48 @@ def submissions_scan(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def newest_per_subreddit(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Each subreddit's newest posts, as a poll without a search query lists them."""
+    """Each subreddit's newest posts, as a poll without a search query lists them.
+
+    A post appears once, as its latest sighting in ``submissions`` has it. ``place`` runs from 1 to ``limit`` by
+    ``created_utc``; posts without a time come last, and the id breaks ties.
+    """
     newest = listings.newest_posts(load(spark, data_dir, "submissions"), limit=limit)
     return newest.select("subreddit", "place", "id", "title", "created_utc", "score", "num_comments")
 
 
 def keyword_search(spark: SparkSession, data_dir: str, query: str = "Price week", limit: int = 10) -> DataFrame:
-    """Each subreddit's newest posts that contain all terms of a search query."""
+    """Each subreddit's newest posts that contain all terms of a search query.
+
+    Terms match anywhere in the uncleaned title and body of a post's latest sighting, in any case and order.
+    Ranking is that of ``newest_per_subreddit``, which an empty query amounts to.
+    """
     found = listings.newest_posts(load(spark, data_dir, "submissions"), query, limit)
     return found.select("subreddit", "place", "id", "title", "created_utc")
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every submission's text under default cleaning, without hashtags, and with its case kept."""
+    """Every submission's text under default cleaning, without hashtags, and with its case kept.
+
+    Default cleaning lower-cases title and body, deletes links and mentions, and collapses white space. The
+    result has one row per ``seq``, with null texts where the title is missing.
+    """
     variants = {
         "text": DEFAULT_CLEANING,
         "text_no_hashtags": replace(DEFAULT_CLEANING, remove_hashtags=True),
         "text_cased": replace(DEFAULT_CLEANING, lowercase=False),
     }
-    texts = (clean(title_and_body(), options).alias(name) for name, options in variants.items())
-    return load_spread(spark, data_dir, "submissions").select("seq", *texts)
+    submissions = load_spread(spark, data_dir, "submissions")
+    for name, options in variants.items():
+        submissions = clean(submissions.withColumn(name, title_and_body()), name, options)
+    return submissions.select("seq", *variants)
 
 
 def to_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every submission as an event, in flat columns and as JSON."""
+    """Every submission as an event, in flat columns and as JSON.
+
+    ``text`` is the cleaned title and body, ``raw_text`` the title alone, and ``event_time`` the post time as
+    ISO 8601 in UTC. No row is dropped, merged or scored yet.
+    """
     return shape_events(load_spread(spark, data_dir, "submissions")).select(
         "seq",
         "id",
@@ -114,12 +136,20 @@ def ingest(
 
 
 def ingest_to_posts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Clean, deduplicate and score the polled posts, upsert them and return the posts table."""
+    """Clean, deduplicate and score the polled posts, upsert them and return the posts table.
+
+    The table starts as ``stored_posts`` and the seen keys as ``dedup_caches``. The first accepted version of a
+    post is kept. Rows without title or id are set aside. ``options`` are those of ``ingest``.
+    """
     return ingest(spark, data_dir, "table", **options)
 
 
 def ingest_to_archive(spark: SparkSession, data_dir: str, grain: str = "date", **options) -> DataFrame:
-    """Clean, deduplicate and score the polled posts, append them to an archive and read it back."""
+    """Clean, deduplicate and score the polled posts, append them to an archive and read it back.
+
+    Events are filed by the time they were fetched, in ``date`` or ``hour`` folders. The result has one row per
+    accepted event with its ``folder``. ``options`` are those of ``ingest``.
+    """
     return ingest(spark, data_dir, "archive", grain=grain, **options).selectExpr(
         "seq",
         "folder",
@@ -137,7 +167,11 @@ def ingest_to_archive(spark: SparkSession, data_dir: str, grain: str = "date", *
 def ingest_to_topic(
     spark: SparkSession, data_dir: str, brokers: str | None = None, topic: str = "posts", acks: int | str = 1, **options
 ) -> DataFrame:
-    """Clean, deduplicate and score the polled posts, publish each as a message and read the topic back."""
+    """Clean, deduplicate and score the polled posts, publish each as a message and read the topic back.
+
+    A record's key is the post id and its value the event's JSON. Without ``brokers``, a folder takes the
+    topic's place. ``options`` are those of ``ingest``.
+    """
     records = ingest(spark, data_dir, "topic", brokers=brokers, name=topic, acks=acks, **options)
     return records.withColumn("event", F.from_json("record_value", EVENT_DOCUMENT)).selectExpr(
         "event.seq",
@@ -151,14 +185,19 @@ def ingest_to_topic(
 
 
 def ingest_stream(spark: SparkSession, data_dir: str, sink: str = "table", **options) -> DataFrame:
-    """Run the collector as a stream that is stopped and resumed, and return what its sink holds."""
+    """Run the collector as a stream that is stopped and resumed, and return what its sink holds.
+
+    Seen keys and progress survive each restart, so the outcome equals that of one batch run into the same sink.
+    ``options`` are those of ``ingest``.
+    """
     return ingest(spark, data_dir, sink, as_stream=True, **options)
 
 
 def ingest_to_dashboard(spark: SparkSession, data_dir: str, size: int = dashboard.WINDOW_POSTS) -> DataFrame:
     """From raw polls to the main chart: the busiest subreddits among the latest unique posts.
 
-    The window is chosen by id and time alone, and only the posts in it are shaped and scored.
+    All ``submissions`` are deduplicated from a clean slate, and nothing is stored. The window of ``size`` posts
+    is chosen by id and time alone, and only the posts in it are shaped and scored.
     """
     scorer = LexiconScorer(load(spark, data_dir, "emotion_lexicon"))
     submissions = load(spark, data_dir, "submissions")

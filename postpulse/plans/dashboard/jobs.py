@@ -19,7 +19,12 @@ from postpulse.streaming.replay import replay
 def dashboard_snapshot(
     spark: SparkSession, data_dir: str, size: int = dashboard.WINDOW_POSTS, sort_orders: Sequence[str] = ("desc", "asc")
 ) -> DataFrame:
-    """One refresh per sort order: headline figures, emotions, busiest subreddits and the feed."""
+    """One refresh per sort order: headline figures, emotions, busiest subreddits and the feed.
+
+    The panels describe only a window of ``size`` posts: the newest for ``desc``, the oldest for ``asc``.
+    ``total``, ``active`` and ``dominant`` have one row each; ``emotion``, ``subreddit`` and ``feed`` are lists
+    ordered by ``place``, in which ties go to what appears first in the window.
+    """
     posts = load(spark, data_dir, "stored_posts")
 
     def refresh(order: str) -> DataFrame:
@@ -32,13 +37,17 @@ def dashboard_window(
     spark: SparkSession, data_dir: str, size: int = dashboard.WINDOW_POSTS, sort_order: str = "desc"
 ) -> DataFrame:
     """The newest or oldest posts with all their columns, as the dashboard fetches them."""
-    return dashboard.window_of(load(spark, data_dir, "stored_posts"), size, sort_order)
+    return dashboard.whole_posts_in_window(load(spark, data_dir, "stored_posts"), size, sort_order)
 
 
 def live_dashboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = dashboard.WINDOW_POSTS
 ) -> DataFrame:
-    """Stream the events into the posts table, refreshing the panels after each batch; return the last ones."""
+    """Stream the events into the posts table, refreshing the panels after each batch; return the last ones.
+
+    The panels are those of ``dashboard_snapshot`` for the newest posts. An updated post keeps its position but
+    counts under its new label. A refresh that fails leaves the previous panels readable.
+    """
     folder = output_dir or new_folder(spark, "dashboard")
     table = posts_table(spark, f"{folder}/posts", load(spark, data_dir, "stored_posts"))
     loader = EventLoader(table, Journal(spark, f"{folder}/rejected", REJECTED_EVENTS))
@@ -50,15 +59,25 @@ def live_dashboard(
 
 
 def recent_feed(spark: SparkSession, data_dir: str, size: int = dashboard.FEED_POSTS) -> DataFrame:
-    """The feed's cards for the most recently stored posts."""
+    """The feed's cards for the most recently stored posts.
+
+    The label is the table's own; the rest comes from the stored JSON. Missing counts show as 0, and
+    ``post_time`` is the post's own time as ``HH:MM`` in UTC.
+    """
     return dashboard.feed_cards(load(spark, data_dir, "stored_posts"), size)
 
 
 def emotion_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of labels over the whole posts table, with each label's mean confidence."""
+    """The distribution of labels over the whole posts table, with each label's mean confidence.
+
+    Null and stray labels have rows of their own. Place 1 is the dominant emotion.
+    """
     return dashboard.label_distribution(load(spark, data_dir, "stored_posts"))
 
 
 def subreddit_emotions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts and emotion counts of every subreddit over the whole posts table."""
+    """Posts and emotion counts of every subreddit over the whole posts table.
+
+    Names that differ in case stay apart. Labels other than the five emotions count only towards ``posts``.
+    """
     return dashboard.emotions_by_subreddit(load(spark, data_dir, "stored_posts"))

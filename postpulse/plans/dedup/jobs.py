@@ -17,25 +17,40 @@ from postpulse.streaming.replay import replay
 
 
 def dedup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first event of each post id, with its number of copies."""
+    """The first event of each post id, with its number of copies.
+
+    First means lowest ``seq``. Events with a null or empty id are never copies of each other.
+    """
     keyed = load(spark, data_dir, "post_events").withColumn("id_key", duplicates.id_key())
     return duplicates.first_per_key(keyed, "id_key", "id", "text").drop("id_key")
 
 
 def dedup_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first event of each text, across ids and subreddits, with its number of copies."""
+    """The first event of each text, across ids and subreddits, with its number of copies.
+
+    Texts are compared by ``content_hash``, which ignores case and outer white space. Events with a null or
+    empty text are never copies of each other.
+    """
     keyed = duplicates.with_keys(load(spark, data_dir, "post_events"))
     return duplicates.first_per_key(keyed, "content_hash", "id").select("seq", "id", "content_hash", "copies")
 
 
 def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every event by the collector's duplicate rule, and name the event that it repeats."""
+    """Judge every event by the collector's duplicate rule, and name the event that it repeats.
+
+    In ``seq`` order, an event is a duplicate if an earlier accepted event has its id or its content. ``reason``
+    says which, the id taking precedence, and ``first_seq`` is that accepted event.
+    """
     keyed = _event_keys(spark, data_dir)
     return duplicates.judge(keyed, duplicates.accepted_keys(keyed)).select("seq", "is_duplicate", "reason", "first_seq")
 
 
 def dedup_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Judge every event against earlier runs and this one, and save the keys for the next run."""
+    """Judge every event against earlier runs and this one, and save the keys for the next run.
+
+    The keys start from ``dedup_caches``, if the folder has that table. Running again with the same
+    ``output_dir`` continues from the saved keys. Only accepted events add theirs.
+    """
     seen_keys = _seen_keys(spark, data_dir, output_dir)
     seen, keyed = seen_keys.read(), _event_keys(spark, data_dir)
     accepted = duplicates.accepted_keys(keyed, seen)
@@ -44,7 +59,10 @@ def dedup_incremental(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def dedup_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many ids and content hashes are remembered before and after deduplicating the events."""
+    """How many ids and content hashes are remembered before and after deduplicating the events.
+
+    Two rows of exact counts: ``before`` for ``dedup_caches``, and ``after`` with the accepted events added.
+    """
     seen = materialize(duplicates.distinct_cached_keys(load(spark, data_dir, "dedup_caches")))
     accepted = duplicates.accepted_keys(duplicates.with_keys(load(spark, data_dir, "post_events")), seen)
     before = duplicates.key_counts(seen).selectExpr("'before' AS stage", "*")
@@ -53,7 +71,11 @@ def dedup_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seen_keys_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the collectors' saved JSON key files into one table of seen keys."""
+    """Merge the collectors' saved JSON key files into one table of seen keys.
+
+    One row per ``kind`` (``id`` or ``hash``) and key, with the number of ``caches`` that list it. Importing
+    into the same ``output_dir`` again adds only keys that are new.
+    """
     files = new_folder(spark, "key-caches")
     landing.land(load(spark, data_dir, "dedup_caches"), files)
     listed = duplicates.cached_keys(landing.read_key_caches(spark, files))
@@ -64,7 +86,10 @@ def seen_keys_import(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def mark_seen(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the keys of all events to the seen keys, without a duplicate test, so that later runs skip them."""
+    """Add the keys of all events to the seen keys, without a duplicate test, so that later runs skip them.
+
+    Returns the enlarged table of keys; ``is_new`` marks those that this run added.
+    """
     seen_keys = _seen_keys(spark, data_dir, output_dir)
     old = seen_keys.read()
     keys = duplicates.keys_of(duplicates.with_keys(load(spark, data_dir, "post_events")))
@@ -74,7 +99,10 @@ def mark_seen(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 
 def stream_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the events through streaming deduplication, with restarts, and return those that pass."""
+    """Replay the events through streaming deduplication, with restarts, and return those that pass.
+
+    Keys never expire and no event is too late, so these are exactly the events that ``dedup_events`` accepts.
+    """
     folder = output_dir or new_folder(spark, "dedup")
     unique = Journal(spark, f"{folder}/unique", ingestion.UNIQUE_EVENTS)
     seen_keys = seen_keys_table(spark, f"{folder}/seen_keys")
@@ -84,22 +112,38 @@ def stream_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def dedup_ratio_by_subreddit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per subreddit and day, how much polled data is dropped as duplicate, and by which key."""
+    """Per subreddit and day, how much polled data is dropped as duplicate, and by which key.
+
+    All titled ``submissions`` are judged together, so a post can be the duplicate of one from another subreddit
+    or day. A high ``dedup_ratio_pct`` means that polls mostly return what is known.
+    """
     return polling.duplicate_shares(load_spread(spark, data_dir, "submissions"))
 
 
 def crosspost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The texts that were posted under several ids, with their origin and reach."""
+    """The texts that were posted under several ids, with their origin and reach.
+
+    Deduplication keeps only the first of such posts. Here each cleaned text comes with its numbers of posts,
+    subreddits and sightings, the post that brought it first, and the period in which it was seen.
+    """
     return reposts.shared_texts(load_spread(spark, data_dir, "submissions"))
 
 
 def crosspost_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From which subreddit to which others texts spread, and how fast."""
+    """From which subreddit to which others texts spread, and how fast.
+
+    A cleaned text's source is the subreddit where it was fetched first, and every other one is a target. One
+    row per pair, with the number of texts and the mean delay in seconds.
+    """
     return reposts.flows(load_spread(spark, data_dir, "submissions"))
 
 
 def repost_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group posts into families that are linked by any chain of copies and edits."""
+    """Group posts into families that are linked by any chain of copies and edits.
+
+    Two posts are linked if any versions of them have the same cleaned text. One row per id, with the family's
+    smallest id and its size; an unlinked post is a family of one.
+    """
     return reposts.families(load_spread(spark, data_dir, "submissions"))
 
 

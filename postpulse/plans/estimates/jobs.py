@@ -10,23 +10,37 @@ from postpulse.sources.tables import load, load_spread
 
 
 def approx_unique_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save mergeable daily sketches and estimate from them the distinct ids and texts, per day and overall."""
+    """Save mergeable daily sketches and estimate from them the distinct ids and texts, per day and overall.
+
+    ``period`` is a UTC fetch date or ``all``, in which a post seen on many days counts once. The standard error
+    is about 0.8%; ``sightings`` is exact.
+    """
     daily = sketches.daily_distinct_sketches(load_spread(spark, data_dir, "submissions"))
     return sketches.distinct_estimates(save(daily, f"{output_dir or new_folder(spark, 'estimates')}/daily_sketches"))
 
 
 def approx_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each subreddit's typical and exceptional post scores."""
+    """Estimate each subreddit's typical and exceptional post scores.
+
+    ``p50``, ``p90`` and ``p99`` are scores that really occur, within 0.1% of the stated rank.
+    """
     return sketches.score_quantiles(load(spark, data_dir, "stored_posts"))
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the most widespread words of each emotion."""
-    return sketches.widespread_terms(load(spark, data_dir, "stored_posts"))
+    """Estimate the most widespread words of each emotion.
+
+    Every word in at least 2% of a label's posts is reported, with a count that is off by at most 0.5% of them.
+    """
+    return sketches.widespread_terms(load_spread(spark, data_dir, "stored_posts"))
 
 
 def approx_seen_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save a Bloom filter of the seen ids and screen the polled ids, so that few need an exact check."""
+    """Save a Bloom filter of the seen ids and screen the polled ids, so that few need an exact check.
+
+    One row per polled id. ``maybe_seen`` is true for every seen id and for about 0.1% of the others. The saved
+    filter does not contain the ids themselves.
+    """
     seen_ids = load(spark, data_dir, "dedup_caches").select(F.explode("ids").alias("id")).where(filled("id"))
     bloom = save(sketches.bloom_filter(seen_ids), f"{output_dir or new_folder(spark, 'estimates')}/seen_filter")
     polled = load(spark, data_dir, "submissions").where(filled("id")).groupBy("id").agg(F.count("*").alias("sightings"))

@@ -10,7 +10,11 @@ from postpulse.streaming.replay import replay
 
 
 def metrics_summary(spark: SparkSession, data_dir: str, window_sec: int = throughput.WINDOW_SEC) -> DataFrame:
-    """Each collector run's elapsed time, counters, recent rate and share of duplicates."""
+    """Each collector run's elapsed time, counters, recent rate and share of duplicates.
+
+    A run is summarised at its last post in ``run_outcomes``. ``rate_per_min`` covers the ``window_sec`` seconds
+    up to then. Outcomes that were sent twice count once, and decimals are rounded to 2 places.
+    """
     return throughput.run_summaries(load(spark, data_dir, "run_outcomes"), window_sec)
 
 
@@ -20,12 +24,20 @@ def pipeline_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_per_min(spark: SparkSession, data_dir: str, window_sec: int = throughput.WINDOW_SEC) -> DataFrame:
-    """The collector's throughput at every processed post, over the trailing minute."""
+    """The collector's throughput at every processed post, over the trailing minute.
+
+    The rate is the number of the run's posts in the window over the age of the oldest of them, and 0 while that
+    age is zero. Posts at 0, 30 and 60 seconds thus have the rates 0, 4 and 3.
+    """
     return throughput.trailing_rates(load(spark, data_dir, "run_outcomes"), window_sec)
 
 
 def stream_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the outcomes into a live table of each run's cumulative summary per poll, and return it."""
+    """Replay the outcomes into a live table of each run's cumulative summary per poll, and return it.
+
+    The measures are those of ``metrics_summary``, over a poll and all earlier ones of its run. A late outcome
+    corrects the rows that it belongs to, and one that is sent again changes nothing.
+    """
     folder = output_dir or new_folder(spark, "metrics")
     view = LiveMetrics(spark, f"{folder}/metrics")
     replay(load(spark, data_dir, "run_outcomes"), "seq", folder, view.start)
@@ -33,17 +45,28 @@ def stream_metrics(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def collector_log_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest processed, duplicate and error counters from the tail of every collector log."""
+    """The latest processed, duplicate and error counters from the tail of every collector log.
+
+    This is the monitor's quick look: only a log's last 20 lines count, so a log that ends in failed restarts
+    shows zeros. ``collector_daily_totals`` gives the true figures.
+    """
     return logs.tail_counters(load(spark, data_dir, "log_lines"))
 
 
 def collector_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The start attempts in the collector logs, with their length, work and ending, to expose crash loops."""
+    """The start attempts in the collector logs, with their length, work and ending, to expose crash loops.
+
+    An attempt lasts from its start message to the next one in the same file. Its ``ending`` is ``error``,
+    ``exited`` or, if the log does not say, ``open``.
+    """
     return logs.attempts(load(spark, data_dir, "log_lines"))
 
 
 def collector_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """True daily totals from the logs' cumulative counters, which start again at every restart."""
+    """True daily totals from the logs' cumulative counters, which start again at every restart.
+
+    Each metrics line adds what its counters grew by since the line before, to the day of its own stamp.
+    """
     return logs.daily_totals(load(spark, data_dir, "log_lines"))
 
 
@@ -58,20 +81,36 @@ def data_server_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per archive day, the number of data files, their size and the latest write."""
+    """Per archive day, the number of data files, their size and the latest write.
+
+    Data files are the ``.jsonl`` files of ``archive_files`` that lie in or below a day folder, empty ones
+    included. Temporary files, backups and checksums are not.
+    """
     return logs.file_stats(load(spark, data_dir, "archive_files"))
 
 
 def monitor_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monitor's screen for every day: collector counters beside the archive's size and last write."""
+    """The monitor's screen for every day: collector counters beside the archive's size and last write.
+
+    It sums ``collector_log_stats`` per day and joins ``archive_file_stats``. A day that only one of them knows
+    has zeros for the other.
+    """
     return logs.daily_status(load(spark, data_dir, "log_lines"), load(spark, data_dir, "archive_files"))
 
 
 def fetch_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which subreddits are polled too often or too rarely, by how many new posts their fetches bring."""
+    """Which subreddits are polled too often or too rarely, by how many new posts their fetches bring.
+
+    An idle fetch brought no new post, so polls could be rarer. A full fetch brought only new ones, so others
+    may have been missed.
+    """
     return polling.yield_per_fetch(load(spark, data_dir, "submissions"))
 
 
 def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per subreddit, how long posts wait between being made and being collected."""
+    """Per subreddit, how long posts wait between being made and being collected.
+
+    Exact median, 95th percentile and maximum of the seconds to a post's first sighting. ``late_posts`` waited
+    longer than the polling interval of 900 seconds.
+    """
     return polling.collection_lag(load(spark, data_dir, "submissions"))

@@ -25,7 +25,11 @@ DATABASE_URL_SETTING = "spark.postpulse.database.url"
 
 
 def split_loadable(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the events that the posts table can take apart from those it must reject, with the reason."""
+    """Write the events that the posts table can take apart from those it must reject, with the reason.
+
+    An event needs an id, a text, a label and a score; ``reject_reason`` names the first that is null.
+    ``needs_prediction`` marks the events without a label, which scoring could still rescue.
+    """
     judged = load(spark, data_dir, "post_events").withColumn("reject_reason", posts.reject_reason())
     routed = judged.withColumn("verdict", F.expr("if(reject_reason IS NULL, 'loadable', 'rejected')"))
     return save(routed, f"{output_dir or new_folder(spark, 'loadable')}/events", "verdict").select(
@@ -38,15 +42,24 @@ def split_loadable(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def to_post_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every loadable event as the flat row that it would write, before any two are merged."""
+    """Every loadable event as the flat row that it would write, before any two are merged.
+
+    An event without ``meta`` gets the subreddit ``unknown``, and one without ``engagement`` counts of 0.
+    ``raw_data`` keeps the whole event as JSON.
+    """
     return posts.flatten(load_spread(spark, data_dir, "post_events"), whole_event_json())
 
 
 def posts_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert the scored events into the posts table, where the last write wins, and return that table."""
+    """Upsert the scored events into the posts table, where the last write wins, and return that table.
+
+    The table starts as ``stored_posts``. A post keeps the ``created_at`` of its first insert, and events that
+    cannot be loaded are set aside with the reason. Readers see the old table or the new one, never a mix.
+    """
     folder = output_dir or new_folder(spark, "upsert")
     table = posts_table(spark, f"{folder}/posts", load(spark, data_dir, "stored_posts"), compact_after=1)
-    EventLoader(table, Journal(spark, f"{folder}/rejected", REJECTED_EVENTS)).load(load(spark, data_dir, "post_events"))
+    rejected = Journal(spark, f"{folder}/rejected", REJECTED_EVENTS)
+    EventLoader(table, rejected).load(load(spark, data_dir, "post_events"))
     return table.read()
 
 
@@ -70,7 +83,12 @@ def posts_upsert_database(
 def backfill_posts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: str = BACKFILL_TIME
 ) -> DataFrame:
-    """Load the archive into the posts table, scoring only what lacks a prediction, and return the table."""
+    """Load the archive into the posts table, scoring only what lacks a prediction, and return the table.
+
+    The last loadable line of each id wins, by file and then line, and its unknown keys survive in ``raw_data``.
+    Texts are neither cleaned nor deduplicated. New posts are stamped with ``run_time``, and failed lines are
+    set aside with the reason.
+    """
     loader = _backfill(spark, data_dir, output_dir or new_folder(spark, "backfill"), run_time, compact_after=1)
     loader.load(load_spread(spark, data_dir, "archive_lines"))
     return loader.table.read()
@@ -79,7 +97,11 @@ def backfill_posts(
 def stream_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: str = BACKFILL_TIME
 ) -> DataFrame:
-    """Backfill the archive file by file as a stream, with restarts, and return the posts table."""
+    """Backfill the archive file by file as a stream, with restarts, and return the posts table.
+
+    A finished file is never read again. Files arrive in the order of their paths, so the outcome is that of
+    ``backfill_posts``.
+    """
     folder = output_dir or new_folder(spark, "backfill")
     loader = _backfill(spark, data_dir, folder, run_time)
     start = partial(ingestion.backfill, loader=loader)
@@ -89,17 +111,29 @@ def stream_backfill(
 
 
 def backfill_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each archive file, the lines that a backfill loads, fails on and has to score."""
+    """For each archive file, the lines that a backfill loads, fails on and has to score.
+
+    Nothing is written or scored, so this also serves as a dry run. The counts are of lines, except for
+    ``distinct_posts``.
+    """
     return backfill.report_per_file(load_spread(spark, data_dir, "archive_lines"))
 
 
 def rehydrate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild full events from the stored JSON, with the flat label and score overriding the embedded ones."""
+    """Rebuild full events from the stored JSON, with the flat label and score overriding the embedded ones.
+
+    Everything else, including the six class scores, comes from ``raw_data``. A post whose JSON is damaged keeps
+    its row, with nulls for those values.
+    """
     return posts.rehydrate(load_spread(spark, data_dir, "stored_posts"))
 
 
 def refresh_engagement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the posts table with the newest polled counts, and tell for each post whether they changed."""
+    """Write the posts table with the newest polled counts, and tell for each post whether they changed.
+
+    The collector drops later sightings as duplicates, so stored counts go stale. Each count is taken from the
+    last poll that reported it after the post was stored. No post is added or removed.
+    """
     folder = output_dir or new_folder(spark, "refresh")
     table = posts_table(spark, f"{folder}/posts", load(spark, data_dir, "stored_posts"))
     before = table.read()
@@ -110,7 +144,12 @@ def refresh_engagement(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def reconcile_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare seen keys, archive and posts table to find posts that are lost, unloaded or different."""
+    """Compare seen keys, archive and posts table to find posts that are lost, unloaded or different.
+
+    One row per id that any of the three knows. Its ``status`` is ``lost`` (only marked as seen),
+    ``not_loaded``, ``not_archived`` or, from its last archived line, ``text_differs``, ``label_differs`` or
+    ``same``.
+    """
     return reconciliation.reconcile(
         cached_keys(load(spark, data_dir, "dedup_caches")).where("kind = 'id'"),
         load_spread(spark, data_dir, "archive_lines"),

@@ -9,16 +9,20 @@ from postpulse.operators import model_health
 from postpulse.operators.posts import with_fresh_labels
 from postpulse.runtime import materialize, new_folder
 from postpulse.sources.stores import posts_table
-from postpulse.sources.tables import load
+from postpulse.sources.tables import load, load_spread
 
 MODEL_URL_SETTING = "spark.postpulse.model.url"
 OFFLINE_MAX_LENGTH = 1_000
 
 
 def enrich_with_emotion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fresh prediction for every event, from the offline word-list scorer."""
+    """A fresh prediction for every event, from the offline word-list scorer.
+
+    A class's score is its share of the text's hits in ``emotion_lexicon``. A text without hits is ``unknown``,
+    and a null text gets no prediction. The word list does not reproduce the hosted model's labels.
+    """
     scorer = LexiconScorer(load(spark, data_dir, "emotion_lexicon"))
-    return scorer(load(spark, data_dir, "post_events")).selectExpr("seq", *flat_prediction())
+    return scorer(load_spread(spark, data_dir, "post_events")).selectExpr("seq", *flat_prediction())
 
 
 def score_with_supplied_model(
@@ -29,7 +33,7 @@ def score_with_supplied_model(
     Without a model, the word list answers, and gives up on texts of more than 1,000 code points.
     """
     model = model or LexiconScorer(load(spark, data_dir, "emotion_lexicon")).as_model(OFFLINE_MAX_LENGTH)
-    return ModelScorer(model, concurrency)(load(spark, data_dir, "post_events")).selectExpr(
+    return ModelScorer(model, concurrency)(load_spread(spark, data_dir, "post_events")).selectExpr(
         "seq",
         "emotion_prediction.label AS emotion_label",
         "emotion_prediction.score AS emotion_score",
@@ -49,10 +53,14 @@ def score_with_hosted_model(
 def rescore_posts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, scorer: Scorer | None = None
 ) -> DataFrame:
-    """Write the posts table with labels from a new scorer, and report how the labels moved."""
+    """Write the posts table with labels from a new scorer, and report how the labels moved.
+
+    The default scorer is the word list. Posts without text keep their label and stay out of the report, which
+    has one row per old and new label.
+    """
     scorer = scorer or LexiconScorer(load(spark, data_dir, "emotion_lexicon"))
     folder = output_dir or new_folder(spark, "rescore")
-    table = posts_table(spark, f"{folder}/posts", load(spark, data_dir, "stored_posts"))
+    table = posts_table(spark, f"{folder}/posts", load_spread(spark, data_dir, "stored_posts"))
     before = table.read()
     table.replace(with_fresh_labels(scorer(before)))
     old_labels = before.where("text IS NOT NULL").selectExpr("post_id", "emotion_label AS old_label")
@@ -60,15 +68,28 @@ def rescore_posts(
 
 
 def prediction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the model's stored answers for consistency, and measure how close each decision was."""
+    """Check the model's stored answers for consistency, and measure how close each decision was.
+
+    Each labelled event's ``finding`` is the first of ``bad_label``, ``bad_score``, ``bad_raw_scores``,
+    ``not_top`` and ``score_mismatch`` that applies, or ``ok``. ``margin`` is a sound answer's lead over the
+    second-best class.
+    """
     return model_health.audit(load(spark, data_dir, "post_events"))
 
 
 def label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's label mix and confidence against the week before, to notice a drifting model."""
+    """Each day's label mix and confidence against the week before, to notice a drifting model.
+
+    ``drift`` runs from 0, for the same mix of the six classes, to 1, for no label in common. It is null on a
+    day without predictions in the seven days before.
+    """
     return model_health.drift(load(spark, data_dir, "post_events"))
 
 
 def scoring_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which the emotion service was failing, and which therefore need a backfill."""
+    """The periods in which the emotion service was failing, and which therefore need a backfill.
+
+    An outage is an unbroken run of UTC hours in each of which at least half of the events carry an error. It
+    comes with its counts and its most frequent error.
+    """
     return model_health.outages(load(spark, data_dir, "post_events"))

@@ -10,47 +10,82 @@ from postpulse.streaming.replay import replay
 
 
 def emotion_trend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gapless daily series of each emotion, with its share of the day and of the trailing week."""
+    """A gapless daily series of each emotion, with its share of the day and of the trailing week.
+
+    Days follow ``created_at`` in UTC. Each of the six classes has a row for every day from the first post to
+    the last; a share is null where there is nothing to divide.
+    """
     return trends.daily_emotions(load(spark, data_dir, "stored_posts"))
 
 
 def emotion_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts and engagement by subreddit, week and emotion, with every subtotal."""
+    """Posts and engagement by subreddit, week and emotion, with every subtotal.
+
+    ``grain`` names the dimensions that a row keeps by their initials, such as ``se``, or is ``all``. That tells
+    a subtotal from a group whose value is null. Weeks start on Monday.
+    """
     return trends.weekly_rollup(load(spark, data_dir, "stored_posts"))
 
 
 def negative_mood_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days on which a subreddit turns much more negative than in the week before."""
+    """Flag the days on which a subreddit turns much more negative than in the week before.
+
+    Negative means sadness, anger or fear. A day is a spike if that share rises by at least 25 percentage
+    points, and both the day and the week before have at least 5 posts.
+    """
     return trends.mood_spikes(load(spark, data_dir, "stored_posts"))
 
 
 def trending_hashtags(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Each day's most used hashtags, with the day before and their prevailing emotion."""
+    """Each day's most used hashtags, with the day before and their prevailing emotion.
+
+    Hashtags are lower-cased and count once per post. ``previous_posts`` is given also for a hashtag that did
+    not make the list on the day before.
+    """
     return trends.top_hashtags(load(spark, data_dir, "stored_posts"), limit)
 
 
 def trending_terms(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
-    """Each day's fastest-rising words, against the week before."""
+    """Each day's fastest-rising words, against the week before.
+
+    A word has at least three letters and counts once per post. ``rise`` is its posts on the day over one more
+    than its posts in the seven days before, so common words rank low without a stop list.
+    """
     return trends.rising_terms(load_spread(spark, data_dir, "stored_posts"), limit)
 
 
 def engagement_by_emotion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How posts of each emotion are received within each subreddit."""
+    """How posts of each emotion are received within each subreddit.
+
+    Mean and exact median score, mean comments, and ``score_lift``: the mean score relative to that of the whole
+    subreddit. Null counts are left out of the averages.
+    """
     return engagement.reception(load(spark, data_dir, "stored_posts"))
 
 
 def top_posts_per_emotion(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
-    """The best-received posts of each emotion in each subreddit."""
+    """The best-received posts of each emotion in each subreddit.
+
+    Posts rank by score, then comments, then id. A missing count is taken as 0.
+    """
     return engagement.best_received(load(spark, data_dir, "stored_posts"), limit)
 
 
 def post_edit_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions of each post as repeated polls saw them, with the period in which each was current."""
+    """The versions of each post as repeated polls saw them, with the period in which each was current.
+
+    A version begins whenever a sighting's title or body differs from the one before it, so a restored text is a
+    new version. ``valid_to`` is null for the current one.
+    """
     return polling.edit_history(load(spark, data_dir, "submissions"))
 
 
 def stream_emotion_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the events into live hourly emotion counts per subreddit, and return the final counts."""
+    """Replay the events into live hourly emotion counts per subreddit, and return the final counts.
+
+    Hours follow the post time, and an event counts however late it arrives. Events without post time or label
+    are ignored.
+    """
     folder = output_dir or new_folder(spark, "hourly-emotions")
     view = live_views.live_hourly_emotions(spark, f"{folder}/windows")
     replay(load(spark, data_dir, "post_events"), "seq", folder, view.start)
@@ -58,7 +93,11 @@ def stream_emotion_windows(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_engagement_growth(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replay the polls to follow each post's score, and return how fast each one gained."""
+    """Replay the polls to follow each post's score, and return how fast each one gained.
+
+    One row per post with its first, last and peak score. First and last go by fetch time, not by arrival.
+    ``score_per_hour`` is null for a post that was seen at only one moment.
+    """
     folder = output_dir or new_folder(spark, "score-growth")
     view = live_views.live_score_growth(spark, f"{folder}/growth")
     replay(load(spark, data_dir, "submissions").select("seq", "ingest_ts", "id", "score"), "seq", folder, view.start)

@@ -88,16 +88,20 @@ class Journal:
         markers = (name.split(".", 3) for name in filesystem.markers_in(self.spark, f"{self.path}/_commits"))
         return [Commit(int(number), kind, attempt, unquote(label)) for number, kind, attempt, label in markers]
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that new readers no longer need, for the owner's retention job to expire."""
+    def superseded_paths(self) -> list[str]:
+        """Folders and markers that neither a new reader nor a restarted writer needs.
+
+        The table deletes nothing itself; its owner's retention job may, once older readers have finished.
+        """
         snapshot, _ = self._current()
-        return [self._folder(commit) for commit in self.commits()[: snapshot.number]] if snapshot else []
+        older = [commit for commit in self.commits() if snapshot and commit.number < snapshot.number]
+        return [*map(self._folder, older), *map(self._marker, older[:-1])]
 
     def _current(self) -> tuple[Commit | None, list[Commit]]:
         """The last snapshot, if there is one, and the appends after it."""
         commits = self.commits()
         snapshot = next((commit for commit in reversed(commits) if commit.kind == "snapshot"), None)
-        return snapshot, commits[snapshot.number + 1 :] if snapshot else commits
+        return snapshot, [commit for commit in commits if not snapshot or commit.number > snapshot.number]
 
     def _pending(self, appends: Sequence[Commit]) -> DataFrame:
         return self._scan(appends).drop("commit")
@@ -110,12 +114,15 @@ class Journal:
         if any(commit.label == label for commit in earlier):
             return
         attempt = uuid.uuid4().hex
-        commit = Commit(len(earlier), kind, attempt, label or attempt)
+        commit = Commit(earlier[-1].number + 1 if earlier else 0, kind, attempt, label or attempt)
         rows.selectExpr(*self.columns).write.parquet(self._folder(commit))
-        if len(self.commits()) != commit.number:
+        if self.commits()[-1:] != earlier[-1:]:
             raise RuntimeError(f"Another job wrote to {self.path} at the same time.")
-        marker = f"{commit.number:010d}.{kind}.{attempt}.{quote(commit.label, safe='')}"
-        filesystem.create_marker(self.spark, f"{self.path}/_commits/{marker}")
+        filesystem.create_marker(self.spark, self._marker(commit))
+
+    def _marker(self, commit: Commit) -> str:
+        name = f"{commit.number:010d}.{commit.kind}.{commit.attempt}.{quote(commit.label, safe='')}"
+        return f"{self.path}/_commits/{name}"
 
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/commit={commit.number}/attempt={commit.attempt}"

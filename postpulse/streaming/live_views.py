@@ -16,7 +16,6 @@ from postpulse.operators import dashboard, engagement, throughput
 from postpulse.operators.groups import lookup
 from postpulse.pipelines.loader import EventLoader
 from postpulse.runtime import materialize
-from postpulse.schemas import OUTCOMES
 from postpulse.sources.journal import HISTORY_APPENDS, Journal, KeyedTable
 from postpulse.streaming.batches import for_each_batch
 
@@ -58,17 +57,17 @@ class LiveMetrics:
 
     def __init__(self, spark: SparkSession, path: str, window_sec: int = throughput.WINDOW_SEC):
         self.window_sec = window_sec
-        self.outcomes = Journal(spark, f"{path}/outcomes", OUTCOMES, compact_after=HISTORY_APPENDS)
+        self.outcomes = Journal(spark, f"{path}/outcomes", throughput.OUTCOME_TALLIES, compact_after=HISTORY_APPENDS)
         self.polls = Journal(spark, f"{path}/polls", throughput.TALLIES, compact_after=HISTORY_APPENDS)
         self.table = KeyedTable(spark, f"{path}/summaries", throughput.POLL_SUMMARIES, keys=["run_id", "poll_no"])
 
     def start(self, outcomes: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Start or resume the view. An outcome that is sent again, in any batch, counts once."""
-        return for_each_batch(outcomes, self._update, checkpoint, interval)
+        return for_each_batch(throughput.to_tallies(outcomes), self._update, checkpoint, interval)
 
     def _update(self, batch: DataFrame, label: str) -> None:
         self.outcomes.append(self._not_yet_stored(batch), label)
-        self.polls.append(throughput.tally_per_poll(throughput.to_tallies(self.outcomes.last_append())), label)
+        self.polls.append(throughput.tally_per_poll(self.outcomes.last_append()), label)
         touched = self.polls.last_append().groupBy("run_id").agg(F.min("poll_no").alias("first_touched"))
 
         def in_changed_polls(tallies: DataFrame) -> DataFrame:
@@ -79,8 +78,7 @@ class LiveMetrics:
         polls = materialize(throughput.cumulative_polls(in_changed_polls(self.polls.read())))
         first_end = polls.agg(F.min("latest")).first()[0]
         if first_end is not None:
-            reach = F.timestamp_micros(F.lit(first_end - self.window_sec * MICROS))
-            recent = throughput.to_tallies(self.outcomes.read().where(F.col("ingest_ts") >= reach))
+            recent = self.outcomes.read().where(F.col("latest") >= first_end - self.window_sec * MICROS)
             self.table.upsert(throughput.poll_summaries(polls, in_changed_polls(recent), self.window_sec), label)
 
     def _not_yet_stored(self, batch: DataFrame) -> DataFrame:

@@ -75,6 +75,9 @@ def test_two_runs_that_hand_on_their_keys_equal_one_run(spark):
 
 
 def test_a_batch_too_large_to_broadcast_gives_the_same_result(spark, monkeypatch):
-    monkeypatch.setattr(duplicates, "BROADCAST_ROWS", 1)
+    monkeypatch.setattr(duplicates, "BROADCAST_ROWS", 0)
     seen = table(spark, SEEN_KEYS, [{"kind": "id", "seen_key": "a"}, {"kind": "hash", "seen_key": rules.sha256("z")}])
     assert kept(spark, [("a", "x"), ("b", "x"), ("c", "z"), ("c", "y")], seen=seen) == [2, 4]
+    rows = keyed(spark, events_of([("a", "x"), ("b", "x"), ("c", "z")]))
+    accepted = duplicates.only_accepted(rows, duplicates.accepted_keys(rows))
+    assert sorted(row.id for row in accepted.collect()) == ["a", "c"]

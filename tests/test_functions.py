@@ -13,7 +13,7 @@ from postpulse.functions import strict_json, text, times
 from postpulse.functions.expressions import sql_strings
 from postpulse.functions.numbers import rounded_ratio
 from tests.support import rules
-from tests.support.compare import rows_of
+from tests.support.compare import rows_of, tuples_of
 from tests.support.rows import table
 
 few_large_examples = settings(max_examples=6, deadline=None, database=None, derandomize=True)
@@ -26,6 +26,11 @@ def evaluate(spark, expression, values, sql_type="STRING"):
     return [row["result"] for row in rules.ordered(results, "seq")]
 
 
+def cleaned(spark, texts, options=text.DEFAULT_CLEANING):
+    given_texts = table(spark, "seq BIGINT, value STRING", [{"value": value} for value in texts])
+    return [value for _, value in tuples_of(text.clean(given_texts, "value", options))]
+
+
 def test_default_cleaning(spark):
     cases = {
         None: None,
@@ -43,7 +48,7 @@ def test_default_cleaning(spark):
         "#Café ok # x": "#café ok # x",
         "u/bob r/news 🥹": "u/bob r/news 🥹",
     }
-    assert evaluate(spark, text.clean, cases) == list(cases.values())
+    assert cleaned(spark, cases) == list(cases.values())
 
 
 @pytest.mark.parametrize(
@@ -58,15 +63,14 @@ def test_default_cleaning(spark):
 )
 def test_each_cleaning_step_can_run_alone(spark, step, expected):
     options = replace(NO_CLEANING, **{step: True})
-    assert evaluate(spark, lambda value: text.clean(value, options), [" A  www.x @b #É "]) == [expected]
+    assert cleaned(spark, [" A  www.x @b #É "], options) == [expected]
 
 
 def test_white_space_is_the_same_everywhere(spark):
     assert set(text.WHITE_SPACE) == {chr(code) for code in range(sys.maxunicode + 1) if chr(code).isspace()}
     every_character = "x".join(chr(code) for code in range(0xD800))
     collapse = replace(NO_CLEANING, normalize_whitespace=True)
-    collapsed = evaluate(spark, lambda value: text.clean(value, collapse), [every_character])
-    assert collapsed == [" ".join(every_character.split())]
+    assert cleaned(spark, [every_character], collapse) == [" ".join(every_character.split())]
 
 
 PIECES = st.sampled_from([*"aZ_9.é#@/:ΣİßЖ日😀", *text.WHITE_SPACE[::4], " ", "www.", "http://", "https://", "WWW."])
@@ -75,7 +79,7 @@ PIECES = st.sampled_from([*"aZ_9.é#@/:ΣİßЖ日😀", *text.WHITE_SPACE[::4],
 @few_large_examples
 @given(st.lists(st.lists(PIECES, max_size=12).map("".join), min_size=60, max_size=60))
 def test_cleaning_and_hashing_agree_with_python(spark, titles):
-    assert evaluate(spark, text.clean, titles) == [rules.cleaned({"title": title, "selftext": ""}) for title in titles]
+    assert cleaned(spark, titles) == [rules.cleaned({"title": title, "selftext": ""}) for title in titles]
     hashes = [rules.keys_of({"id": None, "text": title}).get("hash") for title in titles]
     assert evaluate(spark, text.content_hash, titles) == hashes
 

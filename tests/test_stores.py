@@ -2,6 +2,7 @@
 
 import datetime
 import json
+import shutil
 from pathlib import Path
 
 import pytest
@@ -64,7 +65,23 @@ def test_upserts_keep_insert_only_columns_through_compaction(spark, tmp_path):
     reopened = KeyedTable(spark, str(tmp_path), ENTRIES, **options)
     assert tuples_of(reopened.read()) == [(None, 3, 1), ("a", None, 0), ("b", 0, 0), ("c", 4, 3)]
     assert [commit.kind for commit in reopened.commits()] == ["append", "append", "snapshot", "append"]
-    assert [Path(folder).parent.name for folder in reopened.superseded_folders()] == ["commit=0", "commit=1"]
+    assert [Path(path).parent.name for path in reopened.superseded_paths()] == ["commit=0", "commit=1", "_commits"]
+
+
+def test_a_table_works_on_without_its_superseded_paths(spark, tmp_path):
+    journal = Journal(spark, f"{tmp_path}/whole", ENTRIES, compact_after=3)
+    for value in range(3):
+        journal.append(entries(spark, ("a", value, 0)), f"batch {value}")
+    expired = set(journal.superseded_paths())
+
+    def without_expired(folder, names):
+        return [name for name in names if f"{folder}/{name}" in expired]
+
+    trimmed = Journal(spark, shutil.copytree(journal.path, f"{tmp_path}/trimmed", ignore=without_expired), ENTRIES)
+    for value in (2, 3):
+        trimmed.append(entries(spark, ("a", value, 0)), f"batch {value}")
+    assert tuples_of(trimmed.read()) == [("a", value, 0) for value in range(4)]
+    assert [commit.number for commit in trimmed.commits()] == [2, 3, 4]
 
 
 def test_the_archive_files_by_write_time_and_spells_everything_out(spark, tmp_path):
