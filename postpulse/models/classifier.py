@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 from postpulse.functions.expressions import filled, once, sql_strings
 from postpulse.models.scoring import prediction_from
 from postpulse.operators.posts import with_known_label
+from postpulse.runtime import in_few_tasks
 from postpulse.schemas import CLASSES, UNKNOWN
 
 VOCABULARY_SIZE = 1 << 18
 SMOOTHING = 0.5
-# A cluster that is still growing reports few cores.
-MIN_TASKS = 1_024
 # A word, a single symbol such as an emoji, or the end of the text, so that no text is without tokens.
 _TOKEN = r"[\p{L}\p{M}\p{N}]+|\p{So}|\z"
 
@@ -40,12 +39,8 @@ class EmotionClassifier:
 
     @classmethod
     def train(cls, posts: DataFrame) -> Self:
-        """Learn ``emotion_label`` from ``text``.
-
-        Each task sends a whole vocabulary of counts per class, so there are only a few tasks per core.
-        """
-        tasks = 4 * posts.sparkSession.sparkContext.defaultParallelism
-        examples = labelled_posts(posts).selectExpr("text AS _text", "emotion_label").coalesce(max(tasks, MIN_TASKS))
+        """Learn ``emotion_label`` from ``text``."""
+        examples = in_few_tasks(labelled_posts(posts).selectExpr("text AS _text", "emotion_label"))
         classes = sorted(label for (label,) in examples.select("emotion_label").distinct().collect())
         if not classes:
             return cls(PipelineModel([]))

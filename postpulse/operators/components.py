@@ -6,13 +6,13 @@ pass removes a constant share of the nodes on average, whatever the graph's shap
 need only logarithmically many passes. The remainder is finished once it is known to fit one task.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.groups import lookup
+from postpulse.operators.groups import hot_keys, lookup
 from postpulse.runtime import materialize
 
 TASK_EDGES = 500_000
@@ -27,12 +27,13 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     merges = []
     while edges.count() > task_edges:
         merges.append(materialize(_merge_into_neighbours(edges, seed=len(merges))))
-        edges = materialize(_simple(_rename(_rename(edges, "source", merges[-1]), "target", merges[-1])))
+        hubs = hot_keys(edges, "source", "target")
+        edges = materialize(_simple(_rename(_rename(edges, "source", merges[-1], hubs), "target", merges[-1], hubs)))
 
     remainder = edges.toDF("node", "component")
     components = remainder.repartition(1).mapInArrow(_union_find, remainder.schema)
     for merged in reversed(merges):
-        components = materialize(_rename(merged, "component", components))
+        components = materialize(_rename(merged, "component", components, hot_keys(merged, "component")))
     return components
 
 
@@ -52,9 +53,9 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return candidates.groupBy("node").agg(choice.alias("component"))
 
 
-def _rename(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+def _rename(rows: DataFrame, column: str, components: DataFrame, hot: Sequence[int]) -> DataFrame:
     """Replace the nodes in ``column`` by their component, where they have one."""
-    found = lookup(rows, components.select("node", "component").toDF(column, "_merged"), [column], "left")
+    found = lookup(rows, components.select("node", "component").toDF(column, "_merged"), [column], "left", hot)
     return found.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.numbers import is_finite
 from postpulse.functions.times import utc_text
 from postpulse.operators.posts import rehydrate
+from postpulse.runtime import in_few_tasks
 
 WINDOW_POSTS = 500
 CHART_SUBREDDITS = 8
@@ -31,7 +32,7 @@ def window_of(posts: DataFrame, size: int = WINDOW_POSTS, sort_order: str = "des
     """The ``size`` newest (``desc``) or oldest (``asc``) posts, each with its ``position``."""
     if sort_order not in SORT_ORDERS:
         raise ValueError(f"Unknown sort order {sort_order!r}; choose from {', '.join(SORT_ORDERS)}.")
-    return leading(posts, [SORT_ORDERS[sort_order]("created_at"), "post_id"], size, "position")
+    return leading(in_few_tasks(posts), [SORT_ORDERS[sort_order]("created_at"), "post_id"], size, "position")
 
 
 def whole_posts_in_window(posts: DataFrame, size: int = WINDOW_POSTS, sort_order: str = "desc") -> DataFrame:

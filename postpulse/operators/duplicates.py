@@ -10,7 +10,7 @@ SPAA 2012). All of it runs on the keys alone; texts never enter a shuffle.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -22,7 +22,7 @@ from postpulse.functions.numbers import floor_div
 from postpulse.functions.text import content_hash
 from postpulse.operators import bloom
 from postpulse.operators.components import connected_components
-from postpulse.operators.groups import lookup
+from postpulse.operators.groups import hot_keys, lookup
 from postpulse.operators.running import OrderedGroups, total
 from postpulse.runtime import materialize
 
@@ -87,20 +87,21 @@ def accept(candidates: DataFrame, seen: DataFrame | None = None, task_rows: int
     candidates = candidates.drop("copies")
     accepted = [candidates.where("id_key IS NULL AND content_hash IS NULL")]
     undecided = candidates.where("id_key IS NOT NULL OR content_hash IS NOT NULL")
+    hot = hot_keys(undecided, *KEY_COLUMNS.values())
     if seen is not None:
-        undecided = materialize(_without(undecided, _relevant(seen, candidates)))
+        undecided = materialize(_without(undecided, _relevant(seen, candidates), hot))
 
     before = math.inf
     while True:
         accepted.append(materialize(_earliest_for_all_keys(undecided)))
-        undecided = materialize(_without(undecided, keys_of(accepted[-1])))
+        undecided = materialize(_without(undecided, keys_of(accepted[-1]), hot))
         remaining = undecided.count()
         if remaining <= task_rows or remaining > 0.75 * before:
             break
         before = remaining
 
     if remaining > task_rows:
-        accepted.extend(_walk_in_turns(undecided, task_rows))
+        accepted.extend(_walk_in_turns(undecided, task_rows, hot))
     elif remaining:
         accepted.append(materialize(_walk(undecided.withColumn("chain", F.lit(0)))))
     return reduce(DataFrame.unionByName, accepted)
@@ -121,12 +122,12 @@ def judge(keyed: DataFrame, accepted: DataFrame, seen: DataFrame | None = None)
     holders = keys_of(accepted, "seq")
     if seen is not None:
         holders = holders.unionByName(seen, allowMissingColumns=True)
-    judged, taken = keyed, {}
+    judged, taken, hot = keyed, {}, hot_keys(keyed, *KEY_COLUMNS.values())
     for kind, column in KEY_COLUMNS.items():
         held = holders.where(F.col("kind") == kind).selectExpr(
             f"seen_key AS {column}", f"seq AS _{kind}_holder", f"true AS _{kind}_held"
         )
-        judged = lookup(judged, held, [column], "left")
+        judged = lookup(judged, held, [column], "left", hot)
         taken[kind] = F.expr(f"coalesce(_{kind}_holder < seq, _{kind}_held, false)")
     return judged.select(
         *keyed.columns,
@@ -166,11 +167,11 @@ def _relevant(seen: DataFrame, candidates: DataFrame) -> DataFrame:
     return bloom.probe(seen, "seen_key", batch_filter, blocks).where("maybe_seen")
 
 
-def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def _without(rows: DataFrame, keys: DataFrame, hot: Sequence[int]) -> DataFrame:
     """The rows that hold none of ``keys``."""
     for kind, column in KEY_COLUMNS.items():
-        same_key = F.expr(f"{column} = seen_key")
-        rows = rows.join(keys.where(F.col("kind") == kind).select("seen_key"), same_key, "left_anti")
+        of_kind = keys.where(F.col("kind") == kind).selectExpr(f"seen_key AS {column}").dropna()
+        rows = lookup(rows, of_kind, [column], "left_anti", hot)
     return rows
 
 
@@ -179,7 +180,7 @@ def _earliest_for_all_keys(rows: DataFrame) -> DataFrame:
     return by_id.join(by_hash, "seq")
 
 
-def _walk_in_turns(undecided: DataFrame, task_rows: int) -> Iterator[DataFrame]:
+def _walk_in_turns(undecided: DataFrame, task_rows: int, hot: Sequence[int]) -> Iterator[DataFrame]:
     """Walk all chains side by side, at most ``task_rows`` rows of each in one turn.
 
     Chains are traced through 64-bit hashes of the keys. A collision merely walks two of them as one.
@@ -190,7 +191,7 @@ def _walk_in_turns(undecided: DataFrame, task_rows: int) -> Iterator[DataFrame]:
         "xxhash64(coalesce(content_hash, id_key)) AS target",
     )
     components = connected_components(links, task_rows).selectExpr("node AS source", "component")
-    chained = lookup(links, components, ["source"], "left").select(
+    chained = lookup(links, components, ["source"], "left", hot_keys(links, "source")).select(
         *undecided.columns, F.coalesce("component", "source").alias("chain")
     )
     chains = OrderedGroups(["chain"], ["seq"])
@@ -200,7 +201,7 @@ def _walk_in_turns(undecided: DataFrame, task_rows: int) -> Iterator[DataFrame]:
     while (turn := waiting.agg(F.min("turn")).first()[0]) is not None:
         accepted = materialize(_walk(waiting.where(F.col("turn") == turn)))
         yield accepted
-        waiting = materialize(_without(waiting.where(F.col("turn") > turn), keys_of(accepted)))
+        waiting = materialize(_without(waiting.where(F.col("turn") > turn), keys_of(accepted), hot))
 
 
 def _walk(chained: DataFrame) -> DataFrame:

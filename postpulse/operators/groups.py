@@ -5,26 +5,44 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postpulse.runtime import in_few_tasks
+
+# A key is hot if it has one in this many rows, and at least the given number of them.
+HOT_ONE_IN = 100
+HOT_MIN_ROWS = 1_000
 # Up to this limit, Spark itself trims each group to its leading rows ahead of the shuffle.
 _TRIMMED_BY_SPARK = 1_000
 _SALTS = 1_024
 
 
-def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def hot_keys(rows: DataFrame, *columns: str) -> list[int]:
+    """The hashes of the values that are hot in any of ``columns``, from one frequent-items sketch each."""
+    sketches = (f"approx_top_k(xxhash64({name}), {HOT_ONE_IN}, {20 * HOT_ONE_IN})" for name in columns)
+    total, *commonest = in_few_tasks(rows).selectExpr("count(*)", *sketches).first()
+    return [key for counted in commonest for key, count in counted if count >= max(total / HOT_ONE_IN, HOT_MIN_ROWS)]
+
+
+def lookup(
+    rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "inner", hot: Sequence[int] = ()
+) -> DataFrame:
     """Join ``rows`` to ``values``, which has one row per key. Null keys match each other.
 
-    Adaptive execution spreads a hot key over many tasks only if both sides come straight out of a
-    shuffle. A null-safe join always has that shape, even when ``values`` was just grouped by the same
-    keys, where a plain join would reuse the grouping and send the whole hot key to one task.
+    ``hot`` names the ``hot_keys`` of the first key column. Their rows are salted over many tasks, and
+    their value is copied to each. Lesser skew is left to adaptive execution, which splits a key only
+    if both sides come straight out of a shuffle. A null-safe join always has that shape, even when
+    ``values`` was just grouped by the same keys.
     """
+    if hot:
+        is_hot = F.xxhash64(keys[0]).isin(list(hot))
+        rows = rows.withColumn("_salt", F.when(is_hot, _salt(rows)).otherwise(0))
+        values = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))))
+        keys = [*keys, "_salt"]
     aliases = {key: f"_looked_up_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
-    return rows.join(values.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    return rows.join(values.withColumnsRenamed(aliases), same_key, how).drop("_salt", *aliases.values())
 
 
-def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
-) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in ``place``."""
 
     def leading(candidates: DataFrame, *group: Column | str) -> DataFrame:
@@ -32,5 +50,10 @@ def top_per_group(
         return candidates.withColumn("place", place).where(F.col("place") <= limit)
 
     if limit > _TRIMMED_BY_SPARK:
-        rows = leading(rows, *keys, F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
+        rows = leading(rows, *keys, _salt(rows))
     return leading(rows, *keys)
+
+
+def _salt(rows: DataFrame) -> Column:
+    """Drawn from the row itself, so a task that runs again sends every row the same way."""
+    return F.pmod(F.hash(*rows.columns), F.lit(_SALTS))

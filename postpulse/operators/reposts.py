@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.expressions import filled
 from postpulse.operators.components import TASK_EDGES, connected_components
 from postpulse.operators.events import with_clean_text
-from postpulse.operators.groups import lookup
+from postpulse.operators.groups import hot_keys, lookup
 from postpulse.runtime import materialize
 
 
@@ -52,7 +52,7 @@ def flows(submissions: DataFrame) -> DataFrame:
     sources = arrivals.groupBy("content_hash").agg(F.min(F.struct("arrival", "subreddit")).alias("source"))
     delay = F.unix_seconds("arrival.ingest_ts") - F.unix_seconds("source.arrival.ingest_ts")
     return (
-        lookup(arrivals, sources, ["content_hash"])
+        lookup(arrivals, sources, ["content_hash"], hot=hot_keys(arrivals, "content_hash"))
         .where("subreddit != source.subreddit")
         .groupBy(F.col("source.subreddit").alias("source_subreddit"), F.col("subreddit").alias("target_subreddit"))
         .agg(F.count("*").alias("contents"), F.avg(delay).alias("mean_delay_sec"))
@@ -66,15 +66,16 @@ def families(submissions: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     that is copied under very many ids is therefore one node, not a clique.
     """
     versions = materialize(_with_content(submissions.where(filled("id"))).select("id", "content_hash").distinct())
-    posts = versions.groupBy("id").agg(F.min("content_hash").alias("node"))
-    edits = lookup(versions, posts, ["id"]).selectExpr("content_hash AS source", "node AS target").dropna()
+    hot = hot_keys(versions, "id", "content_hash")
+    posts = materialize(versions.groupBy("id").agg(F.min("content_hash").alias("node")))
+    edits = lookup(versions, posts, ["id"], hot=hot).selectExpr("content_hash AS source", "node AS target").dropna()
     members = materialize(
-        lookup(posts, connected_components(edits, task_edges), ["node"], "left").selectExpr(
+        lookup(posts, connected_components(edits, task_edges), ["node"], "left", hot).selectExpr(
             "id", "coalesce(component, node, binary(concat('post ', id))) AS family"
         )
     )
     totals = members.groupBy("family").agg(F.min("id").alias("family_id"), F.count("*").alias("family_size"))
-    return lookup(members, totals, ["family"]).drop("family")
+    return lookup(members, totals, ["family"], hot=hot_keys(members, "family")).drop("family")
 
 
 def _with_content(submissions: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.numbers import rounded_ratio
 from postpulse.functions.times import MICROS, utc_date
-from postpulse.operators.groups import lookup
+from postpulse.operators.groups import hot_keys, lookup
 from postpulse.operators.ranges import covering_totals
 from postpulse.operators.running import OrderedGroups, following, greatest, least, total
 
@@ -57,7 +57,7 @@ def run_summaries(
     ends = to_tallies(outcomes).groupBy("run_id").agg(F.max("latest").alias("run_end"))
     recent = F.when(F.col("latest") >= F.col("run_end") - window_sec * MICROS, F.col("latest"))
     runs = (
-        lookup(to_tallies(outcomes.distinct()), ends, ["run_id"])
+        lookup(to_tallies(outcomes.distinct()), ends, ["run_id"], hot=hot_keys(outcomes, "run_id"))
         .groupBy("run_id")
         .agg(*_merged(), F.count(recent).alias("window_events"), F.min(recent).alias("window_start"))
     )

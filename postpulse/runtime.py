@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# A cluster that is still growing reports few cores.
+_MIN_TASKS = 4_096
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
@@ -85,6 +87,11 @@ def scratch(spark: SparkSession) -> Iterator[None]:
             _scratch_folder.reset(outer)
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Read a large table in a few tasks per core, ahead of a step that gathers one summary from every task."""
+    return rows.coalesce(max(4 * rows.sparkSession.sparkContext.defaultParallelism, _MIN_TASKS))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at the same time, wait for all and return their results."""
     in_same_job_group = inheritable_thread_target(spark)
