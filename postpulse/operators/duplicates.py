@@ -9,7 +9,6 @@ Fineman and Shun, "Greedy sequential maximal independent set and matching are pa
 SPAA 2012). All of it runs on the keys alone; texts never enter a shuffle.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
@@ -22,7 +21,7 @@ from postpulse.functions.numbers import floor_div
 from postpulse.functions.text import content_hash
 from postpulse.operators import bloom
 from postpulse.operators.components import connected_components
-from postpulse.operators.groups import hot_keys, lookup
+from postpulse.operators.groups import count_with_hot_keys, hot_keys, lookup
 from postpulse.operators.running import OrderedGroups, total
 from postpulse.runtime import materialize
 
@@ -30,6 +29,8 @@ from postpulse.runtime import materialize
 TASK_ROWS = 500_000
 # The most rows of a table that is broadcast. These tables hold only numbers, at most 72 bytes per row.
 BROADCAST_ROWS = 2_000_000
+# A pass that leaves more than this share of its rows undecided is not worth repeating.
+_STALLED_SHARE = 0.75
 
 # The kinds of seen keys, and the column in which a row carries each.
 KEY_COLUMNS = {"id": "id_key", "hash": "content_hash"}
@@ -87,22 +88,22 @@ def accept(candidates: DataFrame, seen: DataFrame | None = None, task_rows: int
     candidates = candidates.drop("copies")
     accepted = [candidates.where("id_key IS NULL AND content_hash IS NULL")]
     undecided = candidates.where("id_key IS NOT NULL OR content_hash IS NOT NULL")
-    hot = hot_keys(undecided, *KEY_COLUMNS.values())
+    at_most, hot = count_with_hot_keys(undecided, *KEY_COLUMNS.values())
     if seen is not None:
-        undecided = materialize(_without(undecided, _relevant(seen, candidates), hot))
+        undecided = materialize(_without(undecided, _relevant(seen, undecided, at_most), hot))
 
-    before = math.inf
     while True:
         accepted.append(materialize(_earliest_for_all_keys(undecided)))
-        undecided = materialize(_without(undecided, keys_of(accepted[-1]), hot))
-        remaining = undecided.count()
-        if remaining <= task_rows or remaining > 0.75 * before:
+        undecided, before = _without(undecided, keys_of(accepted[-1]), hot), at_most
+        if at_most > task_rows:
+            undecided = materialize(undecided)
+            at_most = undecided.count()
+        if at_most <= task_rows or at_most > _STALLED_SHARE * before:
             break
-        before = remaining
 
-    if remaining > task_rows:
+    if at_most > task_rows:
         accepted.extend(_walk_in_turns(undecided, task_rows, hot))
-    elif remaining:
+    else:
         accepted.append(materialize(_walk(undecided.withColumn("chain", F.lit(0)))))
     return reduce(DataFrame.unionByName, accepted)
 
@@ -158,12 +159,12 @@ def key_counts(seen: DataFrame) -> DataFrame:
     return seen.selectExpr("count_if(kind = 'id') AS unique_ids", "count_if(kind = 'hash') AS unique_hashes")
 
 
-def _relevant(seen: DataFrame, candidates: DataFrame) -> DataFrame:
+def _relevant(seen: DataFrame, batch: DataFrame, batch_rows: int) -> DataFrame:
     """Narrow the seen keys with a Bloom filter of the batch, so that the history is scanned but not shuffled."""
-    blocks = bloom.blocks_for(len(KEY_COLUMNS) * candidates.count())
+    blocks = bloom.blocks_for(len(KEY_COLUMNS) * batch_rows)
     if blocks > BROADCAST_ROWS:
         return seen
-    batch_filter = F.broadcast(bloom.build(keys_of(candidates), "seen_key", blocks))
+    batch_filter = F.broadcast(bloom.build(keys_of(batch), "seen_key", blocks))
     return bloom.probe(seen, "seen_key", batch_filter, blocks).where("maybe_seen")
 
 

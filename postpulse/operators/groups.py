@@ -16,10 +16,16 @@ _SALTS = 1_024
 
 
 def hot_keys(rows: DataFrame, *columns: str) -> list[int]:
-    """The hashes of the values that are hot in any of ``columns``, from one frequent-items sketch each."""
+    """The hashes of the values that are hot in any of ``columns``."""
+    return count_with_hot_keys(rows, *columns)[1]
+
+
+def count_with_hot_keys(rows: DataFrame, *columns: str) -> tuple[int, list[int]]:
+    """The number of rows and their ``hot_keys``, from one scan with a frequent-items sketch per column."""
     sketches = (f"approx_top_k(xxhash64({name}), {HOT_ONE_IN}, {20 * HOT_ONE_IN})" for name in columns)
     total, *commonest = in_few_tasks(rows).selectExpr("count(*)", *sketches).first()
-    return [key for counted in commonest for key, count in counted if count >= max(total / HOT_ONE_IN, HOT_MIN_ROWS)]
+    threshold = max(total / HOT_ONE_IN, HOT_MIN_ROWS)
+    return total, [key for counted in commonest for key, count in counted if count >= threshold]
 
 
 def lookup(

@@ -26,6 +26,24 @@ def in_subreddits(submissions: DataFrame, subreddits: DataFrame) -> DataFrame:
     return submissions.join(wanted, F.expr("lower(subreddit) = wanted"), "left_semi")
 
 
+def coverage(watchlist: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Each subreddit that the settings name or the polls contain, by its lower-cased name."""
+    name = F.lower("subreddit").alias("subreddit")
+    listed = watchlist.groupBy(name).agg(
+        F.expr("count(DISTINCT config_name) AS listed_in"),
+        F.expr("count(DISTINCT config_name) FILTER (WHERE is_enabled) AS enabled_in"),
+    )
+    polled = submissions.groupBy(name).agg(F.count("*").alias("sightings"), F.max("ingest_ts").alias("last_fetch"))
+    status = """
+        CASE WHEN listed_in = 0 THEN 'unlisted'
+             WHEN enabled_in = 0 THEN 'disabled'
+             WHEN sightings = 0 THEN 'silent'
+             ELSE 'collected'
+        END AS status
+    """
+    return listed.join(polled, "subreddit", "full").where("subreddit IS NOT NULL").fillna(0).selectExpr("*", status)
+
+
 def newest_posts(submissions: DataFrame, query: str = "", limit: int = 10) -> DataFrame:
     """Each subreddit's newest posts whose latest version contains every term of ``query``.
 

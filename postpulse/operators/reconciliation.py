@@ -1,4 +1,4 @@
-"""Agreement between the three places that know about a post."""
+"""Agreement between the places that know about a post or about an archive file."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,3 +35,22 @@ def reconcile(seen_ids: DataFrame, lines: DataFrame, posts: DataFrame) -> DataFr
         END AS status
         """,
     )
+
+
+def audit_files(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each file that the archive's listing or its lines know, with whether the two agree."""
+    read = lines.groupBy("file_path").agg(F.count("*").alias("lines"), F.max("line_no").alias("last_line"))
+    return files.join(read, "file_path", "full").selectExpr(
+        "file_path",
+        "size_bytes",
+        "coalesce(lines, 0) AS lines_read",
+        "coalesce(last_line - lines, 0) AS lines_missing",
+        """
+        CASE WHEN size_bytes IS NULL THEN 'unlisted'
+             WHEN NOT endswith(lower(file_path), '.jsonl') THEN 'stray'
+             WHEN lines IS NULL THEN if(size_bytes = 0, 'empty', 'unread')
+             WHEN last_line > lines THEN 'incomplete'
+             ELSE 'ok'
+        END AS status
+        """,
+    )

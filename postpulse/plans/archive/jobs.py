@@ -4,7 +4,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.operators import archived, quality
+from postpulse.operators import archived, quality, reconciliation
 from postpulse.operators.events import whole_event_json
 from postpulse.pipelines.compaction import compact
 from postpulse.runtime import new_folder, save
@@ -104,6 +104,15 @@ def archive_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.field_profile(load_spread(spark, data_dir, "archive_lines"))
 
 
+def archive_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the archive's file listing with the lines read from it, before trusting a backfill or compaction.
+
+    Data is at risk in a file that is ``unread``, ``incomplete`` (it has gaps in its line numbers) or
+    ``unlisted``. ``empty`` data files and ``stray`` ones, such as backups, only take up room.
+    """
+    return reconciliation.audit_files(load(spark, data_dir, "archive_files"), load(spark, data_dir, "archive_lines"))
+
+
 def archive_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a copy of the archive with only each post's last line, filed by the date of the post.
 

@@ -37,6 +37,15 @@ def submissions_scan(spark: SparkSession, data_dir: str, output_dir: str | None
     return listings.in_subreddits(landing.read_submissions(spark, folder), watched)
 
 
+def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the subreddits in the collectors' settings with those that the polls really bring.
+
+    A ``silent`` subreddit is enabled but has no posts, which often means a misspelt name. The posts of a
+    ``disabled`` or ``unlisted`` one are fetched only to be filtered out. All others are ``collected``.
+    """
+    return listings.coverage(load(spark, data_dir, "watchlist"), load(spark, data_dir, "submissions"))
+
+
 def newest_per_subreddit(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Each subreddit's newest posts, as a poll without a search query lists them.
 

@@ -162,7 +162,8 @@ def test_the_database_needs_proper_settings(spark, url, name):
 def test_the_database_takes_rows_once_although_tasks_ran_twice(spark, monkeypatch):
     write = DataFrameWriter.jdbc
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *arguments: [write(*arguments) for _ in range(2)])
-    database = PostsDatabase(spark, embedded_url(spark), "mood_posts", connections=3)
+    properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    database = PostsDatabase(spark, embedded_url(spark), "mood_posts", properties, connections=3)
     database.upsert(table(spark, schemas.POSTS, [{"post_id": "a", "text": "old"}, {"post_id": "b", "text": ""}]))
     changes = [{"post_id": "a", "text": "new"}, {"post_id": "a ", "text": None}]
     for _ in range(2):
