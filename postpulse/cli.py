@@ -19,7 +19,7 @@ from postpulse.models.outside import HostedModel, ModelScorer
 from postpulse.models.scoring import Scorer
 from postpulse.operators import archived, dashboard, duplicates, listings, logs
 from postpulse.pipelines.backfill import FAILED_LINES, Backfill
-from postpulse.pipelines.collector import Collector
+from postpulse.pipelines.collector import Collector, rejected_table
 from postpulse.pipelines.sinks import SINKS, open_sink
 from postpulse.plans import catalog
 from postpulse.runtime import build_session
@@ -65,7 +65,7 @@ def collect(spark: SparkSession, args: argparse.Namespace) -> None:
         known_keys=args.key_caches and duplicates.distinct_cached_keys(landing.read_key_caches(spark, args.key_caches)),
         query=args.query,
     )
-    submissions = landing.follow_submissions(spark, args.landing)
+    submissions = landing.follow_submissions(spark, args.landing, **_batch_limit(args))
     ingestion.collect(submissions, f"{args.state}/checkpoint", collector, args.every).awaitTermination()
     print(json.dumps(collector.counts().asDict() | collector.key_counts().asDict()))
 
@@ -74,15 +74,21 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the archive files that were not loaded before into the posts table."""
     failed = Journal(spark, f"{args.state}/failed", FAILED_LINES)
     loader = Backfill(_posts(spark, args.posts), failed, _scorer(spark, args))
-    lines = text_files.follow_text(spark, args.archive, archive.DATA_FILES)
+    lines = text_files.follow_text(spark, args.archive, archive.DATA_FILES, **_batch_limit(args))
     ingestion.backfill(lines, f"{args.state}/checkpoint", loader, args.every).awaitTermination()
 
 
+def retry(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score and load the posts that a collector had to set aside because their scoring failed."""
+    failed = Journal(spark, f"{args.state}/failed_again", FAILED_LINES)
+    Backfill(_posts(spark, args.posts), failed, _scorer(spark, args)).retry(rejected_table(spark, args.state).read())
+
+
 def relay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Forward the archive files that were not forwarded before to a topic."""
     skipped = Journal(spark, f"{args.state}/skipped", ingestion.SKIPPED_LINES)
     topic = Topic(spark, args.topic, args.brokers, args.acks, args.folder)
-    lines = text_files.follow_text(spark, args.archive, archive.DATA_FILES)
+    lines = text_files.follow_text(spark, args.archive, archive.DATA_FILES, **_batch_limit(args))
     ingestion.relay(lines, f"{args.state}/checkpoint", topic, skipped, args.every).awaitTermination()
 
 
@@ -118,6 +124,10 @@ def _description(name: str) -> str:
     return f"{' '.join([name, 'DATA_DIR', *options])}\n\n{inspect.getdoc(job)}"
 
 
+def _batch_limit(args: argparse.Namespace) -> dict[str, str]:
+    return {"maxBytesPerTrigger": args.batch_size} if args.batch_size else {}
+
+
 def _scorer(spark: SparkSession, args: argparse.Namespace) -> Scorer:
     if args.model_url:
         return ModelScorer(HostedModel(args.model_url), args.concurrency)
@@ -149,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     follows = argparse.ArgumentParser(add_help=False)
     follows.add_argument("--state", required=True, metavar="FOLDER", help="progress that outlives a restart")
     follows.add_argument("--every", metavar="INTERVAL", help="such as '60 seconds'; without it, stop when caught up")
+    follows.add_argument("--batch-size", metavar="BYTES", help="work off a backlog in batches of at most this size")
 
     scores = argparse.ArgumentParser(add_help=False)
     scorer = scores.add_mutually_exclusive_group(required=True)
@@ -188,6 +199,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("archive")
     command.add_argument("posts", help="folder or JDBC URL of the posts table")
 
+    command = add(retry, scores)
+    command.add_argument("state", help="state folder of the collector")
+    command.add_argument("posts", help="folder or JDBC URL of the posts table")
+
     command = add(relay, follows)
     command.add_argument("archive")
     command.add_argument("topic")

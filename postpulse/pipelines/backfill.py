@@ -83,6 +83,15 @@ class Backfill:
         log.info("Backfill: %d lines succeeded, %d failed", *counts)
         return counts
 
+    def retry(self, rejected: DataFrame) -> Row:
+        """Load the events that a collector rejected for lack of a label, unless the table has them by now.
+
+        Their keys count as seen, so no later poll would bring them back.
+        """
+        is_stored = F.get_json_object("record", "$.id") == F.col("post_id")
+        missing = rejected.where("reject_reason = 'no_label'").join(self.table.read(), is_stored, "left_anti")
+        return self.load(missing.selectExpr("'rejected' AS file_path", "seq AS line_no", "record AS line_text"))
+
     def _to_post_rows(self, lines: DataFrame) -> DataFrame:
         """One post row per line, in a single pass: the scorer is shown only the texts it must score."""
         document = F.col("document")

@@ -14,7 +14,7 @@ from postpulse.operators.events import json_text, scored_event_json, shape_event
 from postpulse.operators.listings import in_subreddits
 from postpulse.pipelines.sinks import Sink
 from postpulse.runtime import materialize, run_together, scratch
-from postpulse.sources.journal import Journal
+from postpulse.sources.journal import HISTORY_APPENDS, Journal
 from postpulse.sources.stores import seen_keys_table
 
 log = logging.getLogger(__name__)
@@ -25,6 +25,11 @@ TOTALS = "processed BIGINT, duplicates BIGINT, errors BIGINT"
 _METRICS_LINE = "[METRICS] Processed: %d | Deduped: %d (%.2f%%) | Errors: %d | Rate: %.1f events/min | Elapsed: %.2fs"
 
 
+def rejected_table(spark: SparkSession, state_dir: str) -> Journal:
+    """The rows that the collector with this state has set aside."""
+    return Journal(spark, f"{state_dir}/rejected", REJECTED, compact_after=HISTORY_APPENDS)
+
+
 def with_submission_keys(submissions: DataFrame, cleaning: CleaningOptions = DEFAULT_CLEANING) -> DataFrame:
     """Add the keys of the duplicate rule. A row without a title has none, so it hides no other row."""
     keyed = duplicates.with_keys(with_clean_text(submissions, cleaning))
@@ -60,7 +65,7 @@ class Collector:
         self.cleaning = cleaning
         self.query = query
         self.seen_keys = seen_keys_table(spark, f"{state_dir}/seen_keys", known_keys)
-        self.rejected = Journal(spark, f"{state_dir}/rejected", REJECTED)
+        self.rejected = rejected_table(spark, state_dir)
         self.totals = Journal(spark, f"{state_dir}/totals", TOTALS)
         self._started = time.monotonic()
 

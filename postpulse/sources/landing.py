@@ -19,9 +19,9 @@ def read_submissions(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schemas.SUBMISSIONS).options(**_JSON_OPTIONS).json(folder, recursiveFileLookup=True)
 
 
-def follow_submissions(spark: SparkSession, folder: str) -> DataFrame:
-    """The poll results of a folder as a stream, oldest file first."""
-    reader = spark.readStream.schema(schemas.SUBMISSIONS).options(**_JSON_OPTIONS)
+def follow_submissions(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """The poll results of a folder as a stream, oldest file first. ``options`` go to Spark's file source."""
+    reader = spark.readStream.schema(schemas.SUBMISSIONS).options(**_JSON_OPTIONS, **options)
     return reader.json(folder, recursiveFileLookup=True)
 
 

@@ -19,9 +19,12 @@ def read_text(spark: SparkSession, root: str, pattern: str, folders: list[str] |
     return _located(lines, root)
 
 
-def follow_text(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """The same rows as a stream. A file is read once, so it must be complete when it appears."""
-    return _located(spark.readStream.text(root, pathGlobFilter=pattern, **_TEXT_OPTIONS), root)
+def follow_text(spark: SparkSession, root: str, pattern: str, **options: str) -> DataFrame:
+    """The same rows as a stream. ``options`` go to Spark's file source.
+
+    A file is read once, so it must be complete when it appears.
+    """
+    return _located(spark.readStream.options(**options).text(root, pathGlobFilter=pattern, **_TEXT_OPTIONS), root)
 
 
 def number_lines(located: DataFrame) -> DataFrame:

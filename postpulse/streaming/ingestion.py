@@ -5,6 +5,8 @@ live in a table and each micro-batch runs the batch operators against it. Within
 decides what came first; between batches, their order does. Nothing expires and nothing is too late.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +22,8 @@ from postpulse.sources.text_files import number_lines
 from postpulse.sources.topic import Topic
 from postpulse.streaming.batches import for_each_batch
 
+log = logging.getLogger(__name__)
+
 UNIQUE_EVENTS = f"{EVENTS}, content_hash STRING"
 SKIPPED_LINES = "file_path STRING, line_text STRING"
 
@@ -68,5 +72,7 @@ def relay(
             lambda: topic.publish(usable, F.col("record_key"), F.col("line_text"), label),
             lambda: skipped.append(records.where("record_key IS NULL"), label),
         )
+        if log.isEnabledFor(logging.INFO):
+            log.info("Skipped %d lines, which are kept in %s", skipped.last_append().count(), skipped.path)
 
     return for_each_batch(lines, handle, checkpoint, interval)

@@ -5,7 +5,7 @@ import logging
 import pytest
 
 from postpulse import schemas
-from postpulse.operators import logs, throughput
+from postpulse.operators import logs, reconciliation, throughput
 from postpulse.pipelines.collector import Collector
 from postpulse.pipelines.sinks import open_sink
 from tests.support.compare import tuples_of
@@ -44,6 +44,16 @@ def test_only_the_tail_of_a_log_is_read(spark, lines_after, expected):
     assert logs.tail_counters(log).first()[2:] == expected
 
 
+def test_the_file_audit_names_each_kind_of_disagreement(spark):
+    sizes = {"ok.jsonl": 9, "incomplete.jsonl": 9, "unread.jsonl": 9, "empty.jsonl": 0, "stray.jsonl.bak": 9}
+    numbers = {"ok.jsonl": [1, 2], "incomplete.jsonl": [1, 4], "unlisted.jsonl": [1]}
+    files = [{"file_path": path, "size_bytes": size} for path, size in sizes.items()]
+    read = [{"file_path": path, "line_no": number} for path, found in numbers.items() for number in found]
+    audit = reconciliation.audit_files(table(spark, schemas.FILES, files), table(spark, schemas.LINES, read)).collect()
+    assert {row.file_path: row.status for row in audit} == {path: path.split(".")[0] for path in sizes | numbers}
+    assert sum(row.lines_missing for row in audit) == 2
+
+
 def test_the_collector_logs_what_the_monitoring_reads(spark, tmp_path, scorer, caplog):
     collector = Collector(spark, f"{tmp_path}/state", open_sink(spark, "table", path=f"{tmp_path}/posts"), scorer)
     with caplog.at_level(logging.INFO, "postpulse"):

@@ -115,6 +115,15 @@ def test_a_backfill_completes_what_an_outage_left_in_the_archive(spark, tmp_path
     assert stored == [("a", "joy", NOON), ("b", "sadness", after(60))]
 
 
+def test_a_retry_loads_what_an_outage_kept_out_of_the_table(spark, tmp_path, scorer):
+    sink = sink_in(spark, tmp_path, "table")
+    collector = Collector(spark, f"{tmp_path}/state", sink, ModelScorer(scorer.as_model(max_length=5)))
+    collector.process(submissions(spark, (1, "a", "Happy"), (2, "b", "So sad"), (3, None, "No name"), (4, "c", None)))
+    backfill = Backfill(sink.table, Journal(spark, f"{tmp_path}/failed", FAILED_LINES), scorer)
+    assert [backfill.retry(collector.rejected.read()) for _ in range(2)] == [(1, 0), (0, 0)]
+    assert tuples_of(sink.read().select("post_id", "emotion_label")) == [("a", "joy"), ("b", "sadness")]
+
+
 def test_a_backfill_names_the_reason_for_each_failed_line(spark, tmp_path, scorer):
     # Made-up lines, broken on purpose.
     reasons = {

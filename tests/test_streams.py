@@ -9,6 +9,8 @@ from postpulse import schemas
 from postpulse.operators import dashboard
 from postpulse.pipelines.backfill import FAILED_LINES, Backfill
 from postpulse.pipelines.loader import REJECTED_EVENTS, EventLoader
+from postpulse.runtime import materialize
+from postpulse.sources import filesystem
 from postpulse.sources.journal import Journal
 from postpulse.sources.stores import posts_table, seen_keys_table
 from postpulse.sources.topic import Topic
@@ -65,6 +67,13 @@ def test_a_new_query_is_not_mistaken_for_a_replay(spark, tmp_path):
     assert all(spark.conf.get(key, None) is None for key in batches.STATE_SETTINGS)
 
 
+def test_a_batch_leaves_no_working_files_behind(spark, tmp_path):
+    files = []
+    start = partial(batches.for_each_batch, handle=lambda batch, _: files.extend(materialize(batch).inputFiles()))
+    replay(spark.range(30), "id", str(tmp_path), lambda stream, checkpoint: start(stream, checkpoint=checkpoint))
+    assert files and not any(filesystem.exists(spark, file) for file in files)
+
+
 def test_deduplication_emits_nothing_twice(spark, tmp_path, run_with_crashes):
     unique = Journal(spark, f"{tmp_path}/unique", ingestion.UNIQUE_EVENTS)
     start = partial(ingestion.deduplicate, unique=unique, seen_keys=seen_keys_table(spark, f"{tmp_path}/seen"))
