@@ -144,6 +144,11 @@ def cached_keys(caches: DataFrame) -> DataFrame:
     return lists.selectExpr("kind", "explode(listed) AS seen_key", "cache_id").where(filled("seen_key"))
 
 
+def cached_ids(caches: DataFrame) -> DataFrame:
+    """Only the ``id`` elements, repeats included, without reading the much larger hashes."""
+    return caches.select(F.explode("ids").alias("id")).where(filled("id"))
+
+
 def distinct_cached_keys(caches: DataFrame) -> DataFrame:
     """The seen keys that the key caches hold between them."""
     return cached_keys(caches).select("kind", "seen_key").distinct()

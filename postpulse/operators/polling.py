@@ -37,12 +37,9 @@ def duplicate_shares(submissions: DataFrame) -> DataFrame:
 
 def yield_per_fetch(submissions: DataFrame) -> DataFrame:
     """Per subreddit, how many fetches brought nothing new and how many brought only new posts."""
-    listed = (
-        submissions.where(filled("id") & F.isnotnull("subreddit"))
-        .groupBy("subreddit", "id", "fetch_id")
-        .agg(F.min("seq").alias("seq"))
-    )
-    debuts = listed.groupBy("subreddit", "id").agg(F.min_by("fetch_id", "seq").alias("fetch_id"))
+    sightings = submissions.where(filled("id") & F.isnotnull("subreddit"))
+    listed = sightings.select("subreddit", "id", "fetch_id").distinct()
+    debuts = sightings.groupBy("subreddit", "id").agg(F.min_by("fetch_id", "seq").alias("fetch_id"))
     fetches = (
         listed.selectExpr("subreddit", "fetch_id", "1 AS listed", "0 AS new")
         .unionByName(debuts.selectExpr("subreddit", "fetch_id", "0 AS listed", "1 AS new"))
@@ -91,7 +88,7 @@ def edit_history(submissions: DataFrame) -> DataFrame:
     digest = "unhex(sha2(concat(length(title), ' ', title, selftext), 256)) AS digest"
     posts = OrderedGroups(["id"], ["ingest_ts", "seq"])
     sightings = posts.running(
-        posts.slice_evenly(polled.selectExpr("id", "ingest_ts", "seq", digest)),
+        posts.slice_if_large(polled.selectExpr("id", "ingest_ts", "seq", digest)),
         digest_before=previous("digest"),
         position=total(F.lit(1)),
         polls=group_total(F.lit(1)),

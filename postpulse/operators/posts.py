@@ -10,6 +10,8 @@ from postpulse.schemas import CLASSES
 
 # What a post gets where its event names no subreddit or no counts.
 DEFAULTS = {"subreddit": "unknown", "score": 0, "num_comments": 0}
+# The table's two counts, and their names in a submission.
+COUNTS = {"engagement_score": "score", "num_comments": "num_comments"}
 
 
 def needs_prediction() -> Column:
@@ -95,14 +97,22 @@ def with_fresh_labels(scored_posts: DataFrame) -> DataFrame:
     )
 
 
-def with_latest_engagement(posts: DataFrame, submissions: DataFrame) -> DataFrame:
-    """The posts with the last counts polled since they were stored. Each count is refreshed by itself."""
-    counts = {"engagement_score": "score", "num_comments": "num_comments"}
+def changed_engagement(posts: DataFrame, submissions: DataFrame) -> DataFrame:
+    """``post_id`` and the ``fresh`` counts of the posts that polls have seen change since they were stored.
+
+    Each count is taken by itself, from the last poll that reported it.
+    """
     last_values = (
         F.expr(f"max(struct(ingest_ts, seq, {polled} AS value)) FILTER (WHERE {polled} IS NOT NULL) AS last_{stored}")
-        for stored, polled in counts.items()
+        for stored, polled in COUNTS.items()
     )
     last_polled = submissions.where(filled("id")).groupBy(F.col("id").alias("post_id")).agg(*last_values)
-    fresh = {name: f"if(last_{name}.ingest_ts > created_at, last_{name}.value, {name})" for name in counts}
-    joined = posts.join(last_polled, "post_id", "left")
-    return joined.selectExpr(*(f"{fresh.get(name, name)} AS {name}" for name in posts.columns))
+    fresh = ", ".join(f"if(last_{name}.ingest_ts > created_at, last_{name}.value, {name}) AS {name}" for name in COUNTS)
+    compared = posts.join(last_polled, "post_id").withColumn("fresh", F.expr(f"struct({fresh})"))
+    return compared.where(F.col("fresh") != F.struct(*COUNTS)).select("post_id", "fresh")
+
+
+def with_engagement(posts: DataFrame, changes: DataFrame) -> DataFrame:
+    """The posts with their ``changed_engagement`` applied."""
+    counts = {name: F.coalesce(f"fresh.{name}", name) for name in COUNTS}
+    return posts.join(changes, "post_id", "left").withColumns(counts).drop("fresh")

@@ -4,22 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.expressions import filled
-from postpulse.operators.archived import fields, last_line_per_id, with_document
+from postpulse.operators.archived import archive_order, fields, with_document
 
 
 def reconcile(seen_ids: DataFrame, lines: DataFrame, posts: DataFrame) -> DataFrame:
     """Where each post id occurs, and whether its last archived line agrees with the posts table.
 
-    ``seen_ids`` has the column ``seen_key``. Texts are compared by digest, so none is shuffled.
+    ``seen_ids`` has the column ``id``. The three meet in a single shuffle, with digests in place of texts.
     """
-    digest = F.sha2("text", 256).alias("digest")
-    events = with_document(lines).select("file_path", "line_no", *fields("id", "text", "emotion_label"))
-    archived = last_line_per_id(events.select("*", digest), "digest", "emotion_label").selectExpr(
-        "id AS post_id", "struct(digest, emotion_label) AS archived"
-    )
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    events = with_document(lines).select(archive_order().alias("line"), *fields("id", "text", "emotion_label"))
+    archived = events.select(F.col("id").alias("post_id"), F.struct("line", digest, "emotion_label").alias("archived"))
     stored = posts.select("post_id", F.struct(digest, "emotion_label").alias("stored"))
-    cached = seen_ids.selectExpr("seen_key AS post_id").distinct().withColumn("cached", F.lit(True))
-    everywhere = cached.join(archived, "post_id", "full").join(stored, "post_id", "full")
+    everywhere = (
+        seen_ids.selectExpr("id AS post_id", "true AS cached")
+        .unionByName(archived, allowMissingColumns=True)
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy("post_id")
+        .agg(*(F.max(place).alias(place) for place in ("cached", "archived", "stored")))
+    )
     return everywhere.where(filled("post_id")).selectExpr(
         "post_id",
         "cached IS NOT NULL AS in_cache",

@@ -33,7 +33,7 @@ class Fold:
 
 def total(value: Column | str) -> Fold:
     """The sum up to and including the current row."""
-    return Fold(value, "through", F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+    return Fold(F.zeroifnull(value), "through", F.sum, lambda near, far: near + F.zeroifnull(far))
 
 
 def least(value: Column | str) -> Fold:
@@ -85,8 +85,17 @@ class OrderedGroups:
         numbered = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
         return self.slice_at(numbered, F.col(_SLICE))
 
+    def slice_if_large(self, rows: DataFrame) -> DataFrame:
+        """For groups that are usually tiny: count them first, and cut them only if one exceeds a slice."""
+        too_large = rows.groupBy(*self.keys).count().where(F.col("count") > SLICE_ROWS)
+        return self.slice_evenly(rows) if too_large.count() else rows
+
     def running(self, sliced: DataFrame, **folds: Fold) -> DataFrame:
-        """Add one column per fold to rows that one of the ``slice`` methods has cut."""
+        """Add one column per fold to rows that come from one of the ``slice`` methods."""
+        if _SLICE not in sliced.columns:
+            whole_group = Window.partitionBy(*self.keys)
+            return sliced.withColumns({name: self._over(whole_group, fold) for name, fold in folds.items()})
+
         position = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
         summaries = sliced.groupBy(_SLICE).agg(
             *(_summary(fold, position).alias(name) for name, fold in folds.items())
@@ -96,12 +105,14 @@ class OrderedGroups:
         for name, fold in folds.items():
             reach = "before" if fold.reach == "through" else fold.reach
             other_slices = _frame(group, [f"{_SLICE}._number"], reach)
-            own_slice = _frame(Window.partitionBy(_SLICE), self.order, fold.reach)
             carried[f"_far_{name}"] = fold.aggregate(name).over(other_slices)
-            results[name] = fold.combine(fold.aggregate(fold.value).over(own_slice), F.col(f"_far_{name}"))
+            results[name] = fold.combine(self._over(Window.partitionBy(_SLICE), fold), F.col(f"_far_{name}"))
         carries = summaries.withColumns(carried).select(_SLICE, *carried)
         return sliced.join(carries, _SLICE, "left").withColumns(results).drop(*carried)
 
+    def _over(self, partition: WindowSpec, fold: Fold) -> Column:
+        return fold.aggregate(fold.value).over(_frame(partition, self.order, fold.reach))
+
 
 def _nearest(value: Column | str) -> Column:
     return F.last(value, ignorenulls=True)

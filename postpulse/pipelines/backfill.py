@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postpulse import schemas
 from postpulse.functions.strict_json import has, is_object, members
 from postpulse.models.scoring import Scorer
-from postpulse.operators.archived import EVENT_FIELDS, archive_order, field, fields, line_status, with_document
+from postpulse.operators.archived import EVENT_FIELDS, archive_order, field, line_status, with_document
 from postpulse.operators.events import json_text, prediction_answer
 from postpulse.operators.posts import DEFAULTS, last_write_per_post
 from postpulse.runtime import materialize, run_together, scratch
@@ -23,7 +23,7 @@ FAILED_LINES = f"{schemas.LINES}, reject_reason STRING"
 
 
 def triage(lines: DataFrame) -> DataFrame:
-    """Add ``document``, the ``reject_reason`` of a line that cannot load, and ``needs_prediction``.
+    """Add ``document``, its ``post_id`` and ``post_text``, any ``reject_reason``, and ``needs_prediction``.
 
     Only the presence of the prediction's keys matters: a ``label`` of null is kept as it is.
     """
@@ -35,18 +35,19 @@ def triage(lines: DataFrame) -> DataFrame:
 
     reason = (
         F.when(document.isNull(), F.concat(line_status(), F.lit("_line")))
-        .when(field("id").isNull(), "no_id")
-        .when(field("text").isNull(), "no_text")
+        .when(F.isnull("post_id"), "no_id")
+        .when(F.isnull("post_text"), "no_text")
         .when(is_malformed("meta"), "bad_meta")
         .when(is_malformed("engagement"), "bad_engagement")
         .when(labelled & ~has(document, "emotion_prediction.score"), "no_score")
     )
-    return with_document(lines).withColumns({"reject_reason": reason, "needs_prediction": ~labelled})
+    parsed = with_document(lines).withColumns({"post_id": field("id"), "post_text": field("text")})
+    return parsed.withColumns({"reject_reason": reason, "needs_prediction": ~labelled})
 
 
 def report_per_file(lines: DataFrame) -> DataFrame:
     """For each archive file, how many lines load, fail and need scoring, and how many posts it holds."""
-    outcomes = triage(lines).withColumn("loaded_id", F.when(F.isnull("reject_reason"), field("id")))
+    outcomes = triage(lines).withColumn("loaded_id", F.expr("if(reject_reason IS NULL, post_id, NULL)"))
     return outcomes.groupBy("file_path").agg(
         F.expr("count(*) AS lines_read"),
         F.expr("count(loaded_id) AS succeeded"),
@@ -96,7 +97,7 @@ class Backfill:
         """One post row per line, in a single pass: the scorer is shown only the texts it must score."""
         document = F.col("document")
         to_score = F.isnull("reject_reason") & F.col("needs_prediction")
-        scored = self.scorer(triage(lines).withColumn("text", F.when(to_score, field("text"))))
+        scored = self.scorer(triage(lines).withColumn("text", F.when(to_score, F.col("post_text"))))
         asked = F.isnotnull("text")
         answered = asked & F.isnull("emotion_prediction.error")
 
@@ -113,8 +114,8 @@ class Backfill:
         return scored.select(
             archive_order().alias("line"),
             F.coalesce("reject_reason", F.when(asked & ~answered, "scoring_failed")).alias("reject_reason"),
-            field("id").alias("post_id"),
-            *fields("text"),
+            "post_id",
+            F.col("post_text").alias("text"),
             or_default("subreddit").alias("subreddit"),
             predicted("label"),
             predicted("score"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.expressions import filled
 from postpulse.operators import sketches
+from postpulse.operators.duplicates import cached_ids
 from postpulse.runtime import new_folder, save
 from postpulse.sources.tables import load, load_spread
 
@@ -41,7 +42,7 @@ def approx_seen_filter(spark: SparkSession, data_dir: str, output_dir: str | Non
     One row per polled id. ``maybe_seen`` is true for every seen id and for about 0.1% of the others. The saved
     filter does not contain the ids themselves.
     """
-    seen_ids = load(spark, data_dir, "dedup_caches").select(F.explode("ids").alias("id")).where(filled("id"))
+    seen_ids = cached_ids(load(spark, data_dir, "dedup_caches"))
     bloom = save(sketches.bloom_filter(seen_ids), f"{output_dir or new_folder(spark, 'estimates')}/seen_filter")
     polled = load(spark, data_dir, "submissions").where(filled("id")).groupBy("id").agg(F.count("*").alias("sightings"))
     return sketches.with_maybe_seen(polled, bloom)

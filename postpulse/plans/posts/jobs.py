@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from postpulse.models.lexicon import LexiconScorer
 from postpulse.operators import posts, reconciliation
-from postpulse.operators.duplicates import cached_keys
+from postpulse.operators.duplicates import cached_ids
 from postpulse.operators.events import whole_event_json
 from postpulse.pipelines import backfill
 from postpulse.pipelines.loader import REJECTED_EVENTS, EventLoader
-from postpulse.runtime import is_local, new_folder, save
+from postpulse.runtime import is_local, materialize, new_folder, save
 from postpulse.sources.database import PostsDatabase, embedded_url
 from postpulse.sources.journal import Journal
 from postpulse.sources.stores import posts_table
@@ -136,11 +136,10 @@ def refresh_engagement(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     folder = output_dir or new_folder(spark, "refresh")
     table = posts_table(spark, f"{folder}/posts", load(spark, data_dir, "stored_posts"))
-    before = table.read()
-    table.replace(posts.with_latest_engagement(before, load(spark, data_dir, "submissions")))
-    counts = ("engagement_score", "num_comments")
-    compared = table.read().join(before.select("post_id", F.struct(*counts).alias("before")), "post_id")
-    return compared.select("post_id", *counts, (F.struct(*counts) != F.col("before")).alias("changed"))
+    changes = materialize(posts.changed_engagement(table.read(), load(spark, data_dir, "submissions")))
+    table.replace(posts.with_engagement(table.read(), changes))
+    written = table.read().join(changes, "post_id", "left")
+    return written.select("post_id", *posts.COUNTS, F.isnotnull("fresh").alias("changed"))
 
 
 def reconcile_stores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +150,7 @@ def reconcile_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     ``same``.
     """
     return reconciliation.reconcile(
-        cached_keys(load(spark, data_dir, "dedup_caches")).where("kind = 'id'"),
+        cached_ids(load(spark, data_dir, "dedup_caches")),
         load_spread(spark, data_dir, "archive_lines"),
         load(spark, data_dir, "stored_posts"),
     )

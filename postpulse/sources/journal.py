@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postpulse.runtime import materialize, scratch
 from postpulse.sources import filesystem
 
 # How many appends pile up before a table is rewritten. Pending upserts slow every read; plain appends hardly do.
@@ -67,7 +68,8 @@ class Journal:
         """Rewrite the table as one snapshot, which no longer depends on ``initial``."""
         snapshot, appends = self._current()
         if appends or not snapshot:
-            self.replace(self.read())
+            with scratch(self.spark):
+                self.replace(self.read())
 
     def read(self) -> DataFrame:
         """The table as of now; later writes do not change the returned DataFrame."""
@@ -151,7 +153,8 @@ class KeyedTable(Journal):
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or replace ``rows``, which hold each key once. ``insert_only`` columns keep their value."""
         if self.compact_after and len(self._current()[1]) + 1 >= self.compact_after:
-            self.replace(self._combine(self.read(), rows), label)
+            with scratch(self.spark):
+                self.replace(self._combine(self.read(), rows), label)
         else:
             self.append(rows, label)
 
@@ -166,15 +169,15 @@ class KeyedTable(Journal):
         return self._scan(appends).groupBy(*self.keys).agg(*winners).selectExpr(*self.columns)
 
     def _combine(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        """The base is only ever filtered by the changed keys, so small changes do not shuffle it."""
+        """The replaced rows are found from the keys alone. If they are few, no whole row is shuffled."""
 
         def as_other(rows: DataFrame, *names: str) -> DataFrame:
             return rows.selectExpr(*(f"{name} AS _other_{name}" for name in names))
 
         same_key = F.expr(" AND ".join(f"{key} <=> _other_{key}" for key in self.keys))
-        changed_keys = as_other(changes, *self.keys)
+        overlap = base.join(as_other(changes, *self.keys), same_key, "left_semi")
+        replaced = materialize(as_other(overlap, *self.keys, *self.insert_only))
         if self.insert_only:
-            replaced = as_other(base.join(changed_keys, same_key, "left_semi"), *self.keys, *self.insert_only)
             first_values = {name: F.coalesce(f"_other_{name}", name) for name in self.insert_only}
             changes = changes.join(replaced, same_key, "left").withColumns(first_values)
-        return base.join(changed_keys, same_key, "left_anti").unionByName(changes.selectExpr(*self.columns))
+        return base.join(replaced, same_key, "left_anti").unionByName(changes.selectExpr(*self.columns))

@@ -68,6 +68,21 @@ def test_upserts_keep_insert_only_columns_through_compaction(spark, tmp_path):
     assert [Path(path).parent.name for path in reopened.superseded_paths()] == ["commit=0", "commit=1", "_commits"]
 
 
+def test_many_inserts_and_few_updates_shuffle_no_whole_row(spark, tmp_path, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "50k"})
+
+    def numbered(first, last, born):
+        return spark.range(first, last).selectExpr("sha1(string(id)) AS key", "int(id) AS value", f"{born} AS born")
+
+    keyed = KeyedTable(spark, str(tmp_path), ENTRIES, keys=["key"], insert_only=["born"])
+    keyed.replace(numbered(0, 20_000, born=0))
+    keyed.upsert(numbered(19_990, 40_000, born=1))
+    merged = keyed.read()
+    merged.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert tuples_of(merged.groupBy("born").count()) == [(0, 20_000), (1, 20_000)]
+
+
 def test_a_table_works_on_without_its_superseded_paths(spark, tmp_path):
     journal = Journal(spark, f"{tmp_path}/whole", ENTRIES, compact_after=3)
     for value in range(3):
