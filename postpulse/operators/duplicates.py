@@ -85,16 +85,15 @@ def accept(candidates: DataFrame, seen: DataFrame | None = None, task_rows: int
     share a key with them. That settles most data at once, but only one link of a chain of edits and
     copies, so when passes stop paying off the remaining chains are walked in order instead.
     """
-    candidates = candidates.drop("copies")
-    accepted = [candidates.where("id_key IS NULL AND content_hash IS NULL")]
-    undecided = candidates.where("id_key IS NOT NULL OR content_hash IS NOT NULL")
+    accepted, undecided = [], candidates.drop("copies")
     at_most, hot = count_with_hot_keys(undecided, *KEY_COLUMNS.values())
     if seen is not None:
         undecided = materialize(_without(undecided, _relevant(seen, undecided, at_most), hot))
 
     while True:
         accepted.append(materialize(_earliest_for_all_keys(undecided)))
-        undecided, before = _without(undecided, keys_of(accepted[-1]), hot), at_most
+        with_any_key = undecided.dropna("all", subset=list(KEY_COLUMNS.values()))
+        undecided, before = _without(with_any_key, keys_of(accepted[-1]), hot), at_most
         if at_most > task_rows:
             undecided = materialize(undecided)
             at_most = undecided.count()
