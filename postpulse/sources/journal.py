@@ -141,9 +141,9 @@ class Journal:
 class KeyedTable(Journal):
     """A table with one row per key, in which the latest write wins.
 
-    An upsert writes only its own rows, so its cost does not grow with the table, and reads lay the
-    pending upserts over the last snapshot. Every ``compact_after``-th upsert writes a new snapshot
-    instead; 1 suits a table that is loaded seldom and read often.
+    An upsert writes only its own rows, so its cost does not grow with the table. Reads lay the pending
+    upserts over the last snapshot, which takes one scan of its keys. Every ``compact_after``-th upsert
+    writes a new snapshot instead; 1 suits a table that is loaded seldom and read often.
     """
 
     keys: Sequence[str]
