@@ -24,7 +24,7 @@ _CACHED_WORDS = 700_000
 _LONGEST_CACHED_WORD = 48
 _WORDS_PER_CALL = 2_048
 # The first bytes of all white space characters in UTF-8, and of some others.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_SPACE_BEGINNINGS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 _IS_LETTER = np.isin(np.arange(256), [*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)])
 # Has every kind of place at which texts are cut, next to what tokenizers tend to treat specially.
 _PROBE = "It's a test,  isn't it.\nOf the U.S., 1,000.5 ...\n\nΟΔΟΣ. é ́a\t b \nend.' s, 字 \r\nx,y "
@@ -74,7 +74,8 @@ class Encoder:
         self._tokenizer = plain_tokenizer(content)
         self._known: dict[str, bytes] = {}
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = _PROBE + "".join(f"a  {token} b{token}.\n{token}" for token in added)
+        self._begins_word = ~np.isin(np.arange(256), [*_SPACE_BEGINNINGS, *(token.encode()[0] for token in added)])
+        probe = _PROBE + "".join(f"a  {token} b{token}.\n\n{token}" for token in added)
         self._by_word = True
         whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
         self._by_word = self._encode(pa.array([probe]))[0].tolist() == whole
@@ -91,7 +92,7 @@ class Encoder:
         is_cut[text_bounds] = True
         if self._by_word:
             gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-            is_cut[gaps[~_MAY_BEGIN_SPACE[data[gaps + 1]]]] = True
+            is_cut[gaps[self._begins_word[data[gaps + 1]] & ~is_cut[gaps + 1]]] = True
             before_marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
             is_cut[before_marks[_IS_LETTER[data[before_marks]]] + 1] = True
         cuts = np.flatnonzero(is_cut)
