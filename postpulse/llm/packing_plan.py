@@ -23,14 +23,20 @@ class Pattern(NamedTuple):
 
 
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that together hold ``counts[length]`` pieces of each length."""
+    """Patterns that together hold ``counts[length]`` pieces of each length.
+
+    In a small corpus, pairs and triples can use up short pieces that other gaps needed more. The rest is
+    therefore fitted after each size of combination, and the plan with the fewest sequences is taken.
+    """
     stock = _Stock(counts, capacity)
-    patterns = []
+    exact, plans = [], []
     for size in range(_MOST_COMPLEMENTS + 1):
         for length in sorted(counts, reverse=True):
             for complement in stock.complements(length, size):
-                patterns += stock.consume(length, *complement)
-    return patterns + best_fit(dict(enumerate(stock.counts.tolist())), capacity)
+                exact += stock.consume(length, *complement)
+        if size:
+            plans.append(exact + best_fit(dict(enumerate(stock.counts.tolist())), capacity))
+    return min(reversed(plans), key=lambda plan: sum(pattern.sequences for pattern in plan))
 
 
 def best_fit(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
