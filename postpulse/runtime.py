@@ -18,6 +18,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.parquet.pushdown.inFilterThreshold": "500",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -65,13 +66,14 @@ def save(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
 
     Later steps read only the columns they need, and Spark plans their joins by the table's real size.
     """
     folder = _scratch_folder.get()
-    return save(rows, f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(rows.sparkSession, "table"))
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(rows.sparkSession, "table")
+    return save(rows, path, *partition_by)
 
 
 @contextmanager

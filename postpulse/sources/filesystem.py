@@ -2,7 +2,8 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -26,10 +27,30 @@ def depth(spark: SparkSession, path: str) -> int:
     return filesystem.makeQualified(location).depth()
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, whose name must hold no comma; fails if it exists."""
+def uri(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with the scheme of its file system."""
     filesystem, location = _resolve(spark, path)
-    filesystem.create(location, False).close()
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
+def modified_millis(spark: SparkSession, file_uri: str) -> int:
+    """When a file was last written, in epoch milliseconds."""
+    filesystem, location = _resolve(spark, unquote(file_uri))
+    return filesystem.getFileStatus(location).getModificationTime()
+
+
+def create_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file, whose name must hold no comma; fails if it exists. An empty one is a marker."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def markers_in(spark: SparkSession, folder: str) -> list[str]:

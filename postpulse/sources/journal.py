@@ -5,8 +5,9 @@ markers, so they never see half a write, and a write whose label is already ther
 replayed batch changes nothing. No file is ever overwritten or deleted. A table has one writer.
 """
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -18,123 +19,175 @@ from pyspark.sql.types import StructType
 from postpulse.runtime import materialize, scratch
 from postpulse.sources import filesystem
 
-# How many appends pile up before a table is rewritten. Pending upserts slow every read; plain appends hardly do.
+# How many appends pile up before they are compacted. Pending upserts slow every read; plain appends hardly do.
 PENDING_UPSERTS = 64
 HISTORY_APPENDS = 256
+MARKERS_PER_FOLDER = 1_000
+
+# The parts of a snapshot: for each name, a folder below the table. Snapshots share the parts that did not change.
+Parts = dict[str, str]
 
 
 class Commit(NamedTuple):
-    """One finished write. A ``snapshot`` replaces all that came before it; an ``append`` adds to it."""
+    """One finished write. A ``snapshot`` lists all parts of the table; an ``append`` adds rows to the last one."""
 
     number: int
     kind: str
     attempt: str
     label: str
 
+    @property
+    def folder(self) -> str:
+        """Where below the table this write put its files."""
+        return f"commit={self.number}/attempt={self.attempt}"
+
 
 @dataclass
 class Journal:
     """An append-only table. Until its first snapshot, it starts from the rows of ``initial``.
 
-    If ``compact_after`` is set, that many appends in a row are followed by a new snapshot.
+    Every ``compact_after`` appends are merged into one part, ordered by ``sorted_by`` so that a filter on
+    those columns can skip most of it. Older parts are not rewritten.
     """
 
     spark: SparkSession
     path: str
     schema: str
     initial: DataFrame | None = None
-    compact_after: int | None = None
+    compact_after: int | None = HISTORY_APPENDS
+    sorted_by: Sequence[str] = ()
 
     @property
     def columns(self) -> list[str]:
         """The column names; a write keeps these columns of its rows and ignores any others."""
         return StructType.fromDDL(self.schema).names
 
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
+    def has(self, label: str | None) -> bool:
+        """Whether one of the recent writes has this label."""
         return any(commit.label == label for commit in self.commits())
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, unless ``label`` was written before."""
-        self._commit(rows, "append", label)
-        if self.compact_after and len(self._current()[1]) >= self.compact_after:
-            self.compact()
+        self._append(rows.selectExpr(*self.columns), label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table, unless ``label`` was written before."""
-        self._commit(rows, "snapshot", label)
+        self._snapshot(rows, {}, label)
 
     def compact(self) -> None:
-        """Rewrite the table as one snapshot, which no longer depends on ``initial``."""
-        snapshot, appends = self._current()
-        if appends or not snapshot:
+        """Take the pending appends into a new snapshot, which no longer depends on ``initial``."""
+        parts, appends = self._current()
+        if appends or parts is None:
             with scratch(self.spark):
-                self.replace(self.read())
+                changing = None if parts is None else self._changing(parts, appends)
+                kept = {name: folder for name, folder in (parts or {}).items() if name not in changing}
+                self._snapshot(self._read(changing, appends), kept)
 
     def read(self) -> DataFrame:
         """The table as of now; later writes do not change the returned DataFrame."""
-        snapshot, appends = self._current()
-        base = self._scan([snapshot]).drop("commit") if snapshot else self.initial
-        if not appends:
-            return self._empty() if base is None else base
-        pending = self._pending(appends)
-        return pending if base is None else self._combine(base, pending)
+        return self._read(*self._current())
 
     def last_append(self) -> DataFrame:
         """The rows of the most recent append alone."""
-        appends = [commit for commit in self.commits() if commit.kind == "append"]
-        return self._scan(appends[-1:]).drop("commit") if appends else self._empty()
+        return self._scan([commit.folder for commit in self.commits() if commit.kind == "append"][-1:]).drop("commit")
 
     def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        markers = (name.split(".", 3) for name in filesystem.markers_in(self.spark, f"{self.path}/_commits"))
-        return [Commit(int(number), kind, attempt, unquote(label)) for number, kind, attempt, label in markers]
+        """The recent writes, oldest first: at least the last snapshot, the write before it and all after it."""
+        commits = []
+        for folder in reversed(filesystem.markers_in(self.spark, f"{self.path}/_commits")):
+            names = (name.split(".", 3) for name in filesystem.markers_in(self.spark, f"{self.path}/_commits/{folder}"))
+            commits[:0] = (Commit(int(number), kind, attempt, unquote(label)) for number, kind, attempt, label in names)
+            if any(commit.kind == "snapshot" for commit in commits[1:]):
+                break
+        return commits
 
     def superseded_paths(self) -> list[str]:
-        """Folders and markers that neither a new reader nor a restarted writer needs.
+        """Folders that neither a new reader nor a restarted writer needs.
 
         The table deletes nothing itself; its owner's retention job may, once older readers have finished.
         """
-        snapshot, _ = self._current()
-        older = [commit for commit in self.commits() if snapshot and commit.number < snapshot.number]
-        return [*map(self._folder, older), *map(self._marker, older[:-1])]
-
-    def _current(self) -> tuple[Commit | None, list[Commit]]:
-        """The last snapshot, if there is one, and the appends after it."""
+        commits = self.commits()
+        parts, appends = self._current()
+        last_append = [commit for commit in commits if commit.kind == "append"][-1:]
+        needed = {*(parts or {}).values(), *(commit.folder for commit in appends + last_append)}
+        needed |= {_marker_folder(number) for commit in commits for number in (commit.number, commit.number + 1)}
+        needed |= {_parts_file(commit.folder) for commit in commits[-len(appends) - 1 :]}
+        needed.add(f"commit={commits[-1].number + 1 if commits else 0}")
+
+        def unneeded(folder: str) -> list[str]:
+            paths = (folder + name for name in filesystem.markers_in(self.spark, f"{self.path}/{folder}"))
+            return [
+                found
+                for path in paths
+                if path not in needed and not path.endswith("_SUCCESS")
+                for found in (unneeded(f"{path}/") if any(one.startswith(f"{path}/") for one in needed) else [path])
+            ]
+
+        found = [f"{self.path}/{path}" for path in unneeded("")]
+        return found if self.commits() == commits else self.superseded_paths()
+
+    def _current(self) -> tuple[Parts | None, list[Commit]]:
+        """The parts of the last snapshot, if there is one, and the appends after it."""
         commits = self.commits()
         snapshot = next((commit for commit in reversed(commits) if commit.kind == "snapshot"), None)
-        return snapshot, [commit for commit in commits if not snapshot or commit.number > snapshot.number]
+        if not snapshot:
+            return None, commits
+        parts = json.loads(filesystem.read_note(self.spark, f"{self.path}/{_parts_file(snapshot.folder)}"))
+        return parts, [commit for commit in commits if commit.number > snapshot.number]
+
+    def _read(self, parts: Parts | None, appends: Sequence[Commit]) -> DataFrame:
+        if parts is None and self.initial is None:
+            return self._pending(appends)
+        base = self.initial if parts is None else self._scan(list(parts.values())).drop("commit")
+        return self._overlay(base, appends) if appends else base
+
+    def _changing(self, parts: Parts, appends: Sequence[Commit]) -> Parts:
+        """The parts that a compaction has to rewrite."""
+        return {}
 
     def _pending(self, appends: Sequence[Commit]) -> DataFrame:
-        return self._scan(appends).drop("commit")
+        return self._scan([commit.folder for commit in appends]).drop("commit")
 
-    def _combine(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        return base.unionByName(changes)
+    def _overlay(self, base: DataFrame, appends: Sequence[Commit]) -> DataFrame:
+        return base.unionByName(self._pending(appends))
 
-    def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
+    def _write_parts(self, rows: DataFrame, folder: str) -> Parts:
+        if self.sorted_by:
+            rows = rows.orderBy(*self.sorted_by)
+        rows.write.parquet(f"{self.path}/{folder}")
+        return {folder: folder}
+
+    def _append(self, rows: DataFrame, label: str | None) -> None:
+        self._commit("append", label, lambda folder: rows.write.parquet(f"{self.path}/{folder}"))
+        if self.compact_after and len(self._current()[1]) >= self.compact_after:
+            self.compact()
+
+    def _snapshot(self, rows: DataFrame, kept: Parts, label: str | None = None) -> None:
+        def write(folder: str) -> None:
+            parts = kept | self._write_parts(rows.selectExpr(*self.columns), folder)
+            filesystem.create_note(self.spark, f"{self.path}/{_parts_file(folder)}", json.dumps(parts))
+
+        self._commit("snapshot", label, write)
+
+    def _commit(self, kind: str, label: str | None, write: Callable[[str], None]) -> None:
         earlier = self.commits()
         if any(commit.label == label for commit in earlier):
             return
         attempt = uuid.uuid4().hex
         commit = Commit(earlier[-1].number + 1 if earlier else 0, kind, attempt, label or attempt)
-        rows.selectExpr(*self.columns).write.parquet(self._folder(commit))
+        write(commit.folder)
         if self.commits()[-1:] != earlier[-1:]:
             raise RuntimeError(f"Another job wrote to {self.path} at the same time.")
-        filesystem.create_marker(self.spark, self._marker(commit))
-
-    def _marker(self, commit: Commit) -> str:
-        name = f"{commit.number:010d}.{commit.kind}.{commit.attempt}.{quote(commit.label, safe='')}"
-        return f"{self.path}/_commits/{name}"
-
-    def _folder(self, commit: Commit) -> str:
-        return f"{self.path}/commit={commit.number}/attempt={commit.attempt}"
-
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, commit BIGINT, attempt STRING")
-        return reader.option("basePath", self.path).parquet(*map(self._folder, commits)).drop("attempt")
+        marker = f"{commit.number:010d}.{kind}.{attempt}.{quote(commit.label, safe='')}"
+        filesystem.create_note(self.spark, f"{self.path}/{_marker_folder(commit.number)}/{marker}")
 
-    def _empty(self) -> DataFrame:
-        return self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{self.schema}>>))").limit(0)
+    def _scan(self, folders: Sequence[str], schema: str | None = None) -> DataFrame:
+        """The rows in some folders, each with the number of the ``commit`` that wrote it."""
+        stored = StructType.fromDDL(f"{schema or self.schema}, commit BIGINT")
+        if not folders:
+            return self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<{stored.simpleString()}>))").limit(0)
+        reader = self.spark.read.schema(stored).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(*stored.names)
 
 
 @dataclass(kw_only=True)
@@ -142,8 +195,7 @@ class KeyedTable(Journal):
     """A table with one row per key, in which the latest write wins.
 
     An upsert writes only its own rows, so its cost does not grow with the table. Reads lay the pending
-    upserts over the last snapshot, which takes one scan of its keys. Every ``compact_after``-th upsert
-    writes a new snapshot instead; 1 suits a table that is loaded seldom and read often.
+    upserts over the last snapshot, which takes one scan of its keys. A compaction rewrites the whole table.
     """
 
     keys: Sequence[str]
@@ -158,15 +210,22 @@ class KeyedTable(Journal):
         else:
             self.append(rows, label)
 
+    def _changing(self, parts: Parts, appends: Sequence[Commit]) -> Parts:
+        return parts
+
     def _pending(self, appends: Sequence[Commit]) -> DataFrame:
-        if len(appends) == 1:
+        if len(appends) <= 1:
             return super()._pending(appends)
         winners = (
             F.expr(f"{'min_by' if name in self.insert_only else 'max_by'}({name}, commit) AS {name}")
             for name in self.columns
             if name not in self.keys
         )
-        return self._scan(appends).groupBy(*self.keys).agg(*winners).selectExpr(*self.columns)
+        rows = self._scan([commit.folder for commit in appends])
+        return rows.groupBy(*self.keys).agg(*winners).selectExpr(*self.columns)
+
+    def _overlay(self, base: DataFrame, appends: Sequence[Commit]) -> DataFrame:
+        return self._combine(base, self._pending(appends))
 
     def _combine(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         """The replaced rows are found from the keys alone. If they are few, no whole row is shuffled."""
@@ -181,3 +240,11 @@ class KeyedTable(Journal):
             first_values = {name: F.coalesce(f"_other_{name}", name) for name in self.insert_only}
             changes = changes.join(replaced, same_key, "left").withColumns(first_values)
         return base.join(replaced, same_key, "left_anti").unionByName(changes.selectExpr(*self.columns))
+
+
+def _marker_folder(number: int) -> str:
+    return f"_commits/{number // MARKERS_PER_FOLDER:07d}"
+
+
+def _parts_file(folder: str) -> str:
+    return f"{folder}/_parts.json"

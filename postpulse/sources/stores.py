@@ -1,14 +1,84 @@
 """The two long-lived tables of the pipeline: the posts and the keys seen so far."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse import schemas
-from postpulse.sources.journal import HISTORY_APPENDS, Journal, KeyedTable
+from postpulse.functions.times import utc_date
+from postpulse.runtime import materialize, scratch
+from postpulse.sources import filesystem
+from postpulse.sources.journal import Commit, Journal, KeyedTable, Parts
+
+# The most bytes of post ids that are sent to every executor, so that whole posts need no shuffle.
+BROADCAST_ID_BYTES = 16 << 20
+# The folders for posts without a time, which sort first, and for times beyond the four-digit years.
+_FIRST_DAY, _LAST_DAY = "0001-01-01", "9999-12-31"
+
+
+class PostsTable(KeyedTable):
+    """The posts, in one folder per UTC day of ``created_at``. A post never moves to another day.
+
+    An upsert looks up the days of its own posts, from the ids and times alone. Compaction then rewrites only
+    the days that have changed, and a reader of some days needs no others.
+    """
+
+    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+        """Insert or replace ``rows``, which hold each id once. A replaced post keeps its ``created_at``."""
+        parts, appends = self._current()
+        if parts is None and self.compact_after and len(appends) + 1 >= self.compact_after:
+            super().upsert(rows, label)
+        elif not self.has(label):
+            with scratch(self.spark):
+                known = materialize(self._times_of(rows).withColumnRenamed("created_at", "stored_at"))
+                dated = rows.join(known.withColumn("replaces", F.lit(True)), "post_id", "left")
+                first_time = F.expr("if(replaces, stored_at, created_at)")
+                self._append(dated.withColumn("created_at", first_time).select(*self.columns, "replaces"), label)
+
+    def delete(self, posts: DataFrame) -> None:
+        """Take out the posts with these values of ``post_id``. Only the days that have one are rewritten."""
+        self.compact()
+        parts, _ = self._current()
+        if changing := _days_of(self._times_of(posts), parts):
+            kept = {day: folder for day, folder in parts.items() if day not in changing}
+            self._snapshot(_without(self._read(changing, []), posts), kept)
+
+    def outermost(self, size: int, sort_orders: Sequence[str] = ("desc",)) -> DataFrame:
+        """A part of one state of the table that has its ``size`` newest (``desc``) or oldest (``asc``) posts."""
+        parts, appends = self._current()
+        wanted = None if parts is None else {}
+        for order in sort_orders if parts else ():
+            days, taken = sorted(parts, reverse=order == "desc"), 1
+            while taken < len(days) and self._scan([parts[day] for day in days[:taken]]).count() < size:
+                taken *= 2
+            wanted |= {day: parts[day] for day in days[:taken]}
+        return self._read(wanted, appends)
+
+    def _times_of(self, posts: DataFrame) -> DataFrame:
+        """The stored ``created_at`` of some posts. Ids rise with time, so their range rules out most old files."""
+        ids = posts.select("post_id")
+        lowest, highest = ids.agg(F.min("post_id"), F.max("post_id")).first()
+        stored = self.read().select("post_id", "created_at").where(F.col("post_id").between(lowest, highest))
+        return stored.join(ids, "post_id", "left_semi")
 
+    def _changing(self, parts: Parts, appends: Sequence[Commit]) -> Parts:
+        return _days_of(self._scan([commit.folder for commit in appends]), parts)
 
-def posts_table(spark: SparkSession, path: str, initial: DataFrame | None = None, **options) -> KeyedTable:
-    """The posts, keyed by ``post_id``. An updated post keeps the ``created_at`` of its first insert."""
-    return KeyedTable(spark, path, schemas.POSTS, initial, keys=["post_id"], insert_only=["created_at"], **options)
+    def _overlay(self, base: DataFrame, appends: Sequence[Commit]) -> DataFrame:
+        written = self._scan([commit.folder for commit in appends], "post_id STRING, replaces BOOLEAN")
+        return _without(base, written.where("replaces")).unionByName(self._pending(appends))
+
+    def _write_parts(self, rows: DataFrame, folder: str) -> Parts:
+        filed = rows.withColumn("day", _day()).hint("rebalance", "day")
+        filed.write.partitionBy("day").parquet(f"{self.path}/{folder}")
+        names = filesystem.markers_in(self.spark, f"{self.path}/{folder}")
+        return {name.removeprefix("day="): f"{folder}/{name}" for name in names if name.startswith("day=")}
+
+
+def posts_table(spark: SparkSession, path: str, initial: DataFrame | None = None, **options) -> PostsTable:
+    """The posts at a path. ``compact_after=1`` suits a table that is loaded seldom and read often."""
+    return PostsTable(spark, path, schemas.POSTS, initial, keys=["post_id"], insert_only=["created_at"], **options)
 
 
 def seen_keys_table(spark: SparkSession, path: str, imported: DataFrame | None = None) -> Journal:
@@ -16,7 +86,22 @@ def seen_keys_table(spark: SparkSession, path: str, imported: DataFrame | None =
 
     ``imported`` keys, which must be distinct, are copied in when the table is new.
     """
-    table = Journal(spark, path, schemas.SEEN_KEYS, compact_after=HISTORY_APPENDS)
+    table = Journal(spark, path, schemas.SEEN_KEYS, sorted_by=["seen_key"])
     if imported is not None and not table.commits():
         table.append(imported)
     return table
+
+
+def _day() -> Column:
+    earliest, latest = (F.lit(day).cast("date") for day in (_FIRST_DAY, _LAST_DAY))
+    return F.least(F.greatest(utc_date("created_at"), earliest), latest).cast("string")
+
+
+def _days_of(posts: DataFrame, parts: Parts) -> Parts:
+    return {day: parts[day] for (day,) in posts.select(_day()).distinct().collect() if day in parts}
+
+
+def _without(posts: DataFrame, others: DataFrame) -> DataFrame:
+    ids = others.select("post_id")
+    id_bytes = ids.selectExpr("coalesce(sum(8 + octet_length(post_id)), 0)").first()[0]
+    return posts.join(F.broadcast(ids) if id_bytes <= BROADCAST_ID_BYTES else ids, "post_id", "left_anti")
