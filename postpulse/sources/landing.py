@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse import schemas
+from postpulse.sources.text_files import file_bytes, follow_files, relative_path
 
 # Microseconds survive, and a damaged file stops the job instead of turning into nulls.
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC", "mode": "FAILFAST"}
@@ -20,9 +21,12 @@ def read_submissions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def follow_submissions(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The poll results of a folder as a stream, oldest file first. ``options`` go to Spark's file source."""
-    reader = spark.readStream.schema(schemas.SUBMISSIONS).options(**_JSON_OPTIONS, **options)
-    return reader.json(folder, recursiveFileLookup=True)
+    """The poll results of a folder as a stream, oldest file first, with ``file_path`` and ``file_bytes``.
+
+    ``options`` go to Spark's file source.
+    """
+    polls = follow_files(spark, **_JSON_OPTIONS, **options).schema(schemas.SUBMISSIONS).json(folder)
+    return polls.select("*", relative_path(spark, folder), file_bytes())
 
 
 def read_key_caches(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,18 @@
 """Folders of text files, such as archives and logs, as tables of lines and of files."""
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from postpulse.operators.running import OrderedGroups, total
 from postpulse.sources import filesystem
 
 # Only a line feed ends a line, so that every other character stays part of it.
 _TEXT_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
+# Left to itself, a file stream silently skips files that are a week older than the newest one.
+_ANY_AGE = "3650000d"
 
 
 def read_text(spark: SparkSession, root: str, pattern: str, folders: list[str] | None = None) -> DataFrame:
@@ -19,12 +24,18 @@ def read_text(spark: SparkSession, root: str, pattern: str, folders: list[str] |
     return _located(lines, root)
 
 
+def follow_files(spark: SparkSession, **options: str) -> DataStreamReader:
+    """A reader for the files that appear anywhere under a folder, whatever their age."""
+    return spark.readStream.options(maxFileAge=_ANY_AGE, recursiveFileLookup=True).options(**options)
+
+
 def follow_text(spark: SparkSession, root: str, pattern: str, **options: str) -> DataFrame:
-    """The same rows as a stream. ``options`` go to Spark's file source.
+    """The rows of ``read_text`` as a stream, with ``file_bytes``. ``options`` go to Spark's file source.
 
     A file is read once, so it must be complete when it appears.
     """
-    return _located(spark.readStream.options(**options).text(root, pathGlobFilter=pattern, **_TEXT_OPTIONS), root)
+    lines = follow_files(spark, **options).text(root, pathGlobFilter=pattern, **_TEXT_OPTIONS)
+    return _located(lines, root, file_bytes())
 
 
 def number_lines(located: DataFrame) -> DataFrame:
@@ -39,29 +50,46 @@ def number_lines(located: DataFrame) -> DataFrame:
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """``file_path``, ``size_bytes`` and ``modified_at`` of the non-empty files, without opening them."""
-    return spark.read.load(root, "binaryFile", recursiveFileLookup=True).select(
-        _relative_path(spark, root).alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
+    """``file_path``, ``size_bytes``, ``modified_at`` and ``uri`` of all files, without opening them.
+
+    A scan has no row for an empty file, so those are taken from the listing behind it.
+    """
+    files = spark.read.load([root] if filesystem.exists(spark, root) else [], "binaryFile", recursiveFileLookup=True)
+    found = files.selectExpr("length AS size_bytes", "modificationTime AS modified_at", "_metadata.file_path AS uri")
+    listed = files.inputFiles()
+    if len(listed) > found.count():
+        filled = {_uri_path(uri) for (uri,) in found.select("uri").collect()}
+        times = [(filesystem.modified_millis(spark, uri), uri) for uri in listed if _uri_path(uri) not in filled]
+        empty = spark.createDataFrame(times, "millis BIGINT, uri STRING")
+        found = found.union(empty.selectExpr("0L", "timestamp_millis(millis)", "uri"))
+    return found.select(relative_path(spark, root, "uri"), "*")
+
+
+def file_bytes() -> Column:
+    """The size of the file that a row is read from."""
+    return F.col("_metadata.file_size").alias("file_bytes")
 
 
-def _located(lines: DataFrame, root: str) -> DataFrame:
+def _located(lines: DataFrame, root: str, *more: Column) -> DataFrame:
     return lines.select(
-        _relative_path(lines.sparkSession, root).alias("file_path"),
+        relative_path(lines.sparkSession, root),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
+        *more,
     )
 
 
-def _relative_path(spark: SparkSession, root: str) -> Column:
+def relative_path(spark: SparkSession, root: str, uri: str = "_metadata.file_path") -> Column:
     """A file's path below ``root``, with partition folders such as ``year=2025`` reduced to their value."""
     up_to_root = rf"\A[^/]*(?://[^/]*)?+(?:/[^/]+){{{filesystem.depth(spark, root)}}}/"
-    path = _unescape(F.regexp_replace("_metadata.file_path", up_to_root, ""))
+    path = _unescape(F.regexp_replace(uri, up_to_root, ""))
     values = _unescape(F.regexp_replace(path, r"(?<![^/])[a-z]+=(?:__HIVE_DEFAULT_PARTITION__/)?", ""))
-    return F.when(path.rlike(r"\A[a-z]+="), values).otherwise(path)
+    return F.when(path.rlike(r"\A[a-z]+="), values).otherwise(path).alias("file_path")
 
 
 def _unescape(path: Column) -> Column:
     return F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def _uri_path(uri: str) -> str:
+    return unquote(urlsplit(uri).path)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.runtime import scratch
+from postpulse.streaming.ledger import FileLedger
 
 # State never expires here, so it belongs on the executors' disks and not in their heap.
 STATE_SETTINGS = {
@@ -24,18 +25,23 @@ def for_each_batch(
     checkpoint: str,
     interval: str | None = None,
     output_mode: str = "append",
+    ledger: FileLedger | None = None,
 ) -> StreamingQuery:
     """Start a query that calls ``handle(batch, label)`` and keeps its progress in ``checkpoint``.
 
     The query runs every ``interval`` or, without one, stops when it has caught up. A replayed batch
     has the same label as before. The label includes the query's id, so a query that is started anew
     is never mistaken for a replay of an older one. What a batch materialises is removed after it.
+    A ``ledger`` records the files of each batch.
     """
     query_id = Future()
 
     def handle_batch(batch: DataFrame, number: int) -> None:
+        label = f"{query_id.result()}-{number}"
         with scratch(stream.sparkSession):
-            handle(batch, f"{query_id.result()}-{number}")
+            handle(batch, label)
+        if ledger:
+            ledger.record(batch, label)
 
     writer = (
         stream.writeStream.foreachBatch(handle_batch)

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.sources import filesystem
+from postpulse.sources.text_files import follow_files
 
 DELIVERIES = 3
 _SAMPLE_ROWS = 1_000
@@ -21,8 +22,7 @@ def deliveries(
     Files are Parquet, or plain text if a ``text_column`` is named.
     """
     spark, waiting, inbox = rows.sparkSession, f"{folder}/waiting", f"{folder}/inbox"
-    passed = ((F.col(order) >= bound).cast("int") for bound in _bounds(rows.select(order), count))
-    numbered = rows.withColumn("delivery", sum(passed, F.lit(0)))
+    numbered = rows.withColumn("delivery", _range_number(rows, order, count))
     if text_column:
         numbered.select(text_column, "delivery").write.partitionBy("delivery").text(waiting)
     else:
@@ -42,10 +42,20 @@ def replay(
     The query is stopped after each delivery and resumed from its checkpoint for the next.
     """
     for inbox in deliveries(rows, order, folder, count):
-        stream = rows.sparkSession.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+        stream = follow_files(rows.sparkSession).schema(rows.schema).parquet(inbox)
         start(stream, f"{folder}/checkpoint").awaitTermination()
 
 
+def in_ranges(rows: DataFrame, order: str, count: int = DELIVERIES) -> list[DataFrame]:
+    """All rows in ``count`` ascending ranges of ``order``, for a writer that takes batches directly."""
+    number = _range_number(rows, order, count)
+    return [rows.where(number == wanted) for wanted in range(count)]
+
+
+def _range_number(rows: DataFrame, order: str, count: int) -> Column:
+    return sum(((F.col(order) >= bound).cast("int") for bound in _bounds(rows.select(order), count)), F.lit(0))
+
+
 def _bounds(values: DataFrame, count: int) -> set:
     """Where to cut a column into ``count`` ranges. A sample places the cuts; it selects no rows."""
     share = min(1.0, _SAMPLE_ROWS / max(values.count(), 1))

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from postpulse import runtime, schemas
+from postpulse.operators import dashboard
 from postpulse.operators.events import whole_event_json
 from postpulse.sources import text_files
 from postpulse.sources.archive import Archive
 from postpulse.sources.database import PostsDatabase, embedded_url
 from postpulse.sources.journal import Journal, KeyedTable
+from postpulse.sources.stores import posts_table
 from postpulse.sources.topic import Topic
 from tests.support.compare import tuples_of
 from tests.support.rows import NOON, after, table
@@ -65,7 +67,7 @@ def test_upserts_keep_insert_only_columns_through_compaction(spark, tmp_path):
     reopened = KeyedTable(spark, str(tmp_path), ENTRIES, **options)
     assert tuples_of(reopened.read()) == [(None, 3, 1), ("a", None, 0), ("b", 0, 0), ("c", 4, 3)]
     assert [commit.kind for commit in reopened.commits()] == ["append", "append", "snapshot", "append"]
-    assert [Path(path).parent.name for path in reopened.superseded_paths()] == ["commit=0", "commit=1", "_commits"]
+    assert [Path(path).name for path in reopened.superseded_paths()] == ["commit=0", "commit=1"]
 
 
 def test_many_inserts_and_few_updates_shuffle_no_whole_row(spark, tmp_path, configure, capsys):
@@ -83,7 +85,8 @@ def test_many_inserts_and_few_updates_shuffle_no_whole_row(spark, tmp_path, conf
     assert tuples_of(merged.groupBy("born").count()) == [(0, 20_000), (1, 20_000)]
 
 
-def test_a_table_works_on_without_its_superseded_paths(spark, tmp_path):
+def test_a_table_works_on_without_its_superseded_paths(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("postpulse.sources.journal.MARKERS_PER_FOLDER", 2)
     journal = Journal(spark, f"{tmp_path}/whole", ENTRIES, compact_after=3)
     for value in range(3):
         journal.append(entries(spark, ("a", value, 0)), f"batch {value}")
@@ -99,6 +102,62 @@ def test_a_table_works_on_without_its_superseded_paths(spark, tmp_path):
     assert [commit.number for commit in trimmed.commits()] == [2, 3, 4]
 
 
+def test_compaction_sorts_the_recent_appends_and_leaves_older_parts_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("postpulse.sources.journal.MARKERS_PER_FOLDER", 3)
+    journal, files = Journal(spark, str(tmp_path), ENTRIES, compact_after=2, sorted_by=["key"]), []
+    for key in "dcba":
+        journal.append(entries(spark, (key, 0, 0)))
+        files.append(set(journal.read().inputFiles()))
+    assert files[1] < files[3]
+    assert [row.key for row in spark.read.parquet(*files[3] - files[1]).collect()] == ["a", "b"]
+    assert [commit.number for commit in journal.commits()] == [3, 4, 5] and journal.read().count() == 4
+
+
+@pytest.fixture
+def week_of_posts(spark, tmp_path):
+    rows = [{"post_id": f"{day}{twin}", "created_at": after(day * 86_400)} for day in range(7) for twin in "ab"]
+    posts = posts_table(spark, str(tmp_path), table(spark, schemas.POSTS, rows, emotion_label="joy"))
+    posts.compact()
+    return posts
+
+
+def days_in(files):
+    return {Path(file).parent.name.removeprefix("day=2025-01-") for file in files if "day=" in file}
+
+
+def test_an_upsert_and_a_delete_rewrite_only_the_days_that_they_touch(spark, week_of_posts):
+    before = set(week_of_posts.read().inputFiles())
+    changes = table(spark, schemas.POSTS, [{"post_id": "1a"}, {"post_id": "new"}], created_at=after(8 * 86_400))
+    week_of_posts.upsert(changes)
+    week_of_posts.upsert(changes.withColumns({"text": F.lit("again"), "created_at": F.lit(after(9 * 86_400))}))
+    pending = tuples_of(week_of_posts.read())
+    week_of_posts.compact()
+    assert tuples_of(week_of_posts.read()) == pending and len(pending) == 15
+    updated = week_of_posts.read().where("text = 'again'").select("post_id", "created_at")
+    assert tuples_of(updated) == [("1a", after(86_400)), ("new", after(8 * 86_400))]
+    assert days_in(before ^ set(week_of_posts.read().inputFiles())) == {"02", "09"}
+
+    week_of_posts.delete(table(spark, schemas.POSTS, [{"post_id": name} for name in ("4a", "4b", "5a", "absent")]))
+    assert days_in(before - set(week_of_posts.read().inputFiles())) == {"02", "05", "06"}
+    assert days_in(f"{path}/file" for path in week_of_posts.superseded_paths()) == {"02", "05", "06"}
+    assert week_of_posts.read().count() == 12
+
+
+@pytest.mark.parametrize(("order", "days"), [("desc", {"06", "07"}), ("asc", {"01", "02"})])
+def test_a_refresh_reads_only_the_days_that_it_needs(spark, week_of_posts, order, days):
+    changes = [{"post_id": name, "emotion_label": "fear"} for name in ("0a", "3a", "6a", "new")]
+    week_of_posts.upsert(table(spark, schemas.POSTS, changes, created_at=after(8 * 86_400)))
+    needed = week_of_posts.outermost(3, [order])
+    assert days_in(needed.inputFiles()) == days
+    assert tuples_of(dashboard.panels(needed, 3, order)) == tuples_of(dashboard.panels(week_of_posts.read(), 3, order))
+
+
+def test_empty_files_are_listed(spark, tmp_path):
+    root = write_files(tmp_path / "my archive", {"a b/é%.jsonl": "", "a b/ü.jsonl": "{}\n"})
+    listed = text_files.list_files(spark, root).selectExpr("file_path", "size_bytes", "year(modified_at) > 2000")
+    assert tuples_of(listed) == [("a b/é%.jsonl", 0, True), ("a b/ü.jsonl", 3, True)]
+
+
 def test_the_archive_files_by_write_time_and_spells_everything_out(spark, tmp_path):
     archive = Archive(spark, str(tmp_path), "hour")
     event = {"text": "café\n日本", "event_ts": NOON, "ingest_ts": after(12 * 3_600 + 60)}
