@@ -1,6 +1,6 @@
 """An own emotion classifier, learned from the labels that the outside model left in the posts table.
 
-It is naive Bayes over the words a text contains. Those labels are noisy, which counting tolerates
+It is naive Bayes over the hashed words of a text. Those labels are noisy, which counting tolerates
 well, and training takes two passes over the data however large it is.
 """
 
@@ -9,18 +9,18 @@ from typing import Self
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer
+from pyspark.ml.feature import IndexToString, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.expressions import filled, once, sql_strings
+from postpulse.models.features import hashed_features
 from postpulse.models.scoring import prediction_from
 from postpulse.operators.posts import with_known_label
 from postpulse.runtime import in_few_tasks
 from postpulse.schemas import CLASSES, UNKNOWN
 
-VOCABULARY_SIZE = 1 << 18
 SMOOTHING = 0.5
 # A word, a single symbol such as an emoji, or the end of the text, so that no text is without tokens.
 _TOKEN = r"[\p{L}\p{M}\p{N}]+|\p{So}|\z"
@@ -46,7 +46,7 @@ class EmotionClassifier:
             return cls(PipelineModel([]))
         stages = [
             RegexTokenizer(inputCol="_text", outputCol="_words", pattern=_TOKEN, gaps=False, minTokenLength=0),
-            CountVectorizer(inputCol="_words", outputCol="_features", binary=True, vocabSize=VOCABULARY_SIZE),
+            *hashed_features("_words", "_features", binary=True),
             NaiveBayes(
                 featuresCol="_features",
                 labelCol="_class_no",

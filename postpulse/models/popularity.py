@@ -8,16 +8,15 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.models.features import hashed_features
 from postpulse.runtime import materialize
 
 # Every trait starts with this many imagined posts without any effect, which tames the rare ones.
 PRIOR_POSTS = 2.0
-MAX_TRAITS = 1 << 20
 
 
 def log_score() -> Column:
@@ -43,7 +42,7 @@ class PopularityModel:
         if not examples:
             return cls(PipelineModel([]))
         stages = [
-            CountVectorizer(inputCol="_traits", outputCol="_features", vocabSize=MAX_TRAITS),
+            *hashed_features("_traits", "_features"),
             LinearRegression(
                 featuresCol="_features",
                 labelCol="_actual",

@@ -3,13 +3,16 @@
 import math
 import random
 from collections import Counter
+from itertools import product
 from statistics import fmean
 
 import pytest
+from pyspark.ml import Pipeline
 
 from postpulse import schemas
 from postpulse.models import moods, topics
 from postpulse.models.classifier import EmotionClassifier
+from postpulse.models.features import hashed_features
 from postpulse.models.popularity import PopularityModel
 from postpulse.plans.learning import jobs
 from postpulse.sources.tables import load
@@ -174,3 +177,19 @@ def test_planted_themes_are_found(spark):
     ]
     assigned = rows_of(topics.with_topics(table(spark, "subreddit STRING, text STRING", posts), topics=3))
     assert fmean(set(row["leading_terms"].split()) <= set(themes[row["subreddit"]]) for row in assigned) > 0.95
+
+
+def test_a_theme_is_found_behind_tens_of_thousands_of_more_concentrated_terms(spark):
+    # Made-up posts: one subreddit with 28,561 words of its own, and a small one whose words rank below them all.
+    jargon = " ".join("zz" + "".join(letters) for letters in product("abcdefghijklm", repeat=4))
+    posts = [{"subreddit": "large", "text": jargon}] * 6 + [{"subreddit": "quiet", "text": ""}] * 300
+    posts += [{"subreddit": "small", "text": "oven dough yeast"}] * 12
+    assigned = topics.with_topics(table(spark, "subreddit STRING, text STRING", posts), topics=2)
+    (leading,) = {row["leading_terms"] for row in rows_of(assigned.where("subreddit = 'small'"))}
+    assert leading.startswith("dough oven yeast")
+
+
+def test_no_term_is_dropped_when_there_are_more_terms_than_buckets(spark):
+    rows = spark.range(500).selectExpr("array(string(id)) AS terms")
+    vectors = Pipeline(stages=hashed_features("terms", "features", buckets=16)).fit(rows).transform(rows)
+    assert {(row.features.size, row.features.numNonzeros()) for row in vectors.collect()} == {(16, 1)}
