@@ -12,19 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.expressions import filled, once, sql_strings
-from postpulse.models.scoring import prediction_from
-from postpulse.operators.groups import lookup
-from postpulse.schemas import CLASSES, EMOTIONS, UNKNOWN
+from postpulse.models.outside import ModelScorer
+from postpulse.models.scoring import Scorer, prediction_from
+from postpulse.operators.groups import hot_keys, lookup
+from postpulse.runtime import materialize
+from postpulse.schemas import CLASSES, EMOTIONS, PREDICTION, UNKNOWN
 
 # The longest lexicon that is compiled into the query; a longer one is joined.
 INLINE_ENTRIES = 10_000
+# The largest joined lexicon that is sent to every executor, in bytes.
+BROADCAST_BYTES = 64 << 20
 
 
 class LexiconScorer:
     """Scores with a table of ``word`` and ``emotion``, entirely inside the JVM."""
 
     def __init__(self, lexicon: DataFrame, inline_entries: int = INLINE_ENTRIES):
-        self._entries = lexicon.where(filled("word") & F.col("emotion").isin(*EMOTIONS)).select("word", "emotion")
+        usable = lexicon.where(filled("word") & F.col("emotion").isin(*EMOTIONS))
+        self._entries = usable.select("word", "emotion").distinct()
         entries = self._entries.take(inline_entries + 1)
         self.words: dict[str, frozenset[str]] | None = None
         if len(entries) <= inline_entries:
@@ -44,6 +49,17 @@ class LexiconScorer:
             raise ValueError("This lexicon is too long to be sent to every task as a model.")
         return WordListModel(self.words, max_length)
 
+    def as_stand_in(self, max_length: int) -> Scorer:
+        """A scorer that fails as an outside model would: on null texts, and on those over ``max_length``.
+
+        A lexicon that is too long for ``as_model`` gives the same answers through its join.
+        """
+        if self.words is not None:
+            return ModelScorer(self.as_model(max_length))
+        failure = F.expr(f"CAST(struct(NULL, NULL, NULL, 'the text is missing or too long') AS {PREDICTION})")
+        answer = F.when(F.length("text") <= max_length, F.col("emotion_prediction")).otherwise(failure)
+        return lambda rows: self(rows).withColumn("emotion_prediction", answer)
+
     def _hits_in_place(self, rows: DataFrame) -> DataFrame:
         """No shuffle: one set lookup per word, then a count over the few words that are listed."""
         listed = sql_strings(sorted(frozenset().union(*self.words.values())))
@@ -55,16 +71,21 @@ class LexiconScorer:
         return rows.withColumn("_hits", once(F.expr(f"transform(array({found}), found -> struct({counts}))[0]")))
 
     def _hits_by_join(self, rows: DataFrame) -> DataFrame:
-        """Each distinct text is split and joined to the lexicon once."""
-        keyed = rows.withColumn("_text_key", F.sha2("text", 256))
-        words = keyed.select("_text_key", "text").distinct().withColumn("word", F.explode(F.split("text", " ")))
+        """Rows are stored once and numbered, so no text is a join key. Rows without a text enter no join."""
+        numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+        words = numbered.select("_row", F.explode(F.split("text", " ")).alias("word"))
         counts = ", ".join(f"count_if(emotion = '{name}') AS {name}" for name in EMOTIONS)
-        per_word = self._entries.distinct().groupBy("word").agg(F.expr(f"struct({counts}) AS listed"))
+        per_word = materialize(self._entries.groupBy("word").agg(F.expr(f"struct({counts}) AS listed")))
+        if per_word.selectExpr("sum(80 + octet_length(word))").first()[0] <= BROADCAST_BYTES:
+            listed = words.join(F.broadcast(per_word), "word")
+        else:
+            listed = lookup(words, per_word, ["word"], hot=hot_keys(words, "word"))
         sums = ", ".join(f"sum(listed.{name}) AS {name}" for name in EMOTIONS)
-        hits = lookup(words, per_word, ["word"]).groupBy("_text_key").agg(F.expr(f"struct({sums}) AS _hits"))
+        hits = listed.groupBy("_row").agg(F.expr(f"struct({sums}) AS _hits"))
+        with_text = numbered.where("text IS NOT NULL").join(hits, "_row", "left")
+        counted = with_text.unionByName(numbered.where("text IS NULL"), allowMissingColumns=True)
         none = F.struct(*(F.lit(0).alias(name) for name in EMOTIONS))
-        counted = lookup(keyed, hits, ["_text_key"], "left")
-        return counted.withColumn("_hits", F.coalesce("_hits", none)).drop("_text_key")
+        return counted.withColumn("_hits", F.coalesce("_hits", none)).drop("_row")
 
 
 @dataclass(frozen=True)

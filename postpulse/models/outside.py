@@ -1,9 +1,11 @@
 """Scoring with a model that Spark does not own: a local Python callable or a hosted service."""
 
 import json
+import threading
+import time
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -27,7 +29,10 @@ _PREDICTION = pa.struct(
 
 @dataclass(frozen=True)
 class HostedModel:
-    """A model behind HTTP: one POST of ``{"text": ...}`` per call, which is not retried."""
+    """A model behind HTTP: one POST of ``{"text": ...}`` per call, which is not retried.
+
+    ``timeout_sec`` limits the whole call. A socket's own timeout would start again with every byte.
+    """
 
     url: str
     timeout_sec: float = 10
@@ -38,10 +43,25 @@ class HostedModel:
             raise ValueError("The hosted model needs an http or https URL.")
 
     def __call__(self, text: str) -> Mapping:
+        answer = Future()
+        threading.Thread(target=self._post, args=(text, answer), daemon=True).start()
+        if wait([answer], self.timeout_sec).not_done:
+            raise TimeoutError(f"no answer within {self.timeout_sec} seconds")
+        return answer.result()
+
+    def _post(self, text: str, answer: Future) -> None:
+        deadline, received = time.monotonic() + self.timeout_sec, bytearray()
         body = json.dumps({"text": text}).encode()
         request = urllib.request.Request(self.url, body, {"Content-Type": "application/json"})
-        with self.send(request, timeout=self.timeout_sec) as response:
-            return json.load(response)
+        try:
+            with self.send(request, timeout=self.timeout_sec) as response:
+                while piece := response.read1():
+                    if time.monotonic() > deadline:
+                        return
+                    received += piece
+            answer.set_result(json.loads(received))
+        except Exception as failure:
+            answer.set_exception(failure)
 
 
 @dataclass(frozen=True)

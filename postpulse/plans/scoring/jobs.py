@@ -32,8 +32,11 @@ def score_with_supplied_model(
 
     Without a model, the word list answers, and gives up on texts of more than 1,000 code points.
     """
-    model = model or LexiconScorer(load(spark, data_dir, "emotion_lexicon")).as_model(OFFLINE_MAX_LENGTH)
-    return ModelScorer(model, concurrency)(load_spread(spark, data_dir, "post_events")).selectExpr(
+    if model:
+        scorer = ModelScorer(model, concurrency)
+    else:
+        scorer = LexiconScorer(load(spark, data_dir, "emotion_lexicon")).as_stand_in(OFFLINE_MAX_LENGTH)
+    return scorer(load_spread(spark, data_dir, "post_events")).selectExpr(
         "seq",
         "emotion_prediction.label AS emotion_label",
         "emotion_prediction.score AS emotion_score",
