@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.expressions import filled, once
+from postpulse.functions.expressions import filled, once, sql_strings
 from postpulse.functions.numbers import floor_div
 from postpulse.functions.text import content_hash
 from postpulse.operators import bloom
@@ -29,6 +29,8 @@ from postpulse.runtime import materialize
 TASK_ROWS = 500_000
 # The most rows of a table that is broadcast. These tables hold only numbers, at most 72 bytes per row.
 BROADCAST_ROWS = 2_000_000
+# A batch of at most this many rows asks the history for its keys by name, so that Parquet can skip the others.
+NAMED_ROWS = 250
 # A pass that leaves more than this share of its rows undecided is not worth repeating.
 _STALLED_SHARE = 0.75
 
@@ -119,17 +121,8 @@ def judge(keyed: DataFrame, accepted: DataFrame, seen: DataFrame | None = None)
     A known id takes precedence over known content. Keys in ``seen``, which must be distinct, are
     older than every row and have no ``first_seq``.
     """
-    holders = keys_of(accepted, "seq")
-    if seen is not None:
-        holders = holders.unionByName(seen, allowMissingColumns=True)
-    judged, taken, hot = keyed, {}, hot_keys(keyed, *KEY_COLUMNS.values())
-    for kind, column in KEY_COLUMNS.items():
-        held = holders.where(F.col("kind") == kind).selectExpr(
-            f"seen_key AS {column}", f"seq AS _{kind}_holder", f"true AS _{kind}_held"
-        )
-        judged = lookup(judged, held, [column], "left", hot)
-        taken[kind] = F.expr(f"coalesce(_{kind}_holder < seq, _{kind}_held, false)")
-    return judged.select(
+    taken = {kind: _is_taken(kind) for kind in KEY_COLUMNS}
+    return _with_holders(keyed, accepted, seen, list(KEY_COLUMNS)).select(
         *keyed.columns,
         (taken["id"] | taken["hash"]).alias("is_duplicate"),
         F.when(taken["id"], "id").when(taken["hash"], "content").alias("reason"),
@@ -137,6 +130,12 @@ def judge(keyed: DataFrame, accepted: DataFrame, seen: DataFrame | None = None)
     )
 
 
+def with_known_id(rows: DataFrame, accepted: DataFrame, seen: DataFrame) -> DataFrame:
+    """Add ``id_is_known``: whether ``judge`` would drop the row for its ``id_key``. This needs no texts."""
+    keyed = rows.withColumn("content_hash", F.lit(None).cast("string"))
+    return _with_holders(keyed, accepted, seen, ["id"]).select(*rows.columns, _is_taken("id").alias("id_is_known"))
+
+
 def cached_keys(caches: DataFrame) -> DataFrame:
     """One ``kind``, ``seen_key`` and ``cache_id`` row for every usable element of the key caches."""
     lists = caches.selectExpr("stack(2, 'id', ids, 'hash', hashes) AS (kind, listed)", "cache_id")
@@ -163,8 +162,27 @@ def key_counts(seen: DataFrame) -> DataFrame:
     return seen.selectExpr("count_if(kind = 'id') AS unique_ids", "count_if(kind = 'hash') AS unique_hashes")
 
 
+def _with_holders(keyed: DataFrame, accepted: DataFrame, seen: DataFrame | None, kinds: Sequence[str]) -> DataFrame:
+    batch_rows, hot = count_with_hot_keys(keyed, *(KEY_COLUMNS[kind] for kind in kinds))
+    holders = keys_of(accepted, "seq")
+    if seen is not None:
+        holders = holders.unionByName(_relevant(seen, keyed, batch_rows), allowMissingColumns=True)
+    for kind in kinds:
+        held = holders.where(F.col("kind") == kind).selectExpr(
+            f"seen_key AS {KEY_COLUMNS[kind]}", f"seq AS _{kind}_holder", f"true AS _{kind}_held"
+        )
+        keyed = lookup(keyed, held, [KEY_COLUMNS[kind]], "left", hot)
+    return keyed
+
+
+def _is_taken(kind: str) -> Column:
+    return F.expr(f"coalesce(_{kind}_holder < seq, _{kind}_held, false)")
+
+
 def _relevant(seen: DataFrame, batch: DataFrame, batch_rows: int) -> DataFrame:
-    """Narrow the seen keys with a Bloom filter of the batch, so that the history is scanned but not shuffled."""
+    """Narrow the seen keys to about those of the batch, so that the history is never shuffled."""
+    if batch_rows <= NAMED_ROWS:
+        return seen.where(f"seen_key IN ({sql_strings({key for _, key in keys_of(batch).collect()})})")
     blocks = bloom.blocks_for(len(KEY_COLUMNS) * batch_rows)
     if blocks > BROADCAST_ROWS:
         return seen
@@ -185,10 +203,11 @@ def _earliest_for_all_keys(rows: DataFrame) -> DataFrame:
     return by_id.join(by_hash, "seq")
 
 
-def _walk_in_turns(undecided: DataFrame, task_rows: int, hot: Sequence[int]) -> Iterator[DataFrame]:
+def _walk_in_turns(undecided: DataFrame, task_rows: int, hot: Sequence[int]) -> list[DataFrame]:
     """Walk all chains side by side, at most ``task_rows`` rows of each in one turn.
 
     Chains are traced through 64-bit hashes of the keys. A collision merely walks two of them as one.
+    The rows are written once, in a folder per turn.
     """
     links = undecided.selectExpr(
         "*",
@@ -202,11 +221,14 @@ def _walk_in_turns(undecided: DataFrame, task_rows: int, hot: Sequence[int]) ->
     chains = OrderedGroups(["chain"], ["seq"])
     numbered = chains.running(chains.slice_evenly(chained), position=total(F.lit(1)))
     turns = floor_div(F.col("position") - 1, task_rows)
-    waiting = materialize(numbered.select(*chained.columns, turns.alias("turn")))
-    while (turn := waiting.agg(F.min("turn")).first()[0]) is not None:
-        accepted = materialize(_walk(waiting.where(F.col("turn") == turn)))
-        yield accepted
-        waiting = materialize(_without(waiting.where(F.col("turn") > turn), keys_of(accepted), hot))
+    waiting = materialize(numbered.select(*chained.columns, turns.alias("turn")), "turn")
+    accepted = []
+    for turn, size in sorted(waiting.groupBy("turn").count().collect()):
+        rows = waiting.where(F.col("turn") == turn)
+        if accepted:
+            rows = _without(rows, _relevant(keys_of(reduce(DataFrame.unionByName, accepted)), rows, size), hot)
+        accepted.append(materialize(_walk(rows)))
+    return accepted
 
 
 def _walk(chained: DataFrame) -> DataFrame:

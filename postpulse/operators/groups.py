@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from postpulse.runtime import in_few_tasks
 
-# A key is hot if it has one in this many rows, and at least the given number of them.
-HOT_ONE_IN = 100
+# A key is hot if it has as many rows as a whole task of a shuffle should, and at least this many.
 HOT_MIN_ROWS = 1_000
+# Up to so many tasks, a sketch finds the hot keys. Beyond, its copies would be too large to merge, and the
+# keys are counted in a sample that has about so many rows per task.
+_SKETCHED_TASKS = range(100, 1_001)
+_SAMPLED_ROWS_PER_TASK = 100
 # Up to this limit, Spark itself trims each group to its leading rows ahead of the shuffle.
 _TRIMMED_BY_SPARK = 1_000
 _SALTS = 1_024
@@ -21,11 +24,20 @@ def hot_keys(rows: DataFrame, *columns: str) -> list[int]:
 
 
 def count_with_hot_keys(rows: DataFrame, *columns: str) -> tuple[int, list[int]]:
-    """The number of rows and their ``hot_keys``, from one scan with a frequent-items sketch per column."""
-    sketches = (f"approx_top_k(xxhash64({name}), {HOT_ONE_IN}, {20 * HOT_ONE_IN})" for name in columns)
-    total, *commonest = in_few_tasks(rows).selectExpr("count(*)", *sketches).first()
-    threshold = max(total / HOT_ONE_IN, HOT_MIN_ROWS)
-    return total, [key for counted in commonest for key, count in counted if count >= threshold]
+    """The number of rows and their ``hot_keys``. These only steer the plan, so an estimate of them is enough."""
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _SKETCHED_TASKS.start)
+    if tasks in _SKETCHED_TASKS:
+        sketches = (f"approx_top_k(xxhash64({name}), {tasks}, {20 * tasks})" for name in columns)
+        total, *commonest = in_few_tasks(rows).selectExpr("count(*)", *sketches).first()
+        threshold = max(total / tasks, HOT_MIN_ROWS)
+        return total, [key for counted in commonest for key, count in counted if count >= threshold]
+
+    total = rows.count()
+    threshold = max(total / tasks, HOT_MIN_ROWS)
+    share = min(1.0, _SAMPLED_ROWS_PER_TASK / threshold)
+    sampled = rows.sample(share, seed=0).select(F.explode(F.array(*map(F.xxhash64, columns))).alias("key"))
+    frequent = sampled.groupBy("key").count().where(F.col("count") >= share * threshold)
+    return total, [key for key, _ in frequent.collect()]
 
 
 def lookup(

@@ -9,7 +9,7 @@ from postpulse.operators import duplicates, polling, reposts
 from postpulse.runtime import materialize, new_folder
 from postpulse.schemas import SEEN_KEYS
 from postpulse.sources import landing
-from postpulse.sources.journal import Journal
+from postpulse.sources.journal import Journal, KeyedTable
 from postpulse.sources.stores import seen_keys_table
 from postpulse.sources.tables import load, load_spread, saved_keys
 from postpulse.streaming import ingestion
@@ -74,14 +74,15 @@ def seen_keys_import(spark: SparkSession, data_dir: str, output_dir: str | None
     """Merge the collectors' saved JSON key files into one table of seen keys.
 
     One row per ``kind`` (``id`` or ``hash``) and key, with the number of ``caches`` that list it. Importing
-    into the same ``output_dir`` again adds only keys that are new.
+    into the same ``output_dir`` again adds the new keys and brings the counts of the listed ones up to date.
     """
     files = new_folder(spark, "key-caches")
     landing.land(load(spark, data_dir, "dedup_caches"), files)
     listed = duplicates.cached_keys(landing.read_key_caches(spark, files))
     merged = listed.groupBy("kind", "seen_key").agg(F.count_distinct("cache_id").alias("caches"))
-    table = Journal(spark, f"{output_dir or new_folder(spark, 'dedup')}/seen_keys", f"{SEEN_KEYS}, caches BIGINT")
-    table.append(duplicates.unseen(merged, table.read()))
+    path = f"{output_dir or new_folder(spark, 'dedup')}/seen_keys"
+    table = KeyedTable(spark, path, f"{SEEN_KEYS}, caches BIGINT", keys=["kind", "seen_key"], compact_after=1)
+    table.upsert(materialize(merged))
     return table.read()
 
 

@@ -1,10 +1,12 @@
 """The duplicate rule, on every path that its parallel form can take."""
 
 import random
+import re
 
 import pytest
 
 from postpulse.operators import duplicates
+from postpulse.runtime import materialize
 from postpulse.schemas import SEEN_KEYS
 from tests.support import rules
 from tests.support.compare import assert_same_rows, rows_of
@@ -76,8 +78,20 @@ def test_two_runs_that_hand_on_their_keys_equal_one_run(spark):
 
 def test_a_batch_too_large_to_broadcast_gives_the_same_result(spark, monkeypatch):
     monkeypatch.setattr(duplicates, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(duplicates, "NAMED_ROWS", 0)
     seen = table(spark, SEEN_KEYS, [{"kind": "id", "seen_key": "a"}, {"kind": "hash", "seen_key": rules.sha256("z")}])
     assert kept(spark, [("a", "x"), ("b", "x"), ("c", "z"), ("c", "y")], seen=seen) == [2, 4]
     rows = keyed(spark, events_of([("a", "x"), ("b", "x"), ("c", "z")]))
     accepted = duplicates.only_accepted(rows, duplicates.accepted_keys(rows))
     assert sorted(row.id for row in accepted.collect()) == ["a", "c"]
+
+
+@pytest.mark.parametrize(("named_rows", "narrowing"), [(250, r"PushedFilters: .*In\(seen_key"), (0, "block_no")])
+def test_the_history_is_narrowed_before_a_batch_is_judged(spark, monkeypatch, capsys, named_rows, narrowing):
+    monkeypatch.setattr(duplicates, "NAMED_ROWS", named_rows)
+    seen = materialize(spark.range(1_000).selectExpr("'id' AS kind", "string(id) AS seen_key"))
+    rows = keyed(spark, events_of([("7", "x"), ("new", "x")]))
+    judged = duplicates.judge(rows, duplicates.accepted_keys(rows, seen), seen)
+    judged.explain("formatted")
+    assert re.search(narrowing, capsys.readouterr().out)
+    assert sorted(judged.select("seq", "reason").collect()) == [(1, "id"), (2, None)]
