@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from postpulse.functions.times import parse_instant
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# In valid JSON: a string, and any string, bracket, comma or run of other characters.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_TOKEN = _STRING + r'|[{}\[\],]|[^"{}\[\],]++'
 
 
 def parse_object(text: Column) -> Column:
@@ -72,6 +75,34 @@ def number_at(document: Column, path: str) -> Column:
     return F.when(~_spark_type(document, path).isin("STRING", "BOOLEAN"), value_at(document, path, "double"))
 
 
+def is_whole_number(document: Column, path: str) -> Column:
+    """Whether the JSON number at ``path`` has no fraction. Up to 38 digits count, more than a double holds."""
+    kind = _spark_type(document, path)
+    return (number_at(document, path) % 1 == 0) & (~kind.startswith("DECIMAL") | kind.endswith(",0)"))
+
+
+def with_member(text: Column, document: Column, key: str, value: Column) -> Column:
+    """The ``text`` of a non-empty object with the JSON ``value`` under ``key``, and all else as it was written."""
+
+    def read(state: Column, token: Column) -> Column:
+        depth = state.depth + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        between_members = (state.depth == 0) | (depth == 0) | (depth == 1) & (token == ",")
+        return F.struct(
+            depth.alias("depth"),
+            F.when(between_members, "").otherwise(F.concat(state.member, token)).alias("member"),
+            F.when(between_members, F.array_append(state.done, state.member)).otherwise(state.done).alias("done"),
+        )
+
+    def has_another_key(member: Column) -> Column:
+        return string_at(F.try_parse_json(F.regexp_extract(member, _STRING, 0)), "") != key
+
+    start = F.expr("struct(0 AS depth, '' AS member, CAST(array() AS ARRAY<STRING>) AS done)")
+    written = F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 0), start, read).done
+    without_key = F.concat(F.lit("{"), F.array_join(F.array_append(F.filter(written, has_another_key), ""), ","))
+    still_open = F.when(has(document, key), without_key).otherwise(F.regexp_replace(text, r"\}\s*+\z", ","))
+    return F.concat(still_open, F.lit(f'"{key}":'), value, F.lit("}"))
+
+
 def instant_at(document: Column, path: str) -> Column:
     """The instant in the ISO 8601 string at ``path``."""
     return parse_instant(value_at(document, path, "string"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.expressions import sql_strings
-from postpulse.functions.strict_json import has, is_object, json_type, members, number_at, string_at
+from postpulse.functions.strict_json import has, is_object, is_whole_number, json_type, members, number_at, string_at
 from postpulse.operators.archived import field, with_document
 from postpulse.runtime import materialize
 
@@ -32,8 +32,8 @@ def with_violations(lines: DataFrame) -> DataFrame:
         return ~has(document, key) | holds
 
     def is_count(name: str) -> Column:
-        number = number_at(document, f"engagement.{name}")
-        return optional(f"engagement.{name}", (number >= 0) & (number % 1 == 0))
+        path = f"engagement.{name}"
+        return optional(path, (number_at(document, path) >= 0) & is_whole_number(document, path))
 
     def only_keys(*allowed: str) -> Column:
         return F.size(F.array_except(F.map_keys(members(document)), F.expr(f"array({sql_strings(allowed)})"))) == 0

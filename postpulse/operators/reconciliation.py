@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.expressions import filled
 from postpulse.operators.archived import archive_order, fields, with_document
+from postpulse.sources.archive import DATA_SUFFIXES
 
 
 def reconcile(seen_ids: DataFrame, lines: DataFrame, posts: DataFrame) -> DataFrame:
@@ -48,9 +49,9 @@ def audit_files(files: DataFrame, lines: DataFrame) -> DataFrame:
         "size_bytes",
         "coalesce(lines, 0) AS lines_read",
         "coalesce(last_line - lines, 0) AS lines_missing",
-        """
+        f"""
         CASE WHEN size_bytes IS NULL THEN 'unlisted'
-             WHEN NOT endswith(lower(file_path), '.jsonl') THEN 'stray'
+             WHEN NOT file_path RLIKE '(?i)[.](?:{"|".join(DATA_SUFFIXES)})$' THEN 'stray'
              WHEN lines IS NULL THEN if(size_bytes = 0, 'empty', 'unread')
              WHEN last_line > lines THEN 'incomplete'
              ELSE 'ok'

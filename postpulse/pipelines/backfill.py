@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from postpulse import schemas
-from postpulse.functions.strict_json import has, is_object, members
+from postpulse.functions.strict_json import has, is_object, with_member
 from postpulse.models.scoring import Scorer
 from postpulse.operators.archived import EVENT_FIELDS, archive_order, field, line_status, with_document
 from postpulse.operators.events import json_text, prediction_answer
@@ -108,9 +108,7 @@ class Backfill:
             name = f"emotion_{part}"
             return F.when(asked, F.col(f"emotion_prediction.{part}")).otherwise(field(name)).alias(name)
 
-        other_members = F.map_filter(members(document), lambda key, _: key != "emotion_prediction")
-        answer = F.create_map(F.lit("emotion_prediction"), F.to_variant_object(prediction_answer()))
-        completed = F.map_concat(other_members, answer)
+        completed = with_member(F.col("line_text"), document, "emotion_prediction", json_text(prediction_answer()))
         return scored.select(
             archive_order().alias("line"),
             F.coalesce("reject_reason", F.when(asked & ~answered, "scoring_failed")).alias("reject_reason"),
@@ -121,6 +119,6 @@ class Backfill:
             predicted("score"),
             or_default("score").alias("engagement_score"),
             or_default("num_comments").alias("num_comments"),
-            F.when(answered, json_text(completed)).otherwise(F.col("line_text")).alias("raw_data"),
+            F.when(answered, completed).otherwise(F.col("line_text")).alias("raw_data"),
             F.lit(self.run_time or datetime.datetime.now(datetime.UTC)).alias("created_at"),
         )

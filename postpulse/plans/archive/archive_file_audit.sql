@@ -3,7 +3,7 @@ SELECT file_path,
        count(line_no) AS lines_read,
        coalesce(max(line_no), 0) - lines_read AS lines_missing,
        CASE WHEN size_bytes IS NULL THEN 'unlisted'
-            WHEN file_path NOT ILIKE '%.jsonl' THEN 'stray'
+            WHEN NOT regexp_matches(lower(file_path), '[.](jsonl|json|txt)$') THEN 'stray'
             WHEN lines_read = 0 AND size_bytes = 0 THEN 'empty'
             WHEN lines_read = 0 THEN 'unread'
             WHEN lines_missing > 0 THEN 'incomplete'
