@@ -39,8 +39,7 @@ def lines_of(log_lines: DataFrame, program: str = "collector") -> DataFrame:
     """The lines of the files named ``<program>-YYYY-MM-DD.log``, with that date as ``log_day``."""
     name = F.substring_index("file_path", "/", -1)
     named_day = F.regexp_extract(name, rf"\A{program}-(\d{{4}}-\d\d-\d\d)\.log\z", 1)
-    likely = log_lines.where(F.col("file_path").contains(f"{program}-"))
-    return likely.withColumn("log_day", once(parse_date(named_day))).where("log_day IS NOT NULL")
+    return _likely_of(log_lines, program).withColumn("log_day", once(parse_date(named_day))).where("log_day IS NOT NULL")
 
 
 def stamp() -> Column:
@@ -59,7 +58,8 @@ def tail_counters(log_lines: DataFrame, tail_lines: int = TAIL_LINES) -> DataFra
         return F.when(F.col("line_text").rlike(f"(?i){marker}"), F.zeroifnull(value).cast("bigint"))
 
     from_end = F.dense_rank().over(Window.partitionBy("file_path", "task").orderBy(F.desc("line_no")))
-    ranked = log_lines.withColumn("task", F.spark_partition_id()).withColumn("from_end", from_end)
+    in_tasks = _likely_of(log_lines, "collector").withColumn("task", F.spark_partition_id())
+    ranked = in_tasks.withColumn("from_end", from_end)
     last_lines = lines_of(ranked.where(F.col("from_end") <= tail_lines))
     values = (mentioned(marker).alias(name) for name, marker in COUNTER_MARKERS.items())
     mentions = last_lines.select("file_path", "log_day", "line_no", *values).distinct()
@@ -190,6 +190,11 @@ def daily_status(log_lines: DataFrame, files: DataFrame, suffixes: Sequence[str]
     return status.select(*logs.columns, "collection_rate", "file_count", "size_mib", "last_update")
 
 
+def _likely_of(log_lines: DataFrame, program: str) -> DataFrame:
+    """A rough filter on file names, which reaches the scan."""
+    return log_lines.where(F.col("file_path").contains(f"{program}-"))
+
+
 def _mentioning(log_lines: DataFrame, words: str, other_words: str) -> DataFrame:
     """A cheap first filter, which reaches the scan and spares most lines the patterns."""
     return log_lines.where(F.col("line_text").contains(words) | F.col("line_text").contains(other_words))

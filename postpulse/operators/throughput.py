@@ -8,7 +8,7 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.numbers import rounded_ratio
+from postpulse.functions.numbers import floor_div, rounded_ratio
 from postpulse.functions.times import MICROS, utc_date
 from postpulse.operators.groups import hot_keys, lookup
 from postpulse.operators.ranges import covering_totals
@@ -17,6 +17,7 @@ from postpulse.operators.running import OrderedGroups, following, greatest, leas
 WINDOW_SEC = 60
 COUNTERS = ("events_processed", "events_deduplicated", "errors")
 
+_WINDOWS_PER_PERIOD = 10
 _COUNTERS = ", ".join(f"{name} BIGINT" for name in COUNTERS)
 # A tally counts outcomes of one poll between two times in epoch microseconds. Tallies can be merged.
 TALLIES = f"run_id BIGINT, poll_no BIGINT, earliest BIGINT, latest BIGINT, {_COUNTERS}"
@@ -116,16 +117,25 @@ def trailing_rates(outcomes: DataFrame, window_sec: int = WINDOW_SEC) -> DataFra
     A sliding frame would be recomputed for every row and would put a whole run in one task. Instead,
     a marker for the start of each post's window is sorted in among the posts: the window holds the
     posts counted between the marker and the post, and begins with the first post after the marker.
+
+    Runs are cut into periods of some windows, and posts near the end of one are guests in the next, so periods
+    need nothing from each other. Only a period with too many posts for one task is sliced further.
     """
+    window, period = window_sec * MICROS, max(window_sec, 1) * MICROS * _WINDOWS_PER_PERIOD
     posts = outcomes.selectExpr("seq", "run_id", "unix_micros(ingest_ts) AS micros").distinct()
-    marker_and_post = f"stack(2, micros - {window_sec * MICROS}, 0, micros, 1) AS (at, is_post)"
-    runs = OrderedGroups(["run_id"], ["at", "is_post", "seq"])
-    timeline = runs.running(
-        runs.slice_evenly(posts.selectExpr("seq", "run_id", marker_and_post)),
+    marker, post, guest = f"own, micros - {window}, 0", "own, micros, 1", "own + 1, micros, 1"
+    entries = (
+        posts.withColumn("own", floor_div(F.col("micros"), period))
+        .selectExpr("seq", "run_id", f"stack(3, {marker}, {post}, {guest}) AS (period, at, is_post)")
+        .where(f"at >= period * {period} - {window}")
+    )
+    periods = OrderedGroups(["run_id", "period"], ["at", "is_post", "seq"])
+    timeline = periods.running(
+        periods.slice_if_large(entries),
         counted=total("is_post"),
         next_post=following(F.expr("if(is_post = 1, at, NULL)")),
     )
-    windows = timeline.groupBy("seq", "run_id").agg(
+    windows = timeline.where(f"is_post = 0 OR at >= period * {period}").groupBy("run_id", "period", "seq").agg(
         F.expr("max(counted) - min(counted) AS window_events"),
         F.expr("max(at) - max(if(is_post = 0, next_post, NULL)) AS span"),
     )
