@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from postpulse.operators import posts
 from postpulse.operators.events import scored_event_json
 from postpulse.sources.archive import Archive
+from postpulse.sources.daily_files import DailyFiles
 from postpulse.sources.database import PostsDatabase
 from postpulse.sources.journal import KeyedTable
 from postpulse.sources.stores import posts_table
@@ -50,7 +51,7 @@ class TableSink(Sink):
 class ArchiveSink(Sink):
     """Appends every event to the archive; one whose scoring failed waits there for a backfill."""
 
-    archive: Archive
+    archive: Archive | DailyFiles
 
     def write(self, events: DataFrame, label: str) -> None:
         self.archive.append(events, scored_event_json("seq"), label)
@@ -76,6 +77,7 @@ SINKS = {
     "table": (TableSink, posts_table),
     "database": (TableSink, PostsDatabase),
     "archive": (ArchiveSink, Archive),
+    "files": (ArchiveSink, DailyFiles),
     "topic": (TopicSink, Topic),
 }
 

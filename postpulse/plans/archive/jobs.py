@@ -1,6 +1,7 @@
 """Jobs that write, read, check, compact and relay the JSON-lines archive."""
 
 import datetime
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,11 +11,14 @@ from postpulse.pipelines.compaction import compact
 from postpulse.runtime import new_folder, save
 from postpulse.sources import text_files
 from postpulse.sources.archive import DATA_FILES, Archive, folder_of
+from postpulse.sources.daily_files import NAME_PATTERN, DailyFiles
 from postpulse.sources.journal import Journal
 from postpulse.sources.tables import load, load_spread
 from postpulse.sources.topic import Topic
 from postpulse.streaming import ingestion
-from postpulse.streaming.replay import deliveries
+from postpulse.streaming.replay import deliveries, in_ranges
+
+log = logging.getLogger(__name__)
 
 
 def jsonl_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +77,31 @@ def archive_sink_date(spark: SparkSession, data_dir: str, output_dir: str | None
     return archive_sink_hour(spark, data_dir, output_dir, grain="date")
 
 
+def archive_publish(
+    spark: SparkSession, data_dir: str, root: str | None = None, pattern: str = NAME_PATTERN
+) -> DataFrame:
+    """Publish the events as dated ``.jsonl`` files in their order of arrival, and read those back.
+
+    They go out in several writes, each of which adds files to the days under ``root``. ``place`` counts a
+    day's lines across its files in the order of their names. The files' statistics per day are logged.
+    """
+    files = DailyFiles(spark, root or new_folder(spark, "published"), pattern)
+    for events in in_ranges(load(spark, data_dir, "post_events"), "seq"):
+        files.append(events, whole_event_json())
+    for day in files.stats().orderBy("archive_day").toArrow().to_pylist():
+        log.info("Published: %s", day)
+    return files.events().selectExpr(
+        "seq",
+        "file_path",
+        "day_file",
+        "place",
+        "id",
+        "text",
+        "timestamp(timestamp) AS event_ts",
+        "emotion_prediction.label AS emotion_label",
+    )
+
+
 def validate_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every line against the event schema, and write valid and quarantined lines apart.
 
