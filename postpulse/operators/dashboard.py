@@ -1,6 +1,7 @@
 """The dashboard's panels, over a window of posts or over the whole table."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,6 +89,12 @@ def panels(posts: DataFrame, size: int = WINDOW_POSTS, sort_order: str = "desc")
     return ranked.selectExpr(f"inline(concat(array({', '.join(headlines)}), {', '.join(listings)}))")
 
 
+def panels_per_order(posts: DataFrame, size: int, sort_orders: Sequence[str]) -> DataFrame:
+    """The panels for several values of ``sort_order`` in one table."""
+    views = (panels(posts, size, order).select(F.lit(order).alias("sort_order"), "*") for order in sort_orders)
+    return reduce(DataFrame.unionByName, views)
+
+
 def feed_cards(posts: DataFrame, size: int = FEED_POSTS, sort_order: str = "desc") -> DataFrame:
     """The feed's cards. Only the posts that make the feed have their JSON parsed."""
     return rehydrate(whole_posts_in_window(posts, size, sort_order), "position").select(

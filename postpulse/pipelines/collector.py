@@ -6,28 +6,37 @@ import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from postpulse import schemas
 from postpulse.functions.text import DEFAULT_CLEANING, CleaningOptions
 from postpulse.models.scoring import Scorer
-from postpulse.operators import duplicates
+from postpulse.operators import duplicates, throughput
 from postpulse.operators.events import json_text, scored_event_json, shape_events, with_clean_text
 from postpulse.operators.listings import in_subreddits
 from postpulse.pipelines.sinks import Sink
 from postpulse.runtime import materialize, run_together, scratch
-from postpulse.sources.journal import HISTORY_APPENDS, Journal
+from postpulse.sources.journal import Journal
 from postpulse.sources.stores import seen_keys_table
 
 log = logging.getLogger(__name__)
 
 REJECTED = "seq BIGINT, reject_reason STRING, record STRING"
+OUTCOMES = f"{schemas.OUTCOMES}, id STRING, outcome STRING"
 TOTALS = "processed BIGINT, duplicates BIGINT, errors BIGINT"
+_FAILED = "reject_reason IS NOT NULL OR emotion_prediction.error IS NOT NULL"
 # The line after each batch, in the form that the monitoring jobs read from the logs.
 _METRICS_LINE = "[METRICS] Processed: %d | Deduped: %d (%.2f%%) | Errors: %d | Rate: %.1f events/min | Elapsed: %.2fs"
 
 
 def rejected_table(spark: SparkSession, state_dir: str) -> Journal:
     """The rows that the collector with this state has set aside."""
-    return Journal(spark, f"{state_dir}/rejected", REJECTED, compact_after=HISTORY_APPENDS)
+    return Journal(spark, f"{state_dir}/rejected", REJECTED)
+
+
+def outcomes_table(spark: SparkSession, state_dir: str) -> Journal:
+    """What the collector with this state has done with each polled row."""
+    return Journal(spark, f"{state_dir}/outcomes", OUTCOMES)
 
 
 def with_submission_keys(submissions: DataFrame, cleaning: CleaningOptions = DEFAULT_CLEANING) -> DataFrame:
@@ -42,9 +51,10 @@ class Collector:
     ``subreddits`` is a table of names to keep, or ``None`` for all. ``known_keys`` are the seen keys
     to start from; they are used only while the state is new. ``query`` is recorded in each event.
 
-    The state consists of three tables. ``seen_keys`` has the ids and content hashes of all accepted
+    The state consists of four tables. ``seen_keys`` has the ids and content hashes of all accepted
     posts, ``rejected`` the rows that were set aside, as JSON with the reason, and ``totals`` the
-    cumulative counts after each batch.
+    cumulative counts after each batch. Unless ``record_outcomes`` is off, ``outcomes`` tells what became
+    of every polled row, in the form that the throughput metrics read.
     """
 
     def __init__(
@@ -57,6 +67,7 @@ class Collector:
         cleaning: CleaningOptions = DEFAULT_CLEANING,
         known_keys: DataFrame | None = None,
         query: str = "",
+        record_outcomes: bool = True,
     ):
         self.spark = spark
         self.sink = sink
@@ -67,7 +78,13 @@ class Collector:
         self.seen_keys = seen_keys_table(spark, f"{state_dir}/seen_keys", known_keys)
         self.rejected = rejected_table(spark, state_dir)
         self.totals = Journal(spark, f"{state_dir}/totals", TOTALS)
-        self._started = time.monotonic()
+        self.outcomes = outcomes_table(spark, state_dir)
+        self.record_outcomes = record_outcomes
+        self.begin_run()
+
+    def begin_run(self) -> None:
+        """Count the following batches, from 1, as a new run. Its id is its start in epoch microseconds."""
+        self._run_id, self._polls, self._started = time.time_ns() // 1_000, 0, time.monotonic()
 
     def process(self, submissions: DataFrame, label: str | None = None) -> None:
         """Run one batch. Running a ``label`` again finishes an interrupted batch and repeats nothing.
@@ -78,19 +95,22 @@ class Collector:
         label = label or uuid.uuid4().hex
         if self.seen_keys.has(label):
             return
+        submissions = submissions.select(*StructType.fromDDL(schemas.SUBMISSIONS).names)
         if self.subreddits is not None:
             submissions = in_subreddits(submissions, self.subreddits)
 
         began = time.monotonic()
         with scratch(self.spark):
             candidates = duplicates.candidates_of(with_submission_keys(submissions, self.cleaning))
-            accepted = duplicates.accept(candidates, self.seen_keys.read())
+            seen = self.seen_keys.read()
+            accepted = duplicates.accept(candidates, seen)
             events = materialize(self._to_events(duplicates.only_accepted(submissions, accepted)))
             run_together(
                 self.spark,
                 lambda: self.sink.write(events.where("reject_reason IS NULL"), label),
                 lambda: self.rejected.append(events.where("reject_reason IS NOT NULL"), label),
                 lambda: self.totals.append(_totals_after(self.totals.last_append(), candidates, events), label),
+                lambda: self._record_outcomes(submissions, accepted, seen, events, label),
             )
             self.seen_keys.append(duplicates.keys_of(accepted), label)
             if log.isEnabledFor(logging.INFO):
@@ -104,6 +124,30 @@ class Collector:
         """``unique_ids`` and ``unique_hashes`` among the seen keys."""
         return duplicates.key_counts(self.seen_keys.read()).first()
 
+    def run_summaries(self) -> DataFrame:
+        """The metrics of each run so far, from the recorded outcomes."""
+        return throughput.run_summaries(self.outcomes.read().drop("id", "outcome"))
+
+    def _record_outcomes(
+        self, submissions: DataFrame, accepted: DataFrame, seen: DataFrame, events: DataFrame, label: str
+    ) -> None:
+        """A row that became no event is a duplicate, and is one by its content unless its id was known."""
+        if not self.record_outcomes or self.outcomes.has(label):
+            return
+        polled = submissions.select("seq", "ingest_ts", "id", duplicates.id_key().alias("id_key"))
+        fates = events.selectExpr("seq", "coalesce(reject_reason, 'written') AS fate", f"{_FAILED} AS failed")
+        judged = duplicates.with_known_id(polled, accepted, seen).join(fates, "seq", "left")
+        outcomes = judged.selectExpr(
+            "*",
+            f"{self._run_id}L AS run_id",
+            f"{self._polls + 1}L AS poll_no",
+            "coalesce(fate, if(id_is_known, 'known_id', 'known_content')) AS outcome",
+            "fate IS NULL AS deduplicated",
+            "coalesce(failed, false) AS errored",
+        )
+        self.outcomes.append(outcomes, label)
+        self._polls += 1
+
     def _log_metrics(self, batch_rows: int, batch_began: float) -> None:
         processed, dropped, errors = self.counts()
         now = time.monotonic()
@@ -122,7 +166,6 @@ class Collector:
 def _totals_after(before: DataFrame, candidates: DataFrame, events: DataFrame) -> DataFrame:
     """Every row that did not become an event is a duplicate. Rejects and failed scorings are errors."""
     polled = candidates.selectExpr("copies AS processed", "copies AS duplicates", "0L AS errors")
-    failed = "reject_reason IS NOT NULL OR emotion_prediction.error IS NOT NULL"
-    kept = events.selectExpr("0L AS processed", "-1L AS duplicates", f"bigint({failed}) AS errors")
+    kept = events.selectExpr("0L AS processed", "-1L AS duplicates", f"bigint({_FAILED}) AS errors")
     increments = before.unionByName(polled).unionByName(kept)
     return increments.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in increments.columns))

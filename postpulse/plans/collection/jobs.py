@@ -1,9 +1,7 @@
 """Jobs that list, clean and shape polled submissions, and that run the collector into each sink."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +11,12 @@ from postpulse.functions.times import iso_text
 from postpulse.models.lexicon import LexiconScorer
 from postpulse.operators import dashboard, duplicates, listings, posts
 from postpulse.operators.events import event_json, shape_events, with_clean_text
-from postpulse.pipelines.collector import Collector, with_submission_keys
-from postpulse.pipelines.sinks import open_sink
+from postpulse.pipelines.collector import with_submission_keys
+from postpulse.plans.collection.collectors import open_collector, replay_polls
 from postpulse.runtime import new_folder
 from postpulse.schemas import EVENT_DOCUMENT
 from postpulse.sources import landing
-from postpulse.sources.tables import load, load_spread, saved_keys
-from postpulse.streaming import ingestion
-from postpulse.streaming.replay import DELIVERIES, replay
-
-log = logging.getLogger(__name__)
+from postpulse.sources.tables import load, load_spread
 
 
 def submissions_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -119,29 +113,14 @@ def ingest(
     named. ``as_stream`` replays the submissions in several batches, with a restart after each.
     """
     folder = output_dir or new_folder(spark, "ingest")
-    stored_posts = load(spark, data_dir, "stored_posts") if sink == "table" else None
-    defaults = {
-        "table": {"path": f"{folder}/posts", "initial": stored_posts, "compact_after": DELIVERIES if as_stream else 1},
-        "archive": {"root": f"{folder}/archive"},
-        "topic": {"name": "posts", "folder": f"{folder}/topics"},
-    }
-    target = open_sink(spark, sink, **defaults.get(sink, {}) | sink_options)
-    if subreddits is None:
-        watched = listings.enabled_subreddits(load(spark, data_dir, "watchlist"))
-    else:
-        watched = listings.named_subreddits(spark, subreddits)
-    scorer = LexiconScorer(load(spark, data_dir, "emotion_lexicon"))
-    collector = Collector(spark, f"{folder}/state", target, scorer, watched, cleaning, saved_keys(spark, data_dir))
-
-    submissions = load_spread(spark, data_dir, "submissions")
+    collector = open_collector(spark, data_dir, folder, as_stream, sink, subreddits, cleaning, **sink_options)
     if as_stream:
-        replay(submissions, "seq", folder, partial(ingestion.collect, collector=collector))
-        log.info("Seen: %d ids and %d hashes", *collector.key_counts())
+        replay_polls(collector, data_dir, folder)
     else:
-        collector.process(submissions)
+        collector.process(load_spread(spark, data_dir, "submissions"))
     if sink == "table":
-        target.table.compact()
-    return target.read()
+        collector.sink.table.compact()
+    return collector.sink.read()
 
 
 def ingest_to_posts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -202,6 +181,20 @@ def ingest_stream(spark: SparkSession, data_dir: str, sink: str = "table", **opt
     return ingest(spark, data_dir, sink, as_stream=True, **options)
 
 
+def collector_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the collector as a stream into the posts table, and return what it did with every polled post.
+
+    The ``outcome`` is ``written``, a duplicate (``known_id``, ``known_content``) or the reason for setting the
+    row aside. Each start of the stream is a run, whose ``metrics_summary`` is saved under ``summaries``.
+    """
+    folder = output_dir or new_folder(spark, "ingest")
+    collector = open_collector(spark, data_dir, folder, as_stream=True)
+    replay_polls(collector, data_dir, folder)
+    collector.run_summaries().write.parquet(f"{folder}/summaries")
+    outcomes = collector.outcomes.read()
+    return outcomes.select("seq", "run_id", "poll_no", "ingest_ts", "id", "outcome", "deduplicated", "errored")
+
+
 def ingest_to_dashboard(spark: SparkSession, data_dir: str, size: int = dashboard.WINDOW_POSTS) -> DataFrame:
     """From raw polls to the main chart: the busiest subreddits among the latest unique posts.
 

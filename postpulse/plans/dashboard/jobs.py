@@ -1,18 +1,17 @@
 """Jobs that compute what the dashboard shows."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postpulse.operators import dashboard
 from postpulse.pipelines.loader import REJECTED_EVENTS, EventLoader
+from postpulse.plans.collection.collectors import open_collector, replay_polls
 from postpulse.runtime import new_folder
 from postpulse.sources.journal import Journal
 from postpulse.sources.stores import posts_table
 from postpulse.sources.tables import load
-from postpulse.streaming.live_views import LiveDashboard
+from postpulse.streaming.live_views import REFRESH_SEC, LiveDashboard, TimedDashboard
 from postpulse.streaming.replay import replay
 
 
@@ -25,12 +24,7 @@ def dashboard_snapshot(
     ``total``, ``active`` and ``dominant`` have one row each; ``emotion``, ``subreddit`` and ``feed`` are lists
     ordered by ``place``, in which ties go to what appears first in the window.
     """
-    posts = load(spark, data_dir, "stored_posts")
-
-    def refresh(order: str) -> DataFrame:
-        return dashboard.panels(posts, size, order).select(F.lit(order).alias("sort_order"), "*")
-
-    return reduce(DataFrame.unionByName, map(refresh, sort_orders))
+    return dashboard.panels_per_order(load(spark, data_dir, "stored_posts"), size, sort_orders)
 
 
 def dashboard_window(
@@ -58,6 +52,28 @@ def live_dashboard(
     return view.panels.read()
 
 
+def dashboard_beside_collector(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval_sec: float = REFRESH_SEC,
+    size: int = dashboard.WINDOW_POSTS,
+    sort_orders: Sequence[str] = ("desc", "asc"),
+) -> DataFrame:
+    """Refresh the panels on a timer while a collector streams into the posts table; return the final ones.
+
+    Neither side waits for the other. The panels are those of ``dashboard_snapshot``, stored with the time of
+    their refresh, and the last refresh begins after the collector has finished.
+    """
+    folder = output_dir or new_folder(spark, "dashboard")
+    collector = open_collector(spark, data_dir, folder, as_stream=True)
+    view = TimedDashboard(f"{folder}/panels", collector.sink.table, size, sort_orders)
+    with view.running(interval_sec):
+        replay_polls(collector, data_dir, folder)
+    view.refresh()
+    return view.panels.read().drop("refreshed_at")
+
+
 def recent_feed(spark: SparkSession, data_dir: str, size: int = dashboard.FEED_POSTS) -> DataFrame:
     """The feed's cards for the most recently stored posts.
 

@@ -21,6 +21,7 @@ from postpulse.sources.journal import Journal
 from postpulse.sources.text_files import number_lines
 from postpulse.sources.topic import Topic
 from postpulse.streaming.batches import for_each_batch
+from postpulse.streaming.ledger import FileLedger
 
 log = logging.getLogger(__name__)
 
@@ -29,10 +30,15 @@ SKIPPED_LINES = "file_path STRING, line_text STRING"
 
 
 def collect(
-    submissions: DataFrame, checkpoint: str, collector: Collector, interval: str | None = None
+    submissions: DataFrame,
+    checkpoint: str,
+    collector: Collector,
+    interval: str | None = None,
+    ledger: FileLedger | None = None,
 ) -> StreamingQuery:
-    """Run the collector on a stream of submissions."""
-    return for_each_batch(submissions, collector.process, checkpoint, interval)
+    """Start a run of the collector on a stream of submissions."""
+    collector.begin_run()
+    return for_each_batch(submissions, collector.process, checkpoint, interval, "append", ledger)
 
 
 def deduplicate(
@@ -50,17 +56,24 @@ def deduplicate(
     return for_each_batch(events, handle, checkpoint, interval)
 
 
-def backfill(lines: DataFrame, checkpoint: str, loader: Backfill, interval: str | None = None) -> StreamingQuery:
+def backfill(
+    lines: DataFrame, checkpoint: str, loader: Backfill, interval: str | None = None, ledger: FileLedger | None = None
+) -> StreamingQuery:
     """Load archive files as they arrive, given as numbered lines or by ``text_files.follow_text``."""
 
     def handle(batch: DataFrame, label: str) -> None:
         loader.load(batch if "line_no" in batch.columns else number_lines(batch), label)
 
-    return for_each_batch(lines, handle, checkpoint, interval)
+    return for_each_batch(lines, handle, checkpoint, interval, "append", ledger)
 
 
 def relay(
-    lines: DataFrame, checkpoint: str, topic: Topic, skipped: Journal, interval: str | None = None
+    lines: DataFrame,
+    checkpoint: str,
+    topic: Topic,
+    skipped: Journal,
+    interval: str | None = None,
+    ledger: FileLedger | None = None,
 ) -> StreamingQuery:
     """Publish archive lines unchanged as their files arrive, and keep the unusable ones in ``skipped``."""
 
@@ -75,4 +88,4 @@ def relay(
         if log.isEnabledFor(logging.INFO):
             log.info("Skipped %d lines, which are kept in %s", skipped.last_append().count(), skipped.path)
 
-    return for_each_batch(lines, handle, checkpoint, interval)
+    return for_each_batch(lines, handle, checkpoint, interval, "append", ledger)

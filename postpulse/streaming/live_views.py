@@ -4,9 +4,15 @@ The views count rows however late they come, so they use no watermark and their
 Each batch writes only the rows that it changed.
 """
 
-from collections.abc import Callable
+import datetime
+import logging
+import threading
+import time
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,9 +22,15 @@ from postpulse.operators import dashboard, engagement, throughput
 from postpulse.operators.groups import lookup
 from postpulse.pipelines.loader import EventLoader
 from postpulse.runtime import materialize
-from postpulse.sources.journal import HISTORY_APPENDS, Journal, KeyedTable
+from postpulse.sources.database import PostsDatabase
+from postpulse.sources.journal import Journal, KeyedTable
+from postpulse.sources.stores import PostsTable
 from postpulse.streaming.batches import for_each_batch
 
+log = logging.getLogger(__name__)
+
+REFRESH_SEC = 60
+
 
 @dataclass
 class LiveAggregate:
@@ -57,8 +69,8 @@ class LiveMetrics:
 
     def __init__(self, spark: SparkSession, path: str, window_sec: int = throughput.WINDOW_SEC):
         self.window_sec = window_sec
-        self.outcomes = Journal(spark, f"{path}/outcomes", throughput.OUTCOME_TALLIES, compact_after=HISTORY_APPENDS)
-        self.polls = Journal(spark, f"{path}/polls", throughput.TALLIES, compact_after=HISTORY_APPENDS)
+        self.outcomes = Journal(spark, f"{path}/outcomes", throughput.OUTCOME_TALLIES)
+        self.polls = Journal(spark, f"{path}/polls", throughput.TALLIES)
         self.table = KeyedTable(spark, f"{path}/summaries", throughput.POLL_SUMMARIES, keys=["run_id", "poll_no"])
 
     def start(self, outcomes: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
@@ -102,13 +114,59 @@ class LiveDashboard:
 
     def refresh(self, label: str | None = None) -> None:
         """Replace the panels. If that fails, readers keep the previous ones."""
-        self.panels.replace(dashboard.panels(self.loader.table.read(), self.size), label)
+        self.panels.replace(dashboard.panels(self.loader.table.outermost(self.size), self.size), label)
 
     def _update(self, events: DataFrame, label: str) -> None:
         self.loader.load(events, label)
         self.refresh(label)
 
 
+class TimedDashboard:
+    """Keeps ``panels`` current for a posts table that another job writes. It only reads that table."""
+
+    def __init__(
+        self,
+        path: str,
+        posts: PostsTable | PostsDatabase,
+        size: int = dashboard.WINDOW_POSTS,
+        sort_orders: Sequence[str] = tuple(dashboard.SORT_ORDERS),
+    ):
+        self.posts = posts
+        self.size = size
+        self.sort_orders = sort_orders
+        self.panels = Journal(posts.spark, path, f"sort_order STRING, {dashboard.PANELS}, refreshed_at TIMESTAMP")
+
+    def refresh(self) -> None:
+        """Replace the panels of all sort orders, from one state of the table."""
+        began = datetime.datetime.now(datetime.UTC)
+        posts = self.posts.outermost(self.size, self.sort_orders)
+        panels = dashboard.panels_per_order(posts, self.size, self.sort_orders)
+        self.panels.replace(panels.withColumn("refreshed_at", F.lit(began)))
+
+    def run(self, interval_sec: float, stop: threading.Event) -> None:
+        """Refresh now and at every interval until ``stop``. A failure is logged and leaves the last panels."""
+        started = time.monotonic()
+        while True:
+            try:
+                self.refresh()
+            except Exception:
+                log.exception("The dashboard was not refreshed")
+            if stop.wait(interval_sec - (time.monotonic() - started) % interval_sec):
+                return
+
+    @contextmanager
+    def running(self, interval_sec: float = REFRESH_SEC) -> Iterator[None]:
+        """Run in the background for the duration of a block."""
+        stop = threading.Event()
+        timer = InheritableThread(lambda: self.run(interval_sec, stop), session=self.posts.spark)
+        timer.start()
+        try:
+            yield
+        finally:
+            stop.set()
+            timer.join()
+
+
 def _advance_state(replayed: DataFrame) -> None:
     """Spark saves a batch's state only if the batch is computed, also when its output exists already."""
     replayed.write.save(format="noop", mode="append")

@@ -29,6 +29,7 @@ def sink_in(spark, folder, kind):
     options = {
         "table": {"path": f"{folder}/posts"},
         "archive": {"root": f"{folder}/archive"},
+        "files": {"root": f"{folder}/files"},
         "topic": {"name": "posts", "folder": f"{folder}/topics"},
         "database": {"url": embedded_url(spark)},
     }
@@ -60,7 +61,7 @@ def test_the_collector_accounts_for_every_row_and_remembers_across_runs(spark, t
     assert second.key_counts().asDict() == {"unique_ids": 2, "unique_hashes": 3}
 
 
-@pytest.mark.parametrize("kind", ["table", "archive", "topic", "database"])
+@pytest.mark.parametrize("kind", ["table", "archive", "files", "topic", "database"])
 def test_a_crash_before_the_keys_are_saved_loses_and_repeats_nothing(spark, tmp_path, scorer, monkeypatch, kind):
     collector = Collector(spark, f"{tmp_path}/state", sink_in(spark, tmp_path, kind), scorer)
     batch = submissions(spark, *POLLS[:3], (7, "e", "Other"))
@@ -74,6 +75,8 @@ def test_a_crash_before_the_keys_are_saved_loses_and_repeats_nothing(spark, tmp_
     for _ in range(2):
         collector.process(batch, "batch")
     assert collector.sink.read().count() == 2
+    outcomes = tuples_of(collector.outcomes.read().select("seq", "poll_no", "outcome"))
+    assert outcomes == [(1, 1, "written"), (2, 1, "known_id"), (3, 1, "known_content"), (7, 1, "written")]
     assert collector.counts().asDict() == {"processed": 4, "duplicates": 2, "errors": 0}
 
 
@@ -141,6 +144,19 @@ def test_a_backfill_names_the_reason_for_each_failed_line(spark, tmp_path, score
     assert dict(tuples_of(failed.read().select("line_text", "reject_reason"))) == reasons
 
 
+@pytest.mark.parametrize("old", ["", '"emotion\\u005fprediction" : {"error": "a, \\"b\\"}"}, '])
+def test_a_backfill_leaves_all_but_the_prediction_as_it_was_written(spark, tmp_path, scorer, old):
+    members = (
+        '"id": "a", "text": "happy \\\\", "engagement": {"num_comments":5.0}, "huge": 1e400,'
+        f' "long": {"123456789" * 5}, "deep": [{{"emotion_prediction": 1}}, ",}}"]'
+    )
+    posts, failed = posts_table(spark, f"{tmp_path}/posts"), Journal(spark, f"{tmp_path}/failed", FAILED_LINES)
+    Backfill(posts, failed, scorer).load(lines(spark, f" {{{old}{members}}} "))
+    (stored,) = posts.read().collect()
+    assert members in stored.raw_data and "error" not in stored.raw_data and stored.num_comments is None
+    assert json.loads(stored.raw_data)["emotion_prediction"]["label"] == "joy"
+
+
 def test_loading_events_again_changes_nothing(spark, tmp_path):
     answer = {"label": "joy", "score": 1.0}
     events = [{"id": "a", "text": "first"}, {"id": "a", "text": "last", "ingest_ts": after(5)}, {"id": "a"}]
