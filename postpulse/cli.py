@@ -6,8 +6,9 @@ import datetime
 import inspect
 import json
 import logging
+import threading
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,18 +18,22 @@ from postpulse.models.classifier import EmotionClassifier
 from postpulse.models.lexicon import LexiconScorer
 from postpulse.models.outside import HostedModel, ModelScorer
 from postpulse.models.scoring import Scorer
-from postpulse.operators import archived, dashboard, duplicates, listings, logs
+from postpulse.operators import archived, dashboard, duplicates, listings, logs, throughput
+from postpulse.pipelines import purge as purging
 from postpulse.pipelines.backfill import FAILED_LINES, Backfill
-from postpulse.pipelines.collector import Collector, rejected_table
+from postpulse.pipelines.collector import Collector, outcomes_table, rejected_table
 from postpulse.pipelines.sinks import SINKS, open_sink
 from postpulse.plans import catalog
 from postpulse.runtime import build_session
 from postpulse.sources import archive, landing, text_files
 from postpulse.sources.database import PostsDatabase
-from postpulse.sources.journal import Journal, KeyedTable
-from postpulse.sources.stores import posts_table
+from postpulse.sources.journal import Journal
+from postpulse.sources.stores import PostsTable, posts_table
 from postpulse.sources.topic import Topic
 from postpulse.streaming import ingestion
+from postpulse.streaming.ledger import FileLedger
+from postpulse.streaming.live_views import TimedDashboard
+from postpulse.streaming.tail import ArchiveTail
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -66,7 +71,7 @@ def collect(spark: SparkSession, args: argparse.Namespace) -> None:
         query=args.query,
     )
     submissions = landing.follow_submissions(spark, args.landing, **_batch_limit(args))
-    ingestion.collect(submissions, f"{args.state}/checkpoint", collector, args.every).awaitTermination()
+    _follow(args, args.landing, ingestion.collect, submissions, collector)
     print(json.dumps(collector.counts().asDict() | collector.key_counts().asDict()))
 
 
@@ -75,7 +80,7 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     failed = Journal(spark, f"{args.state}/failed", FAILED_LINES)
     loader = Backfill(_posts(spark, args.posts), failed, _scorer(spark, args))
     lines = text_files.follow_text(spark, args.archive, archive.DATA_FILES, **_batch_limit(args))
-    ingestion.backfill(lines, f"{args.state}/checkpoint", loader, args.every).awaitTermination()
+    _follow(args, args.archive, ingestion.backfill, lines, loader)
 
 
 def retry(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -89,7 +94,23 @@ def relay(spark: SparkSession, args: argparse.Namespace) -> None:
     skipped = Journal(spark, f"{args.state}/skipped", ingestion.SKIPPED_LINES)
     topic = Topic(spark, args.topic, args.brokers, args.acks, args.folder)
     lines = text_files.follow_text(spark, args.archive, archive.DATA_FILES, **_batch_limit(args))
-    ingestion.relay(lines, f"{args.state}/checkpoint", topic, skipped, args.every).awaitTermination()
+    _follow(args, args.archive, ingestion.relay, lines, topic, skipped)
+
+
+def tail(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Read the lines that growing archive files have gained since the last time."""
+    follower = ArchiveTail(spark, args.archive, args.state)
+    follower.poll()
+    while args.every_sec:
+        time.sleep(args.every_sec)
+        follower.poll()
+    return follower.lines.last_append()
+
+
+def purge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take the posts that the latest polls show as removed out of the posts table and the archive."""
+    removed = purging.removed_posts(landing.read_submissions(spark, args.landing), args.markers)
+    return purging.purge(removed, posts_table(spark, args.posts), archive.Archive(spark, args.archive))
 
 
 def day(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -99,7 +120,21 @@ def day(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def panels(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compute the dashboard's panels from a posts table."""
-    return dashboard.panels(_posts(spark, args.posts).read(), args.size, args.order)
+    return dashboard.panels(_posts(spark, args.posts).outermost(args.size, [args.order]), args.size, args.order)
+
+
+def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the dashboard's panels in both sort orders, once or on a timer beside a running collector."""
+    view = TimedDashboard(args.panels, _posts(spark, args.posts), args.size)
+    if args.every_sec:
+        view.run(args.every_sec, threading.Event())
+    view.refresh()
+    return view.panels.read()
+
+
+def metrics(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Summarise each run of a collector from the outcomes that it recorded."""
+    return throughput.run_summaries(outcomes_table(spark, args.state).read()).orderBy("run_id", ascending=False)
 
 
 def status(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -124,6 +159,13 @@ def _description(name: str) -> str:
     return f"{' '.join([name, 'DATA_DIR', *options])}\n\n{inspect.getdoc(job)}"
 
 
+def _follow(args: argparse.Namespace, root: str, start: Callable, stream: DataFrame, *targets: object) -> None:
+    """Run a stream over the files under ``root``, with a warning whenever one has grown after it was read."""
+    ledger = FileLedger(stream.sparkSession, f"{args.state}/files", root)
+    ledger.warn()
+    start(stream, f"{args.state}/checkpoint", *targets, args.every, ledger).awaitTermination()
+
+
 def _batch_limit(args: argparse.Namespace) -> dict[str, str]:
     return {"maxBytesPerTrigger": args.batch_size} if args.batch_size else {}
 
@@ -136,7 +178,7 @@ def _scorer(spark: SparkSession, args: argparse.Namespace) -> Scorer:
     return LexiconScorer(spark.read.schema(schemas.LEXICON).parquet(args.lexicon))
 
 
-def _posts(spark: SparkSession, location: str) -> KeyedTable | PostsDatabase:
+def _posts(spark: SparkSession, location: str) -> PostsTable | PostsDatabase:
     return PostsDatabase(spark, location) if location.startswith("jdbc:") else posts_table(spark, location)
 
 
@@ -161,6 +203,9 @@ def _parser() -> argparse.ArgumentParser:
     follows.add_argument("--every", metavar="INTERVAL", help="such as '60 seconds'; without it, stop when caught up")
     follows.add_argument("--batch-size", metavar="BYTES", help="work off a backlog in batches of at most this size")
 
+    repeats = argparse.ArgumentParser(add_help=False)
+    repeats.add_argument("--every-sec", type=float, metavar="SECONDS", help="repeat at this interval until stopped")
+
     scores = argparse.ArgumentParser(add_help=False)
     scorer = scores.add_mutually_exclusive_group(required=True)
     scorer.add_argument("--model-url", metavar="URL", help="score with a hosted model")
@@ -211,6 +256,16 @@ def _parser() -> argparse.ArgumentParser:
     destination.add_argument("--folder", help="stands in for the brokers")
     command.add_argument("--acks", default="1", choices=["0", "1", "all"])
 
+    command = add(tail, repeats, shows)
+    command.add_argument("archive")
+    command.add_argument("--state", required=True, metavar="FOLDER", help="the lines so far, and each file's progress")
+
+    command = add(purge, shows)
+    command.add_argument("landing", help="folder of JSON-lines poll results")
+    command.add_argument("posts", help="folder of the posts table")
+    command.add_argument("archive")
+    command.add_argument("--markers", nargs="+", default=purging.REMOVAL_MARKERS, help="bodies of removed posts")
+
     command = add(day, shows)
     command.add_argument("archive")
     command.add_argument("date", type=datetime.date.fromisoformat)
@@ -220,6 +275,14 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--size", type=int, default=dashboard.WINDOW_POSTS)
     command.add_argument("--order", choices=dashboard.SORT_ORDERS, default="desc")
 
+    command = add(refresh, repeats, shows)
+    command.add_argument("posts", help="folder or JDBC URL of the posts table")
+    command.add_argument("panels", help="folder for the panels")
+    command.add_argument("--size", type=int, default=dashboard.WINDOW_POSTS)
+
+    command = add(metrics, shows)
+    command.add_argument("state", help="state folder of the collector")
+
     command = add(status, shows)
     command.add_argument("logs")
     command.add_argument("archive")

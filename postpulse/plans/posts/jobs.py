@@ -10,7 +10,7 @@ from postpulse.models.lexicon import LexiconScorer
 from postpulse.operators import posts, reconciliation
 from postpulse.operators.duplicates import cached_ids
 from postpulse.operators.events import whole_event_json
-from postpulse.pipelines import backfill
+from postpulse.pipelines import backfill, recovery
 from postpulse.pipelines.loader import REJECTED_EVENTS, EventLoader
 from postpulse.runtime import is_local, materialize, new_folder, save
 from postpulse.sources.database import PostsDatabase, embedded_url
@@ -156,6 +156,28 @@ def reconcile_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recover_lost_posts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: str = BACKFILL_TIME
+) -> DataFrame:
+    """Restore the posts that ``reconcile_stores`` calls lost from the landed polls, and return the posts table.
+
+    Each is ``recovered`` from its first sighting with a title, scored and stamped with ``run_time``. Ids
+    without such a sighting are set aside. The seen keys and the archive are only read.
+    """
+    folder = output_dir or new_folder(spark, "recovery")
+    table = posts_table(spark, f"{folder}/posts", load(spark, data_dir, "stored_posts"), compact_after=1)
+    seen_ids, lines = cached_ids(load(spark, data_dir, "dedup_caches")), load_spread(spark, data_dir, "archive_lines")
+    restored = recovery.recover(
+        reconciliation.reconcile(seen_ids, lines, table.read()).where("status = 'lost'"),
+        load(spark, data_dir, "submissions"),
+        LexiconScorer(load(spark, data_dir, "emotion_lexicon")),
+        table,
+        Journal(spark, f"{folder}/still_lost", recovery.STILL_LOST),
+        datetime.datetime.fromisoformat(run_time),
+    )
+    return table.read().join(restored.withColumn("recovered", F.lit(True)), "post_id", "left").fillna(False)
+
+
 def _backfill(spark: SparkSession, data_dir: str, folder: str, run_time: str, **table_options) -> backfill.Backfill:
     return backfill.Backfill(
         posts_table(spark, f"{folder}/posts", load(spark, data_dir, "stored_posts"), **table_options),

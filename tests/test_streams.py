@@ -1,5 +1,6 @@
 """Streams that are killed after writing a batch but before Spark records it, and are then resumed."""
 
+import threading
 from functools import partial
 
 import pytest
@@ -16,6 +17,7 @@ from postpulse.sources.stores import posts_table, seen_keys_table
 from postpulse.sources.topic import Topic
 from postpulse.streaming import batches, ingestion, live_views
 from postpulse.streaming.replay import replay
+from postpulse.streaming.tail import ArchiveTail
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
 from tests.support.rows import NOON, after, lines, table
@@ -139,3 +141,49 @@ def test_a_failed_refresh_leaves_the_previous_panels(spark, tmp_path, monkeypatc
     assert total() == 1
     view.start(stream, f"{tmp_path}/checkpoint").awaitTermination()
     assert total() == 2
+
+
+def test_the_timer_goes_on_after_a_failed_refresh(spark, tmp_path, monkeypatch, caplog):
+    posts = posts_table(spark, f"{tmp_path}/posts", table(spark, schemas.POSTS, [{"post_id": "old"}]))
+    view, stop, totals = live_views.TimedDashboard(f"{tmp_path}/panels", posts), threading.Event(), []
+    read = posts.outermost
+
+    def failing_the_second_time(*arguments):
+        totals.append(tuples_of(view.panels.read().where("panel = 'total'").select("amount")))
+        if len(totals) == 2:
+            posts.upsert(table(spark, schemas.POSTS, [{"post_id": "new"}]))
+            raise ConnectionError("the store went away")
+        if len(totals) == 4:
+            stop.set()
+        return read(*arguments)
+
+    monkeypatch.setattr(posts, "outermost", failing_the_second_time)
+    view.run(0.01, stop)
+    assert totals == [[], [(1,)] * 2, [(1,)] * 2, [(2,)] * 2] and "went away" in caplog.text
+
+
+@pytest.mark.parametrize("split_bytes", [3, 1_000])
+def test_growing_files_give_each_completed_line_once(spark, tmp_path, monkeypatch, split_bytes):
+    # Made-up lines, appended in pieces that end inside a line and inside a character.
+    content = '{"id": "é"}\n\n\r\n{"id": "é"}\ncut {'.encode()
+    (file := tmp_path / "my archive/2025/01/01/events.jsonl").parent.mkdir(parents=True)
+
+    def follower():
+        return ArchiveTail(spark, f"{tmp_path}/my archive", f"{tmp_path}/state", split_bytes)
+
+    file.write_bytes(content[:25])
+    crashing = follower()
+    monkeypatch.setattr(crashing.progress, "upsert", None)
+    with pytest.raises(TypeError):
+        crashing.poll()
+    assert follower().delivered().count() == 3
+    with file.open("ab") as growing:
+        growing.write(content[25:])
+    for _ in range(2):
+        follower().poll()
+    assert tuples_of(follower().delivered().drop("file_path")) == [
+        (0, '{"id": "é"}', "ok", "é"),
+        (13, "", "blank", None),
+        (14, "\r", "bad", None),
+        (16, '{"id": "é"}', "ok", "é"),
+    ]
