@@ -23,20 +23,30 @@ def job(*other_names):
     return register
 
 
-def collected(tables, from_scratch=False):
-    """The submissions that the collector accepts, each with its scored ``event``."""
+def polled(tables, from_scratch=False):
+    """The submissions that the collector looks at. Those with a title come with their verdict."""
 
     def name_of(row):
         return row["subreddit"] and row["subreddit"].lower()
 
     watched = {name_of(row) for row in tables["watchlist"] if row["is_enabled"]} - {None}
-    titled = [row for row in with_text(tables) if row["title"] is not None]
-    polled = [row for row in titled if from_scratch or name_of(row) in watched]
-    for row in rules.judged(polled, () if from_scratch else rules.cached_keys(tables["dedup_caches"])):
-        if not row["is_duplicate"]:
-            answer = rules.prediction(row["text"], tables["emotion_lexicon"])
-            event = rules.event_of(row) | {"emotion_prediction": answer}
-            yield row | {"event": event, "emotion_label": answer["label"], "emotion_score": answer["score"]}
+    rows = [row for row in with_text(tables) if from_scratch or name_of(row) in watched]
+    seen = () if from_scratch else rules.cached_keys(tables["dedup_caches"])
+    untitled = [row | {"is_duplicate": False} for row in rows if row["title"] is None]
+    return rules.judged([row for row in rows if row["title"] is not None], seen) + untitled
+
+
+def collected(tables, from_scratch=False):
+    """The submissions that the collector accepts, each with its scored ``event``."""
+    for row in polled(tables, from_scratch):
+        if row["title"] is not None and not row["is_duplicate"]:
+            yield with_event(row, tables)
+
+
+def with_event(row, tables):
+    answer = rules.prediction(row["text"], tables["emotion_lexicon"])
+    event = rules.event_of(row) | {"emotion_prediction": answer}
+    return row | {"event": event, "emotion_label": answer["label"], "emotion_score": answer["score"]}
 
 
 def upserted(stored, writes):
@@ -357,12 +367,10 @@ def recent_feed(tables):
     ]
 
 
-@job()
-def live_dashboard(tables):
+def panels(window):
     def row(panel, place=1, name=None, amount=None, counts=None):
         return {"panel": panel, "place": place, "name": name, "amount": amount} | (counts or dict.fromkeys(CHART))
 
-    window = newest(posts_upsert(tables), 500)
     emotions, subreddits = list(ranked(window, "emotion_label")), list(ranked(window, "subreddit"))
     return [
         row("total", amount=len(window)),
@@ -374,6 +382,27 @@ def live_dashboard(tables):
     ]
 
 
+@job()
+def live_dashboard(tables):
+    return panels(newest(posts_upsert(tables), 500))
+
+
+@job()
+def dashboard_beside_collector(tables):
+    posts = collected_posts(tables)
+    windows = {"desc": newest(posts, 500), "asc": ordered(posts, "created_at", "post_id")[:500]}
+    return [{"sort_order": order} | row for order, window in windows.items() for row in panels(window)]
+
+
+@job()
+def recover_lost_posts(tables):
+    lost = {row["post_id"] for row in reconcile_stores(tables) if row["status"] == "lost"}
+    titled = (row for row in ordered(with_text(tables), "seq") if row["id"] in lost and row["title"] is not None)
+    sources = [with_event(sightings[0], tables) for sightings in grouped(titled, "id").values()]
+    writes = [(row, row["event"], rules.instant("2025-01-13T00:00:00Z")) for row in sources]
+    return [post | {"recovered": post["post_id"] in lost} for post in upserted(tables["stored_posts"], writes)]
+
+
 @job()
 def reconcile_stores(tables):
     cached = {key for kind, key in rules.cached_keys(tables["dedup_caches"]) if kind == "id"}

@@ -28,6 +28,16 @@ def tuples_of(result: DataFrame) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows_of(result)), key=_sort_key)
 
 
+def assert_same_columns(result: pa.Table, expected: pa.Table) -> None:
+    """The same names in the same order, and the same kinds of values, also if there are no rows."""
+
+    def kind(field: pa.Field) -> str:
+        whole = pa.types.is_integer(field.type) or (pa.types.is_decimal(field.type) and not field.type.scale)
+        return "integer" if whole else str(field.type).partition("[")[0]
+
+    assert [(field.name, kind(field)) for field in result.schema] == [(f.name, kind(f)) for f in expected.schema]
+
+
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """Rows may come in any order. Where a dictionary is expected, the actual value is JSON text."""
     assert len(actual) == len(expected)

@@ -3,6 +3,7 @@
 from functools import cache
 
 import duckdb
+import pyarrow as pa
 
 from postpulse.plans import catalog
 from postpulse.schemas import TABLES
@@ -16,9 +17,12 @@ _tables = cache(datasets.read_tables)
 
 
 def expected_rows(name: str, data_dir: str) -> list[dict]:
-    if name not in STATEMENTS:
-        return brute_force.JOBS[name](_tables(data_dir))
+    return rows_of(sql_result(name, data_dir)) if name in STATEMENTS else brute_force.JOBS[name](_tables(data_dir))
+
+
+@cache
+def sql_result(name: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in TABLES:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        return rows_of(database.sql(STATEMENTS[name]).to_arrow_table())
+        return database.sql(STATEMENTS[name]).to_arrow_table()
