@@ -110,7 +110,8 @@ def close_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE, slice_rows:
         .selectExpr("*", "pmod(xxhash64(node), slices) AS own", "explode(sequence(0, slices - 1)) AS other")
         .select(F.expr("xxhash64(bucket, least(own, other), greatest(own, other)) AS cell"), _role(), "node")
     )
-    ordered = cells.repartition(shuffle_partitions(nodes), "cell").sortWithinPartitions("cell", "role")
+    # In a total order, a task that runs again finds the same forest.
+    ordered = cells.repartition(shuffle_partitions(nodes), "cell").sortWithinPartitions("cell", "role", "node")
     return ordered.mapInArrow(lambda batches: _link(batches, max_distance), "source BIGINT, target BIGINT")
 
 
