@@ -5,6 +5,8 @@ but the last return the columns that they were given, extra ones included. They
 repeated rows as ``postpulse.llm`` describes, and an empty table passes through them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from postpulse.llm.packing import pack_documents
 from postpulse.llm.simhash import drop_near_copies
 from postpulse.llm.tables import load, spread_documents, training_labels
 from postpulse.llm.toxicity import fit_toxicity
-from postpulse.runtime import new_folder, save, scratch
+from postpulse.runtime import build_session, new_folder, save, scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,10 +55,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is a Parquet table in the shared folder, read by the next."""
-    docs, folder = spread_documents(spark, sf_dir), new_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet, and read back by the next.
+
+    The tables lie under the stages' names in ``output_dir``, or else in a new place in the shared folder.
+    """
+    docs, folder = spread_documents(spark, sf_dir), output_dir or new_folder(spark, "corpus")
     for name, stage in STAGES:
         with scratch(spark):
             docs = save(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="a new folder, which gets one table per stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output_dir)
