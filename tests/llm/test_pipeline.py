@@ -8,9 +8,8 @@ from tests.llm import plain
 from tests.llm.plain import bag, texts_of
 
 
-def test_each_stage_acts_on_all_that_the_one_before_kept(spark, corpus_dir, corpus, tmp_path, monkeypatch):
-    monkeypatch.setattr(corpus_pipeline, "new_folder", lambda *_: str(tmp_path))
-    layout = corpus_pipeline.run(spark, corpus_dir).collect()
+def test_each_stage_acts_on_all_that_the_one_before_kept(spark, corpus_dir, corpus, tmp_path):
+    layout = corpus_pipeline.run(spark, corpus_dir, str(tmp_path)).collect()
     stored = [pq.read_table(tmp_path / name) for name, _ in corpus_pipeline.STAGES[:-1]]
     columns = pq.read_schema(f"{corpus_dir}/documents.parquet")
     assert all((table.schema.names, table.schema.types) == (columns.names, columns.types) for table in stored)
