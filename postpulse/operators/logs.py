@@ -39,7 +39,8 @@ def lines_of(log_lines: DataFrame, program: str = "collector") -> DataFrame:
     """The lines of the files named ``<program>-YYYY-MM-DD.log``, with that date as ``log_day``."""
     name = F.substring_index("file_path", "/", -1)
     named_day = F.regexp_extract(name, rf"\A{program}-(\d{{4}}-\d\d-\d\d)\.log\z", 1)
-    return _likely_of(log_lines, program).withColumn("log_day", once(parse_date(named_day))).where("log_day IS NOT NULL")
+    likely = _likely_of(log_lines, program)
+    return likely.withColumn("log_day", once(parse_date(named_day))).where("log_day IS NOT NULL")
 
 
 def stamp() -> Column:

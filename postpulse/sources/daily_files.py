@@ -1,12 +1,13 @@
 """The published form of the archive: ``YYYY/MM/DD/events-YYYY-MM-DD-<suffix>.jsonl``.
 
-A file's suffix is the first ``seq`` of the write that made it and the number of its task, so the names of a
-day's files sort in the order of arrival. Files are written out of sight and appear whole, by a rename.
+A file's suffix begins with the first ``seq`` of the write that made it and the number of its task, so a day's
+names sort in the order of arrival. Files are written out of sight and appear whole, by a rename.
 """
 
 import re
 import uuid
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,16 +39,17 @@ class DailyFiles:
     def append(self, events: DataFrame, line: Column, label: str | None = None) -> None:
         """Add each event's ``line`` to the day of its ``ingest_ts``. Writes must come in ascending ``seq``.
 
-        A write is known by its first ``seq`` and needs no ``label``: repeating it only finishes it.
+        If a write with the same ``label`` was begun before, it is only finished.
         """
         first_seq = events.agg(F.min("seq")).first()[0]
         if first_seq is None:
             return
-        write = f"{first_seq + 2**63:020d}"
-        staged = self._stage(events.select(utc_date("ingest_ts").cast("string").alias("day"), "seq", line), write)
+        lines = events.select(utc_date("ingest_ts").cast("string").alias("day"), "seq", line)
+        staged = self._stage(lines, label or uuid.uuid4().hex)
         for file in self.spark.read.text(staged).inputFiles():
             path, day, task = _STAGED_FILE.search(file).groups()
-            name = f"{self._stem.format(date=day)}-{write}-{int(task):07d}.{self._extension}"
+            suffix = f"{first_seq + 2**63:020d}-{int(task):07d}-{staged[-12:]}"
+            name = f"{self._stem.format(date=day)}-{suffix}.{self._extension}"
             filesystem.move(self.spark, f"{staged}/{path}", "/".join([self.root, *day.rsplit("-", 2), name]))
 
     def events(self) -> DataFrame:
@@ -56,7 +58,7 @@ class DailyFiles:
         names = f"{self._stem.format(date='*')}*.{self._extension}"
         lines = text_files.read_text(self.spark, self.root, names, folders).select(
             "*",
-            F.regexp_replace("file_path", r"-\d{20}-\d+(?=\.\w+\z)", "").alias("day_file"),
+            F.regexp_replace("file_path", r"-\d{20}-\d+-\w+(?=\.\w+\z)", "").alias("day_file"),
             F.monotonically_increasing_id().alias("read_order"),
         )
         days = OrderedGroups(["day_file"], ["read_order"])
@@ -68,9 +70,9 @@ class DailyFiles:
         """Per day, the number and size of the files and their last write."""
         return logs.file_stats(text_files.list_files(self.spark, self.root), [self._extension])
 
-    def _stage(self, lines: DataFrame, write: str) -> str:
+    def _stage(self, lines: DataFrame, label: str) -> str:
         """The folder of the finished attempt at a write, which is made now unless there is one."""
-        folder = f"{self.root}/_staged/{write}"
+        folder = f"{self.root}/_staged/{quote(label, safe='')}"
         for attempt in filesystem.markers_in(self.spark, folder):
             if filesystem.exists(self.spark, f"{folder}/{attempt}/_complete"):
                 return f"{folder}/{attempt}"
