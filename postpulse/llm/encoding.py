@@ -1,8 +1,8 @@
 """Tokenizer files, and fast encoding of whole texts with them."""
 
 import os
-from array import array
 from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 from typing import TypeVar
 
@@ -13,16 +13,17 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from postpulse.llm.arrays import bytes_of, cut_bytes, portions
+from postpulse.llm.arrays import bounds_of, bytes_of, cut_bytes, portions
 from postpulse.llm.corpus import whole_text
 
 Loaded = TypeVar("Loaded")
 
 ID_TYPE = np.dtype("<u4")
 _PORTION_BYTES = 4 << 20
-_CACHED_WORDS = 700_000
-_LONGEST_CACHED_WORD = 48
-_WORDS_PER_CALL = 2_048
+_CACHE_BYTES = 80 << 20
+_WORDS_PER_CALL = 256
+# A rare word of one token. It separates the new words that are encoded in one call.
+_SEPARATOR = " ^"
 # The first bytes of all white space characters in UTF-8, and of some others.
 _SPACE_BEGINNINGS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 _IS_LETTER = np.isin(np.arange(256), [*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)])
@@ -72,13 +73,15 @@ class Encoder:
 
     def __init__(self, content: bytes):
         self._tokenizer = plain_tokenizer(content)
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self._separator = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._begins_word = ~np.isin(np.arange(256), [*_SPACE_BEGINNINGS, *(token.encode()[0] for token in added)])
         probe = _PROBE + "".join(f"a  {token} b{token}.\n\n{token}" for token in added)
         self._by_word = True
         whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
         self._by_word = self._encode(pa.array([probe]))[0].tolist() == whole
+        self._words, self._ids = self._words[:0], self._ids[:0]
 
     def documents(self, texts: pa.Array, end_id: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For a few megabytes of texts at a time: which they are, their ids each with ``end_id``, and the bounds."""
@@ -97,21 +100,43 @@ class Encoder:
             is_cut[before_marks[_IS_LETTER[data[before_marks]]] + 1] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
-        different = words.dictionary.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        ids, word_bounds = bytes_of(self._ids_of(different).take(words.indices))
+        ids, word_bounds = bytes_of(self._ids_of(words.dictionary.view(pa.large_string())).take(words.indices))
         return ids.view(ID_TYPE), word_bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
 
-    def _ids_of(self, words: list[str]) -> pa.Array:
-        found = list(map(self._known.get, words))
-        if len(self._known) > _CACHED_WORDS:
-            self._known = {word: ids for word, ids in zip(words, found) if ids is not None}
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            new = [words[place] for place in places]
-            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for place, word, encoding in zip(places, new, encodings):
-                found[place] = array("I", encoding.ids).tobytes()
-                if len(word) <= _LONGEST_CACHED_WORD:
-                    self._known[word] = found[place]
-        return pa.array(found, pa.large_binary())
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of different words. A full cache keeps its older half, which is where the frequent words are."""
+        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+
+        data, bounds = bytes_of(words)
+        has_gap = np.isin(data[bounds[:-1]], list(b" \n")) & (np.diff(bounds) > 1) & self._by_word
+        can_follow = has_gap & self._begins_word[data.take(bounds[:-1] + 1, mode="clip")]
+        joined, single = (np.flatnonzero((places < 0) & wanted) for wanted in (can_follow, ~can_follow))
+        new_ids = [
+            encode(words.take(some[first : first + _WORDS_PER_CALL]).to_numpy(zero_copy_only=False).tolist())
+            for some, encode in ((joined, self._encode_joined), (single, self._encode_singly))
+            for first in range(0, len(some), _WORDS_PER_CALL)
+        ]
+        new = np.concatenate([joined, single])
+        places[new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids = pa.concat_arrays([self._ids, *new_ids])
+
+        found = self._ids.take(places)
+        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            self._words, self._ids = (held[: len(held) // 2] for held in (self._words, self._ids))
+        return found
+
+    def _encode_joined(self, words: list[str]) -> pa.Array:
+        """Encode words that each begin at a cut as one text, which takes the tokenizer much less time."""
+        (encoding,) = self._tokenizer.encode_batch_fast([_SEPARATOR.join(["", *words, ""])], add_special_tokens=False)
+        ids = np.array(encoding.ids, ID_TYPE)
+        separators = np.flatnonzero(np.isin(ids, self._separator))
+        if len(separators) != len(words) + 1:
+            return self._encode_singly(words)
+        return cut_bytes(np.delete(ids, separators), separators - np.arange(len(separators)))
+
+    def _encode_singly(self, words: list[str]) -> pa.Array:
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return cut_bytes(np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of(list(map(len, ids))))
