@@ -44,6 +44,7 @@ def reconcile(seen_ids: DataFrame, lines: DataFrame, posts: DataFrame) -> DataFr
 def audit_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Each file that the archive's listing or its lines know, with whether the two agree."""
     read = lines.groupBy("file_path").agg(F.count("*").alias("lines"), F.max("line_no").alias("last_line"))
+    data_files = ", ".join(f"'%.{suffix}'" for suffix in DATA_SUFFIXES)
     return files.join(read, "file_path", "full").selectExpr(
         "file_path",
         "size_bytes",
@@ -51,7 +52,7 @@ def audit_files(files: DataFrame, lines: DataFrame) -> DataFrame:
         "coalesce(last_line - lines, 0) AS lines_missing",
         f"""
         CASE WHEN size_bytes IS NULL THEN 'unlisted'
-             WHEN NOT file_path RLIKE '(?i)[.](?:{"|".join(DATA_SUFFIXES)})$' THEN 'stray'
+             WHEN NOT file_path ILIKE ANY ({data_files}) THEN 'stray'
              WHEN lines IS NULL THEN if(size_bytes = 0, 'empty', 'unread')
              WHEN last_line > lines THEN 'incomplete'
              ELSE 'ok'
