@@ -28,9 +28,11 @@ class LexiconScorer:
     """Scores with a table of ``word`` and ``emotion``, entirely inside the JVM."""
 
     def __init__(self, lexicon: DataFrame, inline_entries: int = INLINE_ENTRIES):
-        usable = lexicon.where(filled("word") & F.col("emotion").isin(*EMOTIONS))
-        self._entries = usable.select("word", "emotion").distinct()
-        entries = self._entries.take(inline_entries + 1)
+        listed = lexicon.where(filled("word") & F.col("emotion").isin(*EMOTIONS)).select("word", "emotion")
+        self._entries = listed.distinct()
+        entries = listed.take(inline_entries + 1)
+        if len(entries) > inline_entries:
+            entries = self._entries.take(inline_entries + 1)
         self.words: dict[str, frozenset[str]] | None = None
         if len(entries) <= inline_entries:
             self.words = {name: frozenset(word for word, emotion in entries if emotion == name) for name in EMOTIONS}

@@ -49,15 +49,14 @@ def number_lines(located: DataFrame) -> DataFrame:
     return files.running(splits, line_no=total(F.lit(1))).select("file_path", "line_no", "line_text")
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
+def list_files(spark: SparkSession, root: str, with_empty: bool = True) -> DataFrame:
     """``file_path``, ``size_bytes``, ``modified_at`` and ``uri`` of all files, without opening them.
 
-    A scan has no row for an empty file, so those are taken from the listing behind it.
+    A scan has no row for an empty file, so those are taken from the listing behind it, which is slower.
     """
     files = spark.read.load([root] if filesystem.exists(spark, root) else [], "binaryFile", recursiveFileLookup=True)
     found = files.selectExpr("length AS size_bytes", "modificationTime AS modified_at", "_metadata.file_path AS uri")
-    listed = files.inputFiles()
-    if len(listed) > found.count():
+    if with_empty and len(listed := files.inputFiles()) > found.count():
         filled = {_uri_path(uri) for (uri,) in found.select("uri").collect()}
         times = [(filesystem.modified_millis(spark, uri), uri) for uri in listed if _uri_path(uri) not in filled]
         empty = spark.createDataFrame(times, "millis BIGINT, uri STRING")

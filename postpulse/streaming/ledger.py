@@ -29,7 +29,7 @@ class FileLedger:
 
     def grown(self) -> DataFrame:
         """``file_path`` and ``unread_bytes`` of the files that are now larger than when they were read."""
-        compared = self.sizes.read().join(list_files(self.sizes.spark, self.root), "file_path")
+        compared = self.sizes.read().join(list_files(self.sizes.spark, self.root, with_empty=False), "file_path")
         return compared.selectExpr("file_path", "size_bytes - file_bytes AS unread_bytes").where("unread_bytes > 0")
 
     def warn(self) -> None:
