@@ -21,28 +21,43 @@ from postpulse.runtime import build_session, new_folder, save, scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop those that the model rejects."""
+    """Learn toxicity from the labelled documents, and drop those that the model rejects.
+
+    Rows are judged by their text alone, a null one as empty. Without usable labels, all stay.
+    """
     return fit_toxicity(docs, training_labels(spark, sf_dir)).drop_toxic(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that ten documents share, and bring ``n_chars`` up to date. Emptied documents stay."""
+    """Take out the lines that ten documents share, and bring ``n_chars`` up to date.
+
+    Every row stays, also if nothing is left of its text. Repeated rows count as one document.
+    """
     cleaned = drop_repeated_lines(docs, with_counts=False)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash class. Texts without words form one class."""
+    """Keep the document with the smallest id of each SimHash class.
+
+    Null texts and those without words form one class. A repeated row stays once, and a null id loses every tie.
+    """
     return drop_near_copies(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have a twentieth or more of their words from the benchmark."""
+    """Drop the documents that have a twentieth or more of their words from the benchmark.
+
+    Rows are judged by their text alone, and one without words stays.
+    """
     return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in sequences of 1,024 tokens, with one row per piece."""
+    """Lay the documents out in sequences of 1,024 tokens, with one row per piece.
+
+    Every row is packed whatever its id, and a null or empty text as just the end id.
+    """
     return pack_documents(docs, PACKING_TOKENIZER, END_ID, with_ids=False)
 
 
