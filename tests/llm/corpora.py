@@ -29,8 +29,8 @@ ODD_TEXTS = [
     "One  two\tTHREE",
     "\x00\x01 nul\x00l \x7f",
     "ÉCOLE école İstanbul ΟΔΟΣ. Straße K ǅ",
-    "é ́a  nbsp  em　wide \u0085next  line",
-    "😀 👩‍👩‍👧 \U0001f9ea字字字，句子。" * 3,
+    "e\u0301 \u0301a \u00a0nbsp \u2003em\u3000wide \u0085next \u2028line",
+    "😀 👩\u200d👩\u200d👧 \U0001f9ea字字字，句子。" * 3,
     "<|endoftext|> a<|startoftext|>b </s><s> <unk>▁x <|endoftext|>.",
     "it's they'll I'M 'd  '  s,.,. 1,000.50 a.b,c",
     "x" * 49,

@@ -22,7 +22,8 @@ from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, prose
 
 BYTES, WORDS, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
-FRAGMENTS = [*" \n\t\r.,'!a1Σé字😀▁́  \x85\x1c", "  ", "'s", "'ll", "the", " Word", "<|endoftext|>", "a" * 40]
+FRAGMENTS = [*" \n\t\r.,'!a1Σé字😀▁\u0301\u00a0\u2003\x85\x1c"]
+FRAGMENTS += ["  ", "'s", "'ll", "the", " Word", "<|endoftext|>", "a" * 40]
 fragments = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
 awkward_text = st.lists(fragments | st.text(" \n", max_size=3) | st.text(max_size=3), max_size=8).map("".join)
 lengths_and_capacity = st.integers(1, 60).flatmap(lambda top: st.tuples(st.lists(st.integers(1, top)), st.just(top)))
@@ -50,6 +51,13 @@ def test_encoding_word_by_word_changes_no_id(name, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [[*plain.encoder(name)(t), 2] for t in texts]
 
 
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_every_letter_is_spelled_as_the_tokenizer_would(name):
+    texts = [f"{char}{char} x{char} {char}Y{char}!" for char in map(chr, range(0x600))]
+    ((_, ids, _),) = loaded(Encoder, name).documents(pa.array(texts), 2)
+    assert ids.tolist() == [token_id for text in texts for token_id in (*plain.encoder(name)(text), 2)]
+
+
 def test_a_tokenizer_that_cannot_be_cut_gets_whole_texts(tmp_path):
     definition = json.loads(Path(plain.tokenizer_path(BYTES)).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
