@@ -1,6 +1,7 @@
 """Tokenizer files, and fast encoding of whole texts with them."""
 
 import os
+import string
 from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
@@ -21,14 +22,17 @@ Loaded = TypeVar("Loaded")
 ID_TYPE = np.dtype("<u4")
 _PORTION_BYTES = 4 << 20
 _CACHE_BYTES = 80 << 20
-_WORDS_PER_CALL = 256
-# A rare word of one token. It separates the new words that are encoded in one call.
-_SEPARATOR = " ^"
+_WORDS_PER_CALL = 1_024
+# The Latin, Greek and Cyrillic letters.
+_LETTERS = [char for char in map(chr, range(0x530)) if char.isalpha()]
 # The first bytes of all white space characters in UTF-8, and of some others.
 _SPACE_BEGINNINGS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
-_IS_LETTER = np.isin(np.arange(256), [*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # Has every kind of place at which texts are cut, next to what tokenizers tend to treat specially.
-_PROBE = "It's a test,  isn't it.\nOf the U.S., 1,000.5 ...\n\nΟΔΟΣ. é ́a\t b \nend.' s, 字 \r\nx,y "
+_PROBE = (
+    "It's a test,  isn't it.\nOf the U.S., 1,000.5 ...\n\nΟΔΟΣ é \u0301a\t b\xa0\nend.' s, 字 \r\nx,y iPhone McDonald"
+    " YouTube naïve Straße École déjà Москва " + "".join(f"the{mark} " for mark in string.punctuation)
+)
 
 
 class TokenizerFile:
@@ -66,17 +70,21 @@ def plain_tokenizer(content: bytes) -> Tokenizer:
 class Encoder:
     """Gives the ids of a ``.json`` tokenizer, but asks it only once for each different word.
 
-    Texts are cut where word-based tokenizers cut them anyway: before the last space or line break ahead
-    of a word, and between a letter and a comma or full stop. A tokenizer whose ids change when a probe
-    text is cut like this gets whole texts instead.
+    Texts are cut where word-based tokenizers cut them anyway: before the last space or line break ahead of a
+    word, after that line break, and between a letter and a punctuation mark. A new word of plain letters goes
+    straight to the tokenizer's model, spelled as the tokenizer spells each letter. If a probe text shows
+    that a tokenizer does not work like this, it gets whole texts instead.
     """
 
     def __init__(self, content: bytes):
         self._tokenizer = plain_tokenizer(content)
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
-        self._separator = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
+        self._spelling = _spelling(self._tokenizer)
+        self._plain_word = f"^ ?[{''.join(map(chr, self._spelling)).strip()}]+$" if self._spelling else "^$"
+
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._begins_word = ~np.isin(np.arange(256), [*_SPACE_BEGINNINGS, *(token.encode()[0] for token in added)])
+        self._is_mark = np.isin(np.arange(256), list(map(ord, set(string.punctuation).difference("'", *added))))
         probe = _PROBE + "".join(f"a  {token} b{token}.\n\n{token}" for token in added)
         self._by_word = True
         whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
@@ -95,9 +103,10 @@ class Encoder:
         is_cut[text_bounds] = True
         if self._by_word:
             gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-            is_cut[gaps[self._begins_word[data[gaps + 1]] & ~is_cut[gaps + 1]]] = True
-            before_marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
-            is_cut[before_marks[_IS_LETTER[data[before_marks]]] + 1] = True
+            gaps = gaps[self._begins_word.take(data[gaps + 1]) & ~is_cut[gaps + 1]]
+            marks = np.flatnonzero((data[1:] > ord(" ")) & (data[1:] < ord("A"))) + 1
+            is_cut[gaps] = is_cut[gaps[data[gaps] == ord("\n")] + 1] = True
+            is_cut[marks[self._is_mark[data[marks]] & _IS_LETTER[data[marks - 1]]]] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
         ids, word_bounds = bytes_of(self._ids_of(words.dictionary.view(pa.large_string())).take(words.indices))
@@ -109,16 +118,15 @@ class Encoder:
         places = np.full(len(words), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
 
-        data, bounds = bytes_of(words)
-        has_gap = np.isin(data[bounds[:-1]], list(b" \n")) & (np.diff(bounds) > 1) & self._by_word
-        can_follow = has_gap & self._begins_word[data.take(bounds[:-1] + 1, mode="clip")]
-        joined, single = (np.flatnonzero((places < 0) & wanted) for wanted in (can_follow, ~can_follow))
+        unknown = np.flatnonzero(places < 0)
+        is_plain = np.asarray(pc.match_substring_regex(words.take(unknown), self._plain_word), bool) & self._by_word
+        plain, other = unknown[is_plain], unknown[~is_plain]
         new_ids = [
             encode(words.take(some[first : first + _WORDS_PER_CALL]).to_numpy(zero_copy_only=False).tolist())
-            for some, encode in ((joined, self._encode_joined), (single, self._encode_singly))
+            for some, encode in ((plain, self._encode_plain), (other, self._encode_any))
             for first in range(0, len(some), _WORDS_PER_CALL)
         ]
-        new = np.concatenate([joined, single])
+        new = np.concatenate([plain, other])
         places[new] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, words.take(new)])
         self._ids = pa.concat_arrays([self._ids, *new_ids])
@@ -128,15 +136,26 @@ class Encoder:
             self._words, self._ids = (held[: len(held) // 2] for held in (self._words, self._ids))
         return found
 
-    def _encode_joined(self, words: list[str]) -> pa.Array:
-        """Encode words that each begin at a cut as one text, which takes the tokenizer much less time."""
-        (encoding,) = self._tokenizer.encode_batch_fast([_SEPARATOR.join(["", *words, ""])], add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE)
-        separators = np.flatnonzero(np.isin(ids, self._separator))
-        if len(separators) != len(words) + 1:
-            return self._encode_singly(words)
-        return cut_bytes(np.delete(ids, separators), separators - np.arange(len(separators)))
-
-    def _encode_singly(self, words: list[str]) -> pa.Array:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        return cut_bytes(np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of(list(map(len, ids))))
+    def _encode_plain(self, words: list[str]) -> pa.Array:
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
+        return _packed([[token.id for token in tokenize(word.translate(spelling))] for word in words])
+
+    def _encode_any(self, words: list[str]) -> pa.Array:
+        return _packed([one.ids for one in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What a tokenizer hands its model for a leading space, and for each letter that does not split a word."""
+
+    def handed(text: str) -> str:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        words = tokenizer.pre_tokenizer.pre_tokenize_str(text) if tokenizer.pre_tokenizer else []
+        return words[0][0] if len(words) == 1 else ""
+
+    inside = {ord(letter): handed(f"a{letter}a") for letter in _LETTERS}
+    letters = {code: word[1:-1] for code, word in inside.items() if word[:1] == word[-1:] == "a"}
+    return letters | {ord(" "): handed(" a")[:-1]} if letters and handed(" a") else {}
+
+
+def _packed(ids: list[list[int]]) -> pa.Array:
+    return cut_bytes(np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of(list(map(len, ids))))
