@@ -1,6 +1,7 @@
 """The cues of a text: its lower-cased words, their beginnings, and its pairs of neighbouring words.
 
-A beginning is written like ``insul*``. It lets a model recognise forms of a word that it has never seen.
+A beginning is written like ``insul*`` and stands for all longer words that start so. It lets a model
+recognise forms of a word that it has never seen.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -8,31 +9,44 @@ from collections.abc import Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.arrays import portions, run_bounds
 
-_BEGINNING_CHARS = range(4, 9)
+_BEGINNING_CHARS = range(3, 9)
 _PORTION_BYTES = 2 << 20
 _BETWEEN_WORDS = r"[^\p{L}\p{N} ]+"
 
 
-def cues_of(text: Column, among: Sequence[str] | None = None) -> Column:
-    """The different cues of a non-null text, or only those ``among`` the given ones."""
-    given = None if among is None else pa.array(among, pa.string())
+def cues_of(text: Column, among: Sequence[str]) -> Column:
+    """The different cues of a non-null text that are ``among`` the given ones."""
+    cues = pa.array(among, pa.string())
 
     @F.arrow_udf("array<string>")
     def listed(texts: pa.Array) -> pa.Array:
         lists = [pa.array([], pa.list_(pa.string()))]
         for words in _in_portions(texts):
-            cues = words.all_cues() if given is None else given
             owners, found = words.find(cues)
             bounds = np.searchsorted(owners, np.arange(words.n_texts + 1)).astype(np.int32)
             lists.append(pa.ListArray.from_arrays(bounds, cues.take(found)))
         return pa.concat_arrays(lists)
 
-    return listed(F.regexp_replace(text, _BETWEEN_WORDS, " "))
+    return listed(_only_words(text))
+
+
+def count_cues(texts: DataFrame, among: pa.Array | None = None) -> DataFrame:
+    """Each ``cue`` of the non-null ``text`` column, or each ``among`` some, with its number of ``texts``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in _in_portions(batch[0]):
+                cues = words.all_cues() if among is None else among
+                counts = np.bincount(words.find(cues)[1], minlength=len(cues))
+                yield pa.record_batch({"cue": cues, "texts": counts}).filter(counts > 0)
+
+    partial = texts.select(_only_words(F.col("text")).alias("words")).mapInArrow(count, "cue STRING, texts BIGINT")
+    return partial.groupBy("cue").agg(F.sum("texts").alias("texts"))
 
 
 def weigh_cues(text: Column, weights: Mapping[str, float]) -> Column:
@@ -47,7 +61,7 @@ def weigh_cues(text: Column, weights: Mapping[str, float]) -> Column:
             sums.append(np.bincount(owners, values[found], words.n_texts))
         return pa.array(np.concatenate(sums))
 
-    return weighed(F.regexp_replace(text, _BETWEEN_WORDS, " "))
+    return weighed(_only_words(text))
 
 
 class _Words:
@@ -86,13 +100,17 @@ class _Words:
         words, cues = self._spellings, [self._spellings]
         for chars in _BEGINNING_CHARS:
             beginning = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, chars), "*", "")
-            cues.append(pc.if_else(pc.greater_equal(pc.utf8_length(words), chars), beginning, None))
+            cues.append(pc.if_else(pc.greater(pc.utf8_length(words), chars), beginning, None))
         return cues
 
     def _pairs(self, at: np.ndarray) -> pa.Array:
         return pc.binary_join_element_wise(*(self._spellings.take(self._kinds[at + step]) for step in (0, 1)), " ")
 
 
+def _only_words(text: Column) -> Column:
+    return F.regexp_replace(text, _BETWEEN_WORDS, " ")
+
+
 def _in_portions(texts: pa.Array) -> Iterator[_Words]:
     return (_Words(texts[portion]) for portion in portions(pc.binary_length(texts).to_numpy(), _PORTION_BYTES))
 

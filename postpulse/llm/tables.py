@@ -9,10 +9,21 @@ from postpulse.sources import filesystem
 # A single file in this range has too few row groups to occupy several cores, yet enough text to need them.
 _SPREAD_BYTES = range(1 << 22, 1 << 27)
 _FOLDS = 5
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has chosen a size.
+
+    By default a batch holds up to 64 MB of texts, and several copies of it lie outside each task's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``embeddings``, ``benchmark`` or ``labels``."""
+    """Read ``documents``, ``embeddings``, ``benchmark`` or ``labels``, for work in small batches."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

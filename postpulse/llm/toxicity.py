@@ -11,17 +11,18 @@ is added to the training rows under both labels, which costs 2 log cosh(d / 2),
 minimises loss and penalty together.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.corpus import require, whole_text
-from postpulse.llm.cues import cues_of, weigh_cues
+from postpulse.llm.cues import count_cues, cues_of, weigh_cues
 from postpulse.llm.identities import IDENTITY_TERMS, swap_identities
 from postpulse.runtime import materialize
 
@@ -29,9 +30,6 @@ SAMPLE_ROWS = 50_000
 PAIRING = 20.0
 SPARSITY = 0.5
 
-# A cue enters the model if its likelihood-ratio statistic is this high, which is p = 0.001.
-_SIGNIFICANCE = 10.83
-_MIN_TOXIC_TEXTS = 2
 # The cue that every text has. An ordinary intercept would also be added to the differences.
 _BIAS = ""
 _ROWS = "features", "label", "weight"
@@ -83,10 +81,8 @@ def fit_toxicity(
     n_texts, n_toxic = texts.selectExpr("count(*)", "count_if(label = 1)").first()
     vocabulary = [_BIAS, *_telling_cues(texts, n_toxic, n_texts - n_toxic)]
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "cues", "features", binary=True)
-    known = texts.select(F.array_append(cues_of(F.col("text"), vocabulary), _BIAS).alias("cues"), "label")
-    rows = counter.transform(known).withColumn("weight", F.lit(1.0)).select(*_ROWS)
-    rows = rows.union(_prior(texts, len(vocabulary)))
+    known = texts.select(F.array_append(cues_of(F.col("text"), vocabulary), _BIAS), "label", F.lit(1.0))
+    rows = _vectors(_prior(texts).union(known), "cues", "features", vocabulary).select(*_ROWS)
     if pairing:
         rows = rows.union(_differences(swap_identities(texts, identity_terms), vocabulary, pairing))
     rows = materialize(rows)
@@ -112,43 +108,45 @@ def _sample(documents: DataFrame, labels: DataFrame, sample_rows: int) -> DataFr
 
 
 def _telling_cues(texts: DataFrame, n_toxic: int, n_clean: int) -> list[str]:
-    """The cues that are significantly more common in toxic texts than in the others."""
+    """The cues that are significantly more common in toxic texts than in the others.
 
-    def texts_per_cue(label: int, name: str, among: list[str] | None = None) -> DataFrame:
-        cues = texts.where(F.col("label") == label).select(F.explode(cues_of(F.col("text"), among)).alias("cue"))
-        return cues.groupBy("cue").agg(F.count("*").alias(name))
+    Knowing the label must raise a cue's log-likelihood by the log of the number of texts, which few cues do by
+    chance. Clean texts are searched only for the cues that would pass if they were in none of them.
+    """
 
     def fit(hits: str, total: int) -> str:
         """The log-likelihood of so many hits in so many texts, at their own rate."""
         return " + ".join(f"coalesce({n} * ln(try_divide({n}, {total})), 0)" for n in (hits, f"({total} - {hits})"))
 
-    toxic = materialize(texts_per_cue(1, "toxic").where(F.col("toxic") >= _MIN_TOXIC_TEXTS))
-    clean = texts_per_cue(0, "clean", toxic.select("cue").toArrow()["cue"].to_pylist())
     gain = f"{fit('toxic', n_toxic)} + {fit('clean', n_clean)} - ({fit('(toxic + clean)', n_toxic + n_clean)})"
-    counts = toxic.join(clean, "cue", "left").fillna(0)
-    telling = counts.where(f"toxic * {n_clean} > clean * {n_toxic} AND 2 * ({gain}) >= {_SIGNIFICANCE}")
+    is_telling = f"toxic * {n_clean} > clean * {n_toxic} AND {gain} >= {math.log1p(n_toxic + n_clean)}"
+    at_best = count_cues(texts.where("label = 1")).selectExpr("cue", "texts AS toxic", "0L AS clean")
+    toxic = materialize(at_best.where(is_telling).drop("clean"))
+    hopeful = toxic.select("cue").toArrow()["cue"].combine_chunks()
+    clean = count_cues(texts.where("label = 0"), hopeful).withColumnRenamed("texts", "clean")
+    telling = toxic.join(clean, "cue", "left").fillna(0).where(is_telling)
     return sorted(cue for (cue,) in telling.select("cue").collect())
 
 
 def _differences(pairs: DataFrame, vocabulary: list[str], pairing: float) -> DataFrame:
     """The training rows that penalise a change of score between each sentence and its swapped form."""
-    places = {cue: place for place, cue in enumerate(vocabulary)}
-
-    @F.udf(VectorUDT(), useArrow=False)
-    def difference(lost: list[str], gained: list[str]) -> SparseVector:
-        return SparseVector(len(places), {places[cue]: 1 for cue in lost} | {places[cue]: -1 for cue in gained})
-
+    forms = ("sentence", "swapped")
     changes = (
-        pairs.select("weight", *(cues_of(F.col(name), vocabulary).alias(name) for name in ("sentence", "swapped")))
+        pairs.select("weight", *(cues_of(F.col(form), vocabulary).alias(form) for form in forms))
         .selectExpr("weight", "array_except(sentence, swapped) AS lost", "array_except(swapped, sentence) AS gained")
         .groupBy("lost", "gained")
         .agg((F.sum("weight") * pairing / 2).alias("weight"))
     )
-    return changes.select(difference("lost", "gained"), F.explode(F.lit([0.0, 1.0])), "weight").toDF(*_ROWS)
+    sides = _vectors(_vectors(changes, "lost", "before", vocabulary), "gained", "after", vocabulary)
+    difference = F.zip_with(vector_to_array("before"), vector_to_array("after"), lambda before, after: before - after)
+    return sides.select(array_to_vector(difference), F.explode(F.lit([0.0, 1.0])), "weight").toDF(*_ROWS)
+
+
+def _vectors(rows: DataFrame, cues: str, vector: str, vocabulary: list[str]) -> DataFrame:
+    return CountVectorizerModel.from_vocabulary(vocabulary, cues, vector, binary=True).transform(rows)
 
 
-def _prior(texts: DataFrame, size: int) -> DataFrame:
+def _prior(texts: DataFrame) -> DataFrame:
     """Rows that keep the problem well posed without data: empty texts are clean, and no swap changes nothing."""
-    empty_text, no_change = SparseVector(size, {0: 1.0}), SparseVector(size, {})
-    rows = [(empty_text, 0.0, 2.0), (no_change, 0.0, 1.0), (no_change, 1.0, 1.0)]
-    return texts.sparkSession.createDataFrame(rows, _ROWS).coalesce(1)
+    rows = f"(array('{_BIAS}'), 0D, 2D), (array(), 0D, 1D), (array(), 1D, 1D)"
+    return texts.sparkSession.sql(f"VALUES {rows} AS prior (cues, label, weight)").coalesce(1)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postpulse.llm import jobs
-from postpulse.llm.cues import cues_of
+from postpulse.llm.cues import count_cues, cues_of
 from postpulse.llm.identities import swap_identities
 from postpulse.llm.importance import fit_importance, resample
 from postpulse.llm.tables import held_out, load, training_labels
@@ -23,9 +23,10 @@ def larger_sample(supplied):
 
 def test_cues_are_words_beginnings_and_pairs(documents):
     texts = documents(" Hello, ÉTÉ! hello", "", "?")
-    found = texts.select(cues_of(F.col("text")), cues_of(F.col("text"), ["hell*", "hello été", "absent"])).collect()
-    assert sorted(found[0][0]) == ["hell*", "hello", "hello été", "hello*", "été", "été hello"]
-    assert found[0][1] == ["hell*", "hello été"] and found[1:] == [([], [])] * 2
+    every = ["hel*", "hell*", "hello", "hello été", "été", "été hello"]
+    assert dict(count_cues(texts).collect()) == dict.fromkeys(every, 1)
+    some = texts.select(cues_of(F.col("text"), ["hell*", "hello été", "absent"]))
+    assert some.collect() == [(["hell*", "hello été"],), ([],), ([],)]
 
 
 def test_identity_terms_are_swapped_as_whole_words_in_their_sentence(documents):
