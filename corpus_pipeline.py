@@ -15,7 +15,7 @@ from postpulse.llm.jobs import END_ID, PACKING_TOKENIZER
 from postpulse.llm.line_dedup import drop_repeated_lines
 from postpulse.llm.packing import pack_documents
 from postpulse.llm.simhash import drop_near_copies
-from postpulse.llm.tables import load, spread_documents, training_labels
+from postpulse.llm.tables import load, spread_documents, training_labels, use_small_batches
 from postpulse.llm.toxicity import fit_toxicity
 from postpulse.runtime import build_session, new_folder, save, scratch
 
@@ -25,6 +25,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Rows are judged by their text alone, a null one as empty. Without usable labels, all stay.
     """
+    use_small_batches(spark)
     return fit_toxicity(docs, training_labels(spark, sf_dir)).drop_toxic(docs)
 
 
@@ -42,6 +43,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Null texts and those without words form one class. A repeated row stays once, and a null id loses every tie.
     """
+    use_small_batches(spark)
     return drop_near_copies(docs)
 
 
@@ -58,6 +60,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row is packed whatever its id, and a null or empty text as just the end id.
     """
+    use_small_batches(spark)
     return pack_documents(docs, PACKING_TOKENIZER, END_ID, with_ids=False)
 
 
