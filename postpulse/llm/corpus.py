@@ -34,11 +34,6 @@ def lower_ascii(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, _UPPER, _UPPER.lower()))
 
 
-def window_starts(items: Column, width: int) -> Column:
-    """The elements of an array at which ``width`` consecutive elements begin."""
-    return F.slice(items, 1, F.greatest(F.size(items) - (width - 1), F.lit(0)))
-
-
 def unused_name() -> str:
     """A name for a working column beside the caller's own."""
     return f"_{uuid.uuid4().hex}"

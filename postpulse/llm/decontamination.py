@@ -6,6 +6,7 @@ window has that window's smallest hash too, so no shared passage of that length
 fingerprints. Each hit is then extended to whole windows, and those are compared word for word.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,6 @@ from postpulse.llm.corpus import (
     row_key,
     unused_name,
     whole_text,
-    window_starts,
 )
 from postpulse.operators.groups import hot_keys, lookup
 from postpulse.runtime import materialize
@@ -92,7 +92,18 @@ def _words() -> Column:
 
 
 def _gram_hashes(words: Column, span: int, gram: int) -> Column:
-    return F.transform(window_starts(words, gram), lambda _, at: F.xxhash64(F.lit(span), F.slice(words, at + 1, gram)))
+    return _sliding(F.transform(words, lambda word: F.xxhash64(F.lit(span), word)), gram, F.xxhash64)
+
+
+def _sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """One value for each window of ``width`` elements. Each step combines two windows into one up to twice as wide."""
+    steps = [min(1 << power, width - (1 << power)) for power in range((width - 1).bit_length())]
+
+    def widened(windows: Column, step: Column) -> Column:
+        count = F.greatest(F.size(windows) - step, F.lit(0))
+        return F.zip_with(F.slice(windows, 1, count), F.slice(windows, step + 1, count), lambda a, b: combine(a, b))
+
+    return F.aggregate(F.lit(steps), values, widened) if steps else values
 
 
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -126,10 +137,6 @@ def _benchmark_fingerprints(windows: DataFrame, grams: dict[int, int]) -> DataFr
 def _document_fingerprints(documents: DataFrame, grams: dict[int, int]) -> DataFrame:
     """The smallest hash of each window, recorded with the ``start`` of the first window that it serves."""
 
-    def minima(span: int) -> Column:
-        hashes, reach = F.col(f"hashes_{span}"), span - grams[span] + 1
-        return F.transform(window_starts(hashes, reach), lambda _, at: F.array_min(F.slice(hashes, at + 1, reach)))
-
     def selected(span: int) -> Column:
         def if_new(least: Column, at: Column) -> Column:
             stays = (F.get(f"minima_{span}", at - 1) == least) & (F.get(f"hashes_{span}", at - 1) != least)
@@ -137,10 +144,11 @@ def _document_fingerprints(documents: DataFrame, grams: dict[int, int]) -> DataF
 
         return F.array_compact(F.transform(f"minima_{span}", if_new))
 
+    minima = {f"minima_{span}": _sliding(F.col(f"hashes_{span}"), span - grams[span] + 1, F.least) for span in grams}
     return (
         documents.select(row_key(), _words())
         .withColumns({f"hashes_{span}": _gram_hashes(F.col("words"), span, gram) for span, gram in grams.items()})
-        .withColumns({f"minima_{span}": minima(span) for span in grams})
+        .withColumns(minima)
         .select("row_key", F.inline(F.concat(*map(selected, grams))))
     )
 
