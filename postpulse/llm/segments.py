@@ -7,6 +7,7 @@ share theirs, and travel together as one segment.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -73,15 +74,21 @@ class Segments:
         """The inverse of ``send``."""
         columns = [unpack(parcels, name) for name in PLACE.names]
         places = np.asarray(np.rec.fromarrays(columns, dtype=PLACE), PLACE)
-        return cls(places, cut_bytes(bytes_of(parcels["text"])[0], bounds_of(_text_sizes(places, length))), length)
+        bounds = bounds_of(_text_sizes(places, length))
+        sizes = np.diff(bounds[bounds_of(pc.list_value_length(parcels["state"]).to_numpy())]).tolist()
+        codec = pa.Codec("zstd")
+        texts = (codec.decompress(text.as_buffer(), size) for text, size in zip(parcels["text"], sizes) if size)
+        return cls(places, cut_bytes(np.frombuffer(b"".join(texts), np.uint8), bounds), length)
 
     def send(self, targets: np.ndarray) -> pa.Table:
-        """One row of ``PARCELS`` for each different target."""
+        """One row of ``PARCELS`` for each different target. Texts are compressed, which a shuffle does poorly."""
         order = np.argsort(targets, kind="stable")
         ordered = self.take(order)
         parcels = pack(targets[order], {name: ordered.places[name] for name in PLACE.names})
         data, bounds = bytes_of(ordered.texts)
-        return parcels.append_column("text", cut_bytes(data, bounds[run_bounds(targets[order])]).cast(pa.binary()))
+        codec, edges = pa.Codec("zstd"), bounds[run_bounds(targets[order])].tolist()
+        texts = [codec.compress(data[start:end], asbytes=True) for start, end in pairwise(edges)]
+        return parcels.append_column("text", pa.array(texts, pa.binary()))
 
     def send_home(self) -> pa.Table:
         """Parcels for the blocks that the segments come from."""
