@@ -70,7 +70,9 @@ def drop_near_copies(
     key = unused_name()
     classes = _classes(documents, shingle_words, max_distance, SLICE_ROWS)
     first = classes.where("doc_id <=> component_id").select(F.col("row_key").alias(key))
-    return documents.withColumn(key, row_key()).join(first, key, "left_semi").dropDuplicates([key]).drop(key)
+    # With keys of exactly one type, the join and the removal of repeated rows share a single shuffle of the texts.
+    keyed = documents.withColumn(key, row_key().cast(first.schema[key].dataType))
+    return keyed.join(first, key).dropDuplicates([key]).drop(key)
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
