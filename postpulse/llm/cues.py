@@ -1,7 +1,8 @@
 """The cues of a text: its lower-cased words, their beginnings, and its pairs of neighbouring words.
 
 A beginning is written like ``insul*`` and stands for all longer words that start so. It lets a model
-recognise forms of a word that it has never seen.
+recognise forms of a word that it has never seen. A long text often has one such word by chance, so two
+different ones are a cue of their own, written ``insul**``.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -71,37 +72,46 @@ class _Words:
         split = pc.ascii_split_whitespace(texts)
         filled = pc.not_equal(split.flatten(), "")
         encoded = split.flatten().filter(filled).dictionary_encode()
+        lowered = pc.utf8_lower(encoded.dictionary).dictionary_encode()
         self.n_texts = len(texts)
         self._owners = pc.list_parent_indices(split).filter(filled).to_numpy()
-        self._kinds, self._spellings = encoded.indices.to_numpy(), pc.utf8_lower(encoded.dictionary)
+        self._kinds, self._spellings = lowered.indices.take(encoded.indices).to_numpy(), lowered.dictionary
         self._has_next = self._owners[1:] == self._owners[:-1]
 
     def all_cues(self) -> pa.Array:
-        return pa.concat_arrays([*self._word_cues(), self._pairs(np.flatnonzero(self._has_next))]).unique().drop_null()
+        beginnings, words = self._beginnings().drop_null().value_counts().flatten()
+        shared = pc.binary_join_element_wise(beginnings.filter(pc.greater(words, 1)), "*", "")
+        pairs = self._pairs(np.flatnonzero(self._has_next)).unique()
+        return pa.concat_arrays([self._spellings, beginnings, shared, pairs])
 
     def find(self, cues: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of a text and of a cue that it has, for all such pairs in order."""
-        hits = []
-        places = _places(pa.concat_arrays(self._word_cues()), cues).reshape(len(_BEGINNING_CHARS) + 1, -1)
+        return _different(np.concatenate([*self._word_hits(cues), self._pair_hits(cues)]))[:2]
+
+    def _word_hits(self, cues: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The hits of the cues that one word gives, and of those that take two."""
+        stems = pc.replace_substring(cues, "**", "*").unique()
+        once, twice = _places(stems, cues), _places(pc.binary_join_element_wise(stems, "*", ""), cues)
+        forms = pa.concat_arrays([self._spellings, self._beginnings()])
+        places = _places(forms, stems).reshape(len(_BEGINNING_CHARS) + 1, -1)
         at = np.flatnonzero((places >= 0).any(axis=0)[self._kinds])
-        for of_word in places:
-            hits.append(self._hits(at, of_word[self._kinds[at]]))
+        owners, kinds, _ = _different(_hits(self._owners[at], self._kinds[at]))
+        owners, found, words = _different(np.concatenate([_hits(owners, of_word[kinds]) for of_word in places]))
+        return _hits(owners, once[found]), _hits(owners[words > 1], twice[found[words > 1]])
+
+    def _pair_hits(self, cues: pa.Array) -> np.ndarray:
         halves = pc.split_pattern(cues.filter(pc.match_substring(cues, " ")), " ").flatten()
         paired = (_places(self._spellings, halves) >= 0)[self._kinds]
         at = np.flatnonzero(self._has_next & paired[:-1] & paired[1:])
-        hits.append(self._hits(at, _places(self._pairs(at), cues)))
-        ordered = np.sort(np.concatenate(hits))
-        return np.divmod(ordered[run_bounds(ordered)[:-1]], 1 << 32)
-
-    def _hits(self, at: np.ndarray, places: np.ndarray) -> np.ndarray:
-        return (self._owners[at] << 32 | places)[places >= 0]
+        return _hits(self._owners[at], _places(self._pairs(at), cues))
 
-    def _word_cues(self) -> list[pa.Array]:
-        words, cues = self._spellings, [self._spellings]
+    def _beginnings(self) -> pa.Array:
+        """Length by length, the beginning of each different word; null where the word is no longer than that."""
+        words, cues = self._spellings, []
         for chars in _BEGINNING_CHARS:
             beginning = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, chars), "*", "")
             cues.append(pc.if_else(pc.greater(pc.utf8_length(words), chars), beginning, None))
-        return cues
+        return pa.concat_arrays(cues)
 
     def _pairs(self, at: np.ndarray) -> pa.Array:
         return pc.binary_join_element_wise(*(self._spellings.take(self._kinds[at + step]) for step in (0, 1)), " ")
@@ -117,3 +127,15 @@ def _in_portions(texts: pa.Array) -> Iterator[_Words]:
 
 def _places(values: pa.Array, cues: pa.Array) -> np.ndarray:
     return pc.index_in(values, cues).fill_null(-1).to_numpy()
+
+
+def _hits(owners: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Each text and the place of what was found in it, as one number. A negative place is no hit."""
+    return (owners << 32 | places)[places >= 0]
+
+
+def _different(hits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts and places of the different hits in order, and how often each occurs."""
+    ordered = np.sort(hits)
+    bounds = run_bounds(ordered)
+    return *np.divmod(ordered[bounds[:-1]], 1 << 32), np.diff(bounds)

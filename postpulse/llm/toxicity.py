@@ -30,6 +30,8 @@ SAMPLE_ROWS = 50_000
 PAIRING = 20.0
 SPARSITY = 0.5
 
+# How much a word that only toxic texts have counts as a toxic text by itself, for each of those texts.
+_LONE_WORD_WEIGHT = 0.03
 # The cue that every text has. An ordinary intercept would also be added to the differences.
 _BIAS = ""
 _ROWS = "features", "label", "weight"
@@ -79,10 +81,12 @@ def fit_toxicity(
     require(sparsity > 0, "Without sparsity, the weights of decisive cues grow without end.")
     texts = materialize(_sample(documents, labels, sample_rows))
     n_texts, n_toxic = texts.selectExpr("count(*)", "count_if(label = 1)").first()
-    vocabulary = [_BIAS, *_telling_cues(texts, n_toxic, n_texts - n_toxic)]
+    telling = materialize(_telling_cues(texts, n_toxic, n_texts - n_toxic))
+    vocabulary = [_BIAS, *sorted(cue for (cue,) in telling.select("cue").collect())]
 
     known = texts.select(F.array_append(cues_of(F.col("text"), vocabulary), _BIAS), "label", F.lit(1.0))
-    rows = _vectors(_prior(texts).union(known), "cues", "features", vocabulary).select(*_ROWS)
+    examples = _prior(texts).union(known).union(_lone_words(telling))
+    rows = _vectors(examples, "cues", "features", vocabulary).select(*_ROWS)
     if pairing:
         rows = rows.union(_differences(swap_identities(texts, identity_terms), vocabulary, pairing))
     rows = materialize(rows)
@@ -107,8 +111,8 @@ def _sample(documents: DataFrame, labels: DataFrame, sample_rows: int) -> DataFr
     return texts.groupBy("text").agg(F.max("label").alias("label"))
 
 
-def _telling_cues(texts: DataFrame, n_toxic: int, n_clean: int) -> list[str]:
-    """The cues that are significantly more common in toxic texts than in the others.
+def _telling_cues(texts: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
+    """Each ``cue`` that is significantly more common in ``toxic`` texts than in ``clean`` ones, with both counts.
 
     Knowing the label must raise a cue's log-likelihood by the log of the number of texts, which few cues do by
     chance. Clean texts are searched only for the cues that would pass if they were in none of them.
@@ -124,8 +128,13 @@ def _telling_cues(texts: DataFrame, n_toxic: int, n_clean: int) -> list[str]:
     toxic = materialize(at_best.where(is_telling).drop("clean"))
     hopeful = toxic.select("cue").toArrow()["cue"].combine_chunks()
     clean = count_cues(texts.where("label = 0"), hopeful).withColumnRenamed("texts", "clean")
-    telling = toxic.join(clean, "cue", "left").fillna(0).where(is_telling)
-    return sorted(cue for (cue,) in telling.select("cue").collect())
+    return toxic.join(clean, "cue", "left").fillna(0).where(is_telling)
+
+
+def _lone_words(telling: DataFrame) -> DataFrame:
+    """Training rows of one insult each. Insults mostly come together, and would else be learned as harmless alone."""
+    insults = telling.where("clean = 0 AND NOT endswith(cue, '*') AND NOT contains(cue, ' ')")
+    return insults.select(F.array("cue", F.lit(_BIAS)), F.lit(1.0), F.col("toxic") * _LONE_WORD_WEIGHT)
 
 
 def _differences(pairs: DataFrame, vocabulary: list[str], pairing: float) -> DataFrame:

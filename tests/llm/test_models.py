@@ -29,6 +29,14 @@ def test_cues_are_words_beginnings_and_pairs(documents):
     assert some.collect() == [(["hell*", "hello été"],), ([],), ([],)]
 
 
+def test_a_beginning_counts_twice_only_for_different_words_of_one_text(documents):
+    texts = documents("snarfed snarfs", "Snarfed SNARFED snarfed", "snarf snarfing", "")
+    found = texts.orderBy("doc_id").select(cues_of(F.col("text"), ["snarf**", "snar*", "snar**"]))
+    assert [cues for (cues,) in found.collect()] == [["snarf**", "snar*", "snar**"], ["snar*"], ["snar*", "snar**"], []]
+    counts = dict(count_cues(texts).where(F.col("cue").endswith("**")).collect())
+    assert counts == {"sna**": 2, "snar**": 2, "snarf**": 1}
+
+
 def test_identity_terms_are_swapped_as_whole_words_in_their_sentence(documents):
     swaps = swap_identities(documents("Hi there. Men mend men!\nAmen", "omens"), [("people", "men", "women")])
     assert sorted(swaps.collect()) == [
@@ -61,6 +69,15 @@ def test_the_penalty_clears_neutral_mentions_but_not_abuse(documents):
     assert verdicts() == [0, 0, 0, 1, 1, 0, 0]
 
 
+def test_insults_that_were_only_seen_together_are_toxic_alone(documents):
+    rng, insults = random.Random(7), ["snarf", "grob", "zonk", "quux"]
+    abuse = [f" {prose(rng, 3)} ".join(rng.sample(insults, 4)) for _ in range(80)]
+    texts = documents(*abuse, *(prose(rng, 13) for _ in range(400)))
+    model = fit_toxicity(texts, texts.selectExpr("doc_id", f"int(doc_id < {len(abuse)}) AS toxic"))
+    scored = model.transform(documents(*(f"{prose(rng, 30)} {word}" for word in [*insults, "bakery"])))
+    assert [row.predicted for row in scored.orderBy("doc_id").collect()] == [1, 1, 1, 1, 0]
+
+
 def test_no_held_out_label_is_learned_from(spark, supplied):
     labels = load(spark, supplied, "labels")
     assert training_labels(spark, supplied).where(held_out()).isEmpty()
@@ -70,7 +87,7 @@ def test_no_held_out_label_is_learned_from(spark, supplied):
 def test_toxic_documents_are_found_among_held_out_ones(spark, larger_sample):
     rows = jobs.toxicity(spark, larger_sample).where("held_out").join(load(spark, larger_sample, "labels"), "doc_id")
     found, flagged, toxic = rows.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
-    assert found >= 0.9 * flagged and found >= 0.85 * toxic
+    assert found >= 0.9 * flagged and found >= 0.9 * toxic
 
 
 def test_resampling_prefers_good_held_out_documents(spark, larger_sample):
