@@ -38,6 +38,15 @@ def follow_text(spark: SparkSession, root: str, pattern: str, **options: str) ->
     return _located(lines, root, file_bytes())
 
 
+def taken_files(spark: SparkSession, checkpoint: str, root: str) -> DataFrame:
+    """The ``file_path`` of every file that a stream over ``root`` has taken, empty ones too, perhaps repeatedly.
+
+    The stream's checkpoint lists them as JSON lines, after a line with the version of that format.
+    """
+    entries = spark.read.schema("path STRING").json(f"{checkpoint}/sources/0")
+    return entries.dropna().select(relative_path(spark, root, "path"))
+
+
 def number_lines(located: DataFrame) -> DataFrame:
     """Give lines that come straight from the readers above their ``line_no``, counted from 1.
 

@@ -41,7 +41,7 @@ def for_each_batch(
         with scratch(stream.sparkSession):
             handle(batch, label)
         if ledger:
-            ledger.record(batch, label)
+            ledger.record(batch, label, checkpoint)
 
     writer = (
         stream.writeStream.foreachBatch(handle_batch)

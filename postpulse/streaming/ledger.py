@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.sources.journal import Journal
-from postpulse.sources.text_files import list_files
+from postpulse.sources.text_files import list_files, taken_files
 
 log = logging.getLogger(__name__)
 
@@ -22,9 +22,14 @@ class FileLedger:
         self.root = root
         self.sizes = Journal(spark, path, "file_path STRING, file_bytes BIGINT")
 
-    def record(self, batch: DataFrame, label: str) -> None:
-        """Note the files of a batch, and warn if any file has grown."""
-        self.sizes.append(batch.select(*self.sizes.columns).distinct(), label)
+    def record(self, batch: DataFrame, label: str, checkpoint: str) -> None:
+        """Note the files of a batch, and warn if any file has grown.
+
+        A file that gave no rows is not read again either, so it is noted with no bytes read.
+        """
+        taken = taken_files(self.sizes.spark, checkpoint, self.root).join(self.sizes.read(), "file_path", "left_anti")
+        files = batch.select(*self.sizes.columns).unionByName(taken.withColumn("file_bytes", F.lit(0)))
+        self.sizes.append(files.groupBy("file_path").agg(F.max("file_bytes").alias("file_bytes")), label)
         self.warn()
 
     def grown(self) -> DataFrame:
