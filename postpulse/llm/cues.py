@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from postpulse.llm.arrays import portions, run_bounds
 
 _BEGINNING_CHARS = range(3, 9)
-_PORTION_BYTES = 2 << 20
+_PORTION_BYTES = 1 << 20
 _BETWEEN_WORDS = r"[^\p{L}\p{N} ]+"
 
 
@@ -90,10 +90,14 @@ class _Words:
 
     def _word_hits(self, cues: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The hits of the cues that one word gives, and of those that take two."""
-        stems = pc.replace_substring(cues, "**", "*").unique()
-        once, twice = _places(stems, cues), _places(pc.binary_join_element_wise(stems, "*", ""), cues)
-        forms = pa.concat_arrays([self._spellings, self._beginnings()])
-        places = _places(forms, stems).reshape(len(_BEGINNING_CHARS) + 1, -1)
+        doubled = np.flatnonzero(pc.ends_with(cues, "**"))
+        stems = pc.replace_substring(cues.take(doubled), "**", "*")
+        sought = pa.concat_arrays([cues, stems])
+        places = _places(pa.concat_arrays([stems, self._spellings, self._beginnings()]), sought)
+        once, twice = np.full((2, len(sought)), -1, np.int32)
+        once[: len(cues)], twice[places[: len(stems)]] = np.arange(len(cues)), doubled
+
+        places = places[len(stems) :].reshape(len(_BEGINNING_CHARS) + 1, -1)
         at = np.flatnonzero((places >= 0).any(axis=0)[self._kinds])
         owners, kinds, _ = _different(_hits(self._owners[at], self._kinds[at]))
         owners, found, words = _different(np.concatenate([_hits(owners, of_word[kinds]) for of_word in places]))
