@@ -6,6 +6,7 @@ repeated rows as ``postpulse.llm`` describes, and an empty table passes through
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from postpulse.llm.decontamination import drop_contaminated
 from postpulse.llm.jobs import END_ID, PACKING_TOKENIZER
 from postpulse.llm.line_dedup import drop_repeated_lines
-from postpulse.llm.packing import pack_documents
+from postpulse.llm.packing import assemble_sequences, pack_documents
 from postpulse.llm.simhash import drop_near_copies
 from postpulse.llm.tables import load, spread_documents, training_labels, use_small_batches
 from postpulse.llm.toxicity import fit_toxicity
@@ -64,6 +65,12 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_documents(docs, PACKING_TOKENIZER, END_ID, with_ids=False)
 
 
+def pack_with_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack like ``pack``, but return what a training job reads: one row per sequence, with its token ids."""
+    use_small_batches(spark)
+    return assemble_sequences(pack_documents(docs, PACKING_TOKENIZER, END_ID))
+
+
 STAGES = [
     ("toxicity", remove_toxic),
     ("line_dedup", remove_repeated_lines),
@@ -71,15 +78,18 @@ STAGES = [
     ("benchmark_decontamination", remove_contaminated),
     ("best_fit_packing", pack),
 ]
+STAGES_WITH_IDS = [*STAGES[:-1], ("sequences", pack_with_ids)]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, stages: Sequence[tuple[str, Callable]] = STAGES
+) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet, and read back by the next.
 
     The tables lie under the stages' names in ``output_dir``, or else in a new place in the shared folder.
     """
     docs, folder = spread_documents(spark, sf_dir), output_dir or new_folder(spark, "corpus")
-    for name, stage in STAGES:
+    for name, stage in stages:
         with scratch(spark):
             docs = save(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
@@ -89,5 +99,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="folder with the tables documents, labels and benchmark")
     parser.add_argument("output_dir", help="a new folder, which gets one table per stage")
+    parser.add_argument("--with-ids", action="store_true", help="end with the sequences' token ids, not their layout")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir, arguments.output_dir)
+    run(build_session(), arguments.data_dir, arguments.output_dir, STAGES_WITH_IDS if arguments.with_ids else STAGES)
