@@ -1,5 +1,6 @@
 """The stages from raw documents to packed sequences, each judged on its own input."""
 
+import numpy as np
 import pyarrow.parquet as pq
 
 import corpus_pipeline
@@ -32,3 +33,17 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, corpus_dir, corp
 
     assert bag([row[:5] for row in layout]) == bag(plain.pieces(clean, PACKING_TOKENIZER))
     assert plain.count_sequences(layout) <= len(layout)
+
+
+def test_the_last_stage_can_deliver_the_token_ids_themselves(spark, documents, empty_corpus):
+    docs = documents("word " * 1_500, "A short text.", "A short text.", None)
+    _, last_stage = corpus_pipeline.STAGES_WITH_IDS[-1]
+    sequences = last_stage(spark, docs, empty_corpus).collect()
+    delivered = [
+        (doc_id, len(ids), plain.crc32(ids))
+        for row in sequences
+        for doc_id, ids in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), np.cumsum(row.lengths)[:-1]))
+    ]
+    pieces = plain.pieces(docs.toArrow().to_pylist(), PACKING_TOKENIZER)
+    assert bag(delivered) == bag([(doc_id, length, checksum) for doc_id, _, _, length, checksum in pieces])
+    assert len(sequences) == 2
